@@ -1,0 +1,301 @@
+"""Reference SQL (DuckDB dialect) for the deterministic reports of this package.
+
+Each constant states, in plain SQL over the raw input tables registered as
+views under their own names, what one report returns under the shipped rule
+set. The tests run them in DuckDB and compare with the Spark results. They are
+specifications, not code paths: nothing in the library executes them.
+
+Dialect notes: ``trim(x, ' ')`` strips spaces only (plain ``trim`` also strips
+other white space in DuckDB); ascending sorts state where NULLs go.
+"""
+
+# Shared definitions: bronze typing, standardizing, silver, quarantine, gold.
+_BASE = r"""
+WITH
+customers_bronze AS (
+  SELECT CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN TRY_CAST(customer_id AS BIGINT) END AS customer_id,
+         customer_name, city, customer_email, source_file AS _source_file, line_no AS _line_no
+  FROM customer_rows),
+orders_bronze AS (
+  SELECT CASE WHEN regexp_full_match(order_id, '[+-]?[0-9]+') THEN TRY_CAST(order_id AS BIGINT) END AS order_id,
+         CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN TRY_CAST(customer_id AS BIGINT) END AS customer_id,
+         CASE WHEN regexp_full_match(replace(amount, ',', ''), '[+-]?[0-9]{1,8}([.][0-9]+)?')
+              THEN TRY_CAST(replace(amount, ',', '') AS DECIMAL(10,2)) END AS amount,
+         city, source_file AS _source_file, line_no AS _line_no
+  FROM order_rows),
+customers_std AS (
+  SELECT customer_id, trim(customer_name, ' ') AS customer_name, trim(city, ' ') AS city, customer_email,
+         _source_file, customer_name AS raw_name, city AS raw_city
+  FROM customers_bronze),
+customers_silver AS (
+  SELECT customer_id, customer_name, city, customer_email, _source_file,
+         CASE WHEN city IN ('Oslo', 'Bergen', 'Trondheim') THEN 'NO' ELSE 'UNKNOWN' END AS region
+  FROM customers_std WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL),
+customers_rejected AS (
+  SELECT customer_id, raw_name AS customer_name, raw_city AS city, customer_email, _source_file,
+         concat_ws(', ', CASE WHEN customer_id IS NULL THEN 'VALID_CUSTOMER_ID' END,
+                         CASE WHEN customer_name IS NULL THEN 'VALID_CUSTOMER_NAME' END) AS rejection_reason,
+         CASE WHEN customer_id IS NULL THEN 'critical' ELSE 'business_invalid' END AS rejection_severity,
+         '1.0' AS rule_version
+  FROM customers_std WHERE customer_id IS NULL OR customer_name IS NULL),
+orders_silver AS (
+  SELECT order_id, customer_id, amount, city, _source_file, _line_no,
+         CASE WHEN city IN ('Oslo', 'Bergen', 'Trondheim') THEN 'NO' ELSE 'UNKNOWN' END AS region
+  FROM orders_bronze WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND amount IS NOT NULL),
+orders_rejected AS (
+  SELECT order_id, customer_id, amount, city, _source_file,
+         concat_ws(', ', CASE WHEN order_id IS NULL THEN 'VALID_ORDER_ID' END,
+                         CASE WHEN customer_id IS NULL THEN 'VALID_CUSTOMER_ID' END,
+                         CASE WHEN amount IS NULL THEN 'VALID_AMOUNT' END) AS rejection_reason,
+         CASE WHEN order_id IS NULL OR customer_id IS NULL THEN 'critical' ELSE 'business_invalid' END AS rejection_severity,
+         '1.0' AS rule_version
+  FROM orders_bronze WHERE order_id IS NULL OR customer_id IS NULL OR amount IS NULL),
+order_rollup AS (
+  SELECT customer_id, CAST(count(*) AS BIGINT) AS order_count, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+  FROM orders_silver GROUP BY customer_id),
+gold AS (
+  SELECT c.customer_id, c.customer_name, c.city, c.region,
+         CAST(coalesce(r.order_count, 0) AS BIGINT) AS order_count,
+         CAST(coalesce(r.total_amount, 0) AS DECIMAL(20,2)) AS total_amount
+  FROM customers_silver c LEFT JOIN order_rollup r USING (customer_id)),
+feed_bronze AS (
+  SELECT source_file, line_no, delivered_at,
+         CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN TRY_CAST(customer_id AS BIGINT) END AS customer_id,
+         customer_name, city, customer_email, change_type,
+         CASE WHEN regexp_full_match(sequence_num, '[+-]?[0-9]+') THEN TRY_CAST(sequence_num AS BIGINT) END AS sequence_num
+  FROM customer_feed),
+feed_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY sequence_num DESC,
+            (coalesce(change_type = 'DELETE', false)) DESC,
+            customer_name DESC NULLS LAST, city DESC NULLS LAST, customer_email DESC NULLS LAST) AS rn
+  FROM feed_bronze WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL),
+feed_state AS (
+  SELECT customer_id, customer_name, city, customer_email, sequence_num,
+         coalesce(change_type = 'DELETE', false) AS is_deleted
+  FROM feed_ranked WHERE rn = 1),
+cdc_current AS (
+  SELECT customer_id, customer_name, city, customer_email FROM feed_state WHERE NOT is_deleted)
+"""
+
+STANDARDIZE_CUSTOMERS_SQL = _BASE + """
+SELECT customer_id, customer_name, city, customer_email, _source_file FROM customers_std
+"""
+
+DERIVE_REGION_SQL = _BASE + """
+SELECT 'customers' AS entity, city, CASE WHEN city IN ('Oslo', 'Bergen', 'Trondheim') THEN 'NO' ELSE 'UNKNOWN' END AS region,
+       CAST(count(*) AS BIGINT) AS row_count FROM customers_std GROUP BY city
+UNION ALL
+SELECT 'orders', city, CASE WHEN city IN ('Oslo', 'Bergen', 'Trondheim') THEN 'NO' ELSE 'UNKNOWN' END,
+       CAST(count(*) AS BIGINT) FROM orders_bronze GROUP BY city
+"""
+
+ORDER_ROLLUP_SQL = _BASE + "SELECT * FROM order_rollup"
+
+CUSTOMER_ORDER_SUMMARY_SQL = _BASE + "SELECT * FROM gold"
+
+ORPHAN_ORDERS_SQL = _BASE + """
+SELECT order_id, customer_id, amount, city FROM orders_silver o
+WHERE NOT EXISTS (SELECT 1 FROM customers_silver c WHERE c.customer_id = o.customer_id)
+"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = _BASE + """
+SELECT customer_id, customer_name, city, region FROM customers_silver c
+WHERE NOT EXISTS (SELECT 1 FROM orders_silver o WHERE o.customer_id = c.customer_id)
+"""
+
+REGION_SUMMARY_SQL = _BASE + """
+SELECT region, CAST(count(*) AS BIGINT) AS customer_rows, CAST(count(DISTINCT customer_id) AS BIGINT) AS distinct_customers,
+       CAST(sum(order_count) AS BIGINT) AS order_count, CAST(sum(total_amount) AS DECIMAL(30,2)) AS total_amount
+FROM gold GROUP BY region
+"""
+
+TOP_CUSTOMERS_SQL = _BASE + """
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, customer_id ASC, customer_name ASC NULLS LAST) AS INTEGER) AS rank,
+       customer_id, customer_name, region, order_count, total_amount
+FROM gold ORDER BY rank LIMIT 100
+"""
+
+NEGATIVE_TOTALS_SQL = _BASE + """
+SELECT customer_id, customer_name, region, order_count, total_amount FROM gold WHERE total_amount < 0
+"""
+
+REJECTED_ROWS_SQL = _BASE + """
+SELECT * FROM (
+  SELECT 'customers' AS entity, customer_id AS row_id, rejection_reason FROM customers_rejected
+  UNION ALL
+  SELECT 'orders', order_id, rejection_reason FROM orders_rejected)
+ORDER BY entity, row_id NULLS FIRST
+"""
+
+REJECTION_SUMMARY_SQL = _BASE + """
+SELECT * FROM (
+  SELECT 'customers' AS entity, rejection_reason, CAST(count(*) AS BIGINT) AS row_count FROM customers_rejected GROUP BY 2
+  UNION ALL
+  SELECT 'orders', rejection_reason, CAST(count(*) AS BIGINT) FROM orders_rejected GROUP BY 2)
+ORDER BY entity, row_count DESC
+"""
+
+EXPECTATION_METRICS_SQL = _BASE + """
+SELECT 'customers_silver' AS dataset, 'valid_customer_id' AS rule_name, 'critical' AS severity,
+       CAST(count(*) FILTER (WHERE customer_id IS NOT NULL) AS BIGINT) AS passed_records,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS failed_records FROM customers_std
+UNION ALL
+SELECT 'customers_silver', 'valid_customer_name', 'business_invalid',
+       CAST(count(*) FILTER (WHERE customer_name IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE customer_name IS NULL) AS BIGINT) FROM customers_std
+UNION ALL
+SELECT 'customers_silver', 'valid_customer_email', 'warning',
+       CAST(count(*) FILTER (WHERE customer_email IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE customer_email IS NULL) AS BIGINT) FROM customers_std
+UNION ALL
+SELECT 'orders_silver', 'valid_order_id', 'critical',
+       CAST(count(*) FILTER (WHERE order_id IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) FROM orders_bronze
+UNION ALL
+SELECT 'orders_silver', 'valid_customer_id', 'critical',
+       CAST(count(*) FILTER (WHERE customer_id IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) FROM orders_bronze
+UNION ALL
+SELECT 'orders_silver', 'valid_amount', 'business_invalid',
+       CAST(count(*) FILTER (WHERE amount IS NOT NULL) AS BIGINT),
+       CAST(count(*) FILTER (WHERE amount IS NULL) AS BIGINT) FROM orders_bronze
+"""
+
+EXPECT_WARN_SQL = _BASE + """
+SELECT 'customers' AS rule_set, 'valid_customer_email' AS rule_name,
+       CAST(count(*) FILTER (WHERE customer_email IS NULL) AS BIGINT) AS violations FROM customers_std
+"""
+
+QUALITY_RECONCILIATION_SQL = _BASE + """
+SELECT 'customers' AS entity, b.n AS bronze_rows, s.n AS silver_rows, r.n AS rejected_rows, b.n - s.n AS dropped_rows,
+       s.w AS warned_rows, (s.n + r.n = b.n AND b.n - s.n = r.n) AS balanced
+FROM (SELECT CAST(count(*) AS BIGINT) n FROM customers_bronze) b,
+     (SELECT CAST(count(*) AS BIGINT) n, CAST(count(*) FILTER (WHERE customer_email IS NULL) AS BIGINT) w FROM customers_silver) s,
+     (SELECT CAST(count(*) AS BIGINT) n FROM customers_rejected) r
+UNION ALL
+SELECT 'orders', b.n, s.n, r.n, b.n - s.n, CAST(0 AS BIGINT), (s.n + r.n = b.n AND b.n - s.n = r.n)
+FROM (SELECT CAST(count(*) AS BIGINT) n FROM orders_bronze) b,
+     (SELECT CAST(count(*) AS BIGINT) n FROM orders_silver) s,
+     (SELECT CAST(count(*) AS BIGINT) n FROM orders_rejected) r
+"""
+
+SEVERITY_ROUTING_SQL = """
+SELECT rule_set, rule_name, m.mode,
+       CASE WHEN severity = 'critical' THEN (CASE WHEN m.mode = 'fail' THEN 'fail' ELSE 'drop' END)
+            WHEN severity = 'business_invalid' THEN 'drop' ELSE 'warn' END AS action,
+       severity IN ('critical', 'business_invalid') AS quarantined
+FROM quality_rules, (VALUES ('drop'), ('fail')) AS m(mode)
+"""
+
+DUPLICATE_KEYS_SQL = _BASE + """
+SELECT 'customers' AS entity, customer_id AS id, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count(DISTINCT (customer_name, city, customer_email)) AS BIGINT) AS versions
+FROM customers_bronze WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'orders', order_id, CAST(count(*) AS BIGINT), CAST(count(DISTINCT (customer_id, amount, city)) AS BIGINT)
+FROM orders_bronze WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
+"""
+
+ORDERS_DEDUP_SQL = _BASE + """
+SELECT order_id, customer_id, amount, city, region, _source_file FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY _source_file DESC, _line_no DESC) AS rn FROM orders_silver)
+WHERE rn = 1
+"""
+
+CDC_CURRENT_STATE_SQL = _BASE + "SELECT * FROM cdc_current"
+
+CDC_STATE_WITH_TOMBSTONES_SQL = _BASE + "SELECT * FROM feed_state"
+
+CDC_FEED_REJECTS_SQL = """
+SELECT source_file, line_no, customer_id, sequence_num,
+       concat_ws(', ', CASE WHEN k IS NULL THEN 'NULL_KEY' END, CASE WHEN q IS NULL THEN 'NULL_SEQUENCE' END) AS reject_reason
+FROM (SELECT *, CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN TRY_CAST(customer_id AS BIGINT) END AS k,
+             CASE WHEN regexp_full_match(sequence_num, '[+-]?[0-9]+') THEN TRY_CAST(sequence_num AS BIGINT) END AS q
+      FROM customer_feed)
+WHERE k IS NULL OR q IS NULL
+"""
+
+LATE_CHANGES_SQL = _BASE + """
+SELECT * FROM (
+  SELECT f.source_file, f.line_no, f.customer_id, f.sequence_num,
+         (SELECT max(e.sequence_num) FROM feed_bronze e
+          WHERE e.customer_id = f.customer_id AND e.sequence_num IS NOT NULL AND e.delivered_at < f.delivered_at)
+           AS max_earlier_sequence
+  FROM feed_bronze f WHERE f.customer_id IS NOT NULL AND f.sequence_num IS NOT NULL)
+WHERE sequence_num < max_earlier_sequence
+"""
+
+CUSTOMERS_AS_OF_SQL = _BASE.replace(
+    "FROM feed_bronze WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL",
+    "FROM feed_bronze WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL "
+    "AND sequence_num <= 173568960000000",
+) + "SELECT * FROM cdc_current"
+
+SCD2_CUSTOMER_HISTORY_SQL = _BASE + """
+, per_seq AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, sequence_num ORDER BY
+              (coalesce(change_type = 'DELETE', false)) DESC,
+              customer_name DESC NULLS LAST, city DESC NULLS LAST, customer_email DESC NULLS LAST) AS rn
+    FROM feed_bronze WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL) WHERE rn = 1),
+ordered AS (
+  SELECT *, lead(sequence_num) OVER (PARTITION BY customer_id ORDER BY sequence_num) AS valid_to FROM per_seq)
+SELECT customer_id, customer_name, city, customer_email, sequence_num AS valid_from, valid_to,
+       valid_to IS NULL AS is_current
+FROM ordered WHERE NOT coalesce(change_type = 'DELETE', false)
+"""
+
+CURRENT_VS_SILVER_SQL = _BASE + """
+, cur AS (SELECT customer_id, trim(customer_name, ' ') AS n, trim(city, ' ') AS c, customer_email AS e FROM cdc_current),
+ids AS (SELECT customer_id FROM cur UNION SELECT customer_id FROM customers_silver)
+SELECT * FROM (
+  SELECT i.customer_id,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM customers_silver s WHERE s.customer_id = i.customer_id) THEN 'only_current'
+         WHEN NOT EXISTS (SELECT 1 FROM cur WHERE cur.customer_id = i.customer_id) THEN 'only_silver'
+         WHEN EXISTS (SELECT 1 FROM cur JOIN customers_silver s ON s.customer_id = cur.customer_id
+                      WHERE cur.customer_id = i.customer_id AND s.customer_name IS NOT DISTINCT FROM cur.n
+                        AND s.city IS NOT DISTINCT FROM cur.c AND s.customer_email IS NOT DISTINCT FROM cur.e) THEN 'same'
+         ELSE 'differs' END AS status
+  FROM ids i) WHERE status <> 'same'
+"""
+
+CDC_DELIVERY_STATS_SQL = _BASE + """
+, late AS (""" + LATE_CHANGES_SQL.replace(_BASE, "").strip() + """)
+SELECT f.source_file, min(f.delivered_at) AS delivered_at, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE change_type = 'INSERT') AS BIGINT) AS inserts,
+       CAST(count(*) FILTER (WHERE change_type = 'UPDATE') AS BIGINT) AS updates,
+       CAST(count(*) FILTER (WHERE change_type = 'DELETE') AS BIGINT) AS deletes,
+       CAST(count(*) FILTER (WHERE change_type IS NULL OR change_type NOT IN ('INSERT', 'UPDATE', 'DELETE')) AS BIGINT) AS other_types,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL OR sequence_num IS NULL) AS BIGINT) AS rejected,
+       CAST(coalesce(max(l.n), 0) AS BIGINT) AS late
+FROM feed_bronze f LEFT JOIN (SELECT source_file, count(*) AS n FROM late GROUP BY 1) l USING (source_file)
+GROUP BY f.source_file
+"""
+
+REFERENCE_SQL = {
+    "standardize_customers": STANDARDIZE_CUSTOMERS_SQL,
+    "derive_region": DERIVE_REGION_SQL,
+    "order_rollup": ORDER_ROLLUP_SQL,
+    "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
+    "orphan_orders": ORPHAN_ORDERS_SQL,
+    "customers_without_orders": CUSTOMERS_WITHOUT_ORDERS_SQL,
+    "region_summary": REGION_SUMMARY_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "negative_totals": NEGATIVE_TOTALS_SQL,
+    "rejected_rows": REJECTED_ROWS_SQL,
+    "rejection_summary": REJECTION_SUMMARY_SQL,
+    "expectation_metrics": EXPECTATION_METRICS_SQL,
+    "expect_warn": EXPECT_WARN_SQL,
+    "quality_reconciliation": QUALITY_RECONCILIATION_SQL,
+    "severity_routing": SEVERITY_ROUTING_SQL,
+    "duplicate_keys": DUPLICATE_KEYS_SQL,
+    "orders_dedup": ORDERS_DEDUP_SQL,
+    "cdc_current_state": CDC_CURRENT_STATE_SQL,
+    "cdc_state_with_tombstones": CDC_STATE_WITH_TOMBSTONES_SQL,
+    "cdc_feed_rejects": CDC_FEED_REJECTS_SQL,
+    "late_changes": LATE_CHANGES_SQL,
+    "cdc_delivery_stats": CDC_DELIVERY_STATS_SQL,
+    "customers_as_of": CUSTOMERS_AS_OF_SQL,
+    "scd2_customer_history": SCD2_CUSTOMER_HISTORY_SQL,
+    "current_vs_silver": CURRENT_VS_SILVER_SQL,
+}

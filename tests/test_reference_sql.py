@@ -1,0 +1,27 @@
+"""Every report with reference SQL gives the same rows in Spark and in DuckDB."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from silverline.plans import catalog
+from silverline.plans.reference_sql import REFERENCE_SQL
+from tests.conftest import assert_same_rows, duck_views
+
+ORDERED = {"rejected_rows"}  # sorted by entity, then id with NULLs first
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, sf_dir, name):
+    df = getattr(catalog, name)(spark, sf_dir)
+    con = duckdb.connect()
+    duck_views(con, sf_dir)
+    expected = con.execute(REFERENCE_SQL[name]).fetchall()
+    cols = [d[0] for d in con.description]
+    assert df.columns == cols
+    actual = [tuple(r) for r in df.collect()]
+    assert_same_rows(actual, expected)
+    if name in ORDERED:
+        keys = [(r[0], r[1] is not None, r[1] if r[1] is not None else 0) for r in actual]
+        assert keys == sorted(keys)
