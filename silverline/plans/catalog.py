@@ -241,4 +241,84 @@ def current_vs_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.current_vs_silver(C.current_state(p.feed_bronze()), p.silver("customers"))
 
 
+
+
+# --- run log -----------------------------------------------------------------------------
+
+def _events(spark: SparkSession, source_dir: str) -> DataFrame:
+    from silverline.operators.runlog import parse_events
+
+    return parse_events(_plan(spark, source_dir).sources.table("run_events"))
+
+
+def run_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per run: start, end, whole seconds and final state."""
+    from silverline.operators import runlog as R
+
+    return R.run_history(_events(spark, source_dir))
+
+
+def flow_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest output and dropped counts per run and table."""
+    from silverline.operators import runlog as R
+
+    return R.flow_progress(_events(spark, source_dir))
+
+
+def run_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed runs with the failed flow count and first error line."""
+    from silverline.operators import runlog as R
+
+    return R.run_failures(_events(spark, source_dir))
+
+
+def expectation_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported expectation results per run, dataset and rule."""
+    from silverline.operators import runlog as R
+
+    return R.expectation_history(_events(spark, source_dir))
+
+
+def flow_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run and user table: how long the flow ran and its last status."""
+    from silverline.operators import runlog as R
+
+    return R.flow_durations(_events(spark, source_dir))
+
+
+def run_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows written per second for each completed run."""
+    from silverline.operators import runlog as R
+
+    return R.run_throughput(_events(spark, source_dir))
+
+
+def row_count_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change of each table's output rows from one completed run to the next."""
+    from silverline.operators import runlog as R
+
+    return R.row_count_drift(_events(spark, source_dir))
+
+
+def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily dropped records and output rows per job and table."""
+    from silverline.operators import runlog as R
+
+    return R.quality_trend(_events(spark, source_dir))
+
+
+def drop_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with an unusually high drop rate for a table."""
+    from silverline.operators import runlog as R
+
+    return R.drop_rate_anomalies(R.quality_trend(_events(spark, source_dir)))
+
+
+def run_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per job, the least-squares fit of run duration on rows written."""
+    from silverline.operators import runlog as R
+
+    return R.run_duration_model(_events(spark, source_dir))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]

@@ -299,3 +299,151 @@ REFERENCE_SQL = {
     "scd2_customer_history": SCD2_CUSTOMER_HISTORY_SQL,
     "current_vs_silver": CURRENT_VS_SILVER_SQL,
 }
+
+# Run-log definitions: parsed events, run history, flow progress.
+_EVENTS = r"""
+WITH
+ev AS (
+  SELECT timestamp AS ts, event_type, level, message, origin.pipeline_name AS pipeline_name,
+         origin.update_id AS update_id, origin.flow_name AS flow_name,
+         CASE WHEN json_valid(details) THEN details END AS j
+  FROM run_events),
+evp AS (
+  SELECT *, json_extract_string(j, '$.update_progress.state') AS state,
+         json_extract_string(j, '$.flow_progress.status') AS status,
+         CASE WHEN regexp_full_match(json_extract_string(j, '$.flow_progress.metrics.num_output_rows'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(j, '$.flow_progress.metrics.num_output_rows') AS BIGINT) END AS nrows,
+         CASE WHEN regexp_full_match(json_extract_string(j, '$.flow_progress.data_quality.dropped_records'), '[+-]?[0-9]+')
+              THEN TRY_CAST(json_extract_string(j, '$.flow_progress.data_quality.dropped_records') AS BIGINT) END AS ndropped
+  FROM ev),
+up AS (
+  SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY ts DESC, state DESC NULLS LAST) AS rn
+  FROM evp WHERE event_type = 'update_progress'),
+runs AS (
+  SELECT update_id, min(ts) AS started_at, max(ts) AS ended_at,
+         CAST(date_sub('second', min(ts), max(ts)) AS BIGINT) AS duration_seconds,
+         max(CASE WHEN rn = 1 THEN state END) AS final_state
+  FROM up GROUP BY update_id),
+pipes AS (SELECT update_id, max(pipeline_name) AS pipeline_name FROM evp GROUP BY update_id),
+fp AS (
+  SELECT update_id, flow_name AS table_name, max(nrows) AS output_rows, max(ndropped) AS dropped_records
+  FROM evp WHERE event_type = 'flow_progress' AND nrows IS NOT NULL AND flow_name IS NOT NULL
+    AND NOT starts_with(flow_name, 'pipelines.')
+  GROUP BY update_id, flow_name),
+done AS (
+  SELECT r.*, p.pipeline_name FROM runs r LEFT JOIN pipes p ON r.update_id IS NOT DISTINCT FROM p.update_id
+  WHERE r.final_state = 'COMPLETED'),
+thr AS (
+  SELECT d.update_id, CAST(coalesce(t.total, 0) AS BIGINT) AS total_output_rows, d.duration_seconds,
+         CASE WHEN d.duration_seconds <> 0 THEN CAST(coalesce(t.total, 0) AS DOUBLE) / d.duration_seconds END AS rows_per_second,
+         d.pipeline_name
+  FROM done d LEFT JOIN (SELECT update_id, sum(output_rows) AS total FROM fp GROUP BY 1) t
+    ON d.update_id IS NOT DISTINCT FROM t.update_id),
+trend AS (
+  SELECT p.pipeline_name, CAST(timezone('UTC', r.started_at) AS DATE) AS day, f.table_name,
+         CAST(count(*) AS BIGINT) AS runs, CAST(sum(f.output_rows) AS BIGINT) AS output_rows,
+         CAST(coalesce(sum(f.dropped_records), 0) AS BIGINT) AS dropped_records
+  FROM fp f JOIN runs r ON f.update_id IS NOT DISTINCT FROM r.update_id
+  LEFT JOIN pipes p ON f.update_id IS NOT DISTINCT FROM p.update_id
+  GROUP BY 1, 2, 3),
+trend_rated AS (
+  SELECT *, CASE WHEN output_rows + dropped_records <> 0
+                 THEN CAST(dropped_records AS DOUBLE) / (output_rows + dropped_records) END AS drop_rate
+  FROM trend)
+"""
+
+RUN_HISTORY_SQL = _EVENTS + "SELECT * FROM runs ORDER BY started_at DESC"
+
+FLOW_PROGRESS_SQL = _EVENTS + "SELECT * FROM fp ORDER BY update_id NULLS FIRST, table_name NULLS FIRST"
+
+RUN_FAILURES_SQL = _EVENTS + """
+, err AS (
+  SELECT update_id, split_part(message, chr(10), 1) AS first_error FROM (
+    SELECT *, row_number() OVER (PARTITION BY update_id ORDER BY ts, message) AS rn FROM evp WHERE level = 'ERROR')
+  WHERE rn = 1),
+ff AS (
+  SELECT update_id, count(DISTINCT flow_name) AS n FROM evp
+  WHERE event_type = 'flow_progress' AND status = 'FAILED' GROUP BY update_id)
+SELECT r.update_id, p.pipeline_name, r.ended_at AS failed_at, CAST(coalesce(ff.n, 0) AS BIGINT) AS failed_flows,
+       e.first_error
+FROM runs r
+LEFT JOIN pipes p ON r.update_id IS NOT DISTINCT FROM p.update_id
+LEFT JOIN ff ON r.update_id IS NOT DISTINCT FROM ff.update_id
+LEFT JOIN err e ON r.update_id IS NOT DISTINCT FROM e.update_id
+WHERE r.final_state = 'FAILED'
+"""
+
+EXPECTATION_HISTORY_SQL = _EVENTS + """
+, ex AS (
+  SELECT update_id, unnest(json_extract(j, '$.flow_progress.data_quality.expectations[*]')) AS e
+  FROM evp WHERE event_type = 'flow_progress' AND json_type(j, '$.flow_progress.data_quality.expectations') = 'ARRAY')
+SELECT update_id, json_extract_string(e, '$.dataset') AS dataset, json_extract_string(e, '$.name') AS expectation,
+       max(CASE WHEN regexp_full_match(json_extract_string(e, '$.passed_records'), '[+-]?[0-9]+')
+                THEN TRY_CAST(json_extract_string(e, '$.passed_records') AS BIGINT) END) AS passed_records,
+       max(CASE WHEN regexp_full_match(json_extract_string(e, '$.failed_records'), '[+-]?[0-9]+')
+                THEN TRY_CAST(json_extract_string(e, '$.failed_records') AS BIGINT) END) AS failed_records
+FROM ex GROUP BY 1, 2, 3
+"""
+
+FLOW_DURATIONS_SQL = _EVENTS + """
+, fl AS (
+  SELECT *, row_number() OVER (PARTITION BY update_id, flow_name ORDER BY ts DESC, status DESC NULLS LAST) AS rn
+  FROM evp WHERE event_type = 'flow_progress' AND update_id IS NOT NULL AND flow_name IS NOT NULL
+    AND NOT starts_with(flow_name, 'pipelines.'))
+SELECT update_id, flow_name, min(ts) AS first_at, max(ts) AS last_at,
+       CAST(date_sub('second', min(ts), max(ts)) AS BIGINT) AS duration_seconds,
+       max(CASE WHEN rn = 1 THEN status END) AS final_status
+FROM fl GROUP BY 1, 2
+"""
+
+RUN_THROUGHPUT_SQL = _EVENTS + "SELECT update_id, total_output_rows, duration_seconds, rows_per_second FROM thr"
+
+ROW_COUNT_DRIFT_SQL = _EVENTS + """
+, x AS (
+  SELECT d.pipeline_name, f.update_id, f.table_name, f.output_rows,
+         lag(f.output_rows) OVER (PARTITION BY d.pipeline_name, f.table_name
+                                  ORDER BY d.started_at NULLS FIRST, f.update_id NULLS FIRST) AS previous_output_rows
+  FROM fp f JOIN done d ON f.update_id IS NOT DISTINCT FROM d.update_id)
+SELECT *, CASE WHEN previous_output_rows <> 0
+               THEN CAST(output_rows - previous_output_rows AS DOUBLE) / previous_output_rows END AS change_ratio
+FROM x
+"""
+
+QUALITY_TREND_SQL = _EVENTS + "SELECT * FROM trend_rated"
+
+DROP_RATE_ANOMALIES_SQL = _EVENTS + """
+, s AS (
+  SELECT pipeline_name, table_name, day, drop_rate,
+         count(*) OVER w AS n, avg(drop_rate) OVER w AS mean_rate, stddev_pop(drop_rate) OVER w AS std_rate
+  FROM trend_rated WHERE drop_rate IS NOT NULL
+  WINDOW w AS (PARTITION BY pipeline_name, table_name))
+SELECT pipeline_name, table_name, day, drop_rate, mean_rate, std_rate FROM s
+WHERE n >= 7 AND std_rate > 0 AND drop_rate > mean_rate + 3 * std_rate
+"""
+
+RUN_DURATION_MODEL_SQL = _EVENTS + """
+, agg AS (
+  SELECT pipeline_name, CAST(count(*) AS BIGINT) AS runs,
+         avg(CAST(total_output_rows AS DOUBLE)) AS mx, avg(CAST(duration_seconds AS DOUBLE)) AS my,
+         var_pop(CAST(total_output_rows AS DOUBLE)) AS vx, var_pop(CAST(duration_seconds AS DOUBLE)) AS vy,
+         covar_pop(CAST(total_output_rows AS DOUBLE), CAST(duration_seconds AS DOUBLE)) AS cxy
+  FROM thr GROUP BY pipeline_name)
+SELECT pipeline_name, runs,
+       CASE WHEN runs >= 2 AND vx > 0 THEN my - (cxy / vx) * mx END AS intercept,
+       CASE WHEN runs >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+       CASE WHEN runs >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+FROM agg
+"""
+
+REFERENCE_SQL.update({
+    "run_history": RUN_HISTORY_SQL,
+    "flow_progress": FLOW_PROGRESS_SQL,
+    "run_failures": RUN_FAILURES_SQL,
+    "expectation_history": EXPECTATION_HISTORY_SQL,
+    "flow_durations": FLOW_DURATIONS_SQL,
+    "run_throughput": RUN_THROUGHPUT_SQL,
+    "row_count_drift": ROW_COUNT_DRIFT_SQL,
+    "quality_trend": QUALITY_TREND_SQL,
+    "drop_rate_anomalies": DROP_RATE_ANOMALIES_SQL,
+    "run_duration_model": RUN_DURATION_MODEL_SQL,
+})

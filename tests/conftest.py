@@ -46,6 +46,7 @@ def sf_dir(data_root) -> str:
 
 
 def duck_views(con, folder: str) -> None:
+    con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
 
