@@ -47,7 +47,7 @@ def parse_amount(col: str | Column, strip_commas: bool = True) -> Column:
 def parse_iso_date(col: str | Column) -> Column:
     """``yyyy-mm-dd`` text as a date when it names a real calendar day."""
     c = _c(col)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def trim_spaces(col: str | Column) -> Column:

@@ -321,4 +321,105 @@ def run_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.run_duration_model(_events(spark, source_dir))
 
 
+
+
+# --- landed files ----------------------------------------------------------------------------
+
+def _landing_job(spark: SparkSession, source_dir: str):
+    from silverline.session import scratch_dir
+    from silverline.sources.raw import SourceSet
+    from silverline.streaming.landing import LandingIngest
+
+    job = LandingIngest(spark, scratch_dir(spark, "landing"))
+    base, glob = SourceSet(spark, source_dir).stream_glob("landing_files")
+    job.run(glob, base)
+    return job
+
+
+def landing_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze of landed order files (header-bound, evolved, rescued), from a fresh ingest run."""
+    from silverline.streaming.landing import BRONZE
+
+    return _landing_job(spark, source_dir).table(BRONZE)
+
+
+def landing_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean landed orders, derived from bronze by a stream."""
+    from silverline.streaming.landing import SILVER
+
+    return _landing_job(spark, source_dir).table(SILVER)
+
+
+def landing_rescued(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed rows with rescued values, derived from bronze by a stream."""
+    from silverline.streaming.landing import RESCUED
+
+    return _landing_job(spark, source_dir).table(RESCUED)
+
+
+def landing_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts of the three landing tables after one run on empty state."""
+    return _landing_job(spark, source_dir).row_counts()
+
+
+def _landed(spark: SparkSession, source_dir: str):
+    """(arrivals, first arrivals, bronze rows with file lineage) as one batch plan."""
+    from silverline.operators import landing as L
+
+    arrivals = _plan(spark, source_dir).sources.table("landing_files")
+    files = L.first_arrivals(arrivals)
+    columns = L.widen_columns([], files)
+    return arrivals, files, L.parse_files(files, columns, keep_file=True)
+
+
+def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per file arrival: ingested or ignored, with line, rescued and dropped counts."""
+    from silverline.operators import landing as L
+
+    arrivals, _, bronze = _landed(spark, source_dir)
+    return L.file_audit(arrivals, bronze)
+
+
+def schema_registry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First sighting and file count of every landing header column."""
+    from silverline.operators import landing as L
+
+    return L.schema_registry(_landed(spark, source_dir)[1])
+
+
+def schema_drift_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files whose header differs from the previous file's."""
+    from silverline.operators import landing as L
+
+    return L.schema_drift(_landed(spark, source_dir)[1])
+
+
+def rescued_column_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which landing columns fail their type, how often, with how many bad values."""
+    from silverline.operators import landing as L
+
+    return L.rescued_column_summary(L.rescued_rows(_landed(spark, source_dir)[2]))
+
+
+def landing_late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean landed orders dated more than 30 days before their file arrived."""
+    from silverline.operators import landing as L
+
+    return L.late_orders(L.silver_rows(_landed(spark, source_dir)[2]))
+
+
+def landing_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order ids found more than once across ingested landing files."""
+    from silverline.operators import landing as L
+
+    return L.duplicate_orders(_landed(spark, source_dir)[2])
+
+
+def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per order month and region of clean landed orders."""
+    from silverline.operators import landing as L
+
+    return L.approx_distinct_customers(L.silver_rows(_landed(spark, source_dir)[2]))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]
