@@ -422,4 +422,41 @@ def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame
     return L.approx_distinct_customers(L.silver_rows(_landed(spark, source_dir)[2]))
 
 
+
+
+# --- statistics and alerts ----------------------------------------------------------------
+
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of validated amounts per region."""
+    from silverline.operators.stats import approx_quantiles
+
+    return approx_quantiles(_plan(spark, source_dir).silver("orders"), "region", "amount")
+
+
+def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated orders far from their customer's median amount (median absolute deviation)."""
+    from silverline.operators.stats import mad_outliers
+
+    silver = _plan(spark, source_dir).silver("orders").select("order_id", "customer_id", "amount")
+    return mad_outliers(silver, "customer_id", "amount").select(
+        "order_id", "customer_id", "amount", "median_amount", "mad")
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated customer ids grouped into people by shared email or name and city."""
+    from silverline.operators.stats import identity_clusters
+    from silverline.session import shared_dir
+
+    shared_dir(spark)  # label propagation checkpoints into the shared folder
+    return identity_clusters(_plan(spark, source_dir).silver("customers"))
+
+
+def quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts for owners: failed runs, growing quarantines, broken contract tables."""
+    from silverline.operators.alerts import quality_alerts as alerts
+
+    src = _plan(spark, source_dir).sources
+    return alerts(_events(spark, source_dir), src.table("data_contracts"))
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]

@@ -447,3 +447,27 @@ REFERENCE_SQL.update({
     "drop_rate_anomalies": DROP_RATE_ANOMALIES_SQL,
     "run_duration_model": RUN_DURATION_MODEL_SQL,
 })
+
+AMOUNT_OUTLIERS_SQL = _BASE + """
+, os AS (SELECT order_id, customer_id, amount FROM orders_silver),
+m AS (SELECT customer_id, median(CAST(amount AS DECIMAL(20,6))) AS m FROM os GROUP BY customer_id HAVING count(*) >= 10),
+d AS (SELECT os.*, m.m, abs(os.amount - m.m) AS dev FROM os JOIN m USING (customer_id)),
+mad AS (SELECT customer_id, median(CAST(dev AS DECIMAL(20,6))) AS mad FROM d GROUP BY customer_id)
+SELECT order_id, customer_id, amount, CAST(m AS DOUBLE) AS median_amount, CAST(mad AS DOUBLE) AS mad
+FROM d JOIN mad USING (customer_id) WHERE mad > 0 AND dev > 5 * mad
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'customer_rows' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM customer_rows
+UNION ALL SELECT 'order_rows', CAST(count(*) AS BIGINT) FROM order_rows
+UNION ALL SELECT 'customer_feed', CAST(count(*) AS BIGINT) FROM customer_feed
+UNION ALL SELECT 'landing_files', CAST(count(*) AS BIGINT) FROM landing_files
+UNION ALL SELECT 'run_events', CAST(count(*) AS BIGINT) FROM run_events
+UNION ALL SELECT 'quality_rules', CAST(count(*) AS BIGINT) FROM quality_rules
+UNION ALL SELECT 'data_contracts', CAST(count(*) AS BIGINT) FROM data_contracts
+"""
+
+REFERENCE_SQL.update({
+    "amount_outliers": AMOUNT_OUTLIERS_SQL,
+    "table_row_counts": TABLE_ROW_COUNTS_SQL,
+})

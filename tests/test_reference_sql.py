@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from silverline.plans import catalog
+from silverline.plans import catalog, jobs
 from silverline.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import assert_same_rows, duck_views
 
@@ -14,7 +14,8 @@ ORDERED = {"rejected_rows"}  # sorted by entity, then id with NULLs first
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_matches_reference_sql(spark, sf_dir, name):
-    df = getattr(catalog, name)(spark, sf_dir)
+    module = catalog if hasattr(catalog, name) else jobs
+    df = getattr(module, name)(spark, sf_dir)
     con = duckdb.connect()
     duck_views(con, sf_dir)
     expected = con.execute(REFERENCE_SQL[name]).fetchall()
