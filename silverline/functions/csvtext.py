@@ -20,18 +20,21 @@ def _c(col: str | Column) -> Column:
 
 
 def file_lines(content: str | Column) -> Column:
-    """Array of lines: split at LF, one CR before it dropped, an empty last line ignored."""
-    lines = F.split(_c(content), "\n", -1)
-    lines = F.transform(lines, lambda x: F.regexp_replace(x, "\r$", ""))
-    return F.when(
-        F.element_at(lines, -1) == F.lit(""), F.slice(lines, 1, F.size(lines) - 1)
-    ).otherwise(lines)
+    """Array of lines: split at LF, one CR before it dropped, an empty last line ignored.
+
+    The final line end is removed first (``\\z`` is the very end of the text),
+    so a single split yields the lines without a trailing empty one.
+    """
+    body = F.regexp_replace(_c(content), r"\r?\n\z", "")
+    return F.split(body, r"\r?\n", -1)
 
 
 def split_fields(line: str | Column) -> Column:
     """Fields of one CSV line: commas inside double quotes do not split; quotes are removed;
     an empty field becomes NULL."""
-    parts = F.split(_c(line), FIELD_SPLIT, -1)
+    c = _c(line)
+    # lines without any quote take the plain split; only quoted lines pay for the lookahead
+    parts = F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(F.split(c, FIELD_SPLIT, -1))
     return F.transform(
         parts,
         lambda p: F.when(F.regexp_replace(p, '"', "") != F.lit(""), F.regexp_replace(p, '"', "")),
