@@ -31,6 +31,10 @@ from silverline.operators import landing as L
 from silverline.sources.raw import ARRIVAL_SCHEMA
 from silverline.sources.tables import list_children, path_exists
 
+# Largest number of paths in one batch that is broadcast to look up the seen-path
+# registry; bigger batches use a shuffled join.
+BROADCAST_PATH_LIMIT = 1_000_000
+
 BRONZE = "orders_autoloader_bronze"
 SILVER = "orders_autoloader_silver"
 RESCUED = "orders_autoloader_rescued"
@@ -113,11 +117,17 @@ class LandingIngest:
         if path_exists(self.spark, target):
             return
         staging = f"{self.batches}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
-        files = L.first_arrivals(batch)
+        files = L.first_arrivals(batch).persist()
         seen = self.seen_files()
         if seen is not None:
-            files = files.join(seen.select("file_path"), "file_path", "left_anti")
-        files = files.persist()
+            paths = files.select("file_path")
+            if files.count() <= BROADCAST_PATH_LIMIT:
+                # the batch's paths are few: find the ones seen before without shuffling the registry
+                paths = F.broadcast(paths)
+            already = seen.select("file_path").join(paths, "file_path", "left_semi")
+            fresh = files.join(already, "file_path", "left_anti").persist()
+            files.unpersist()
+            files = fresh
         try:
             columns = L.widen_columns(self.columns(), files)
             stamp = F.lit(self._run_started).cast("timestamp")
