@@ -9,6 +9,7 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from silverline.operators import landing as L
 from silverline.session import scratch_dir
@@ -56,7 +57,9 @@ def brute_force(arrivals):
             first[path] = (at, content)
     rows = []
     for path, (at, content) in first.items():
-        lines = [x[:-1] if x.endswith("\r") else x for x in content.split("\n")]
+        pieces = content.split("\n")
+        # a CR is dropped only where an LF follows it
+        lines = [x[:-1] if x.endswith("\r") and i < len(pieces) - 1 else x for i, x in enumerate(pieces)]
         if lines and lines[-1] == "":
             lines = lines[:-1]
         header = split_line(lines[0]) if lines else []
@@ -80,7 +83,11 @@ def _key(r):
     return tuple("" if x is None else str(x) for x in r)
 
 
-def test_parse_matches_python_parser(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_matches_python_parser(spark, data_root, folder):
+    sf_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(sf_dir):
+        pytest.skip(f"{folder} is not present")
     table = pq.read_table(os.path.join(sf_dir, "landing_files.parquet")).to_pylist()
     expected = brute_force([(r["file_path"], r["arrived_at"], r["content"]) for r in table])
     arrivals = spark.read.parquet(os.path.join(sf_dir, "landing_files.parquet"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -12,8 +14,12 @@ from tests.conftest import assert_same_rows, duck_views
 ORDERED = {"rejected_rows"}  # sorted by entity, then id with NULLs first
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_reference_sql(spark, data_root, folder, name):
+    sf_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(sf_dir):
+        pytest.skip(f"{folder} is not present")
     module = catalog if hasattr(catalog, name) else jobs
     df = getattr(module, name)(spark, sf_dir)
     con = duckdb.connect()
