@@ -471,3 +471,97 @@ REFERENCE_SQL.update({
     "amount_outliers": AMOUNT_OUTLIERS_SQL,
     "table_row_counts": TABLE_ROW_COUNTS_SQL,
 })
+
+# Jobs over the same definitions: counts of what the medallion run publishes.
+_COUNTS = _BASE + r"""
+, counts AS (
+  SELECT 'customers_bronze' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM customers_bronze
+  UNION ALL SELECT 'customers_silver', count(*) FROM customers_silver
+  UNION ALL SELECT 'customers_rejected', count(*) FROM customers_rejected
+  UNION ALL SELECT 'orders_bronze', count(*) FROM orders_bronze
+  UNION ALL SELECT 'orders_silver', count(*) FROM orders_silver
+  UNION ALL SELECT 'orders_rejected', count(*) FROM orders_rejected
+  UNION ALL SELECT 'customer_order_summary', count(*) FROM gold
+  UNION ALL SELECT 'customers_cdc_bronze', count(*) FROM feed_bronze
+  UNION ALL SELECT 'customers_current', count(*) FROM cdc_current)
+"""
+
+MEDALLION_RUN_SQL = _COUNTS + "SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM counts"
+
+RUN_LOG_SQL = _COUNTS + """
+SELECT 'update-0001' AS update_id, table_name, CAST(row_count AS BIGINT) AS output_rows,
+       CAST(CASE table_name
+              WHEN 'customers_silver' THEN (SELECT count(*) FROM customers_bronze) - row_count
+              WHEN 'orders_silver' THEN (SELECT count(*) FROM orders_bronze) - row_count END AS BIGINT) AS dropped_records
+FROM counts ORDER BY table_name
+"""
+
+HEALTH_CHECKS_SQL = _COUNTS + """
+SELECT 'readable' AS "check", table_name AS subject, CAST(row_count AS BIGINT) AS actual,
+       'table can be read' AS expected, true AS passed FROM counts
+UNION ALL
+SELECT 'has_rows', table_name, CAST(row_count AS BIGINT), '> 0', row_count > 0 FROM counts
+WHERE table_name IN ('customers_bronze', 'orders_bronze', 'customers_current')
+UNION ALL
+SELECT 'gold_has_rows', 'customer_order_summary', CAST(g.row_count AS BIGINT),
+       '> 0 unless both silver tables are empty',
+       g.row_count > 0 OR ((SELECT count(*) FROM customers_silver) = 0 AND (SELECT count(*) FROM orders_silver) = 0)
+FROM counts g WHERE g.table_name = 'customer_order_summary'
+UNION ALL
+SELECT 'no_critical_rejects', 'customers_rejected',
+       CAST(count(*) FILTER (WHERE rejection_severity = 'critical') AS BIGINT), '= 0',
+       count(*) FILTER (WHERE rejection_severity = 'critical') = 0 FROM customers_rejected
+UNION ALL
+SELECT 'no_critical_rejects', 'orders_rejected',
+       CAST(count(*) FILTER (WHERE rejection_severity = 'critical') AS BIGINT), '= 0',
+       count(*) FILTER (WHERE rejection_severity = 'critical') = 0 FROM orders_rejected
+"""
+
+MEDALLION_FAIL_MODE_SQL = _BASE + """
+SELECT * FROM (
+  SELECT 'customers' AS entity, 'valid_customer_id' AS rule_name,
+         CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS violations FROM customers_std
+  UNION ALL
+  SELECT 'orders', 'valid_order_id', CAST(count(*) FILTER (WHERE order_id IS NULL) AS BIGINT) FROM orders_bronze
+  UNION ALL
+  SELECT 'orders', 'valid_customer_id', CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) FROM orders_bronze)
+WHERE violations > 0
+"""
+
+EXPECT_FAIL_SQL = """
+SELECT rule_name, violations FROM (""" + MEDALLION_FAIL_MODE_SQL + """) WHERE entity = 'orders'
+"""
+
+CUSTOMERS_CDC_BRONZE_SQL = _BASE + """
+SELECT customer_id, customer_name, city, customer_email, change_type, sequence_num FROM feed_bronze
+"""
+
+REFERENCE_SQL.update({
+    "medallion_run": MEDALLION_RUN_SQL,
+    "run_log": RUN_LOG_SQL,
+    "health_checks": HEALTH_CHECKS_SQL,
+    "medallion_fail_mode": MEDALLION_FAIL_MODE_SQL,
+    "expect_fail": EXPECT_FAIL_SQL,
+    "customers_cdc_bronze": CUSTOMERS_CDC_BRONZE_SQL,
+})
+
+# Tables whose rows carry the run time (_ingested_at): the same rows without that column.
+CUSTOMERS_BRONZE_SQL = _BASE + "SELECT customer_id, customer_name, city, customer_email, _source_file FROM customers_bronze"
+ORDERS_BRONZE_SQL = _BASE + "SELECT order_id, customer_id, amount, city, _source_file FROM orders_bronze"
+CUSTOMERS_SILVER_SQL = _BASE + "SELECT customer_id, customer_name, city, customer_email, _source_file, region FROM customers_silver"
+ORDERS_SILVER_SQL = _BASE + "SELECT order_id, customer_id, amount, city, _source_file, region FROM orders_silver"
+CUSTOMERS_REJECTED_SQL = _BASE + """
+SELECT customer_id, customer_name, city, customer_email, _source_file, rejection_reason, rejection_severity, rule_version
+FROM customers_rejected"""
+ORDERS_REJECTED_SQL = _BASE + """
+SELECT order_id, customer_id, amount, city, _source_file, rejection_reason, rejection_severity, rule_version
+FROM orders_rejected"""
+
+REFERENCE_SQL_WITHOUT_RUN_TIME = {
+    "customers_bronze": CUSTOMERS_BRONZE_SQL,
+    "orders_bronze": ORDERS_BRONZE_SQL,
+    "customers_silver": CUSTOMERS_SILVER_SQL,
+    "orders_silver": ORDERS_SILVER_SQL,
+    "customers_rejected": CUSTOMERS_REJECTED_SQL,
+    "orders_rejected": ORDERS_REJECTED_SQL,
+}

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from silverline.plans import catalog, jobs
-from silverline.plans.reference_sql import REFERENCE_SQL
+from silverline.plans.reference_sql import REFERENCE_SQL, REFERENCE_SQL_WITHOUT_RUN_TIME
 from tests.conftest import assert_same_rows, duck_views
 
 ORDERED = {"rejected_rows"}  # sorted by entity, then id with NULLs first
@@ -32,3 +32,17 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     if name in ORDERED:
         keys = [(r[0], r[1] is not None, r[1] if r[1] is not None else 0) for r in actual]
         assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL_WITHOUT_RUN_TIME))
+def test_tables_match_without_run_time(spark, data_root, folder, name):
+    sf_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(sf_dir):
+        pytest.skip(f"{folder} is not present")
+    df = getattr(catalog, name)(spark, sf_dir).drop("_ingested_at")
+    con = duckdb.connect()
+    duck_views(con, sf_dir)
+    expected = con.execute(REFERENCE_SQL_WITHOUT_RUN_TIME[name]).fetchall()
+    assert df.columns == [d[0] for d in con.description]
+    assert_same_rows([tuple(r) for r in df.collect()], expected)
