@@ -155,3 +155,112 @@ def test_incremental_runs_equal_one_run(spark, tmp_path):
     # a rerun with nothing new changes nothing
     LandingIngest(spark, state).run(src)
     assert LandingIngest(spark, state).table(BRONZE).count() == 4
+
+
+def brute_force_files(arrivals):
+    """Per first arrival: header list and parsed rows (with rescue), in plain Python."""
+    first = {}
+    for path, at, content in arrivals:
+        if path not in first or (at, content) < first[path]:
+            first[path] = (at, content)
+    out = {}
+    for path, (at, content) in first.items():
+        pieces = content.split("\n")
+        lines = [x[:-1] if x.endswith("\r") and i < len(pieces) - 1 else x for i, x in enumerate(pieces)]
+        if lines and lines[-1] == "":
+            lines = lines[:-1]
+        header = split_line(lines[0]) if lines else []
+        rows = []
+        for line in lines[1:]:
+            fields = split_line(line)
+            v = {c: (fields[header.index(c)] if c in header and header.index(c) < len(fields) else None)
+                 for c in ("order_id", "customer_id", "amount", "order_date", "region")}
+            amount, date = typed_amount(v["amount"]), typed_date(v["order_date"])
+            rescued = (v["amount"] is not None and amount is None) or (v["order_date"] is not None and date is None)
+            rows.append({**v, "amount": amount, "order_date": date, "rescued": rescued})
+        out[path] = (at, header, rows)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audits_match_python(spark, data_root, folder):
+    from collections import Counter, defaultdict
+
+    from silverline.plans import catalog
+
+    sf_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(sf_dir):
+        pytest.skip(f"{folder} is not present")
+    table = pq.read_table(os.path.join(sf_dir, "landing_files.parquet")).to_pylist()
+    arrivals = [(r["file_path"], r["arrived_at"].replace(tzinfo=None), r["content"]) for r in table]
+    files = brute_force_files(arrivals)
+
+    # schema registry: first sighting (smallest path on a tie) and file count per header name
+    registry = {}
+    for path, (at, header, _) in files.items():
+        for name in set(h for h in header if h is not None):
+            first_at, first_file, n = registry.get(name, (at, path, 0))
+            if (at, path) < (first_at, first_file):
+                first_at, first_file = at, path
+            registry[name] = (first_at, first_file, n + 1)
+    got = {r["column_name"]: (r["first_seen_at"], r["first_file"], r["files"])
+           for r in catalog.schema_registry(spark, sf_dir).collect()}
+    assert got == registry
+
+    # drift: header set differs from the previous file's, files ordered by arrival then path
+    ordered = sorted(files.items(), key=lambda kv: (kv[1][0], kv[0]))
+    drift = {}
+    for (_, (_, prev, _)), (path, (_, header, _)) in zip(ordered, ordered[1:]):
+        a, b = {h for h in header if h is not None}, {h for h in prev if h is not None}
+        if a != b:
+            drift[path] = (sorted(a - b), sorted(b - a))
+    got = {r["file_path"]: (list(r["added_columns"]), list(r["removed_columns"]))
+           for r in catalog.schema_drift_alerts(spark, sf_dir).collect()}
+    assert got == drift
+
+    # file audit: one row per distinct arrival
+    first_at = {p: v[0] for p, v in files.items()}
+    audit = {}
+    for path, at, content in set(arrivals):
+        pieces = content.split("\n")
+        n_lines = len(pieces) - (1 if pieces[-1] == "" else 0)
+        header_n = len(split_line(pieces[0].rstrip("\r") if len(pieces) > 1 else pieces[0])) if n_lines else 0
+        if at == first_at[path]:
+            rows = files[path][2]
+            audit[(path, at)] = ("ingested", header_n, max(n_lines - 1, 0), sum(r["rescued"] for r in rows),
+                                 sum(1 for r in rows if r["order_id"] is None and not r["rescued"]))
+        else:
+            audit[(path, at)] = ("ignored", header_n, max(n_lines - 1, 0), 0, 0)
+    got = {(r["file_path"], r["arrived_at"]): (r["status"], r["header_columns"], r["data_lines"], r["rescued"],
+                                               r["dropped"])
+           for r in catalog.landing_file_audit(spark, sf_dir).collect()}
+    assert got == audit
+
+    # late clean orders, duplicates, daily totals
+    silver = [(p, at, r) for p, (at, _, rows) in files.items() for r in rows
+              if not r["rescued"] and r["order_id"] is not None]
+    late = Counter((p, r["order_id"], r["order_date"], (at.date() - r["order_date"]).days)
+                   for p, at, r in silver if r["order_date"] is not None and (at.date() - r["order_date"]).days > 30)
+    got = Counter((r["file_path"], r["order_id"], r["order_date"], r["days_late"])
+                  for r in catalog.landing_late_orders(spark, sf_dir).collect())
+    assert got == late
+    occ, where = Counter(), defaultdict(set)
+    for p, (_, _, rows) in files.items():
+        for r in rows:
+            if r["order_id"] is not None:
+                occ[r["order_id"]] += 1
+                where[r["order_id"]].add(p)
+    dups = {k: (n, len(where[k])) for k, n in occ.items() if n >= 2}
+    got = {r["order_id"]: (r["occurrences"], r["files"]) for r in catalog.landing_duplicate_orders(spark, sf_dir).collect()}
+    assert got == dups
+    totals = defaultdict(lambda: [0, 0, None])
+    for _, _, r in silver:
+        t = totals[r["order_date"]]
+        t[0] += 1
+        if r["amount"] is not None:
+            t[1] += 1
+            t[2] = (t[2] or 0) + r["amount"]
+    from silverline.operators import landing as L
+    got = {r["order_date"]: [r["orders"], r["priced_orders"], r["total_amount"]]
+           for r in L.daily_totals(catalog.landing_silver(spark, sf_dir)).collect()}
+    assert got == {k: v for k, v in totals.items()}
