@@ -179,3 +179,29 @@ def current_vs_silver(current: DataFrame, customers_silver: DataFrame) -> DataFr
         cur_ids.join(sil_ids, KEY, "full_outer").join(matched, KEY, "left")
         .select(KEY, status.alias("status")).filter(F.col("status") != "same")
     )
+
+
+def change_hotspots(bronze: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` keys with the most applicable changes: counts by kind and share of all changes.
+
+    Counting is a partial aggregate per key; the ranking is a per-task top-n
+    before one merge, so only ``n`` rows per task move. The share is relative to
+    the total computed in the same aggregate pass (a window over the small
+    per-key result).
+    """
+    ok = applicable(bronze)
+    per_key = ok.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(is_delete()).alias("deletes"),
+        F.count_distinct(SEQ).alias("distinct_sequences"),
+        F.min(SEQ).alias("first_sequence"),
+        F.max(SEQ).alias("last_sequence"),
+    )
+    # the single-row total is attached by an equi-join on a constant key (one broadcast row)
+    total = ok.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(1))
+    top = per_key.orderBy(F.col("changes").desc(), F.col(KEY).asc()).limit(n).withColumn("_k", F.lit(1))
+    return top.join(F.broadcast(total), "_k").select(
+        F.row_number().over(Window.orderBy(F.col("changes").desc(), F.col(KEY).asc())).cast("int").alias("rank"),
+        KEY, "changes", "deletes", "distinct_sequences", "first_sequence", "last_sequence",
+        (F.col("changes") / F.col("_total")).alias("share_of_feed"),
+    )

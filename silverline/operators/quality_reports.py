@@ -75,7 +75,7 @@ def critical_violations(judged: DataFrame, rules: RuleSet, entity: str) -> DataF
     )
 
 
-def reconciliation(entity: str, bronze: DataFrame, silver_judged: DataFrame, silver: DataFrame,
+def reconciliation(entity: str, bronze: DataFrame, silver_judged: DataFrame,
                    rejected: DataFrame, rules: RuleSet) -> DataFrame:
     """Bronze = silver + quarantine audit for one entity, with warned rows counted.
 
@@ -192,3 +192,24 @@ def rule_for(rules: RuleSet, name: str) -> Rule:
         if r.name == name:
             return r
     raise KeyError(name)
+
+
+def quarantine_by_source(entity: str, judged: DataFrame, rules: RuleSet, mode: str = "drop") -> DataFrame:
+    """Per extract file: rows read, rows kept, rows quarantined and the quarantine rate.
+
+    One aggregate over the judged rows, grouped by ``_source_file``; a delivery
+    that is much worse than the others stands out without scanning twice.
+    """
+    from silverline.operators.quality import keep_condition
+
+    q = [i for i, r in enumerate(rules.rules) if r.quarantined]
+    failed = reduce(lambda a, b: a | b, [F.col(f"__violates_{i}") for i in q], F.lit(False))
+    agg = judged.groupBy(F.col("_source_file").alias("source_file")).agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count_if(keep_condition(judged, rules, mode)).alias("silver_rows"),
+        F.count_if(failed).alias("rejected_rows"),
+    )
+    return agg.select(
+        F.lit(entity).alias("entity"), "source_file", "bronze_rows", "silver_rows", "rejected_rows",
+        (F.col("rejected_rows") / F.col("bronze_rows")).alias("rejected_share"),
+    )

@@ -151,8 +151,7 @@ def quality_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         judged = p.judged(entity)
         rules = p.rules(entity)
         silver_judged = judged.filter(keep_condition(judged, rules, "drop"))
-        parts.append(QR.reconciliation(entity, p.bronze(entity), silver_judged, None,
-                                       p.rejected(entity), rules))
+        parts.append(QR.reconciliation(entity, p.bronze(entity), silver_judged, p.rejected(entity), rules))
     return parts[0].unionByName(parts[1])
 
 
@@ -459,4 +458,16 @@ def quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     return alerts(_events(spark, source_dir), src.table("data_contracts"))
 
 
+def quarantine_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity and extract file: rows read, kept and quarantined, and the quarantine share."""
+    p = _plan(spark, source_dir)
+    return QR.quarantine_by_source("customers", p.judged("customers"), p.rules("customers")).unionByName(
+        QR.quarantine_by_source("orders", p.judged("orders"), p.rules("orders")))
+
+
+def change_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose changes make up the largest shares of the feed, with their change mix."""
+    return C.change_hotspots(_feed(spark, source_dir), 100)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]

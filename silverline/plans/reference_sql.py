@@ -565,3 +565,35 @@ REFERENCE_SQL_WITHOUT_RUN_TIME = {
     "customers_rejected": CUSTOMERS_REJECTED_SQL,
     "orders_rejected": ORDERS_REJECTED_SQL,
 }
+
+QUARANTINE_BY_SOURCE_FILE_SQL = _BASE + """
+SELECT 'customers' AS entity, b.source_file, b.n AS bronze_rows, coalesce(s.n, 0) AS silver_rows,
+       coalesce(r.n, 0) AS rejected_rows, CAST(coalesce(r.n, 0) AS DOUBLE) / b.n AS rejected_share
+FROM (SELECT _source_file AS source_file, CAST(count(*) AS BIGINT) AS n FROM customers_bronze GROUP BY 1) b
+LEFT JOIN (SELECT _source_file AS source_file, CAST(count(*) AS BIGINT) AS n FROM customers_silver GROUP BY 1) s USING (source_file)
+LEFT JOIN (SELECT _source_file AS source_file, CAST(count(*) AS BIGINT) AS n FROM customers_rejected GROUP BY 1) r USING (source_file)
+UNION ALL
+SELECT 'orders', b.source_file, b.n, coalesce(s.n, 0), coalesce(r.n, 0), CAST(coalesce(r.n, 0) AS DOUBLE) / b.n
+FROM (SELECT _source_file AS source_file, CAST(count(*) AS BIGINT) AS n FROM orders_bronze GROUP BY 1) b
+LEFT JOIN (SELECT _source_file AS source_file, CAST(count(*) AS BIGINT) AS n FROM orders_silver GROUP BY 1) s USING (source_file)
+LEFT JOIN (SELECT _source_file AS source_file, CAST(count(*) AS BIGINT) AS n FROM orders_rejected GROUP BY 1) r USING (source_file)
+"""
+
+CHANGE_HOTSPOTS_SQL = _BASE + """
+, ok AS (SELECT * FROM feed_bronze WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL),
+per_key AS (
+  SELECT customer_id, CAST(count(*) AS BIGINT) AS changes,
+         CAST(count(*) FILTER (WHERE coalesce(change_type = 'DELETE', false)) AS BIGINT) AS deletes,
+         CAST(count(DISTINCT sequence_num) AS BIGINT) AS distinct_sequences,
+         min(sequence_num) AS first_sequence, max(sequence_num) AS last_sequence
+  FROM ok GROUP BY customer_id)
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, customer_id ASC) AS INTEGER) AS rank, customer_id, changes,
+       deletes, distinct_sequences, first_sequence, last_sequence,
+       CAST(changes AS DOUBLE) / (SELECT count(*) FROM ok) AS share_of_feed
+FROM per_key ORDER BY changes DESC, customer_id ASC LIMIT 100
+"""
+
+REFERENCE_SQL.update({
+    "quarantine_by_source_file": QUARANTINE_BY_SOURCE_FILE_SQL,
+    "change_hotspots": CHANGE_HOTSPOTS_SQL,
+})
