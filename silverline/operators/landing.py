@@ -22,6 +22,9 @@ from silverline.functions.parsing import parse_amount, parse_iso_date, utc_date
 
 # Columns typed from hints, in table order; everything else is text.
 HINTED_COLUMNS = ("order_id", "customer_id", "amount", "order_date")
+# Columns every landing table starts with: the hinted ones plus the text columns the
+# order feed is known to carry. Any other header name joins when it is first seen.
+DECLARED_COLUMNS = HINTED_COLUMNS + ("region", "channel")
 TYPED_COLUMNS = {"amount": "decimal(10,2)", "order_date": "date"}
 RESCUE_COLUMN = "_rescued_data"
 INGESTED_COLUMN = "_ingested_at"
@@ -66,7 +69,7 @@ def widen_columns(known: Sequence[str], files: DataFrame) -> list[str]:
         (r for r in seen if r["column_name"] not in known),
         key=lambda r: (r["_first"]["arrived_at"], r["_first"]["file_path"], r["_first"]["pos"]),
     )
-    base = list(known) if known else list(HINTED_COLUMNS)
+    base = list(known) if known else list(DECLARED_COLUMNS)
     return base + [r["column_name"] for r in new if r["column_name"] not in base]
 
 

@@ -21,7 +21,7 @@ from silverline.operators.runlog import parse_events
 from silverline.plans import catalog
 from silverline.plans.batch import BatchPlan
 from silverline.plans.medallion import LANDING_TABLES, MEDALLION_TABLES, MedallionJob, RunLog
-from silverline.session import scratch_dir
+from silverline.session import scratch_dir, shared_dir
 from silverline.sources.raw import INPUT_TABLES, SourceSet
 from silverline.sources.tables import TableStore
 from silverline.streaming.cdc import CdcIncremental
@@ -189,6 +189,9 @@ def expected_counts(spark: SparkSession, source_dir: str, expected: Mapping[str,
 
 
 def _contract_tables(spark: SparkSession, source_dir: str, materialize: bool) -> dict[str, DataFrame | None]:
+    if materialize:
+        shared_dir(spark)  # tables are checkpointed into the shared folder before the rules run
+
     def source(fn):
         def build():
             df = fn(spark, source_dir)

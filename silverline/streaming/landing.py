@@ -75,10 +75,10 @@ class LandingIngest:
         return [b for b in list_children(self.spark, self.batches) if b.startswith("b")]
 
     def columns(self) -> list[str]:
-        """The saved (widened) data column list; the hinted columns before any batch."""
+        """The saved (widened) data column list; the declared columns before any batch."""
         pub = self._published()
         if not pub:
-            return list(L.HINTED_COLUMNS)
+            return list(L.DECLARED_COLUMNS)
         row = self.spark.read.schema("columns string").json(f"{self.batches}/{pub[-1]}/schema").first()
         return json.loads(row["columns"])
 

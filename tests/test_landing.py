@@ -145,16 +145,24 @@ def test_incremental_runs_equal_one_run(spark, tmp_path):
         _arrivals(spark, rows).write.parquet(f"{src}/batch={i}")
         LandingIngest(spark, state).run(src)  # a new job object each time: a restart
     job = LandingIngest(spark, state)
-    assert job.columns() == ["order_id", "customer_id", "amount", "order_date", "region"]
+    assert job.columns() == ["order_id", "customer_id", "amount", "order_date", "region", "channel"]
     bronze = {r["order_id"]: r["region"] for r in job.table(BRONZE).collect()}
     assert bronze == {"O1": None, "O2": None, "O3": "EAST", None: None}  # O8: path seen before
     assert sorted(r["order_id"] for r in job.table(SILVER).collect()) == ["O1", "O3"]
     assert [r["order_id"] for r in job.table(RESCUED).collect()] == ["O2"]
     counts = {r["table_name"]: r["row_count"] for r in job.row_counts().collect()}
     assert counts["dropped_null_order_id"] == 1
+    # a header name nobody declared joins the table when first seen; earlier rows have NULL there
+    extra = [("d.csv", t0 + dt.timedelta(days=90), "order_id,customer_id,amount,order_date,coupon\nO5,C5,5.00,2025-03-02,SPRING\n")]
+    _arrivals(spark, extra).write.parquet(f"{src}/batch=9")
+    LandingIngest(spark, state).run(src)
+    job = LandingIngest(spark, state)
+    assert job.columns()[-1] == "coupon"
+    coupons = {r["order_id"]: r["coupon"] for r in job.table(BRONZE).collect()}
+    assert coupons == {"O1": None, "O2": None, "O3": None, None: None, "O5": "SPRING"}
     # a rerun with nothing new changes nothing
     LandingIngest(spark, state).run(src)
-    assert LandingIngest(spark, state).table(BRONZE).count() == 4
+    assert LandingIngest(spark, state).table(BRONZE).count() == 5
 
 
 def brute_force_files(arrivals):
