@@ -156,35 +156,40 @@ class LandingIngest:
         q.awaitTermination()
         return len(q.recentProgress)
 
-    def _derive(self, name: str, keep) -> int:
-        if not self._published():
-            return 0
+    def _derive(self, name: str, keep):
+        """Start the stream that keeps ``name`` up to date from the published bronze rows."""
         src = self.spark.readStream.schema(self.stored_schema()).parquet(f"{self.batches}/b*/rows")
         observed = src.observe(f"{name}_metrics", F.count_if(L.dropped_condition()).alias("dropped"))
-        q = (
+        return (
             observed.filter(keep).writeStream.format("parquet")
             .option("path", f"{self.root}/tables/{name}")
             .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
             .trigger(availableNow=True)
             .start()
         )
-        q.awaitTermination()
-        dropped = 0
-        for p in q.recentProgress:
-            metrics = (p.get("observedMetrics") or {}).get(f"{name}_metrics") if isinstance(p, dict) else None
-            if metrics is None and not isinstance(p, dict):
-                metrics = (p.observedMetrics or {}).get(f"{name}_metrics")
-            if metrics is not None:
-                dropped += int(metrics["dropped"])
-        return dropped
+
+    @staticmethod
+    def _observed(query, name: str, metric: str) -> int:
+        total = 0
+        for p in query.recentProgress:
+            metrics = (p.get("observedMetrics") if isinstance(p, dict) else p.observedMetrics) or {}
+            row = metrics.get(f"{name}_metrics")
+            if row is not None:
+                total += int(row[metric])
+        return total
 
     def run(self, source_path: str, base_path: str | None = None) -> LandingResult:
         """Ingest everything that arrived since the last run, then update silver and rescued."""
         self._run_started = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
         batches = self._ingest(source_path, base_path)
-        dropped = self._derive(SILVER, L.silver_rows_condition())
-        self._derive(RESCUED, L.rescued_rows_condition())
-        return LandingResult(batches, dropped)
+        if not self._published():
+            return LandingResult(batches, 0)
+        # silver and rescued are independent streams over bronze; they run side by side
+        silver = self._derive(SILVER, L.silver_rows_condition())
+        rescued = self._derive(RESCUED, L.rescued_rows_condition())
+        silver.awaitTermination()
+        rescued.awaitTermination()
+        return LandingResult(batches, self._observed(silver, SILVER, "dropped"))
 
     def row_counts(self) -> DataFrame:
         """Row counts of the three landing tables plus rows dropped for a NULL order id."""
