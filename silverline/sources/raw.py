@@ -69,3 +69,38 @@ def read_csv_extract(spark: SparkSession, paths: str | Sequence[str],
         F.lit(None).cast("bigint").alias("line_no"),
         *[F.col(f) for f in fields],
     )
+
+
+def landed_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch a folder of landed CSV files as a stream of arrivals.
+
+    Each file becomes one row ``(file_path, arrived_at, content)``: the whole
+    text, its path, and its modification time as the arrival time. The file
+    stream's checkpoint records which files were read.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def change_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch a folder of headed change-feed CSV files as a stream of text rows.
+
+    Columns bind by position; fields stay text (typing is the bronze step's job).
+    """
+    schema = ", ".join(f"`{f}` string" for f in FEED_FIELDS)
+    reader = (spark.readStream.schema(schema).option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(folder).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        *[F.col(f) for f in FEED_FIELDS],
+    )

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import landing as L
-from silverline.sources.raw import ARRIVAL_SCHEMA
+from silverline.sources.raw import ARRIVAL_SCHEMA, landed_files_stream
 from silverline.sources.tables import list_children, path_exists
 
 # Largest number of paths in one batch that is broadcast to look up the seen-path
@@ -140,14 +140,19 @@ class LandingIngest:
         if not _rename(self.spark, staging, target) and not path_exists(self.spark, target):
             raise RuntimeError(f"could not publish landing batch {batch_id}")
 
-    def _ingest(self, source_path: str, base_path: str | None) -> int:
+    def _arrivals(self, source_path: str, base_path: str | None, source_format: str) -> DataFrame:
+        if source_format == "csv":
+            return landed_files_stream(self.spark, source_path, self.max_files)
         reader = self.spark.readStream.schema(ARRIVAL_SCHEMA)
         if base_path:
             reader = reader.option("basePath", base_path)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
+        return reader.parquet(source_path)
+
+    def _ingest(self, source_path: str, base_path: str | None, source_format: str = "parquet") -> int:
         q = (
-            reader.parquet(source_path).writeStream
+            self._arrivals(source_path, base_path, source_format).writeStream
             .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.root}/checkpoints/ingest")
             .trigger(availableNow=True)
@@ -178,10 +183,15 @@ class LandingIngest:
                 total += int(row[metric])
         return total
 
-    def run(self, source_path: str, base_path: str | None = None) -> LandingResult:
-        """Ingest everything that arrived since the last run, then update silver and rescued."""
+    def run(self, source_path: str, base_path: str | None = None, source_format: str = "parquet") -> LandingResult:
+        """Ingest everything that arrived since the last run, then update silver and rescued.
+
+        ``source_format`` is ``parquet`` for a folder of arrival records
+        ``(file_path, arrived_at, content)`` or ``csv`` for a folder of the landed
+        CSV files themselves.
+        """
         self._run_started = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
-        batches = self._ingest(source_path, base_path)
+        batches = self._ingest(source_path, base_path, source_format)
         if not self._published():
             return LandingResult(batches, 0)
         # silver and rescued are independent streams over bronze; they run side by side

@@ -272,3 +272,32 @@ def test_audits_match_python(spark, data_root, folder):
     got = {r["order_date"]: [r["orders"], r["priced_orders"], r["total_amount"]]
            for r in L.daily_totals(catalog.landing_silver(spark, sf_dir)).collect()}
     assert got == {k: v for k, v in totals.items()}
+
+
+def test_landed_csv_folder_and_change_files(spark, tmp_path):
+    from silverline.streaming.cdc import CdcIncremental
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # made-up landed CSV files on disk
+    (landing / "o1.csv").write_text("order_id,customer_id,amount,order_date\nO1,C1,1.50,2025-01-01\nO2,C2,x,2025-01-01\n")
+    state = scratch_dir(spark, "test-landing-csv")
+    LandingIngest(spark, state).run(str(landing), source_format="csv")
+    (landing / "o2.csv").write_text("customer_id,order_id,amount,order_date,region\r\nC3,O3,2.00,2025-01-02,WEST\r\n")
+    LandingIngest(spark, state).run(str(landing), source_format="csv")
+    job = LandingIngest(spark, state)
+    assert sorted((r["order_id"], r["region"]) for r in job.table(SILVER).collect()) == [("O1", None), ("O3", "WEST")]
+    assert [r["_rescued_data"] for r in job.table(RESCUED).collect()] == ['{"amount":"x"}']
+
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    # made-up change files: a late lower sequence after a delete
+    (feed / "d1.csv").write_text("customer_id,customer_name,city,customer_email,change_type,sequence_num\n"
+                                 "1,Ann,Oslo,a@x,INSERT,1\n2,Bo,Oslo,b@x,INSERT,1\n2,Bo,Oslo,b@x,DELETE,5\n")
+    cdc_state = scratch_dir(spark, "test-cdc-csv")
+    CdcIncremental(spark, cdc_state).run(str(feed), source_format="csv")
+    (feed / "d2.csv").write_text("customer_id,customer_name,city,customer_email,change_type,sequence_num\n"
+                                 "2,Bo2,Oslo,b@x,UPDATE,4\n1,Ann2, Oslo ,a@x,UPDATE,2\n")
+    CdcIncremental(spark, cdc_state).run(str(feed), source_format="csv")
+    current = sorted(tuple(r) for r in CdcIncremental(spark, cdc_state).current().collect())
+    assert current == [(1, "Ann2", " Oslo ", "a@x")]
