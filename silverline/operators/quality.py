@@ -20,7 +20,7 @@ are all projections of that one judged frame.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -133,7 +133,6 @@ class Entity:
     id_column: str
     trimmed: tuple[str, ...] = ()
     region_from: str | None = "city"
-    extra: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
 
     def standardize(self, df: DataFrame) -> DataFrame:
         """Trim the entity's text columns (spaces only); all else unchanged."""
@@ -198,29 +197,66 @@ def silver_rows(judged: DataFrame, rules: RuleSet, mode: str = "drop") -> DataFr
     return judged.filter(keep_condition(judged, rules, mode)).drop(*_hidden(judged))
 
 
-def rejected_rows(judged: DataFrame, entity: Entity, rules: RuleSet) -> DataFrame:
-    """Rows failing any quarantined rule, with their raw values and the reasons.
-
-    ``rejection_reason`` lists every failed rule, upper-cased, in rule order;
-    ``rejection_severity`` is the highest failed severity; ``rule_version`` the
-    version of the first failed rule.
-    """
+def _rejection_columns(rules: RuleSet) -> tuple[Column, dict[str, Column]]:
+    """(any quarantined rule failed, {reason, severity, version}) over verdict columns."""
     q = [(i, r) for i, r in enumerate(rules.rules) if r.quarantined]
     failed = _any([F.col(_verdict(i)) for i, _ in q])
     reason = F.concat_ws(", ", *[F.when(F.col(_verdict(i)), F.lit(r.name.upper())) for i, r in q])
     by_rank = sorted(q, key=lambda ir: -SEVERITY_RANK[ir[1].severity])
     severity = F.coalesce(*[F.when(F.col(_verdict(i)), F.lit(r.severity)) for i, r in by_rank]) if q else F.lit(None)
     version = F.coalesce(*[F.when(F.col(_verdict(i)), F.lit(r.version)) for i, r in q]) if q else F.lit(None)
-    restored = {c: F.col(RAW_PREFIX + c) for c in entity.trimmed}
-    out = judged.filter(failed).withColumns(restored).withColumns({
+    return failed, {
         "rejection_reason": reason,
         "rejection_severity": severity.cast("string"),
         "rule_version": version.cast("string"),
-    })
+    }
+
+
+def rejected_rows(judged: DataFrame, entity: Entity, rules: RuleSet) -> DataFrame:
+    """Rows failing any quarantined rule, with their raw values and the reasons.
+
+    ``rejection_reason`` lists every failed rule, upper-cased, in rule order;
+    ``rejection_severity`` is the highest failed severity; ``rule_version`` the
+    version of the first failed rule.
+    """
+    failed, reasons = _rejection_columns(rules)
+    restored = {c: F.col(RAW_PREFIX + c) for c in entity.trimmed}
+    out = judged.filter(failed).withColumns(restored).withColumns(reasons)
     drop = _hidden(judged) + (["region"] if entity.region_from else [])
     return out.drop(*drop)
 
 
+ROUTE_COLUMN = "route"
+
+
+def routed_rows(judged: DataFrame, entity: Entity, rules: RuleSet, mode: str = "drop") -> DataFrame:
+    """Silver and quarantine rows of one judged frame, tagged by ``route``.
+
+    Writing this frame partitioned by ``route`` produces both tables from a
+    single scan of bronze. A silver row carries standardized values and its
+    region; a quarantined row carries the raw values and its reasons. In mode
+    ``fail`` a critical violation raises while routing, so nothing is written.
+    """
+    keep = keep_condition(judged, rules, mode)
+    failed, reasons = _rejection_columns(rules)
+    is_silver = F.col(ROUTE_COLUMN) == F.lit("silver")
+    routed = judged.withColumn(
+        ROUTE_COLUMN, F.when(keep, F.lit("silver")).when(failed, F.lit("rejected")))
+    values = {c: F.when(is_silver, F.col(c)).otherwise(F.col(RAW_PREFIX + c)) for c in entity.trimmed}
+    if entity.region_from:
+        values["region"] = F.when(is_silver, F.col("region"))
+    values.update({k: F.when(~is_silver, v) for k, v in reasons.items()})
+    return routed.withColumns(values).drop(*_hidden(judged))
+
+
+def silver_columns(bronze_columns: Sequence[str], entity: Entity) -> list[str]:
+    return list(bronze_columns) + (["region"] if entity.region_from else [])
+
+
+def rejected_columns(bronze_columns: Sequence[str]) -> list[str]:
+    return list(bronze_columns) + ["rejection_reason", "rejection_severity", "rule_version"]
+
+
 def violation_aggregates(rules: RuleSet, only: Callable[[Rule], bool] = lambda r: True) -> list[Column]:
     """One ``count_if`` per selected rule over a judged frame, named by rule."""
     return [

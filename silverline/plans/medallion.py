@@ -31,18 +31,20 @@ from pyspark.sql import functions as F
 from silverline.operators import checks as K
 from silverline.operators import gold as G
 from silverline.operators.quality import (
+    ROUTE_COLUMN,
     QualityFailure,
     action_for,
     first_violation,
-    rejected_rows,
-    silver_rows,
+    rejected_columns,
+    routed_rows,
+    silver_columns,
     violation_aggregates,
 )
 from silverline.operators.quality_reports import critical_violations
 from silverline.plans.batch import ENTITIES, BatchPlan
 from silverline.session import new_run_id
 from silverline.sources.raw import SourceSet
-from silverline.sources.tables import TableStore, list_children
+from silverline.sources.tables import TableStore, list_children, path_exists
 from silverline.streaming.cdc import CdcIncremental
 from silverline.streaming.landing import LandingIngest
 
@@ -167,20 +169,23 @@ class MedallionJob:
             bronze = read(paths[f"{entity}_bronze"])
             rules = plan.rules(entity)
             judged = plan.judged(entity, bronze)
-            paths[f"{entity}_rejected"] = self.store.write(
-                f"{entity}_rejected", rejected_rows(judged, ENTITIES[entity], rules), run_id)
             obs = Observation(f"{entity}_rules_{uuid.uuid4().hex[:8]}")
             observed = judged.observe(obs, F.count(F.lit(1)).alias("__rows"), *violation_aggregates(rules))
+            # silver and quarantine come out of one pass over bronze, as two partitions
+            split = self.store.version_path(f"{entity}_split", run_id)
             try:
-                paths[f"{entity}_silver"] = self.store.write(
-                    f"{entity}_silver", silver_rows(observed, rules, self.mode), run_id)
+                routed_rows(observed, ENTITIES[entity], rules, self.mode).write.partitionBy(
+                    ROUTE_COLUMN).mode("errorifexists").parquet(split)
             except Exception as e:
                 if self.mode != "fail":
                     raise
                 self._raise_quality_failure(entity, judged, rules, e)
             result.rule_failures[entity] = {k: v for k, v in obs.get.items() if k != "__rows"}
+            paths[f"{entity}_silver"] = self._route_ref(split, "silver", silver_columns(bronze.columns, ENTITIES[entity]))
+            paths[f"{entity}_rejected"] = self._route_ref(split, "rejected", rejected_columns(bronze.columns))
 
-        gold = G.customer_order_summary(read(paths["customers_silver"]), read(paths["orders_silver"]))
+        gold = G.customer_order_summary(self.store.read_ref(paths["customers_silver"]),
+                                        self.store.read_ref(paths["orders_silver"]))
         paths["customer_order_summary"] = self.store.write("customer_order_summary", gold, run_id)
 
         gen = self.generation(fresh=full_refresh)
@@ -196,7 +201,7 @@ class MedallionJob:
             base, glob = self.sources.stream_glob("landing_files")
             landing.run(glob, base)
             for t in LANDING_TABLES:
-                paths[t] = landing.table_path(t)
+                paths[t] = (landing.table_path(t), landing.table(t).columns)
 
         counts = K.row_counts(self.spark, {t: self._read_written(t, p) for t, p in paths.items()}).collect()
         result.row_counts = {r["table_name"]: r["row_count"] for r in counts}
@@ -206,10 +211,18 @@ class MedallionJob:
         self.store.commit(run_id, paths)
         return result
 
-    def _read_written(self, table: str, path: str) -> DataFrame:
+    def _read_written(self, table: str, ref) -> DataFrame:
         if table in LANDING_TABLES and self._landing is not None:
             return self._landing.table(table)
-        return self.spark.read.parquet(path)
+        return self.store.read_ref(ref)
+
+    def _route_ref(self, split: str, route: str, columns: list[str]) -> tuple[str, list[str]]:
+        """The partition of a routed write that forms one table (empty when no row took it)."""
+        path = f"{split}/{ROUTE_COLUMN}={route}"
+        if not path_exists(self.spark, path):
+            schema = self.spark.read.parquet(split).drop(ROUTE_COLUMN).schema
+            self.spark.createDataFrame([], schema).write.parquet(path)
+        return path, columns
 
     def _raise_quality_failure(self, entity: str, judged: DataFrame, rules, cause: Exception) -> None:
         report = critical_violations(judged, rules, entity).collect()
@@ -222,7 +235,7 @@ class MedallionJob:
     # readers ------------------------------------------------------------------------------
     def tables(self, names=MEDALLION_TABLES) -> dict[str, DataFrame | None]:
         manifest = self.store.manifest()
-        return K.resolve({t: (lambda p=manifest.get(t): self.spark.read.parquet(p)) for t in names})
+        return K.resolve({t: (lambda ref=manifest.get(t): self.store.read_ref(ref)) for t in names})
 
     def row_count_frame(self, names=MEDALLION_TABLES) -> DataFrame:
         return K.row_counts(self.spark, self.tables(names))

@@ -9,7 +9,11 @@ that contains it, so they keep seeing the previous tables until a run commits.
 Layout under ``root``::
 
     tables/<table>/<run_id>/part-*.parquet   one folder per written version
-    commits/<run_id>/part-*.json             manifest rows (table_name, path)
+    commits/<run_id>/part-*.json             manifest rows (table_name, path, columns)
+
+A manifest entry may name the columns to read, so one written dataset can
+publish several tables (for example silver and quarantine written in one pass
+as two partitions).
 
 Nothing is ever deleted: a full refresh is just a run whose commit names new
 folders for every table.
@@ -17,7 +21,8 @@ folders for every table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,10 +62,16 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, run_id: str, paths: Mapping[str, str]) -> None:
-        """Publish the given table versions together."""
-        rows = sorted(paths.items())
-        manifest = self.spark.createDataFrame(rows, "table_name string, path string")
+    def commit(self, run_id: str, paths: Mapping[str, str | tuple[str, Sequence[str]]]) -> None:
+        """Publish the given table versions together.
+
+        A value is a path, or (path, columns) when only those columns form the table.
+        """
+        rows = []
+        for name, ref in sorted(paths.items()):
+            path, cols = (ref, None) if isinstance(ref, str) else ref
+            rows.append((name, path, json.dumps(list(cols)) if cols else None))
+        manifest = self.spark.createDataFrame(rows, "table_name string, path string, columns string")
         manifest.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{run_id}")
 
     def committed_runs(self) -> list[str]:
@@ -68,27 +79,37 @@ class TableStore:
         return [r for r in list_children(self.spark, base)
                 if path_exists(self.spark, f"{base}/{r}/_SUCCESS")]
 
-    def manifest(self) -> dict[str, str]:
-        """Table name to published path, newest commit first wins."""
+    def manifest(self) -> dict[str, tuple[str, list[str] | None]]:
+        """Table name to (published path, columns), the newest commit winning."""
         runs = self.committed_runs()
         if not runs:
             return {}
-        resolved: dict[str, str] = {}
+        resolved: dict[str, tuple[str, list[str] | None]] = {}
         paths = [f"{self.root}/commits/{r}" for r in runs]
         rows = (
-            self.spark.read.schema("table_name string, path string").json(paths)
-            .selectExpr("table_name", "path", "regexp_extract(input_file_name(), 'commits/([^/]+)/', 1) AS run")
+            self.spark.read.schema("table_name string, path string, columns string").json(paths)
+            .selectExpr("table_name", "path", "columns",
+                        "regexp_extract(input_file_name(), 'commits/([^/]+)/', 1) AS run")
             .collect()
         )
         for row in sorted(rows, key=lambda r: r["run"]):
-            resolved[row["table_name"]] = row["path"]
+            cols = json.loads(row["columns"]) if row["columns"] else None
+            resolved[row["table_name"]] = (row["path"], cols)
         return resolved
 
     def path(self, table: str) -> str | None:
-        return self.manifest().get(table)
+        ref = self.manifest().get(table)
+        return ref[0] if ref else None
+
+    def read_ref(self, ref: str | tuple[str, Sequence[str] | None]) -> DataFrame:
+        """Read one table reference: a path, or a path with its column list."""
+        path, cols = (ref, None) if isinstance(ref, str) else ref
+        if cols:
+            return self.spark.read.option("mergeSchema", "true").parquet(path).select(*[f"`{c}`" for c in cols])
+        return self.spark.read.parquet(path)
 
     def read(self, table: str) -> DataFrame:
-        path = self.path(table)
-        if path is None:
+        ref = self.manifest().get(table)
+        if ref is None:
             raise LookupError(f"table {table!r} has not been published under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.read_ref(ref)

@@ -134,3 +134,17 @@ def test_expected_counts_defaults(spark, sf_dir):
     rows = {r["table_name"]: (r["actual"], r["passed"]) for r in jobs.expected_counts(spark, sf_dir).collect()}
     assert rows["quality_rules"] == (pq.read_metadata(os.path.join(sf_dir, "quality_rules.parquet")).num_rows, True)
     assert rows["no_such_table"] == (None, False)
+
+
+def test_published_tables_equal_reports(spark, sf_dir):
+    job = MedallionJob(spark, sf_dir, scratch_dir(spark, "test-published"))
+    job.run()
+    tables = job.tables()
+    for name in ("customers_silver", "customers_rejected", "orders_silver", "orders_rejected",
+                 "customer_order_summary", "customers_current"):
+        published = tables[name]
+        report = getattr(catalog, "cdc_current_state" if name == "customers_current" else name)(spark, sf_dir)
+        assert published.columns == report.columns, name
+        key = [c for c in report.columns if c != "_ingested_at"]
+        assert published.select(key).exceptAll(report.select(key)).count() == 0, name
+        assert report.select(key).exceptAll(published.select(key)).count() == 0, name
