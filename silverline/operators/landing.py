@@ -117,7 +117,8 @@ def file_summaries(files: DataFrame) -> DataFrame:
     hdr = with_header(files)
     return hdr.select(
         "file_path", "arrived_at",
-        F.size("_header").cast("int").alias("header_columns"),
+        F.when(F.element_at("_lines", 1) == F.lit(""), F.lit(0))
+        .otherwise(F.size("_header")).cast("int").alias("header_columns"),
         F.greatest(F.size("_lines") - 1, F.lit(0)).cast("bigint").alias("data_lines"),
     )
 

@@ -111,6 +111,7 @@ def test_small_files_bind_by_header_and_rescue(spark):
         ("a.csv", t0, "order_id,customer_id,amount,order_date\r\nO1,C1,10.005,2025-01-01\r\nO2,C2,n/a,2024-02-30\r\n"),
         ("b.csv", t0 + dt.timedelta(hours=1), 'amount,order_id,region,customer_id,order_date\n"1,234.50",O3,NORTH,C3,2025-01-02\n,,,,'),
         ("c.csv", t0 + dt.timedelta(hours=2), "order_id,customer_id,amount,order_date,channel\n"),
+        ("e.csv", t0 + dt.timedelta(hours=3), ""),
         ("a.csv", t0 + dt.timedelta(days=3), "order_id,customer_id,amount,order_date\nO9,C9,1.00,2025-01-05\n"),
     ])
     first = L.first_arrivals(files)
@@ -126,9 +127,12 @@ def test_small_files_bind_by_header_and_rescue(spark):
     audit = {(r["file_path"], r["status"]): (r["data_lines"], r["rescued"], r["dropped"])
              for r in L.file_audit(files, L.parse_files(first, columns, keep_file=True)).collect()}
     assert audit == {("a.csv", "ingested"): (2, 1, 0), ("b.csv", "ingested"): (2, 1, 1),
-                     ("c.csv", "ingested"): (0, 0, 0), ("a.csv", "ignored"): (1, 0, 0)}
+                     ("c.csv", "ingested"): (0, 0, 0), ("a.csv", "ignored"): (1, 0, 0),
+                     ("e.csv", "ingested"): (0, 0, 0)}
+    assert {r["file_path"]: r["header_columns"] for r in L.file_summaries(first).collect()}["e.csv"] == 0
     drift = {r["file_path"]: (r["added_columns"], r["removed_columns"]) for r in L.schema_drift(first).collect()}
-    assert drift == {"b.csv": (["region"], []), "c.csv": (["channel"], ["region"])}
+    assert drift == {"b.csv": (["region"], []), "c.csv": (["channel"], ["region"]),
+                     "e.csv": ([], ["amount", "channel", "customer_id", "order_date", "order_id"])}
 
 
 def test_incremental_runs_equal_one_run(spark, tmp_path):
