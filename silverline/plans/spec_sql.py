@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic reports of this package.
+"""Specification SQL (DuckDB dialect) for the deterministic reports of this package.
 
 Each constant states, in plain SQL over the raw input tables registered as
 views under their own names, what one report returns under the shipped rule
@@ -272,7 +272,7 @@ FROM feed_bronze f LEFT JOIN (SELECT source_file, count(*) AS n FROM late GROUP
 GROUP BY f.source_file
 """
 
-REFERENCE_SQL = {
+SPEC_SQL = {
     "standardize_customers": STANDARDIZE_CUSTOMERS_SQL,
     "derive_region": DERIVE_REGION_SQL,
     "order_rollup": ORDER_ROLLUP_SQL,
@@ -435,7 +435,7 @@ SELECT pipeline_name, runs,
 FROM agg
 """
 
-REFERENCE_SQL.update({
+SPEC_SQL.update({
     "run_history": RUN_HISTORY_SQL,
     "flow_progress": FLOW_PROGRESS_SQL,
     "run_failures": RUN_FAILURES_SQL,
@@ -467,7 +467,7 @@ UNION ALL SELECT 'quality_rules', CAST(count(*) AS BIGINT) FROM quality_rules
 UNION ALL SELECT 'data_contracts', CAST(count(*) AS BIGINT) FROM data_contracts
 """
 
-REFERENCE_SQL.update({
+SPEC_SQL.update({
     "amount_outliers": AMOUNT_OUTLIERS_SQL,
     "table_row_counts": TABLE_ROW_COUNTS_SQL,
 })
@@ -536,7 +536,7 @@ CUSTOMERS_CDC_BRONZE_SQL = _BASE + """
 SELECT customer_id, customer_name, city, customer_email, change_type, sequence_num FROM feed_bronze
 """
 
-REFERENCE_SQL.update({
+SPEC_SQL.update({
     "medallion_run": MEDALLION_RUN_SQL,
     "run_log": RUN_LOG_SQL,
     "health_checks": HEALTH_CHECKS_SQL,
@@ -557,7 +557,7 @@ ORDERS_REJECTED_SQL = _BASE + """
 SELECT order_id, customer_id, amount, city, _source_file, rejection_reason, rejection_severity, rule_version
 FROM orders_rejected"""
 
-REFERENCE_SQL_WITHOUT_RUN_TIME = {
+SPEC_SQL_WITHOUT_RUN_TIME = {
     "customers_bronze": CUSTOMERS_BRONZE_SQL,
     "orders_bronze": ORDERS_BRONZE_SQL,
     "customers_silver": CUSTOMERS_SILVER_SQL,
@@ -593,7 +593,7 @@ SELECT CAST(row_number() OVER (ORDER BY changes DESC, customer_id ASC) AS INTEGE
 FROM per_key ORDER BY changes DESC, customer_id ASC LIMIT 100
 """
 
-REFERENCE_SQL.update({
+SPEC_SQL.update({
     "quarantine_by_source_file": QUARANTINE_BY_SOURCE_FILE_SQL,
     "change_hotspots": CHANGE_HOTSPOTS_SQL,
 })

@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows in Spark and in DuckDB."""
+"""Every report with specification SQL gives the same rows in Spark and in DuckDB."""
 
 from __future__ import annotations
 
@@ -8,15 +8,15 @@ import duckdb
 import pytest
 
 from silverline.plans import catalog, jobs
-from silverline.plans.reference_sql import REFERENCE_SQL, REFERENCE_SQL_WITHOUT_RUN_TIME
+from silverline.plans.spec_sql import SPEC_SQL, SPEC_SQL_WITHOUT_RUN_TIME
 from tests.conftest import assert_same_rows, duck_views
 
 ORDERED = {"rejected_rows"}  # sorted by entity, then id with NULLs first
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, data_root, folder, name):
+@pytest.mark.parametrize("name", sorted(SPEC_SQL))
+def test_matches_spec_sql(spark, data_root, folder, name):
     sf_dir = os.path.join(data_root, folder)
     if not os.path.isdir(sf_dir):
         pytest.skip(f"{folder} is not present")
@@ -24,7 +24,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     df = getattr(module, name)(spark, sf_dir)
     con = duckdb.connect()
     duck_views(con, sf_dir)
-    expected = con.execute(REFERENCE_SQL[name]).fetchall()
+    expected = con.execute(SPEC_SQL[name]).fetchall()
     cols = [d[0] for d in con.description]
     assert df.columns == cols
     actual = [tuple(r) for r in df.collect()]
@@ -35,7 +35,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL_WITHOUT_RUN_TIME))
+@pytest.mark.parametrize("name", sorted(SPEC_SQL_WITHOUT_RUN_TIME))
 def test_tables_match_without_run_time(spark, data_root, folder, name):
     sf_dir = os.path.join(data_root, folder)
     if not os.path.isdir(sf_dir):
@@ -43,6 +43,6 @@ def test_tables_match_without_run_time(spark, data_root, folder, name):
     df = getattr(catalog, name)(spark, sf_dir).drop("_ingested_at")
     con = duckdb.connect()
     duck_views(con, sf_dir)
-    expected = con.execute(REFERENCE_SQL_WITHOUT_RUN_TIME[name]).fetchall()
+    expected = con.execute(SPEC_SQL_WITHOUT_RUN_TIME[name]).fetchall()
     assert df.columns == [d[0] for d in con.description]
     assert_same_rows([tuple(r) for r in df.collect()], expected)
