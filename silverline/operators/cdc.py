@@ -87,14 +87,48 @@ def scd2_history(bronze: DataFrame) -> DataFrame:
     """
     per_seq = applicable(bronze).groupBy(KEY, SEQ).agg(
         F.max(F.struct(is_delete().alias("is_deleted"), *[F.col(c).alias(c) for c in VALUE_COLUMNS])).alias("w"))
-    w = Window.partitionBy(KEY).orderBy(SEQ)
-    ordered = per_seq.select(KEY, SEQ, "w.*", F.lead(SEQ).over(w).alias("valid_to"))
+    ordered = next_in_key(per_seq.select(KEY, SEQ, "w.*"), KEY, SEQ, "valid_to")
     return ordered.filter(~F.col("is_deleted")).select(
         KEY, *VALUE_COLUMNS, F.col(SEQ).alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
 
 
+def next_in_key(df: DataFrame, key: str, order: str, out: str, slices: int | None = None) -> DataFrame:
+    """Add ``out``: the next ``order`` value within the same ``key`` (NULL for the last).
+
+    A plain per-key window sorts a key's whole history in one task. Keys holding
+    more than an average partition's share of rows (at most ``slices`` of them,
+    found with one aggregate) are cut into ``slices`` contiguous ranges at
+    approximate quantiles of ``order``; the window then runs per (key, range),
+    and the last row of a range takes the first value of the key's next range
+    from a small table with one row per (key, range). Other keys are one range.
+    """
+    spark = df.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    hot = counts.filter(F.col("_n") > max(total // n, 1)).select(key)
+    cuts = [i / n for i in range(1, n)]
+    bounds = (
+        df.join(F.broadcast(hot), key)
+        .groupBy(key).agg(F.percentile_approx(order, cuts, 10_000).alias("_bounds"))
+    )
+    sliced = df.join(F.broadcast(bounds), key, "left").withColumn(
+        "_slice",
+        F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(order))), F.lit(0)),
+    ).drop("_bounds")
+    local = sliced.withColumn("_next", F.lead(order).over(Window.partitionBy(key, "_slice").orderBy(order)))
+    firsts = sliced.groupBy(key, "_slice").agg(F.min(order).alias("_first"))
+    following = firsts.select(
+        key, "_slice", F.lead("_first").over(Window.partitionBy(key).orderBy("_slice")).alias("_following"))
+    return (
+        local.join(following, [key, "_slice"])
+        .withColumn(out, F.coalesce(F.col("_next"), F.col("_following")))
+        .drop("_slice", "_next", "_following")
+    )
+
+
 def feed_rejects(raw_feed: DataFrame) -> DataFrame:
     """Raw feed rows whose key or sequence is missing or not a 64-bit integer."""
     bad_key = parse_long("customer_id").isNull()

@@ -40,15 +40,20 @@ def customer_order_summary(customers_silver: DataFrame, orders_silver: DataFrame
 
 def orphan_orders(orders_silver: DataFrame, customers_silver: DataFrame) -> DataFrame:
     """Silver orders whose customer_id matches no silver customer."""
-    known = customers_silver.select("customer_id")
+    known = customers_silver.select("customer_id").distinct()
     return orders_silver.join(known, "customer_id", "left_anti").select(
         "order_id", "customer_id", "amount", "city"
     )
 
 
 def customers_without_orders(customers_silver: DataFrame, orders_silver: DataFrame) -> DataFrame:
-    """Silver customer rows whose id has no silver order."""
-    ordered = orders_silver.select("customer_id")
+    """Silver customer rows whose id has no silver order.
+
+    The order side is reduced to distinct ids first (a partial aggregate), so a
+    customer with a large share of all orders is one row per task, not a skewed
+    build side.
+    """
+    ordered = orders_silver.select("customer_id").distinct()
     return customers_silver.join(ordered, "customer_id", "left_anti").select(*GOLD_COLUMNS)
 
 

@@ -273,3 +273,15 @@ def test_missing_table_fails_counts(spark):
     rows = {r["table_name"]: (r["actual"], r["passed"])
             for r in K.expected_counts(spark, tables, {"ok": 3, "gone": 0}).collect()}
     assert rows == {"ok": (3, True), "gone": (None, False)}
+
+
+def test_next_in_key_splits_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    # made-up rows: one key holds most rows, others have a few
+    rows = [(1, s) for s in range(0, 3000, 3)] + [(k, s) for k in range(2, 40) for s in (5, 1, 9)]
+    df = spark.createDataFrame(rows, "k bigint, s bigint")
+    got = sorted(tuple(r) for r in C.next_in_key(df, "k", "s", "nxt", slices=8).collect())
+    want = sorted(tuple(r) for r in df.withColumn(
+        "nxt", F.lead("s").over(Window.partitionBy("k").orderBy("s"))).collect())
+    assert got == want
