@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.functions.parsing import parse_long
+from silverline.functions.parsing import parse_long, trim_spaces
 
 KEY = "customer_id"
 SEQ = "sequence_num"
@@ -189,8 +189,6 @@ def current_vs_silver(current: DataFrame, customers_silver: DataFrame) -> DataFr
     current row after trimming spaces from its name and city, NULL equal to
     NULL; otherwise ``differs``, ``only_current`` or ``only_silver``.
     """
-    from silverline.functions.parsing import trim_spaces
-
     cur = current.select(KEY, trim_spaces("customer_name").alias("n"), trim_spaces("city").alias("c"),
                          F.col("customer_email").alias("e"))
     sil = customers_silver.filter(F.col(KEY).isNotNull()).select(

@@ -21,6 +21,7 @@ from silverline.operators.quality import (
     Rule,
     RuleSet,
     action_for,
+    keep_condition,
     violation_aggregates,
     warned_condition,
 )
@@ -200,8 +201,6 @@ def quarantine_by_source(entity: str, judged: DataFrame, rules: RuleSet, mode: s
     One aggregate over the judged rows, grouped by ``_source_file``; a delivery
     that is much worse than the others stands out without scanning twice.
     """
-    from silverline.operators.quality import keep_condition
-
     q = [i for i, r in enumerate(rules.rules) if r.quarantined]
     failed = reduce(lambda a, b: a | b, [F.col(f"__violates_{i}") for i in q], F.lit(False))
     agg = judged.groupBy(F.col("_source_file").alias("source_file")).agg(

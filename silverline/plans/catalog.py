@@ -11,12 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.operators import alerts as A
 from silverline.operators import cdc as C
 from silverline.operators import gold as G
+from silverline.operators import landing as L
 from silverline.operators import profile as P
 from silverline.operators import quality_reports as QR
+from silverline.operators import runlog as R
+from silverline.operators import stats as S
 from silverline.operators.bronze import LINE_COLUMN
+from silverline.operators.quality import keep_condition
 from silverline.plans.batch import BRONZE_SCHEMAS, BatchPlan
+from silverline.session import scratch_dir, shared_dir
+from silverline.sources.raw import SourceSet
+from silverline.streaming.landing import BRONZE, RESCUED, SILVER, LandingIngest
 
 # Default as-of point for the point-in-time customer view (a sequence number).
 DEFAULT_AS_OF_SEQUENCE = 173568960000000
@@ -144,8 +152,6 @@ def expect_warn(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze = silver + quarantine audit per entity."""
     p = _plan(spark, source_dir)
-    from silverline.operators.quality import keep_condition
-
     parts = []
     for entity in ("customers", "orders"):
         judged = p.judged(entity)
@@ -245,78 +251,56 @@ def current_vs_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- run log -----------------------------------------------------------------------------
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    from silverline.operators.runlog import parse_events
-
-    return parse_events(_plan(spark, source_dir).sources.table("run_events"))
+    return R.parse_events(_plan(spark, source_dir).sources.table("run_events"))
 
 
 def run_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per run: start, end, whole seconds and final state."""
-    from silverline.operators import runlog as R
-
     return R.run_history(_events(spark, source_dir))
 
 
 def flow_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """Largest output and dropped counts per run and table."""
-    from silverline.operators import runlog as R
-
     return R.flow_progress(_events(spark, source_dir))
 
 
 def run_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failed runs with the failed flow count and first error line."""
-    from silverline.operators import runlog as R
-
     return R.run_failures(_events(spark, source_dir))
 
 
 def expectation_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reported expectation results per run, dataset and rule."""
-    from silverline.operators import runlog as R
-
     return R.expectation_history(_events(spark, source_dir))
 
 
 def flow_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run and user table: how long the flow ran and its last status."""
-    from silverline.operators import runlog as R
-
     return R.flow_durations(_events(spark, source_dir))
 
 
 def run_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows written per second for each completed run."""
-    from silverline.operators import runlog as R
-
     return R.run_throughput(_events(spark, source_dir))
 
 
 def row_count_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change of each table's output rows from one completed run to the next."""
-    from silverline.operators import runlog as R
-
     return R.row_count_drift(_events(spark, source_dir))
 
 
 def quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily dropped records and output rows per job and table."""
-    from silverline.operators import runlog as R
-
     return R.quality_trend(_events(spark, source_dir))
 
 
 def drop_rate_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days with an unusually high drop rate for a table."""
-    from silverline.operators import runlog as R
-
     return R.drop_rate_anomalies(R.quality_trend(_events(spark, source_dir)))
 
 
 def run_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per job, the least-squares fit of run duration on rows written."""
-    from silverline.operators import runlog as R
-
     return R.run_duration_model(_events(spark, source_dir))
 
 
@@ -324,11 +308,8 @@ def run_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- landed files ----------------------------------------------------------------------------
 
-def _landing_job(spark: SparkSession, source_dir: str):
-    from silverline.session import scratch_dir
-    from silverline.sources.raw import SourceSet
-    from silverline.streaming.landing import LandingIngest
-
+def landing_ingest(spark: SparkSession, source_dir: str) -> LandingIngest:
+    """Run the landing ingest once, on fresh state, over the source set's landed files."""
     job = LandingIngest(spark, scratch_dir(spark, "landing"))
     base, glob = SourceSet(spark, source_dir).stream_glob("landing_files")
     job.run(glob, base)
@@ -337,34 +318,26 @@ def _landing_job(spark: SparkSession, source_dir: str):
 
 def landing_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze of landed order files (header-bound, evolved, rescued), from a fresh ingest run."""
-    from silverline.streaming.landing import BRONZE
-
-    return _landing_job(spark, source_dir).table(BRONZE)
+    return landing_ingest(spark, source_dir).table(BRONZE)
 
 
 def landing_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean landed orders, derived from bronze by a stream."""
-    from silverline.streaming.landing import SILVER
-
-    return _landing_job(spark, source_dir).table(SILVER)
+    return landing_ingest(spark, source_dir).table(SILVER)
 
 
 def landing_rescued(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed rows with rescued values, derived from bronze by a stream."""
-    from silverline.streaming.landing import RESCUED
-
-    return _landing_job(spark, source_dir).table(RESCUED)
+    return landing_ingest(spark, source_dir).table(RESCUED)
 
 
 def landing_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts of the three landing tables after one run on empty state."""
-    return _landing_job(spark, source_dir).row_counts()
+    return landing_ingest(spark, source_dir).row_counts()
 
 
 def _landed(spark: SparkSession, source_dir: str):
     """(arrivals, first arrivals, bronze rows with file lineage) as one batch plan."""
-    from silverline.operators import landing as L
-
     arrivals = _plan(spark, source_dir).sources.table("landing_files")
     files = L.first_arrivals(arrivals)
     columns = L.widen_columns([], files)
@@ -373,51 +346,37 @@ def _landed(spark: SparkSession, source_dir: str):
 
 def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per file arrival: ingested or ignored, with line, rescued and dropped counts."""
-    from silverline.operators import landing as L
-
     arrivals, _, bronze = _landed(spark, source_dir)
     return L.file_audit(arrivals, bronze)
 
 
 def schema_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """First sighting and file count of every landing header column."""
-    from silverline.operators import landing as L
-
     return L.schema_registry(_landed(spark, source_dir)[1])
 
 
 def schema_drift_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed files whose header differs from the previous file's."""
-    from silverline.operators import landing as L
-
     return L.schema_drift(_landed(spark, source_dir)[1])
 
 
 def rescued_column_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which landing columns fail their type, how often, with how many bad values."""
-    from silverline.operators import landing as L
-
     return L.rescued_column_summary(L.rescued_rows(_landed(spark, source_dir)[2]))
 
 
 def landing_late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean landed orders dated more than 30 days before their file arrived."""
-    from silverline.operators import landing as L
-
     return L.late_orders(L.silver_rows(_landed(spark, source_dir)[2]))
 
 
 def landing_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order ids found more than once across ingested landing files."""
-    from silverline.operators import landing as L
-
     return L.duplicate_orders(_landed(spark, source_dir)[2])
 
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers per order month and region of clean landed orders."""
-    from silverline.operators import landing as L
-
     return L.approx_distinct_customers(L.silver_rows(_landed(spark, source_dir)[2]))
 
 
@@ -427,35 +386,26 @@ def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of validated amounts per region."""
-    from silverline.operators.stats import approx_quantiles
-
-    return approx_quantiles(_plan(spark, source_dir).silver("orders"), "region", "amount")
+    return S.approx_quantiles(_plan(spark, source_dir).silver("orders"), "region", "amount")
 
 
 def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated orders far from their customer's median amount (median absolute deviation)."""
-    from silverline.operators.stats import mad_outliers
-
     silver = _plan(spark, source_dir).silver("orders").select("order_id", "customer_id", "amount")
-    return mad_outliers(silver, "customer_id", "amount").select(
+    return S.mad_outliers(silver, "customer_id", "amount").select(
         "order_id", "customer_id", "amount", "median_amount", "mad")
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validated customer ids grouped into people by shared email or name and city."""
-    from silverline.operators.stats import identity_clusters
-    from silverline.session import shared_dir
-
     shared_dir(spark)  # label propagation checkpoints into the shared folder
-    return identity_clusters(_plan(spark, source_dir).silver("customers"))
+    return S.identity_clusters(_plan(spark, source_dir).silver("customers"))
 
 
 def quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerts for owners: failed runs, growing quarantines, broken contract tables."""
-    from silverline.operators.alerts import quality_alerts as alerts
-
     src = _plan(spark, source_dir).sources
-    return alerts(_events(spark, source_dir), src.table("data_contracts"))
+    return A.quality_alerts(_events(spark, source_dir), src.table("data_contracts"))
 
 
 def quarantine_by_source_file(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -469,5 +419,3 @@ def change_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose changes make up the largest shares of the feed, with their change mix."""
     return C.change_hotspots(_feed(spark, source_dir), 100)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]

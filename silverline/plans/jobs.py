@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import checks as K
-from silverline.operators.quality import QualityFailure
+from silverline.operators.quality import QualityFailure, first_violation, silver_rows
 from silverline.operators.quality_reports import critical_violations
 from silverline.operators.runlog import flow_progress as flow_progress_report
 from silverline.operators.runlog import parse_events
 from silverline.plans import catalog
 from silverline.plans.batch import BatchPlan
-from silverline.plans.medallion import LANDING_TABLES, MEDALLION_TABLES, MedallionJob, RunLog
+from silverline.plans.medallion import LANDING_TABLES, MEDALLION_TABLES, RUN_EVENT_SCHEMA, MedallionJob, RunLog
 from silverline.session import scratch_dir, shared_dir
 from silverline.sources.raw import INPUT_TABLES, SourceSet
 from silverline.sources.tables import TableStore
 from silverline.streaming.cdc import CdcIncremental
+from silverline.streaming.landing import SILVER
 from silverline.streaming.monitors import daily_totals_stream
 from silverline.streaming.monitors import run_monitor_stream as _run_monitor
 
@@ -74,8 +75,6 @@ def medallion_fail_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enforce_entity(spark: SparkSession, source_dir: str, entity: str, output_root: str) -> None:
     """Write one entity's silver in mode ``fail``; raises on a critical violation."""
-    from silverline.operators.quality import first_violation, silver_rows
-
     plan = BatchPlan(spark, source_dir, "fail")
     judged = plan.judged(entity)
     rules = plan.rules(entity)
@@ -238,18 +237,13 @@ def cdc_incremental_state(spark: SparkSession, feed_folder: str, state_dir: str)
 
 def landing_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily totals kept by a streaming aggregation over the landing silver stream."""
-    from silverline.plans.catalog import _landing_job
-    from silverline.streaming.landing import SILVER
-
-    job = _landing_job(spark, source_dir)
+    job = catalog.landing_ingest(spark, source_dir)
     silver = spark.readStream.schema(job.stored_schema()).parquet(job.table_path(SILVER))
     return daily_totals_stream(spark, silver, f"{job.root}/daily_totals").table()
 
 
 def run_monitor_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live run-state table maintained by streaming the run log."""
-    from silverline.plans.medallion import RUN_EVENT_SCHEMA
-
     base, glob = SourceSet(spark, source_dir).stream_glob("run_events")
     events = spark.readStream.schema(RUN_EVENT_SCHEMA).option("basePath", base).parquet(glob)
     return _run_monitor(spark, events, scratch_dir(spark, "run-monitor"))
