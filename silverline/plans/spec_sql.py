@@ -597,3 +597,42 @@ SPEC_SQL.update({
     "quarantine_by_source_file": QUARANTINE_BY_SOURCE_FILE_SQL,
     "change_hotspots": CHANGE_HOTSPOTS_SQL,
 })
+
+
+def _profile_sql(table: str, columns: list[tuple[str, bool]]) -> str:
+    parts = []
+    for name, is_text in columns:
+        lengths = (f"CAST(min(length({name})) AS INTEGER) AS min_length, "
+                   f"CAST(max(length({name})) AS INTEGER) AS max_length" if is_text
+                   else "CAST(NULL AS INTEGER) AS min_length, CAST(NULL AS INTEGER) AS max_length")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) FILTER (WHERE {name} IS NULL) AS BIGINT) AS nulls, "
+            f"CAST(count(DISTINCT {name}) AS BIGINT) AS distinct_values, {lengths} FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+_TEXT = True
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join([
+    _profile_sql("customer_rows", [("source_file", _TEXT), ("line_no", False), ("customer_id", _TEXT),
+                                   ("customer_name", _TEXT), ("city", _TEXT), ("customer_email", _TEXT)]),
+    _profile_sql("order_rows", [("source_file", _TEXT), ("line_no", False), ("order_id", _TEXT),
+                                ("customer_id", _TEXT), ("amount", _TEXT), ("city", _TEXT)]),
+    _profile_sql("customer_feed", [("source_file", _TEXT), ("delivered_at", False), ("line_no", False),
+                                   ("customer_id", _TEXT), ("customer_name", _TEXT), ("city", _TEXT),
+                                   ("customer_email", _TEXT), ("change_type", _TEXT), ("sequence_num", _TEXT)]),
+])
+
+EXPECTED_COUNTS_SQL = """
+SELECT 'quality_rules' AS table_name, CAST(6 AS BIGINT) AS expected, CAST(count(*) AS BIGINT) AS actual,
+       count(*) = 6 AS passed FROM quality_rules
+UNION ALL
+SELECT 'data_contracts', 4, count(*), count(*) = 4 FROM data_contracts
+UNION ALL
+SELECT 'no_such_table', 0, CAST(NULL AS BIGINT), false
+"""
+
+SPEC_SQL.update({
+    "column_profile": COLUMN_PROFILE_SQL,
+    "expected_counts": EXPECTED_COUNTS_SQL,
+})

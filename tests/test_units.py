@@ -285,3 +285,19 @@ def test_next_in_key_splits_a_hot_key(spark):
     want = sorted(tuple(r) for r in df.withColumn(
         "nxt", F.lead("s").over(Window.partitionBy("k").orderBy("s"))).collect())
     assert got == want
+
+
+def test_change_apply_replay_is_a_no_op(spark):
+    from silverline.session import scratch_dir
+    from silverline.streaming.cdc import CdcIncremental
+
+    job = CdcIncremental(spark, scratch_dir(spark, "test-replay"))
+    first = spark.createDataFrame([(1, "A", "Oslo", "a", "INSERT", 1), (2, "B", "Oslo", "b", "INSERT", 1)], FEED)
+    second = spark.createDataFrame([(1, "A2", "Oslo", "a", "UPDATE", 5), (2, "B", "Oslo", "b", "DELETE", 2)], FEED)
+    job._merge(first, 0)
+    job._merge(second, 1)
+    before = sorted(map(tuple, job.state().collect()))
+    job._merge(second, 1)  # the same batch delivered again after a restart
+    job._merge(first, 0)
+    assert sorted(map(tuple, job.state().collect())) == before
+    assert sorted(map(tuple, job.current().collect())) == [(1, "A2", "Oslo", "a")]
