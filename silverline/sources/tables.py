@@ -8,7 +8,7 @@ that contains it, so they keep seeing the previous tables until a run commits.
 
 Layout under ``root``::
 
-    tables/<table>/<run_id>/part-*.parquet   one folder per written version
+    tables/<table>/<run_id>-<attempt>/...    one folder per written version and attempt
     commits/<run_id>/part-*.json             manifest rows (table_name, path, columns)
 
 A manifest entry may name the columns to read, so one written dataset can
@@ -22,6 +22,7 @@ folders for every table.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # a retried run (same run id) writes beside, never over, what a failed attempt left
+        self.attempt = uuid.uuid4().hex[:12]
 
     def version_path(self, table: str, run_id: str) -> str:
-        return f"{self.root}/tables/{table}/{run_id}"
+        return f"{self.root}/tables/{table}/{run_id}-{self.attempt}"
 
     def write(self, table: str, df: DataFrame, run_id: str) -> str:
         """Write one table version; it stays invisible until the run commits."""

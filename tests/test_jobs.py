@@ -148,3 +148,12 @@ def test_published_tables_equal_reports(spark, sf_dir):
         key = [c for c in report.columns if c != "_ingested_at"]
         assert published.select(key).exceptAll(report.select(key)).count() == 0, name
         assert report.select(key).exceptAll(published.select(key)).count() == 0, name
+
+
+def test_failed_run_can_be_retried_with_its_run_id(spark, sf_dir):
+    root = scratch_dir(spark, "test-retry")
+    with pytest.raises(QualityFailure):
+        MedallionJob(spark, sf_dir, root, mode="fail").run("run-7")
+    result = MedallionJob(spark, sf_dir, root).run("run-7")
+    assert result.row_counts["customers_silver"] > 0
+    assert set(MedallionJob(spark, sf_dir, root).store.manifest()) >= set(MEDALLION_TABLES)
