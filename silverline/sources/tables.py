@@ -39,6 +39,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` in one file-system rename (the publication step of a batch)."""
+    fs, s = _hadoop_path(spark, src)
+    d = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(d.getParent())
+    return bool(fs.rename(s, d))
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, p = _hadoop_path(spark, path)

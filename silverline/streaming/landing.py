@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from silverline.operators import landing as L
 from silverline.sources.raw import ARRIVAL_SCHEMA, landed_files_stream
-from silverline.sources.tables import list_children, path_exists
+from silverline.sources.tables import list_children, path_exists, rename_path
 
 # Largest number of paths in one batch that is broadcast to look up the seen-path
 # registry; bigger batches use a shuffled join.
@@ -40,16 +40,6 @@ SILVER = "orders_autoloader_silver"
 RESCUED = "orders_autoloader_rescued"
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(conf)
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
-
-
 @dataclass
 class LandingResult:
     batches: int
@@ -137,7 +127,7 @@ class LandingIngest:
              .coalesce(1).write.json(f"{staging}/schema"))
         finally:
             files.unpersist()
-        if not _rename(self.spark, staging, target) and not path_exists(self.spark, target):
+        if not rename_path(self.spark, staging, target) and not path_exists(self.spark, target):
             raise RuntimeError(f"could not publish landing batch {batch_id}")
 
     def _arrivals(self, source_path: str, base_path: str | None, source_format: str) -> DataFrame:

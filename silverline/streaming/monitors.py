@@ -10,7 +10,6 @@ folder + one rename); readers take the newest published version.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,7 @@ from pyspark.sql import functions as F
 from silverline.functions.parsing import whole_seconds_between
 from silverline.operators import landing as L
 from silverline.operators.runlog import parse_events
-from silverline.sources.tables import list_children, path_exists
-from silverline.streaming.landing import _rename
+from silverline.sources.tables import list_children, path_exists, rename_path
 
 
 class StreamingSummary:
@@ -37,7 +35,7 @@ class StreamingSummary:
             return
         staging = f"{self.versions}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
         batch.write.parquet(staging)
-        if not _rename(self.spark, staging, target) and not path_exists(self.spark, target):
+        if not rename_path(self.spark, staging, target) and not path_exists(self.spark, target):
             raise RuntimeError(f"could not publish summary version {batch_id}")
 
     def run(self, aggregated: DataFrame) -> None:
@@ -68,11 +66,6 @@ def daily_totals_stream(spark: SparkSession, silver_stream: DataFrame, state_dir
     return summary
 
 
-RUN_MONITOR_SCHEMA = (
-    "update_id string, started_at timestamp, ended_at timestamp, duration_seconds bigint, final_state string"
-)
-
-
 def run_states(events: DataFrame) -> DataFrame:
     """Per run, first and last progress time and the latest state (stream or batch)."""
     parsed = parse_events(events).filter(F.col("event_type") == "update_progress")
@@ -83,8 +76,7 @@ def run_states(events: DataFrame) -> DataFrame:
     )
 
 
-def run_monitor_stream(spark: SparkSession, events_stream: DataFrame, state_dir: str,
-                       finalize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def run_monitor_stream(spark: SparkSession, events_stream: DataFrame, state_dir: str) -> DataFrame:
     """Keep a live table of run states from a stream of run-log events.
 
     Events may arrive in any order and batching, repeated or late: the state
@@ -96,9 +88,8 @@ def run_monitor_stream(spark: SparkSession, events_stream: DataFrame, state_dir:
         "_last struct<ts: timestamp, state: string>",
     )
     summary.run(run_states(events_stream))
-    table = summary.table().select(
+    return summary.table().select(
         "update_id", "started_at", "ended_at",
         whole_seconds_between("started_at", "ended_at").alias("duration_seconds"),
         F.col("_last.state").alias("final_state"),
     )
-    return finalize(table) if finalize else table
