@@ -301,3 +301,50 @@ def test_change_apply_replay_is_a_no_op(spark):
     job._merge(first, 0)
     assert sorted(map(tuple, job.state().collect())) == before
     assert sorted(map(tuple, job.current().collect())) == [(1, "A2", "Oslo", "a")]
+
+
+EVENT = ("event_id string, timestamp timestamp, event_type string, level string, "
+         "origin struct<pipeline_name: string, update_id: string, flow_name: string>, details string, message string")
+
+
+def test_quality_alerts_and_outbox(spark, tmp_path):
+    from silverline.operators.alerts import push_alerts, quality_alerts
+    from silverline.operators.runlog import parse_events
+
+    t = dt.datetime(2025, 1, 1, 8)
+    h = dt.timedelta(hours=1)
+
+    def ev(i, ts, etype, run, flow, details, level="INFO", msg="m"):
+        return (f"e{i}", ts, etype, level, ("p1", run, flow), details, msg)
+
+    # a made-up run log: two completed runs (quarantine grows, gold empty in the second) and a failed run
+    events = [
+        ev(1, t, "update_progress", "r1", None, '{"update_progress":{"state":"RUNNING"}}'),
+        ev(2, t + h, "flow_progress", "r1", "orders_rejected",
+           '{"flow_progress":{"status":"COMPLETED","metrics":{"num_output_rows":10}}}'),
+        ev(3, t + 2 * h, "update_progress", "r1", None, '{"update_progress":{"state":"COMPLETED"}}'),
+        ev(4, t + 24 * h, "update_progress", "r2", None, '{"update_progress":{"state":"RUNNING"}}'),
+        ev(5, t + 25 * h, "flow_progress", "r2", "orders_rejected",
+           '{"flow_progress":{"status":"COMPLETED","metrics":{"num_output_rows":30}}}'),
+        ev(6, t + 25 * h, "flow_progress", "r2", "customer_order_summary",
+           '{"flow_progress":{"status":"COMPLETED","metrics":{"num_output_rows":0}}}'),
+        ev(7, t + 26 * h, "update_progress", "r2", None, '{"update_progress":{"state":"COMPLETED"}}'),
+        ev(8, t + 48 * h, "update_progress", "r3", None, '{"update_progress":{"state":"RUNNING"}}'),
+        ev(9, t + 49 * h, "flow_progress", "r3", "orders_silver", '{"flow_progress":{"status":"FAILED"}}',
+           "ERROR", "boom\nstack"),
+        ev(10, t + 50 * h, "update_progress", "r3", None, '{"update_progress":{"state":"FAILED"}}'),
+    ]
+    contracts = spark.createDataFrame(
+        [("orders_silver", "finance"), ("customer_order_summary", "analytics")], "table_name string, owner string")
+    alerts = quality_alerts(parse_events(spark.createDataFrame(events, EVENT)), contracts)
+    got = sorted((r["alert_type"], r["update_id"], r["table_name"], r["owner"]) for r in alerts.collect())
+    assert got == [
+        ("contract_table_empty", "r2", "customer_order_summary", "analytics"),
+        ("contract_table_failed", "r3", "orders_silver", "finance"),
+        ("quarantine_growth", "r2", "orders_rejected", "finance"),
+        ("run_failed", "r3", None, "unassigned"),
+    ]
+    outbox = str(tmp_path / "outbox")
+    push_alerts(alerts, outbox)
+    push_alerts(alerts, outbox)
+    assert spark.read.parquet(outbox).count() == 8
