@@ -54,8 +54,12 @@ def with_header(files: DataFrame) -> DataFrame:
 
 
 def header_columns(files: DataFrame) -> DataFrame:
-    """(column_name, first arrival, first path, position) per header name in ``files``."""
-    h = with_header(files).select("file_path", "arrived_at", F.posexplode("_header").alias("pos", "column_name"))
+    """(column_name, first arrival, first path, position) per header name in ``files``.
+
+    ``files`` holds whole contents, or already has a ``_header`` array column.
+    """
+    headed = files if "_header" in files.columns else with_header(files)
+    h = headed.select("file_path", "arrived_at", F.posexplode("_header").alias("pos", "column_name"))
     return h.filter(F.col("column_name").isNotNull()).groupBy("column_name").agg(
         F.min(F.struct("arrived_at", "file_path", "pos")).alias("_first"),
         F.count_distinct("file_path").alias("files"),
@@ -92,6 +96,12 @@ def parse_files(files: DataFrame, columns: Sequence[str], ingested_at: Column |
         "file_path", "arrived_at", "_header",
         F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_line", "_text"),
     ).withColumn("_fields", split_fields("_text"))
+    return bind_fields(data, columns, ingested_at, keep_file)
+
+
+def bind_fields(data: DataFrame, columns: Sequence[str], ingested_at: Column | None = None,
+                keep_file: bool = False) -> DataFrame:
+    """Bind ``_fields`` to ``columns`` by the position of each name in ``_header``; type and rescue."""
 
     def raw(c: str) -> Column:
         pos = F.array_position("_header", F.lit(c))
@@ -112,6 +122,53 @@ def parse_files(files: DataFrame, columns: Sequence[str], ingested_at: Column |
     return data.select(*out)
 
 
+# --- line-based reading of large files -------------------------------------------------
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Lines of landed files read by a splittable text scan, numbered in file order.
+
+    ``lines`` has ``file_path``, ``arrived_at``, ``block_start`` and ``value`` (one
+    row per LF-terminated line). Ids increase in read order within each split,
+    so the first line of a file is the smallest id among its block-0 rows. A CR
+    before the LF is dropped. Call this on a batch (not streaming) frame.
+    """
+    return lines.select(
+        "file_path", "arrived_at", "block_start", F.monotonically_increasing_id().alias("_id"),
+        F.regexp_replace("value", "\r$", "").alias("_text"),
+    )
+
+
+def line_headers(numbered: DataFrame) -> DataFrame:
+    """Per file: the header line's id and its field names (a partial aggregate over block 0)."""
+    first = numbered.filter(F.col("block_start") == 0).groupBy("file_path").agg(
+        F.min("arrived_at").alias("arrived_at"), F.min(F.struct("_id", "_text")).alias("_h"))
+    return first.select(
+        "file_path", "arrived_at", F.col("_h._id").alias("_header_id"),
+        F.when(F.col("_h._text") == F.lit(""), F.array().cast("array<string>"))
+        .otherwise(split_fields(F.col("_h._text"))).alias("_header"),
+    )
+
+
+def parse_lines(numbered: DataFrame, headers: DataFrame, columns: Sequence[str],
+                ingested_at: Column | None = None, keep_file: bool = False) -> DataFrame:
+    """Data lines bound to their file's header (every line but the header line)."""
+    data = (
+        numbered.join(headers.drop("arrived_at"), "file_path")
+        .filter(F.col("_id") != F.col("_header_id"))
+        .withColumn("_fields", split_fields("_text"))
+    )
+    return bind_fields(data, columns, ingested_at, keep_file)
+
+
+def line_file_summaries(numbered: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per file read line by line: header field count and data line count."""
+    counts = numbered.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
+    return headers.join(counts, "file_path").select(
+        "file_path", "arrived_at", F.size("_header").cast("int").alias("header_columns"),
+        (F.col("_n") - 1).cast("bigint").alias("data_lines"),
+    )
+
+
 def file_summaries(files: DataFrame) -> DataFrame:
     """Per file: header field count and data line count (header-only files give 0)."""
     hdr = with_header(files)

@@ -71,20 +71,23 @@ def read_csv_extract(spark: SparkSession, paths: str | Sequence[str],
     )
 
 
-def landed_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch a folder of landed CSV files as a stream of arrivals.
-
-    Each file becomes one row ``(file_path, arrived_at, content)``: the whole
-    text, its path, and its modification time as the arrival time. The file
-    stream's checkpoint records which files were read.
+def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Watch a folder of landed CSV files as a stream of their lines.
+
+    The text scan splits large files across tasks; each row carries the file's
+    path, its modification time as the arrival time, and the start of the split
+    it came from (the header is the first line of split 0). Lines end at LF
+    only, so a CR inside a line stays. The stream's checkpoint records which
+    files were read.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("content"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        "value",
     )
 
 

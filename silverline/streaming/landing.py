@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import landing as L
-from silverline.sources.raw import ARRIVAL_SCHEMA, landed_files_stream
+from silverline.sources.raw import ARRIVAL_SCHEMA, landed_lines_stream
 from silverline.sources.tables import list_children, path_exists, rename_path
 
 # Largest number of paths in one batch that is broadcast to look up the seen-path
@@ -102,37 +102,71 @@ class LandingIngest:
         return f"{self.batches}/b*/rows" if name == BRONZE else f"{self.root}/tables/{name}"
 
     # the ingest stream -----------------------------------------------------------
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.batches}/b{batch_id:012d}"
-        if path_exists(self.spark, target):
-            return
-        staging = f"{self.batches}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
-        files = L.first_arrivals(batch).persist()
+    def _unseen(self, paths: DataFrame) -> DataFrame | None:
+        """Paths of this batch already ingested by an earlier batch (None when nothing was)."""
         seen = self.seen_files()
-        if seen is not None:
-            paths = files.select("file_path")
-            if files.count() <= BROADCAST_PATH_LIMIT:
-                # the batch's paths are few: find the ones seen before without shuffling the registry
-                paths = F.broadcast(paths)
-            already = seen.select("file_path").join(paths, "file_path", "left_semi")
+        if seen is None:
+            return None
+        if paths.count() <= BROADCAST_PATH_LIMIT:
+            # the batch's paths are few: look them up without shuffling the registry
+            paths = F.broadcast(paths)
+        return seen.select("file_path").join(paths, "file_path", "left_semi")
+
+    def _stage_contents(self, batch: DataFrame, staging: str) -> None:
+        """Arrival records with whole contents: earliest arrival per path, then parse."""
+        files = L.first_arrivals(batch).persist()
+        already = self._unseen(files.select("file_path"))
+        if already is not None:
             fresh = files.join(already, "file_path", "left_anti").persist()
             files.unpersist()
             files = fresh
         try:
             columns = L.widen_columns(self.columns(), files)
-            stamp = F.lit(self._run_started).cast("timestamp")
-            L.parse_files(files, columns, stamp, keep_file=True).write.parquet(f"{staging}/rows")
+            L.parse_files(files, columns, self._stamp(), keep_file=True).write.parquet(f"{staging}/rows")
             L.file_summaries(files).write.parquet(f"{staging}/files")
-            (self.spark.createDataFrame([(json.dumps(columns),)], "columns string")
-             .coalesce(1).write.json(f"{staging}/schema"))
+            self._write_columns(columns, staging)
         finally:
             files.unpersist()
+
+    def _stage_lines(self, batch: DataFrame, staging: str) -> None:
+        """Lines of landed files read by a splittable scan: headers from split 0, then parse."""
+        numbered = L.number_lines(batch).persist()
+        try:
+            headers = L.line_headers(numbered)
+            already = self._unseen(headers.select("file_path"))
+            if already is not None:
+                headers = headers.join(already, "file_path", "left_anti")
+            headers = headers.persist()
+            columns = L.widen_columns(self.columns(), headers)
+            L.parse_lines(numbered, headers, columns, self._stamp(), keep_file=True).write.parquet(f"{staging}/rows")
+            L.line_file_summaries(numbered, headers).write.parquet(f"{staging}/files")
+            self._write_columns(columns, staging)
+            headers.unpersist()
+        finally:
+            numbered.unpersist()
+
+    def _stamp(self):
+        return F.lit(self._run_started).cast("timestamp")
+
+    def _write_columns(self, columns: list[str], staging: str) -> None:
+        (self.spark.createDataFrame([(json.dumps(columns),)], "columns string")
+         .coalesce(1).write.json(f"{staging}/schema"))
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        target = f"{self.batches}/b{batch_id:012d}"
+        if path_exists(self.spark, target):
+            return
+        staging = f"{self.batches}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
+        if self._source_format == "csv":
+            self._stage_lines(batch, staging)
+        else:
+            self._stage_contents(batch, staging)
         if not rename_path(self.spark, staging, target) and not path_exists(self.spark, target):
             raise RuntimeError(f"could not publish landing batch {batch_id}")
 
     def _arrivals(self, source_path: str, base_path: str | None, source_format: str) -> DataFrame:
         if source_format == "csv":
-            return landed_files_stream(self.spark, source_path, self.max_files)
+            return landed_lines_stream(self.spark, source_path, self.max_files)
         reader = self.spark.readStream.schema(ARRIVAL_SCHEMA)
         if base_path:
             reader = reader.option("basePath", base_path)
@@ -178,9 +212,11 @@ class LandingIngest:
 
         ``source_format`` is ``parquet`` for a folder of arrival records
         ``(file_path, arrived_at, content)`` or ``csv`` for a folder of the landed
-        CSV files themselves.
+        CSV files themselves, which are read line by line (a large file is
+        split across tasks).
         """
         self._run_started = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
+        self._source_format = source_format
         batches = self._ingest(source_path, base_path, source_format)
         if not self._published():
             return LandingResult(batches, 0)

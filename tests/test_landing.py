@@ -305,3 +305,27 @@ def test_landed_csv_folder_and_change_files(spark, tmp_path):
     CdcIncremental(spark, cdc_state).run(str(feed), source_format="csv")
     current = sorted(tuple(r) for r in CdcIncremental(spark, cdc_state).current().collect())
     assert current == [(1, "Ann2", " Oslo ", "a@x")]
+
+
+def test_large_file_is_split_across_tasks(spark, tmp_path):
+    folder = tmp_path / "big"
+    folder.mkdir()
+    # a made-up landed file big enough to be read in many splits, plus a small one with another header order
+    lines = ["customer_id,order_id,amount,order_date"]
+    lines += [f"C{i % 97},O{i},{i % 1000}.{i % 100:02d},2025-01-{1 + i % 28:02d}" for i in range(40_000)]
+    lines[12_345] = "C1,O12344,oops,2025-01-01"
+    (folder / "big.csv").write_text("\n".join(lines) + "\n")
+    (folder / "small.csv").write_text("order_id,amount,customer_id,order_date\nX1,1.00,C1,2025-02-01\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        job = LandingIngest(spark, scratch_dir(spark, "test-big-file"))
+        job.run(str(folder), source_format="csv")
+        bronze = job.table(BRONZE)
+        assert bronze.count() == 40_001
+        assert bronze.filter(f"order_id = 'O39999' AND customer_id = 'C{39999 % 97}' AND amount = 999.99").count() == 1
+        assert [r["_rescued_data"] for r in job.table(RESCUED).collect()] == ['{"amount":"oops"}']
+        assert bronze.filter("order_id = 'X1' AND customer_id = 'C1' AND amount = 1.00").count() == 1
+        assert bronze.filter("order_id LIKE 'customer%' OR order_id = 'order_id'").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
