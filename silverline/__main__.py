@@ -1,12 +1,13 @@
 """Command line: run the jobs or write any report.
 
-    spark-submit -m silverline medallion --source /data/sources --output /data/warehouse [--mode fail]
-    spark-submit -m silverline landing --folder /data/landing --state /data/landing-state [--csv]
-    spark-submit -m silverline verify --source /data/sources --output /data/warehouse
-    spark-submit -m silverline report customer_order_summary --source /data/sources --to /data/out
+    python -m silverline medallion --source /data/sources --output /data/warehouse [--mode fail]
+    python -m silverline landing --folder /data/landing --state /data/landing-state [--csv]
+    python -m silverline verify --source /data/sources --output /data/warehouse
+    python -m silverline report customer_order_summary --source /data/sources --to /data/out
 
-(or ``python -m silverline ...`` with a local Spark). The session comes from the
-launcher's configuration; ``spark.checkpoint.dir`` should name shared storage.
+On a cluster, submit this file (``silverline/__main__.py``) with ``spark-submit``
+and the package on the Python path. The session comes from the launcher's
+configuration; ``spark.checkpoint.dir`` should name shared storage.
 """
 
 from __future__ import annotations
