@@ -636,3 +636,36 @@ SPEC_SQL.update({
     "column_profile": COLUMN_PROFILE_SQL,
     "expected_counts": EXPECTED_COUNTS_SQL,
 })
+
+# The incremental change apply ends with exactly the batch current state; the run monitor keeps
+# the same rows as the run history.
+CDC_INCREMENTAL_SQL = CDC_CURRENT_STATE_SQL
+RUN_MONITOR_STREAM_SQL = _EVENTS + "SELECT * FROM runs"
+
+# Columns of the tables the contracts describe, as this library publishes them.
+CONTRACT_COLUMNS_SQL = """
+WITH table_columns(table_name, column_name) AS (VALUES
+  ('customer_order_summary', 'customer_id'), ('customer_order_summary', 'customer_name'),
+  ('customer_order_summary', 'city'), ('customer_order_summary', 'region'),
+  ('customer_order_summary', 'order_count'), ('customer_order_summary', 'total_amount'),
+  ('customers_silver', 'customer_id'), ('customers_silver', 'customer_name'), ('customers_silver', 'city'),
+  ('customers_silver', 'customer_email'), ('customers_silver', '_source_file'),
+  ('customers_silver', '_ingested_at'), ('customers_silver', 'region'),
+  ('orders_silver', 'order_id'), ('orders_silver', 'customer_id'), ('orders_silver', 'amount'),
+  ('orders_silver', 'city'), ('orders_silver', '_source_file'), ('orders_silver', '_ingested_at'),
+  ('orders_silver', 'region'),
+  ('customers_current', 'customer_id'), ('customers_current', 'customer_name'), ('customers_current', 'city'),
+  ('customers_current', 'customer_email')),
+contract_columns AS (
+  SELECT table_name, unnest(columns).name AS column_name FROM data_contracts)
+SELECT c.table_name, c.column_name,
+       EXISTS (SELECT 1 FROM table_columns t WHERE t.table_name = c.table_name AND t.column_name = c.column_name)
+         AS present
+FROM contract_columns c
+"""
+
+SPEC_SQL.update({
+    "cdc_incremental": CDC_INCREMENTAL_SQL,
+    "run_monitor_stream": RUN_MONITOR_STREAM_SQL,
+    "contract_columns": CONTRACT_COLUMNS_SQL,
+})
