@@ -669,3 +669,62 @@ SPEC_SQL.update({
     "run_monitor_stream": RUN_MONITOR_STREAM_SQL,
     "contract_columns": CONTRACT_COLUMNS_SQL,
 })
+
+CONTRACT_STRICT_SQL = _BASE + """
+, table_types(table_name, column_name, actual_type) AS (VALUES
+  ('customer_order_summary', 'customer_id', 'bigint'), ('customer_order_summary', 'customer_name', 'string'),
+  ('customer_order_summary', 'city', 'string'), ('customer_order_summary', 'region', 'string'),
+  ('customer_order_summary', 'order_count', 'bigint'), ('customer_order_summary', 'total_amount', 'decimal(20,2)'),
+  ('customers_silver', 'customer_id', 'bigint'), ('customers_silver', 'customer_name', 'string'),
+  ('customers_silver', 'city', 'string'), ('customers_silver', 'customer_email', 'string'),
+  ('customers_silver', '_source_file', 'string'), ('customers_silver', '_ingested_at', 'timestamp'),
+  ('customers_silver', 'region', 'string'),
+  ('orders_silver', 'order_id', 'bigint'), ('orders_silver', 'customer_id', 'bigint'),
+  ('orders_silver', 'amount', 'decimal(10,2)'), ('orders_silver', 'city', 'string'),
+  ('orders_silver', '_source_file', 'string'), ('orders_silver', '_ingested_at', 'timestamp'),
+  ('orders_silver', 'region', 'string'),
+  ('customers_current', 'customer_id', 'bigint'), ('customers_current', 'customer_name', 'string'),
+  ('customers_current', 'city', 'string'), ('customers_current', 'customer_email', 'string')),
+null_counts AS (
+  SELECT 'customer_order_summary' AS table_name, 'customer_id' AS column_name, count(*) FILTER (WHERE customer_id IS NULL) AS n FROM gold
+  UNION ALL SELECT 'customer_order_summary', 'customer_name', count(*) FILTER (WHERE customer_name IS NULL) FROM gold
+  UNION ALL SELECT 'customer_order_summary', 'city', count(*) FILTER (WHERE city IS NULL) FROM gold
+  UNION ALL SELECT 'customer_order_summary', 'region', count(*) FILTER (WHERE region IS NULL) FROM gold
+  UNION ALL SELECT 'customer_order_summary', 'order_count', count(*) FILTER (WHERE order_count IS NULL) FROM gold
+  UNION ALL SELECT 'customer_order_summary', 'total_amount', count(*) FILTER (WHERE total_amount IS NULL) FROM gold
+  UNION ALL SELECT 'customers_silver', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM customers_silver
+  UNION ALL SELECT 'customers_silver', 'customer_name', count(*) FILTER (WHERE customer_name IS NULL) FROM customers_silver
+  UNION ALL SELECT 'customers_silver', 'city', count(*) FILTER (WHERE city IS NULL) FROM customers_silver
+  UNION ALL SELECT 'customers_silver', 'customer_email', count(*) FILTER (WHERE customer_email IS NULL) FROM customers_silver
+  UNION ALL SELECT 'customers_silver', 'region', count(*) FILTER (WHERE region IS NULL) FROM customers_silver
+  UNION ALL SELECT 'customers_silver', '_source_file', count(*) FILTER (WHERE _source_file IS NULL) FROM customers_silver
+  UNION ALL SELECT 'customers_silver', '_ingested_at', 0
+  UNION ALL SELECT 'orders_silver', 'order_id', count(*) FILTER (WHERE order_id IS NULL) FROM orders_silver
+  UNION ALL SELECT 'orders_silver', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM orders_silver
+  UNION ALL SELECT 'orders_silver', 'amount', count(*) FILTER (WHERE amount IS NULL) FROM orders_silver
+  UNION ALL SELECT 'orders_silver', 'city', count(*) FILTER (WHERE city IS NULL) FROM orders_silver
+  UNION ALL SELECT 'orders_silver', 'region', count(*) FILTER (WHERE region IS NULL) FROM orders_silver
+  UNION ALL SELECT 'orders_silver', '_source_file', count(*) FILTER (WHERE _source_file IS NULL) FROM orders_silver
+  UNION ALL SELECT 'orders_silver', '_ingested_at', 0
+  UNION ALL SELECT 'customers_current', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM cdc_current
+  UNION ALL SELECT 'customers_current', 'customer_name', count(*) FILTER (WHERE customer_name IS NULL) FROM cdc_current
+  UNION ALL SELECT 'customers_current', 'city', count(*) FILTER (WHERE city IS NULL) FROM cdc_current
+  UNION ALL SELECT 'customers_current', 'customer_email', count(*) FILTER (WHERE customer_email IS NULL) FROM cdc_current),
+contract_columns AS (SELECT table_name, unnest(columns) AS col FROM data_contracts)
+SELECT c.table_name, c.col.name AS column_name, c.col."type" AS contract_type, t.actual_type,
+       CASE WHEN t.actual_type IS NULL THEN false
+            WHEN c.col."type" = 'integer' THEN t.actual_type = 'int'
+            WHEN c.col."type" = 'long' THEN t.actual_type = 'bigint'
+            WHEN c.col."type" = 'string' THEN t.actual_type = 'string'
+            WHEN c.col."type" = 'decimal' THEN t.actual_type LIKE 'decimal(%'
+            WHEN c.col."type" = 'timestamp' THEN t.actual_type = 'timestamp'
+            WHEN c.col."type" = 'boolean' THEN t.actual_type = 'boolean'
+            ELSE false END AS type_ok,
+       CAST(CASE WHEN t.actual_type IS NOT NULL THEN n.n END AS BIGINT) AS null_count,
+       (t.actual_type IS NOT NULL AND (c.col.nullable OR n.n = 0)) AS nullable_ok
+FROM contract_columns c
+LEFT JOIN table_types t ON t.table_name = c.table_name AND t.column_name = c.col.name
+LEFT JOIN null_counts n ON n.table_name = c.table_name AND n.column_name = c.col.name
+"""
+
+SPEC_SQL["contract_strict"] = CONTRACT_STRICT_SQL
