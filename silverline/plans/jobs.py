@@ -101,7 +101,8 @@ def expect_fail(spark: SparkSession, source_dir: str) -> DataFrame:
         "rule_name", "violations")
 
 
-def _health(spark: SparkSession, job: MedallionJob) -> DataFrame:
+def health_checks_of(spark: SparkSession, job: MedallionJob) -> DataFrame:
+    """Operational checks over the tables a medallion job has published."""
     return K.health_checks(spark, job.tables())
 
 
@@ -109,7 +110,7 @@ def health_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the medallion job, then its operational checks."""
     job = MedallionJob(spark, source_dir, scratch_dir(spark, "medallion"))
     job.run()
-    return _health(spark, job)
+    return health_checks_of(spark, job)
 
 
 def verified_run_checks(spark: SparkSession, job: MedallionJob) -> DataFrame:
@@ -117,7 +118,7 @@ def verified_run_checks(spark: SparkSession, job: MedallionJob) -> DataFrame:
 
     Raises :class:`VerificationFailed` carrying the check rows when any failed.
     """
-    health = _health(spark, job)
+    health = health_checks_of(spark, job)
     rows = health.collect()
     result = spark.createDataFrame(rows, K.CHECK_SCHEMA)
     if all(r["passed"] for r in rows):

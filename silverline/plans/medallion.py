@@ -157,7 +157,7 @@ class MedallionJob:
 
     def _build(self, run_id: str, full_refresh: bool, include_landing: bool) -> RunResult:
         plan = BatchPlan(self.spark, self.source_dir, self.mode)
-        paths: dict[str, str] = {}
+        paths: dict[str, str | tuple[str, list[str]]] = {}
         read = self.spark.read.parquet
         result = RunResult(run_id, self.output_root, paths)
 
@@ -173,16 +173,18 @@ class MedallionJob:
             observed = judged.observe(obs, F.count(F.lit(1)).alias("__rows"), *violation_aggregates(rules))
             # silver and quarantine come out of one pass over bronze, as two partitions
             split = self.store.version_path(f"{entity}_split", run_id)
+            routed = routed_rows(observed, ENTITIES[entity], rules, self.mode)
             try:
-                routed_rows(observed, ENTITIES[entity], rules, self.mode).write.partitionBy(
-                    ROUTE_COLUMN).mode("errorifexists").parquet(split)
+                routed.write.partitionBy(ROUTE_COLUMN).mode("errorifexists").parquet(split)
             except Exception as e:
                 if self.mode != "fail":
                     raise
                 self._raise_quality_failure(entity, judged, rules, e)
             result.rule_failures[entity] = {k: v for k, v in obs.get.items() if k != "__rows"}
-            paths[f"{entity}_silver"] = self._route_ref(split, "silver", silver_columns(bronze.columns, ENTITIES[entity]))
-            paths[f"{entity}_rejected"] = self._route_ref(split, "rejected", rejected_columns(bronze.columns))
+            schema = routed.drop(ROUTE_COLUMN).schema
+            paths[f"{entity}_silver"] = self._route_ref(
+                split, "silver", silver_columns(bronze.columns, ENTITIES[entity]), schema)
+            paths[f"{entity}_rejected"] = self._route_ref(split, "rejected", rejected_columns(bronze.columns), schema)
 
         gold = G.customer_order_summary(self.store.read_ref(paths["customers_silver"]),
                                         self.store.read_ref(paths["orders_silver"]))
@@ -216,11 +218,10 @@ class MedallionJob:
             return self._landing.table(table)
         return self.store.read_ref(ref)
 
-    def _route_ref(self, split: str, route: str, columns: list[str]) -> tuple[str, list[str]]:
+    def _route_ref(self, split: str, route: str, columns: list[str], schema) -> tuple[str, list[str]]:
         """The partition of a routed write that forms one table (empty when no row took it)."""
         path = f"{split}/{ROUTE_COLUMN}={route}"
         if not path_exists(self.spark, path):
-            schema = self.spark.read.parquet(split).drop(ROUTE_COLUMN).schema
             self.spark.createDataFrame([], schema).write.parquet(path)
         return path, columns
 

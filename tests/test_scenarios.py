@@ -143,3 +143,15 @@ def test_landing_three_deliveries(spark, tmp_path):
         job = LandingIngest(spark, state)
         job.run(str(folder))
         assert (job.table(BRONZE).count(), job.table(SILVER).count(), job.table(RESCUED).count()) == want
+
+
+def test_empty_extracts_publish_empty_tables(spark, tmp_path):
+    header_only = "customer_id,customer_name,city,customer_email\n"
+    src = source_set(spark, tmp_path, header_only, "order_id,customer_id,amount,city\n")
+    job = MedallionJob(spark, src, scratch_dir(spark, "scenario-empty"))
+    counts = job.run().row_counts
+    assert counts["customers_bronze"] == 0 and counts["orders_silver"] == 0
+    assert counts["customer_order_summary"] == 0
+    checks = {(r["check"], r["subject"]): r["passed"] for r in jobs.health_checks_of(spark, job).collect()}
+    assert checks[("gold_has_rows", "customer_order_summary")] is True  # both silver tables are empty
+    assert checks[("has_rows", "customers_bronze")] is False
