@@ -10,6 +10,7 @@ be read, or a check that cannot run, is a failed check.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -213,7 +214,7 @@ def contract_rules(spark: SparkSession, contracts: Sequence[Contract],
     rows = []
     for c in contracts:
         df = tables.get(c.table_name)
-        view = f"__contract_{re.sub('[^A-Za-z0-9_]', '_', c.table_name)}"
+        view = f"contract_{re.sub('[^A-Za-z0-9_]', '_', c.table_name)}_{uuid.uuid4().hex[:12]}"
         if df is not None:
             df.createOrReplaceTempView(view)
         for rule in c.rules:
