@@ -719,6 +719,8 @@ SELECT c.table_name, c.col.name AS column_name, c.col."type" AS contract_type, t
             WHEN c.col."type" = 'decimal' THEN t.actual_type LIKE 'decimal(%'
             WHEN c.col."type" = 'timestamp' THEN t.actual_type = 'timestamp'
             WHEN c.col."type" = 'boolean' THEN t.actual_type = 'boolean'
+            WHEN c.col."type" = 'date' THEN t.actual_type = 'date'
+            WHEN c.col."type" = 'double' THEN t.actual_type = 'double'
             ELSE false END AS type_ok,
        CAST(CASE WHEN t.actual_type IS NOT NULL THEN n.n END AS BIGINT) AS null_count,
        (t.actual_type IS NOT NULL AND (c.col.nullable OR n.n = 0)) AS nullable_ok
