@@ -730,3 +730,139 @@ LEFT JOIN null_counts n ON n.table_name = c.table_name AND n.column_name = c.col
 """
 
 SPEC_SQL["contract_strict"] = CONTRACT_STRICT_SQL
+
+# Landed files. Fields split at commas outside double quotes: split the line at quotes, mask the
+# commas of the quoted pieces (even positions), split at the remaining commas, unmask.
+_FIELDS = ("list_transform(string_split(array_to_string(list_transform(string_split({x}, '\"'), "
+           "lambda p, i: CASE WHEN i % 2 = 0 THEN replace(p, ',', chr(1)) ELSE p END), ''), ','), "
+           "lambda f: CASE WHEN replace(f, chr(1), ',') <> '' THEN replace(f, chr(1), ',') END)")
+
+_LANDING = r"""
+WITH
+first_arrivals AS (
+  SELECT file_path, arrived_at, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY arrived_at, content) AS rn FROM landing_files)
+  WHERE rn = 1),
+split_lines AS (
+  SELECT file_path, arrived_at, string_split(regexp_replace(content, '\r?\n$', ''), chr(10)) AS raw_lines
+  FROM first_arrivals),
+files AS (
+  SELECT file_path, arrived_at,
+         list_transform(raw_lines, lambda x, i: CASE WHEN i < len(raw_lines) THEN regexp_replace(x, '\r$', '') ELSE x END)
+           AS ls
+  FROM split_lines),
+headed AS (
+  SELECT file_path, arrived_at, ls, """ + _FIELDS.format(x="ls[1]") + r""" AS header FROM files),
+data_lines AS (
+  SELECT file_path, arrived_at, header, unnest(ls[2:]) AS line FROM headed),
+raw_values AS (
+  SELECT file_path, arrived_at, header, """ + _FIELDS.format(x="line") + r""" AS f FROM data_lines),
+bound AS (
+  SELECT file_path, arrived_at,
+         f[list_position(header, 'order_id')] AS order_id,
+         f[list_position(header, 'customer_id')] AS customer_id,
+         f[list_position(header, 'amount')] AS raw_amount,
+         f[list_position(header, 'order_date')] AS raw_date,
+         f[list_position(header, 'region')] AS region,
+         f[list_position(header, 'channel')] AS channel
+  FROM raw_values),
+typed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(raw_amount, '[+-]?[0-9]{1,8}([.][0-9]+)?')
+              THEN TRY_CAST(raw_amount AS DECIMAL(10,2)) END AS amount,
+         CASE WHEN regexp_full_match(raw_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(raw_date AS DATE) END
+           AS order_date
+  FROM bound),
+bronze AS (
+  SELECT file_path, arrived_at, order_id, customer_id, amount, order_date, region, channel, raw_amount, raw_date,
+         CASE WHEN (raw_amount IS NOT NULL AND amount IS NULL) OR (raw_date IS NOT NULL AND order_date IS NULL)
+              THEN '{' || concat_ws(',',
+                     CASE WHEN raw_amount IS NOT NULL AND amount IS NULL THEN '"amount":' || to_json(raw_amount) END,
+                     CASE WHEN raw_date IS NOT NULL AND order_date IS NULL THEN '"order_date":' || to_json(raw_date) END)
+                   || '}' END AS _rescued_data
+  FROM typed),
+silver AS (SELECT * FROM bronze WHERE _rescued_data IS NULL AND order_id IS NOT NULL),
+rescued AS (SELECT * FROM bronze WHERE _rescued_data IS NOT NULL)
+"""
+
+LANDING_RUN_SQL = _LANDING + """
+SELECT 'orders_autoloader_bronze' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM bronze
+UNION ALL SELECT 'orders_autoloader_silver', count(*) FROM silver
+UNION ALL SELECT 'orders_autoloader_rescued', count(*) FROM rescued
+UNION ALL SELECT 'dropped_null_order_id', count(*) FROM bronze WHERE order_id IS NULL AND _rescued_data IS NULL
+"""
+
+LANDING_FILE_AUDIT_SQL = _LANDING + r"""
+, arrivals AS (SELECT DISTINCT file_path, arrived_at, content FROM landing_files),
+arrival_lines AS (
+  SELECT file_path, arrived_at, string_split(regexp_replace(content, '\r?\n$', ''), chr(10)) AS ls FROM arrivals),
+per_file AS (
+  SELECT file_path, arrived_at, count(*) FILTER (WHERE _rescued_data IS NOT NULL) AS rescued,
+         count(*) FILTER (WHERE order_id IS NULL AND _rescued_data IS NULL) AS dropped
+  FROM bronze GROUP BY file_path, arrived_at)
+SELECT a.file_path, a.arrived_at,
+       CASE WHEN fa.file_path IS NOT NULL THEN 'ingested' ELSE 'ignored' END AS status,
+       CAST(CASE WHEN regexp_replace(a.ls[1], '\r$', '') = '' THEN 0
+                 ELSE len(""" + _FIELDS.format(x="regexp_replace(a.ls[1], '\\r$', '')") + r""") END AS INTEGER)
+         AS header_columns,
+       CAST(greatest(len(a.ls) - 1, 0) AS BIGINT) AS data_lines,
+       CAST(CASE WHEN fa.file_path IS NOT NULL THEN coalesce(p.rescued, 0) ELSE 0 END AS BIGINT) AS rescued,
+       CAST(CASE WHEN fa.file_path IS NOT NULL THEN coalesce(p.dropped, 0) ELSE 0 END AS BIGINT) AS dropped
+FROM arrival_lines a
+LEFT JOIN first_arrivals fa ON fa.file_path = a.file_path AND fa.arrived_at = a.arrived_at
+LEFT JOIN per_file p ON p.file_path = a.file_path AND p.arrived_at = a.arrived_at
+"""
+
+SCHEMA_REGISTRY_SQL = _LANDING + """
+, names AS (SELECT DISTINCT file_path, arrived_at, unnest(header) AS column_name FROM headed)
+SELECT column_name, arg_min(file_path, (arrived_at, file_path)) AS first_file, min(arrived_at) AS first_seen_at,
+       CAST(count(DISTINCT file_path) AS BIGINT) AS files
+FROM names WHERE column_name IS NOT NULL GROUP BY column_name
+"""
+
+SCHEMA_DRIFT_ALERTS_SQL = _LANDING + """
+, sets AS (
+  SELECT file_path, arrived_at, list_sort(list_distinct(list_filter(header, lambda x: x IS NOT NULL))) AS s
+  FROM headed),
+ordered AS (SELECT *, lag(s) OVER (ORDER BY arrived_at, file_path) AS p FROM sets)
+SELECT file_path, arrived_at,
+       list_sort(list_filter(s, lambda x: NOT list_contains(p, x))) AS added_columns,
+       list_sort(list_filter(p, lambda x: NOT list_contains(s, x))) AS removed_columns
+FROM ordered WHERE p IS NOT NULL AND p <> s
+"""
+
+RESCUED_COLUMN_SUMMARY_SQL = _LANDING + """
+SELECT 'amount' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT raw_amount) AS BIGINT) AS distinct_values
+FROM rescued WHERE raw_amount IS NOT NULL AND amount IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'order_date', count(*), count(DISTINCT raw_date)
+FROM rescued WHERE raw_date IS NOT NULL AND order_date IS NULL HAVING count(*) > 0
+"""
+
+LANDING_LATE_ORDERS_SQL = _LANDING + """
+SELECT file_path, order_id, order_date, arrived_at,
+       CAST(date_diff('day', order_date, CAST(timezone('UTC', arrived_at) AS DATE)) AS INTEGER) AS days_late
+FROM silver WHERE date_diff('day', order_date, CAST(timezone('UTC', arrived_at) AS DATE)) > 30
+"""
+
+LANDING_DUPLICATE_ORDERS_SQL = _LANDING + """
+SELECT order_id, CAST(count(*) AS BIGINT) AS occurrences, CAST(count(DISTINCT file_path) AS BIGINT) AS files
+FROM bronze WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
+"""
+
+LANDING_DAILY_TOTALS_SQL = _LANDING + """
+SELECT order_date, CAST(count(*) AS BIGINT) AS orders, CAST(count(amount) AS BIGINT) AS priced_orders,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount
+FROM silver GROUP BY order_date
+"""
+
+SPEC_SQL.update({
+    "landing_run": LANDING_RUN_SQL,
+    "landing_file_audit": LANDING_FILE_AUDIT_SQL,
+    "schema_registry": SCHEMA_REGISTRY_SQL,
+    "schema_drift_alerts": SCHEMA_DRIFT_ALERTS_SQL,
+    "rescued_column_summary": RESCUED_COLUMN_SUMMARY_SQL,
+    "landing_late_orders": LANDING_LATE_ORDERS_SQL,
+    "landing_duplicate_orders": LANDING_DUPLICATE_ORDERS_SQL,
+    "landing_daily_totals": LANDING_DAILY_TOTALS_SQL,
+})
