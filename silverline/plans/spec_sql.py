@@ -866,3 +866,10 @@ SPEC_SQL.update({
     "landing_duplicate_orders": LANDING_DUPLICATE_ORDERS_SQL,
     "landing_daily_totals": LANDING_DAILY_TOTALS_SQL,
 })
+
+_LANDING_COLUMNS = "order_id, customer_id, amount, order_date, region, channel, _rescued_data"
+SPEC_SQL_WITHOUT_RUN_TIME.update({
+    "landing_bronze": _LANDING + f"SELECT {_LANDING_COLUMNS} FROM bronze",
+    "landing_silver": _LANDING + f"SELECT {_LANDING_COLUMNS} FROM silver",
+    "landing_rescued": _LANDING + f"SELECT {_LANDING_COLUMNS} FROM rescued",
+})
