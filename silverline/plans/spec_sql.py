@@ -873,3 +873,13 @@ SPEC_SQL_WITHOUT_RUN_TIME.update({
     "landing_silver": _LANDING + f"SELECT {_LANDING_COLUMNS} FROM silver",
     "landing_rescued": _LANDING + f"SELECT {_LANDING_COLUMNS} FROM rescued",
 })
+
+# A full refresh rebuilds every table from the whole input: the counts of a first run.
+FULL_REFRESH_SQL = _COUNTS + "," + _LANDING.replace("WITH", "", 1) + """
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count FROM counts
+UNION ALL SELECT 'orders_autoloader_bronze', count(*) FROM bronze
+UNION ALL SELECT 'orders_autoloader_silver', count(*) FROM silver
+UNION ALL SELECT 'orders_autoloader_rescued', count(*) FROM rescued
+"""
+
+SPEC_SQL["full_refresh"] = FULL_REFRESH_SQL
