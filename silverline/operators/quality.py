@@ -197,7 +197,7 @@ def silver_rows(judged: DataFrame, rules: RuleSet, mode: str = "drop") -> DataFr
     return judged.filter(keep_condition(judged, rules, mode)).drop(*_hidden(judged))
 
 
-def _rejection_columns(rules: RuleSet) -> tuple[Column, dict[str, Column]]:
+def rejection_columns(rules: RuleSet) -> tuple[Column, dict[str, Column]]:
     """(any quarantined rule failed, {reason, severity, version}) over verdict columns."""
     q = [(i, r) for i, r in enumerate(rules.rules) if r.quarantined]
     failed = _any([F.col(_verdict(i)) for i, _ in q])
@@ -219,7 +219,7 @@ def rejected_rows(judged: DataFrame, entity: Entity, rules: RuleSet) -> DataFram
     ``rejection_severity`` is the highest failed severity; ``rule_version`` the
     version of the first failed rule.
     """
-    failed, reasons = _rejection_columns(rules)
+    failed, reasons = rejection_columns(rules)
     restored = {c: F.col(RAW_PREFIX + c) for c in entity.trimmed}
     out = judged.filter(failed).withColumns(restored).withColumns(reasons)
     drop = _hidden(judged) + (["region"] if entity.region_from else [])
@@ -238,7 +238,7 @@ def routed_rows(judged: DataFrame, entity: Entity, rules: RuleSet, mode: str = "
     ``fail`` a critical violation raises while routing, so nothing is written.
     """
     keep = keep_condition(judged, rules, mode)
-    failed, reasons = _rejection_columns(rules)
+    failed, reasons = rejection_columns(rules)
     is_silver = F.col(ROUTE_COLUMN) == F.lit("silver")
     routed = judged.withColumn(
         ROUTE_COLUMN, F.when(keep, F.lit("silver")).when(failed, F.lit("rejected")))

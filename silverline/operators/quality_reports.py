@@ -22,6 +22,7 @@ from silverline.operators.quality import (
     RuleSet,
     action_for,
     keep_condition,
+    rejection_columns,
     violation_aggregates,
     warned_condition,
 )
@@ -105,6 +106,32 @@ def reconciliation(entity: str, bronze: DataFrame, silver_judged: DataFrame,
     )
 
 
+def reconciliation_in_one_pass(entity: str, judged: DataFrame, rules: RuleSet, mode: str = "drop") -> DataFrame:
+    """The same audit from one aggregate over the judged rows (one scan of bronze).
+
+    Every judged row is a bronze row; it reaches silver when the keep predicate
+    holds and quarantine when a quarantined rule fails, exactly as the two
+    tables are built.
+    """
+    keep = keep_condition(judged, rules, mode)
+    failed, _ = rejection_columns(rules)
+    counts = judged.agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        F.count_if(keep).alias("silver_rows"),
+        F.count_if(failed).alias("rejected_rows"),
+        F.count_if(keep & warned_condition(rules)).alias("warned_rows"),
+    )
+    return counts.select(
+        F.lit(entity).alias("entity"),
+        F.col("bronze_rows").cast("bigint"), F.col("silver_rows").cast("bigint"),
+        F.col("rejected_rows").cast("bigint"),
+        (F.col("bronze_rows") - F.col("silver_rows")).cast("bigint").alias("dropped_rows"),
+        F.col("warned_rows").cast("bigint"),
+        ((F.col("silver_rows") + F.col("rejected_rows") == F.col("bronze_rows"))
+         & (F.col("bronze_rows") - F.col("silver_rows") == F.col("rejected_rows"))).alias("balanced"),
+    )
+
+
 def tagged_rejections(quarantines: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """UNION ALL of quarantine tables as (entity, row_id, rejection_reason)."""
     parts = [
@@ -201,8 +228,7 @@ def quarantine_by_source(entity: str, judged: DataFrame, rules: RuleSet, mode: s
     One aggregate over the judged rows, grouped by ``_source_file``; a delivery
     that is much worse than the others stands out without scanning twice.
     """
-    q = [i for i, r in enumerate(rules.rules) if r.quarantined]
-    failed = reduce(lambda a, b: a | b, [F.col(f"__violates_{i}") for i in q], F.lit(False))
+    failed, _ = rejection_columns(rules)
     agg = judged.groupBy(F.col("_source_file").alias("source_file")).agg(
         F.count(F.lit(1)).alias("bronze_rows"),
         F.count_if(keep_condition(judged, rules, mode)).alias("silver_rows"),

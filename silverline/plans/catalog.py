@@ -20,7 +20,6 @@ from silverline.operators import quality_reports as QR
 from silverline.operators import runlog as R
 from silverline.operators import stats as S
 from silverline.operators.bronze import LINE_COLUMN
-from silverline.operators.quality import keep_condition
 from silverline.plans.batch import BRONZE_SCHEMAS, BatchPlan
 from silverline.session import scratch_dir, shared_dir
 from silverline.sources.raw import SourceSet
@@ -150,15 +149,10 @@ def expect_warn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze = silver + quarantine audit per entity."""
+    """Bronze = silver + quarantine audit per entity (one scan of each bronze)."""
     p = _plan(spark, source_dir)
-    parts = []
-    for entity in ("customers", "orders"):
-        judged = p.judged(entity)
-        rules = p.rules(entity)
-        silver_judged = judged.filter(keep_condition(judged, rules, "drop"))
-        parts.append(QR.reconciliation(entity, p.bronze(entity), silver_judged, p.rejected(entity), rules))
-    return parts[0].unionByName(parts[1])
+    return QR.reconciliation_in_one_pass("customers", p.judged("customers"), p.rules("customers")).unionByName(
+        QR.reconciliation_in_one_pass("orders", p.judged("orders"), p.rules("orders")))
 
 
 def severity_routing(spark: SparkSession, source_dir: str) -> DataFrame:
