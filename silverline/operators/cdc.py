@@ -110,10 +110,17 @@ def next_in_key(df: DataFrame, key: str, order: str, out: str, slices: int | Non
     total = counts.agg(F.sum("_n")).first()[0] or 0
     hot = counts.filter(F.col("_n") > max(total // n, 1)).select(key)
     cuts = [i / n for i in range(1, n)]
-    bounds = (
+    # at most n keys with n - 1 cut points each: fixed once on the driver, so every branch
+    # of the plan below slices the rows identically
+    cut_rows = (
         df.join(F.broadcast(hot), key)
         .groupBy(key).agg(F.percentile_approx(order, cuts, 10_000).alias("_bounds"))
+        .collect()
     )
+    key_type = df.schema[key].dataType.simpleString()
+    order_type = df.schema[order].dataType.simpleString()
+    bounds = spark.createDataFrame(
+        [(r[key], r["_bounds"]) for r in cut_rows], f"`{key}` {key_type}, _bounds array<{order_type}>")
     sliced = df.join(F.broadcast(bounds), key, "left").withColumn(
         "_slice",
         F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(order))), F.lit(0)),
