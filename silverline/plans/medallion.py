@@ -95,6 +95,7 @@ class RunResult:
     row_counts: dict[str, int] = field(default_factory=dict)
     dropped: dict[str, int] = field(default_factory=dict)
     rule_failures: dict[str, dict[str, int]] = field(default_factory=dict)
+    judged_rows: dict[str, int] = field(default_factory=dict)
 
 
 class MedallionJob:
@@ -149,7 +150,15 @@ class MedallionJob:
                 metrics: dict = {"num_output_rows": result.row_counts.get(t, 0)}
                 details: dict = {"status": "COMPLETED", "metrics": metrics}
                 if t in result.dropped:
-                    details["data_quality"] = {"dropped_records": result.dropped[t]}
+                    entity = t.removesuffix("_silver")
+                    rows = result.judged_rows.get(entity, 0)
+                    details["data_quality"] = {
+                        "dropped_records": result.dropped[t],
+                        "expectations": [
+                            {"name": name, "dataset": t, "passed_records": rows - failed, "failed_records": failed}
+                            for name, failed in result.rule_failures.get(entity, {}).items()
+                        ],
+                    }
                 events.append(("flow_progress", "INFO", t, {"flow_progress": details}, f"Flow '{t}' has COMPLETED."))
             log.append(events, run_id)
             log.state(run_id, "COMPLETED")
@@ -180,7 +189,9 @@ class MedallionJob:
                 if self.mode != "fail":
                     raise
                 self._raise_quality_failure(entity, judged, rules, e)
-            result.rule_failures[entity] = {k: v for k, v in obs.get.items() if k != "__rows"}
+            metrics = obs.get
+            result.judged_rows[entity] = int(metrics["__rows"])
+            result.rule_failures[entity] = {k: int(v) for k, v in metrics.items() if k != "__rows"}
             schema = routed.drop(ROUTE_COLUMN).schema
             paths[f"{entity}_silver"] = self._route_ref(
                 split, "silver", silver_columns(bronze.columns, ENTITIES[entity]), schema)

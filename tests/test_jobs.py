@@ -157,3 +157,16 @@ def test_failed_run_can_be_retried_with_its_run_id(spark, sf_dir):
     result = MedallionJob(spark, sf_dir, root).run("run-7")
     assert result.row_counts["customers_silver"] > 0
     assert set(MedallionJob(spark, sf_dir, root).store.manifest()) >= set(MEDALLION_TABLES)
+
+
+def test_run_log_carries_expectation_results(spark, sf_dir):
+    from silverline.operators.runlog import expectation_history
+
+    root = scratch_dir(spark, "test-expectations")
+    log = RunLog(spark, f"{root}/log")
+    MedallionJob(spark, sf_dir, f"{root}/out", run_log=log).run("run-e")
+    logged = {(r["dataset"], r["expectation"]): (r["passed_records"], r["failed_records"])
+              for r in expectation_history(parse_events(log.read())).collect()}
+    measured = {(r["dataset"], r["rule_name"]): (r["passed_records"], r["failed_records"])
+                for r in catalog.expectation_metrics(spark, sf_dir).collect()}
+    assert logged == measured
