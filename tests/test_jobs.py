@@ -170,3 +170,14 @@ def test_run_log_carries_expectation_results(spark, sf_dir):
     measured = {(r["dataset"], r["rule_name"]): (r["passed_records"], r["failed_records"])
                 for r in catalog.expectation_metrics(spark, sf_dir).collect()}
     assert logged == measured
+
+
+def test_command_line_report_and_medallion(spark, sf_dir, tmp_path):
+    from silverline.__main__ import main
+
+    out = str(tmp_path / "region")
+    assert main(["report", "region_summary", "--source", sf_dir, "--to", out]) == 0
+    assert sorted(r["region"] for r in spark.read.parquet(out).collect()) == ["NO", "UNKNOWN"]
+    warehouse = scratch_dir(spark, "test-cli")
+    assert main(["medallion", "--source", sf_dir, "--output", warehouse]) == 0
+    assert set(MedallionJob(spark, sf_dir, warehouse).store.manifest()) >= set(MEDALLION_TABLES)
