@@ -181,3 +181,15 @@ def test_command_line_report_and_medallion(spark, sf_dir, tmp_path):
     warehouse = scratch_dir(spark, "test-cli")
     assert main(["medallion", "--source", sf_dir, "--output", warehouse]) == 0
     assert set(MedallionJob(spark, sf_dir, warehouse).store.manifest()) >= set(MEDALLION_TABLES)
+
+
+def test_expected_counts_from_a_figures_file(spark, tmp_path):
+    import json
+
+    src = tmp_path / "src"
+    # a made-up source set with one small table and a figures file beside it
+    spark.createDataFrame([(1,), (2,)], "x int").write.parquet(str(src / "quality_rules.parquet"))
+    (src / "expected_counts.json").write_text(json.dumps({"quality_rules": 2, "order_rows": 10}))
+    rows = {r["table_name"]: (r["expected"], r["actual"], r["passed"])
+            for r in jobs.expected_counts(spark, str(src)).collect()}
+    assert rows == {"quality_rules": (2, 2, True), "order_rows": (10, None, False)}
