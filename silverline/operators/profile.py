@@ -15,35 +15,46 @@ from silverline.functions.region import region_of
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, exact distinct values and text lengths for every column.
 
-    Each table is profiled by one aggregate (Spark plans the several exact
-    distinct counts as one expand + two-level aggregation, with partial
-    aggregation before each shuffle); the per-column rows come from unpivoting
-    that single row. Lengths count characters and are NULL for non-text columns.
+    Every row is unpivoted into (table, column, value-as-text, length) pairs and
+    counted per distinct value (a partial aggregate, so a value repeated in a
+    third of the rows is one row per task), then summed per column; one shuffle
+    of distinct pairs serves all columns of all tables. Lengths count characters
+    and are NULL for non-text columns.
     """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        cols = []
-        for i, f in enumerate(df.schema.fields):
-            c = F.col(f"`{f.name}`")
-            is_text = isinstance(f.dataType, StringType)
-            aggs += [
-                F.count_if(c.isNull()).alias(f"n{i}"),
-                F.count_distinct(c).alias(f"d{i}"),
-                (F.min(F.char_length(c)) if is_text else F.lit(None).cast("int")).alias(f"lo{i}"),
-                (F.max(F.char_length(c)) if is_text else F.lit(None).cast("int")).alias(f"hi{i}"),
-            ]
-            cols.append((i, f.name))
-        row = df.agg(*aggs)
-        unpivot = F.array(*[
-            F.struct(F.lit(n).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("nulls"),
-                     F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                     F.col(f"lo{i}").cast("int").alias("min_length"), F.col(f"hi{i}").cast("int").alias("max_length"))
-            for i, n in cols
+        pairs = F.array(*[
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.col(f"`{f.name}`").cast("string").alias("v"),
+                (F.char_length(F.col(f"`{f.name}`")) if isinstance(f.dataType, StringType)
+                 else F.lit(None).cast("int")).alias("len"),
+            )
+            for f in df.schema.fields
         ])
-        parts.append(row.select(F.lit(name).alias("table_name"), F.col("__rows").alias("rows"), F.inline(unpivot)))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.select("table_name", "column_name", "rows", "nulls", "distinct_values", "min_length", "max_length")
+        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(pairs)))
+    values = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name", "v").agg(
+        F.count(F.lit(1)).alias("n"), F.min("len").alias("len"))
+    stats = values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(F.lit(0))).alias("nulls"),
+        F.count("v").alias("distinct_values"),
+        F.min("len").alias("min_length"),
+        F.max("len").alias("max_length"),
+    )
+    # every column gets a row, also for an empty table (the column list comes from the schemas)
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.createDataFrame(
+        [(name, f.name) for name, df in tables.items() for f in df.schema.fields],
+        "table_name string, column_name string")
+    return listed.join(F.broadcast(stats), ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+        F.col("min_length").cast("int").alias("min_length"),
+        F.col("max_length").cast("int").alias("max_length"),
+    )
 
 
 def duplicate_keys(sources: Mapping[str, tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:

@@ -348,3 +348,14 @@ def test_quality_alerts_and_outbox(spark, tmp_path):
     push_alerts(alerts, outbox)
     push_alerts(alerts, outbox)
     assert spark.read.parquet(outbox).count() == 8
+
+
+def test_column_profile_counts_empty_tables_too(spark):
+    from silverline.operators.profile import column_profile
+
+    # made-up tables: one with a repeated value and a NULL, one empty
+    full = spark.createDataFrame([("a", 1), ("a", None), (None, 3), ("ccc", 3)], "s string, n bigint")
+    empty = spark.createDataFrame([], "s string")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in column_profile({"full": full, "empty": empty}).collect()}
+    assert got == {("full", "s"): (4, 1, 2, 1, 3), ("full", "n"): (4, 1, 2, None, None),
+                   ("empty", "s"): (0, 0, 0, None, None)}
