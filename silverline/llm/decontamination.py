@@ -133,7 +133,7 @@ def phrases_of(names: list[str | None], texts: list[str | None], window: int) ->
 def _search_shard(column: pa.Array, phrases: Phrases) -> tuple[np.ndarray, list, list]:
     """Per text: number of words, merged hit spans in word positions, and the rows of items found."""
     n_words, kept, owner, place = np.zeros(len(column), np.int64), [], [], []
-    shortest = int(phrases.lengths.min(initial=1))
+    shortest = int(phrases.lengths.min()) if len(phrases.lengths) else 1
     mask = np.uint64((1 << 22) - 1)
     known = np.zeros(1 << 22, dtype=bool)
     known[phrases.vocabulary & mask] = True

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from silverline.llm.hashing import slices
 
@@ -151,20 +152,22 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """Per document: id, lang_pred and score (0 to 1), from the text alone.
+                      text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per document: id, the columns named in ``carry``, lang_pred and score (0 to 1).
 
-    A text that is NULL or has no letter gets ``und`` with score 0, as does every
-    text if there is no model.
+    The prediction rests on the text alone. A text that is NULL or has no letter gets
+    ``und`` with score 0, as does every text if there is no model. Columns of ``docs``
+    named lang_pred or score are replaced.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    carried = [id_col, *[c for c in carry if c not in (id_col, "lang_pred", "score")]]
 
     def predict(batches):
         for batch in batches:
             model = shared.value
-            lettered = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
-            for first, x in trigram_shares(batch.column(1)):
+            text, lettered = batch.columns[-2:]
+            lettered = lettered.to_numpy(zero_copy_only=False).astype(bool)
+            for first, x in trigram_shares(text):
                 if model is None:
                     names, score = np.full(len(x), UNKNOWN, dtype=object), np.zeros(len(x))
                 else:
@@ -172,10 +175,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
                 none = ~lettered[first:first + len(x)]
                 names[none], score[none] = UNKNOWN, 0.0
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(x)), pa.array(names, pa.string()), pa.array(score.astype(np.float64))],
-                    names=["id", "lang_pred", "score"])
+                    [*[c.slice(first, len(x)) for c in batch.columns[:-2]], pa.array(names, pa.string()),
+                     pa.array(score.astype(np.float64))], names=[*carried, "lang_pred", "score"])
 
     text = F.col(text_col).cast("string")
-    return docs.select(F.col(id_col).alias("id"), text.alias("text"),
-                       F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered")).mapInArrow(
-        predict, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    schema = T.StructType([*[docs.schema[c] for c in carried], T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    return docs.select(*[F.col(c) for c in carried], text.alias("_text"),
+                       F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("_lettered")).mapInArrow(predict, schema)

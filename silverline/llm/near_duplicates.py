@@ -188,33 +188,36 @@ def _linked_pairs(sets: list[np.ndarray], kinds: np.ndarray, percent: int) -> li
     return links
 
 
-def _confirmed(docs: DataFrame, places: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+def _sets_of(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
+    """(id, shingles): the sorted distinct shingle hashes of the documents in ``wanted``."""
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def describe(batches):
+        for batch in batches:
+            for first, hashes, bounds in shingle_sets(batch.column(1), size):
+                own = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(own)), own], names=["id", "shingles"])
+
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    return texts.join(wanted.select("id"), "id", "left_semi").mapInArrow(describe, f"id {kind}, shingles binary")
+
+
+def _confirmed(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) among the documents that ``places`` puts in the same group and chunk.
 
     ``places`` has id, group, chunks (array) and kind; two documents of kind 0 are
     not compared with each other.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(places, "id")
-
-    def sets_of(batches):
-        for batch in batches:
-            table = batch.select(["id", "group", "chunks", "kind"])
-            for first, hashes, bounds in shingle_sets(batch.column("text"), size):
-                rows = table.slice(first, len(bounds) - 1)
-                own = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows.columns, own], names=["id", "group", "chunks", "kind", "shingles"])
+    kind = sets.schema["id"].dataType.simpleString()
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("id").combine_chunks()
-        sets = [np.frombuffer(s, _U) for s in table.column("shingles").to_pylist()]
-        links = _linked_pairs(sets, table.column("kind").to_numpy(), percent)
+        own = [np.frombuffer(s, _U) for s in table.column("shingles").to_pylist()]
+        links = _linked_pairs(own, table.column("kind").to_numpy(), percent)
         a, b = (pa.array([x[k] for x in links], pa.int64()) for k in (0, 1))
         return pa.table({"a": ids.take(a), "b": ids.take(b)})
 
-    sets = texts.select("id", "group", "chunks", "kind", "text").mapInArrow(
-        sets_of, f"id {kind}, group {kind}, chunks array<bigint>, kind int, shingles binary")
-    dealt = sets.withColumn("chunk", F.explode("chunks")).drop("chunks")
+    dealt = sets.join(places, "id").withColumn("chunk", F.explode("chunks")).drop("chunks")
     return dealt.groupBy("group", "chunk").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
@@ -250,11 +253,12 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     every = F.sequence(F.lit(0).cast("bigint"), F.col("n_chunks") - 1)
     places = groups.select("id", "group", F.when(shared, every).otherwise(F.array(own)).alias("chunks"),
                            F.lit(1).alias("kind"))
-    links = _confirmed(docs, places, id_col, text_col, shingle_words, percent).checkpoint()
+    whole_sets = _sets_of(docs, groups, id_col, text_col, shingle_words).checkpoint()
+    links = _confirmed(whole_sets, places, percent).checkpoint()
 
     large = groups.where("n_chunks > 1")
     if large.limit(1).count():
-        links = links.union(_rest(docs, large, links, id_col, text_col, shingle_words, percent))
+        links = links.union(_rest(whole_sets, large, links, percent))
     classes = connected_components(links).select(F.col("node").alias("first"), "component")
     found = copies.join(classes, "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
     return described.select("id", "n_shingles").join(found, "id", "left").select(
@@ -262,8 +266,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
 
 
-def _rest(docs: DataFrame, large: DataFrame, links: DataFrame, id_col: str, text_col: str,
-          size: int, percent: int) -> DataFrame:
+def _rest(sets: DataFrame, large: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links of large groups' members outside the main class, each compared with its whole group."""
     classes = connected_components(links).select(F.col("node").alias("id"), "component")
     members = large.join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -280,7 +283,7 @@ def _rest(docs: DataFrame, large: DataFrame, links: DataFrame, id_col: str, text
     apart = members.where("component != main").select("id", "group", F.transform(
         F.sequence(F.lit(0).cast("bigint"), F.col("n_chunks") - 1), lambda c: number(part, c)).alias("chunks"),
         F.lit(1).alias("kind"))
-    return _confirmed(docs, whole.union(apart), id_col, text_col, size, percent).where("a != b")
+    return _confirmed(sets, whole.union(apart), percent).where("a != b")
 
 
 def keep_one_per_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import decontamination, language, near_duplicates
+from silverline.llm import decontamination, language, mixing, near_duplicates, sharding
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,36 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(_draw(4) != 2))
     found = language.predict_languages(docs, model)
     return found.select("doc_id", (_draw(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def label_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(doc_id, domain) of the labelled documents: toxic, or else good or poor by quality."""
+    return _table(spark, source_dir, "labels").select("doc_id", F.expr(
+        "case when toxic = 1 then 'toxic' when quality = 1 then 'good' when quality = 0 then 'poor' end").alias("domain"))
+
+
+#: Token shares of the training mix.
+MIX = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
+
+
+def mixing_rates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Domain probabilities and rate of each document for the training mix."""
+    model = mixing.fit_domains(docs, label_domains(spark, source_dir))
+    predicted = mixing.predict_domains(docs, model).checkpoint()
+    return mixing.mix_to_targets(predicted, model.domains, MIX)
+
+
+def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate of every document for a mix of 95 % good and 5 % poor text without toxic text."""
+    return mixing_rates(spark, _table(spark, source_dir, "documents"), source_dir)
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts, equal texts together where possible."""
+    docs = _table(spark, source_dir, "documents")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    facts = docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+                        F.crc32(text.cast("binary")).alias("text_crc32"))
+    found = sharding.balanced_shards(docs.select("doc_id"), sharding.equal_text_links(docs), 24)
+    return facts.join(found.withColumnRenamed("id", "doc_id"), "doc_id").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
