@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from silverline.session import shared_dir
 
 
-def _towards_lowest(edges: DataFrame, above_only: bool) -> DataFrame:
+def _both_ways(hi: str, lo: str):
+    return F.array(F.struct(F.col(hi).alias("hi"), F.col(lo).alias("lo")),
+                   F.struct(F.col(lo).alias("hi"), F.col(hi).alias("lo")))
+
+
+def _towards_lowest(links: DataFrame, above_only: bool) -> DataFrame:
     """Link neighbours of each node ``hi`` to the lowest of them and itself."""
-    lowest = edges.groupBy("hi").agg(F.min("lo").alias("least"))
-    near = edges.join(lowest, "hi")
+    near = links.join(links.groupBy("hi").agg(F.min("lo").alias("least")), "hi")
     if above_only:
-        pairs = near.where("lo > hi").select(F.col("lo").alias("hi"), F.least("hi", "least").alias("lo"))
-    else:
-        pairs = near.select("hi", F.col("least").alias("lo")).union(
-            near.where("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
-    return pairs.distinct()
+        return near.where("lo > hi").select(F.col("lo").alias("hi"), F.least("hi", "least").alias("lo"))
+    return near.select(F.explode(F.array(
+        F.struct("hi", F.col("least").alias("lo")),
+        F.struct(F.col("lo").alias("hi"), F.col("least").alias("lo")))).alias("l")).select("l.*").where("hi != lo")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,8 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     loops = links.where("hi = lo").select("hi", "lo")
     current, before = links.where("hi > lo"), None
     while True:
-        both = current.union(current.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-        current = _towards_lowest(_towards_lowest(both, above_only=True), above_only=False).checkpoint()
+        both = current.select(F.explode(_both_ways("hi", "lo")).alias("l")).select("l.*")
+        current = _towards_lowest(_towards_lowest(both, above_only=True), above_only=False).distinct().checkpoint()
         state = current.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if state == before:
             break
