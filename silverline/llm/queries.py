@@ -5,10 +5,16 @@ Every function takes the session and the folder and covers the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import decontamination, language, mixing, near_duplicates, sharding
+from silverline.llm import (
+    decontamination, language, mixing, near_duplicates, personal_data, quality_rules, repeated_text, scoring, sharding,
+    token_totals,
+)
+from silverline.session import scratch_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -74,3 +80,52 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     found = sharding.balanced_shards(docs.select("doc_id"), sharding.equal_text_links(docs), 24)
     return facts.join(found.withColumnRenamed("id", "doc_id"), "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text statistics and quality verdict of every document."""
+    return quality_rules.judge_quality(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "char_distance", "word_distance")
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts of plain finds, and all places."""
+    found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    kinds = F.transform(plain, lambda s: s["kind"])
+    counts = [(F.size(plain) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(F.array_join(F.transform(plain, place), ",").cast("binary"), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", place), ",").alias("spans"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of the table is held out of the model."""
+    found = scoring.score_documents(
+        _table(spark, source_dir, "documents"), learn="crc32(cast(cast(doc_id as string) as binary)) % 10 <> 0")
+    return found.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that occur earlier."""
+    found = repeated_text.remove_repeated_text(_table(spark, source_dir, "documents"), with_text=False)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256", "spans")
+
+
+def source_token_totals(spark: SparkSession, source_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Documents and tokens by source and language after moving from word counts to byte-pair tokens.
+
+    The first batch adds all documents with their word counts; the second replaces
+    those by tokens of ``ranks_file``, which defaults to the byte-level vocabulary in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = _table(spark, source_dir, "documents").select("source", "lang", "text")
+    words = token_totals.count_tokens(docs)
+    ledger = token_totals.TokenTotals(spark, scratch_dir(spark, "token-totals"))
+    ledger.commit("words", added=words)
+    ledger.commit("byte-pairs", added=token_totals.count_tokens(docs, ranks_file), removed=words)
+    return ledger.totals()
