@@ -60,9 +60,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, flag: str | None
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.expr(flag or "true"), F.lit(False)).alias("flag"),
                        F.col(text_col).cast("string").alias("text"))
-    packs = rows.mapInArrow(pack, "pack bigint, ids binary, flags binary, bounds binary, text binary")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return packs.repartition(parts, "pack").checkpoint()
+    return rows.mapInArrow(pack, "pack bigint, ids binary, flags binary, bounds binary, text binary").checkpoint()
 
 
 def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, Texts]:
