@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from silverline.llm.hashing import join_hashes, mix
-from silverline.llm.packs import PACK_BYTES, ask, pack_documents, unpack, with_replies
+from silverline.llm.packs import ask, pack_documents, unpack, with_replies
 
 LENGTH = 100
+PACK_BYTES = 1 << 20
 SEED = 32
 
 _U = np.uint64

@@ -42,6 +42,7 @@ def count_tokens(docs: DataFrame, ranks_file: str | None = None, tokenizer: str
     with open(ranks_file, "rb") as lines:
         ranks = docs.sparkSession.sparkContext.broadcast(
             {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    names = [*rest.columns, "tokenizer", "n_tokens"]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema)
 
     def count(batches):
@@ -52,7 +53,7 @@ def count_tokens(docs: DataFrame, ranks_file: str | None = None, tokenizer: str
             n = pa.array([len(encoding.encode_ordinary(t)) for t in batch.column(batch.num_columns - 1).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array([name] * batch.num_rows, pa.string()), n],
-                names=[*rest.columns, "tokenizer", "n_tokens"])
+                names=names)
 
     return docs.select(*rest.columns, text.alias("_text")).mapInArrow(
         count, f"{fields}{', ' if fields else ''}tokenizer string, n_tokens bigint")
