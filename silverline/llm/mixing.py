@@ -25,7 +25,7 @@ SAMPLE_ROWS = 6_000
 #: Documents of the sample that must use a word for it to count.
 LEAST_DOCS = 5
 #: Pull of each rate towards 1, against the squared error of the domain shares.
-PULL = 0.003
+PULL = 0.001
 #: From the higher rate on a document is kept for sure, up to the lower one it is left out.
 SURE_RATE, NO_RATE = 0.8, 0.05
 

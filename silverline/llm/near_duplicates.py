@@ -229,8 +229,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     their union; links are transitive, and ``component_id`` is the smallest id of
     the class. ``kept`` marks that document. Words are separated by white space, and
     A-Z counts as a-z. A text of fewer words is one shingle; one without words, or
-    NULL, has none and stands alone. Other columns of ``docs`` are ignored. Ids must
-    be unique and not NULL. An empty table gives an empty result.
+    NULL, has none and stands alone. Other columns of ``docs`` are ignored. Ids are
+    not NULL; a repeated row counts once. An empty table gives an empty result.
     """
     shared_dir(docs.sparkSession)
     described = _described(docs, id_col, text_col, shingle_words).checkpoint()
@@ -261,7 +261,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         links = links.union(_rest(whole_sets, large, links, percent))
     classes = connected_components(links).select(F.col("node").alias("first"), "component")
     found = copies.join(classes, "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
-    return described.select("id", "n_shingles").join(found, "id", "left").select(
+    return described.select("id", "n_shingles").distinct().join(found.distinct(), "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
 

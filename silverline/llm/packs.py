@@ -44,7 +44,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, flag: str | None
                    pack_bytes: int = PACK_BYTES) -> DataFrame:
     """(pack, ids, flags, bounds, text): documents in packs, stored in the shared folder.
 
-    Ids are whole numbers, unique and not NULL. A NULL text is empty.
+    Ids are unique whole numbers; rows without one are left out. A NULL text is empty.
     """
     shared_dir(docs.sparkSession)
 
@@ -60,7 +60,7 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, flag: str | None
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(F.expr(flag or "true"), F.lit(False)).alias("flag"),
                        F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(pack, "pack bigint, ids binary, flags binary, bounds binary, text binary").checkpoint()
+    return rows.where("id is not null").mapInArrow(pack, "pack bigint, ids binary, flags binary, bounds binary, text binary").checkpoint()
 
 
 def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, Texts]:

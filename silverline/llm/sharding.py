@@ -1,8 +1,8 @@
 """Even shards that keep linked documents together, by balanced label propagation.
 
 Every document starts in a shard drawn from its id. In each round a group of linked
-documents is pulled towards the shard where most of its members are, as far as that
-shard's quota has room. At the end every shard is filled to its exact quota: linked
+documents is pulled towards the shard with most of its members among those whose quota has room,
+and leaves only shards that hold fewer of them. At the end every shard is filled to its exact quota: linked
 documents stay first, and what is over goes to free places elsewhere.
 
 Ranks within a shard come from counts of small, bounded parts, so a shard or a
@@ -18,6 +18,8 @@ from silverline.session import shared_dir
 
 #: Rows numbered by one task, about.
 ROWS_PER_PART = 50_000
+#: A shard with no more than this share of its quota free attracts no more groups.
+SPARE = 0.05
 
 
 def _numbered(rows: DataFrame, within: str, first: str, name: str, total: int) -> DataFrame:
@@ -35,13 +37,13 @@ def _numbered(rows: DataFrame, within: str, first: str, name: str, total: int) -
 def balanced_shards(ids: DataFrame, links: DataFrame, n_shards: int = 24, rounds: int = 8) -> DataFrame:
     """(id, shard, slot) for every id of ``ids``; shard sizes differ by one row at most.
 
-    ``ids`` has one column, unique and not NULL. ``links`` has (id, group):
+    ``ids`` has one column without NULLs; repeated ids count once. ``links`` has (id, group):
     documents of a group attract each other, and a document may be in several
     groups. Rows of ``links`` with a NULL are ignored. Slots number a shard's rows
     from 0 without gaps. The rounds end early when nothing moves. No ids give no rows.
     """
     shared_dir(ids.sparkSession)
-    ids = ids.toDF("id")
+    ids = ids.toDF("id").distinct()
     links = links.toDF("id", "group").where("id is not null and group is not null").distinct()
     sizes = links.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     links = links.join(sizes, "group").checkpoint()
@@ -54,15 +56,16 @@ def balanced_shards(ids: DataFrame, links: DataFrame, n_shards: int = 24, rounds
         held = state.groupBy("shard").agg(F.count("*").alias("held"))
         room = shards.join(held, "shard", "left").select("shard", (F.lit(quota) - F.coalesce("held", F.lit(0))).alias("room"))
         votes = links.join(state, "id").groupBy("group", "size", "shard").agg(F.count("*").alias("n"))
-        wish = votes.join(F.broadcast(room), "shard").groupBy("group", "size").agg(
-            F.max_by("shard", F.struct((F.col("n") + F.least("room", "size")), "n", "shard")).alias("to"),
-            F.max(F.struct((F.col("n") + F.least("room", "size")), "n")).getField("n").alias("there"))
-        wanted = wish.groupBy(F.col("to").alias("shard")).agg(F.sum(F.col("size") - F.col("there")).alias("wanted"))
-        share = room.join(wanted, "shard").select(
-            F.col("shard").alias("to"), (F.greatest("room", F.lit(0)) / F.greatest("wanted", F.lit(1))).alias("share"))
+        best = F.struct((F.col("room") > 1 + SPARE * quota).alias("open"), "n", "shard")
+        wish = votes.join(F.broadcast(room), "shard").groupBy("group").agg(F.max(best).alias("best")).select(
+            "group", F.col("best.shard").alias("to"), F.col("best.n").alias("there"))
+        leaving = votes.join(wish, "group").where("shard != to and n <= there")
+        wanted = leaving.groupBy("to").agg(F.sum("n").alias("wanted"))
+        share = wanted.join(room.withColumnRenamed("shard", "to"), "to").select(
+            "to", (F.greatest("room", F.lit(0)) / F.col("wanted")).alias("share"))
         # a group moves as a whole unless it alone would fill a good part of a shard
         mark = F.when(F.col("size") * 8 <= quota, F.xxhash64("group", F.lit(turn))).otherwise(F.xxhash64("id", F.lit(turn)))
-        moves = links.join(wish.drop("size"), "group").join(F.broadcast(share), "to").where(
+        moves = links.drop("size").join(state, "id").join(leaving, ["group", "shard"]).join(F.broadcast(share), "to").where(
             F.pmod(mark, F.lit(1 << 20)) < F.col("share") * (1 << 20)).groupBy("id").agg(
             F.max_by("to", F.struct("there", "to")).alias("to"))
         state = state.join(moves, "id", "left").select(
