@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of double quotes up to the end of
-# the line lies outside any quoted field.
-FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma inside double quotes while a line is split.
+QUOTED_COMMA = "\u0001"
 
 
 def _c(col: str | Column) -> Column:
@@ -31,11 +30,14 @@ def file_lines(content: str | Column) -> Column:
 
 def split_fields(line: str | Column) -> Column:
     """Fields of one CSV line: commas inside double quotes do not split; quotes are removed;
-    an empty field becomes NULL."""
+    an empty field becomes NULL.
+
+    Every second piece between quotes lies inside them, counted from the left, so a
+    quote that is never closed reaches to the end of the line.
+    """
     c = _c(line)
-    # lines without any quote take the plain split; only quoted lines pay for the lookahead
-    parts = F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(F.split(c, FIELD_SPLIT, -1))
-    return F.transform(
-        parts,
-        lambda p: F.when(F.regexp_replace(p, '"', "") != F.lit(""), F.regexp_replace(p, '"', "")),
-    )
+    pieces = F.transform(F.split(c, '"', -1), lambda p, i: F.when(
+        i % 2 == 1, F.replace(p, F.lit(","), F.lit(QUOTED_COMMA))).otherwise(p))
+    fields = F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(F.transform(
+        F.split(F.array_join(pieces, ""), ",", -1), lambda p: F.replace(p, F.lit(QUOTED_COMMA), F.lit(","))))
+    return F.transform(fields, lambda p: F.when(p != F.lit(""), p))

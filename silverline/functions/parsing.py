@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign followed by ASCII digits only; no white space anywhere.
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 # Extract amounts: optional sign, 1-8 integer digits, optional point with digits.
-AMOUNT_PATTERN = r"^[+-]?[0-9]{1,8}(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]{1,8}(\.[0-9]+)?\z"
 # Calendar dates written as yyyy-mm-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 MONEY = "decimal(10,2)"
 

@@ -15,13 +15,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CHECK_SCHEMA = "check string, subject string, actual bigint, expected string, passed boolean"
 
 TableSource = Callable[[], DataFrame]
 
+#: What Spark raises for a table that is missing or whose files cannot be read.
+UNREADABLE = (PySparkException, Py4JJavaError)
+
 
 def resolve(tables: Mapping[str, TableSource]) -> dict[str, DataFrame | None]:
     """Plan every table; a table that cannot be planned (missing, unreadable) maps to None."""
@@ -31,11 +36,25 @@ def resolve(tables: Mapping[str, TableSource]) -> dict[str, DataFrame | None]:
             df = source()
             df.schema  # forces analysis of the plan
             out[name] = df
-        except Exception:
+        except UNREADABLE:
             out[name] = None
     return out
 
 
+def _rows_of_readable(parts: Mapping[str, DataFrame]) -> list[Row]:
+    """Rows of all parts from one job or, when a part cannot be read, of each part that can."""
+    try:
+        return reduce(DataFrame.unionByName, parts.values()).collect() if parts else []
+    except UNREADABLE:
+        rows = []
+        for part in parts.values():
+            try:
+                rows += part.collect()
+            except UNREADABLE:
+                continue
+        return rows
+
+
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """(table_name, row_count) for each table in one job; NULL for unreadable tables."""
     parts = [
@@ -52,7 +71,8 @@ def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> D
 def expected_counts(spark: SparkSession, tables: Mapping[str, DataFrame | None],
                     expected: Mapping[str, int]) -> DataFrame:
     """Each expectation with its actual count; passes only on an exact match."""
-    counts = {r["table_name"]: r["row_count"] for r in row_counts(spark, {t: tables.get(t) for t in expected}).collect()}
+    parts = {t: row_counts(spark, {t: tables.get(t)}) for t in expected}
+    counts = {r["table_name"]: r["row_count"] for r in _rows_of_readable(parts)}
     rows = [(t, int(e) if e is not None else None, counts.get(t),
              counts.get(t) is not None and e is not None and counts.get(t) == int(e))
             for t, e in expected.items()]
@@ -65,16 +85,15 @@ def health_checks(spark: SparkSession, tables: Mapping[str, DataFrame | None],
                   silver: Sequence[str] = ("customers_silver", "orders_silver"),
                   quarantines: Sequence[str] = ("customers_rejected", "orders_rejected")) -> DataFrame:
     """Operational checks after a medallion run (see module docstring)."""
-    parts = []
+    parts = {}
     for name, df in tables.items():
         if df is None:
-            parts.append(spark.createDataFrame([(name, None, None)], "t string, n bigint, crit bigint"))
             continue
         crit = (F.count_if(F.col("rejection_severity") == "critical") if name in quarantines
                 and "rejection_severity" in df.columns else F.lit(None).cast("bigint"))
-        parts.append(df.agg(F.count(F.lit(1)).alias("n"), crit.alias("crit")).select(
-            F.lit(name).alias("t"), "n", F.col("crit").cast("bigint")))
-    stats = {r["t"]: (r["n"], r["crit"]) for r in reduce(DataFrame.unionByName, parts).collect()}
+        parts[name] = df.agg(F.count(F.lit(1)).alias("n"), crit.alias("crit")).select(
+            F.lit(name).alias("t"), "n", F.col("crit").cast("bigint"))
+    stats = dict.fromkeys(tables, (None, None)) | {r["t"]: (r["n"], r["crit"]) for r in _rows_of_readable(parts)}
     rows = []
     for name in tables:
         n = stats[name][0]

@@ -200,13 +200,14 @@ def run_duration_model(parsed: DataFrame) -> DataFrame:
     agg = runs.groupBy("pipeline_name").agg(
         F.count(F.lit(1)).alias("runs"),
         F.avg(x).alias("mx"), F.avg(y).alias("my"),
+        (F.min(x) < F.max(x)).alias("x_varies"), (F.min(y) < F.max(y)).alias("y_varies"),
         F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"), F.covar_pop(x, y).alias("cxy"),
     )
-    fit = (F.col("runs") >= 2) & (F.col("vx") > 0)
+    fit = (F.col("runs") >= 2) & F.col("x_varies")
     slope = F.when(fit, F.col("cxy") / F.col("vx"))
     return agg.select(
         "pipeline_name", "runs",
         F.when(fit, F.col("my") - slope * F.col("mx")).alias("intercept"),
         slope.alias("slope"),
-        F.when(fit & (F.col("vy") > 0), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"),
+        F.when(fit & F.col("y_varies"), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"),
     )

@@ -3,16 +3,19 @@
 None of these gathers a group's values in one place. Exact medians are read
 off a per-key histogram of distinct values (a partial aggregate, so one key
 holding a large share of all rows costs its number of *distinct* values, not
-its rows), and connected components are found by iterative minimum-label
-propagation over the id-attribute graph, never by pairing ids.
+its rows), and identity clusters link each id to the smallest one with the same
+attribute, never all pairs.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.parsing import trim_spaces
+from silverline.operators.graph import connected_components
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str, quantiles=(0.5, 0.9, 0.99),
@@ -63,43 +66,13 @@ def mad_outliers(df: DataFrame, key: str, value: str, min_rows: int = 10, k: flo
     mad = exact_median(dev, key, "_dev", "_mad").select(key, "_mad")
     return (
         dev.join(mad, key)
-        .filter((F.col("_mad") > 0) & (F.col("_dev") > F.lit(k) * F.col("_mad")))
+        .filter((F.col("_mad") > 0) & (F.col("_dev") > F.lit(Decimal(str(k))) * F.col("_mad")))
         .withColumn("median_amount", F.col("_m").cast("double"))
         .withColumn("mad", F.col("_mad").cast("double"))
         .drop("_m", "_dev", "_mad")
     )
 
 
-def connected_components(edges: DataFrame, node: str = "node", attr: str = "attr",
-                         max_rounds: int = 1000) -> DataFrame:
-    """Smallest node id of each node's connected component.
-
-    ``edges`` links nodes to attribute values; nodes sharing an attribute are
-    connected, transitively. Labels start as the node itself and repeatedly
-    take the minimum over node → attribute → node, so each round is two
-    aggregations and two equi-joins. Labels are checkpointed every round
-    (reliable checkpoint in ``spark.checkpoint.dir``) to keep lineage short, and
-    the loop stops when no label changed; if it has not converged after
-    ``max_rounds`` it raises rather than return a partial answer.
-    """
-    e = edges.select(F.col(node).alias("n"), F.col(attr).alias("a")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
-        attr_label = e.join(labels, "n").groupBy("a").agg(F.min("label").alias("al"))
-        proposed = e.join(attr_label, "a").groupBy("n").agg(F.min("al").alias("pl"))
-        new = (
-            labels.join(proposed, "n", "left")
-            .select("n", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-                    (F.col("pl") < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = new.filter(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), F.col("label"))
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
-
-
 def identity_edges(customers: DataFrame) -> DataFrame:
     """(customer_id, attribute) links: normalised email, or lower-cased name and city."""
     email = F.lower(trim_spaces("customer_email"))
@@ -115,11 +88,12 @@ def identity_edges(customers: DataFrame) -> DataFrame:
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Per customer id: the smallest id of its identity cluster and the cluster size."""
-    nodes = customers.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    edges = identity_edges(customers)
-    # every node also links to itself, so ids without any attribute form singletons
-    self_edges = nodes.select("customer_id", F.concat(F.lit("i\u0001"), F.col("customer_id").cast("string")).alias("attr"))
-    labels = connected_components(edges.unionByName(self_edges), "customer_id", "attr")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
-
+    ids = customers.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    attributes = identity_edges(customers).distinct()
+    first = attributes.groupBy("attr").agg(F.min("customer_id").alias("first"))
+    links = attributes.join(first, "attr").select("customer_id", "first")
+    # every id also links to itself, so ids without any attribute form singletons
+    labels = connected_components(links.union(ids.select("customer_id", "customer_id")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size")

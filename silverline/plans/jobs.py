@@ -171,15 +171,16 @@ def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.row_counts(spark, _input_tables(spark, source_dir, INPUT_TABLES))
 
 
-def default_expected_counts(spark: SparkSession, source_dir: str) -> dict[str, int]:
+def default_expected_counts(spark: SparkSession, source_dir: str) -> dict[str, int | None]:
     """Expected figures for a source set: ``expected_counts.json`` beside the tables when present,
-    else the fixed sizes of the two configuration tables and a table that must not exist."""
+    else all input tables, of which only the two configuration tables have a known size, and a
+    table that must not exist."""
     path = f"{source_dir.rstrip('/')}/expected_counts.json"
     try:
         rows = spark.read.text(path, wholetext=True).collect()
         return {k: int(v) for k, v in json.loads(rows[0][0]).items()}
     except Exception:
-        return {"quality_rules": 6, "data_contracts": 4, "no_such_table": 0}
+        return dict.fromkeys(INPUT_TABLES) | {"quality_rules": 6, "data_contracts": 4, "no_such_table": 0}
 
 
 def expected_counts(spark: SparkSession, source_dir: str, expected: Mapping[str, int] | None = None) -> DataFrame:

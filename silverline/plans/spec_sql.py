@@ -630,7 +630,8 @@ UNION ALL
 SELECT 'data_contracts', 4, count(*), count(*) = 4 FROM data_contracts
 UNION ALL
 SELECT 'no_such_table', 0, CAST(NULL AS BIGINT), false
-"""
+""" + "".join(f"UNION ALL SELECT '{t}', NULL, count(*), false FROM {t}\n" for t in (
+    "customer_rows", "order_rows", "customer_feed", "landing_files", "run_events"))
 
 SPEC_SQL.update({
     "column_profile": COLUMN_PROFILE_SQL,

@@ -174,7 +174,7 @@ class LandingIngest:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         return reader.parquet(source_path)
 
-    def _ingest(self, source_path: str, base_path: str | None, source_format: str = "parquet") -> int:
+    def _ingest(self, source_path: str, base_path: str | None, source_format: str = "parquet") -> None:
         q = (
             self._arrivals(source_path, base_path, source_format).writeStream
             .foreachBatch(self._process)
@@ -183,30 +183,18 @@ class LandingIngest:
             .start()
         )
         q.awaitTermination()
-        return len(q.recentProgress)
 
     def _derive(self, name: str, keep):
         """Start the stream that keeps ``name`` up to date from the published bronze rows."""
         src = self.spark.readStream.schema(self.stored_schema()).parquet(f"{self.batches}/b*/rows")
-        observed = src.observe(f"{name}_metrics", F.count_if(L.dropped_condition()).alias("dropped"))
         return (
-            observed.filter(keep).writeStream.format("parquet")
+            src.filter(keep).writeStream.format("parquet")
             .option("path", f"{self.root}/tables/{name}")
             .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
             .trigger(availableNow=True)
             .start()
         )
 
-    @staticmethod
-    def _observed(query, name: str, metric: str) -> int:
-        total = 0
-        for p in query.recentProgress:
-            metrics = (p.get("observedMetrics") if isinstance(p, dict) else p.observedMetrics) or {}
-            row = metrics.get(f"{name}_metrics")
-            if row is not None:
-                total += int(row[metric])
-        return total
-
     def run(self, source_path: str, base_path: str | None = None, source_format: str = "parquet") -> LandingResult:
         """Ingest everything that arrived since the last run, then update silver and rescued.
 
@@ -217,15 +205,20 @@ class LandingIngest:
         """
         self._run_started = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
         self._source_format = source_format
-        batches = self._ingest(source_path, base_path, source_format)
+        earlier = set(list_children(self.spark, self.batches))
+        self._ingest(source_path, base_path, source_format)
+        added = [b for b in list_children(self.spark, self.batches) if b.startswith("b") and b not in earlier]
         if not self._published():
-            return LandingResult(batches, 0)
+            return LandingResult(0, 0)
         # silver and rescued are independent streams over bronze; they run side by side
         silver = self._derive(SILVER, L.silver_rows_condition())
         rescued = self._derive(RESCUED, L.rescued_rows_condition())
         silver.awaitTermination()
         rescued.awaitTermination()
-        return LandingResult(batches, self._observed(silver, SILVER, "dropped"))
+        if not added:
+            return LandingResult(0, 0)
+        rows = self.spark.read.schema(self.stored_schema()).parquet(*[f"{self.batches}/{b}/rows" for b in added])
+        return LandingResult(len(added), rows.filter(L.dropped_condition()).count())
 
     def row_counts(self) -> DataFrame:
         """Row counts of the three landing tables plus rows dropped for a NULL order id."""

@@ -1,9 +1,6 @@
 """End to end on tiny made-up source sets: CSV extracts → medallion job → checks.
 
-Every file below is made up for the tests: a development drop with one nameless
-customer, an empty amount and an order for an unknown customer; a production
-drop where everything is valid; a drop with a missing customer id; and three
-landed order files (plain, with a new column, with a malformed amount).
+All names, addresses and figures below are made up for the tests.
 """
 
 from __future__ import annotations
@@ -43,9 +40,12 @@ CONTRACTS = [(
      ("no null id", "SELECT COUNT(*) FROM {table} WHERE customer_id IS NULL", "= 0"),
      ("no negative total", "SELECT COUNT(*) FROM {table} WHERE total_amount < 0", "= 0")],
 )]
-CHANGES = [("1.csv", dt.datetime(2025, 1, 1), 2, "4", "Dan", "Oslo", "d@x.no", "INSERT", "1"),
-           ("1.csv", dt.datetime(2025, 1, 1), 3, "1", "Ann", "Bergen", "a@x.no", "UPDATE", "2"),
-           ("1.csv", dt.datetime(2025, 1, 1), 4, "2", "Bo", "Oslo", "b@x.no", "DELETE", "3")]
+CHANGES = [("d7.csv", dt.datetime(2024, 9, 3), 2, "510", "Ines Prado", "Porto", None, "UPDATE", "40"),
+           ("d7.csv", dt.datetime(2024, 9, 3), 3, "510", "Ines P. Prado", "Porto", None, "UPDATE", "44"),
+           ("d7.csv", dt.datetime(2024, 9, 3), 4, "733", "Tarik Aydin", "Izmir", "t@mail.test", "INSERT", "12"),
+           ("d8.csv", dt.datetime(2024, 9, 4), 2, "733", None, None, None, "DELETE", "9"),
+           ("d8.csv", dt.datetime(2024, 9, 4), 3, "880", None, None, None, "DELETE", "51"),
+           ("d8.csv", dt.datetime(2024, 9, 4), 4, "x-1", "Nobody", "Izmir", None, "INSERT", "52")]
 
 
 def source_set(spark, tmp_path, customers: str, orders: str) -> str:
@@ -63,11 +63,19 @@ def source_set(spark, tmp_path, customers: str, orders: str) -> str:
     return str(root)
 
 
-DEV_CUSTOMERS = "customer_id,customer_name,city,customer_email\n1,Ann,Oslo,a@x.no\n2,Bo,Stockholm,b@x.no\n3,,Bergen,\n"
-DEV_ORDERS = "order_id,customer_id,amount,city\n10,1,100.00,Oslo\n11,2,,Oslo\n12,2,300.00,Bergen\n13,99,50.00,Oslo\n"
-PROD_CUSTOMERS = "customer_id,customer_name,city,customer_email\n1,Ann,Oslo,a@x.no\n2,Bo,Stockholm,b@x.no\n3,Cy,Bergen,c@x.no\n"
-PROD_ORDERS = "order_id,customer_id,amount,city\n10,1,100.00,Oslo\n11,2,200.00,Oslo\n12,2,300.00,Bergen\n13,99,50.00,Oslo\n"
-BAD_CUSTOMERS = "customer_id,customer_name,city,customer_email\n1,Ann,Oslo,a@x.no\n,Bo,Oslo,b@x.no\n3,Cy,Bergen,c@x.no\n"
+CUSTOMER_HEADER = ",".join(CUSTOMER_FIELDS) + "\n"
+ORDER_HEADER = ",".join(ORDER_FIELDS) + "\n"
+
+#: Six customers, two of them without a name; the second row of 602 is a copy.
+SHOP_CUSTOMERS = CUSTOMER_HEADER + "".join(f"{line}\n" for line in (
+    "601,Mara Lind,Trondheim,mara@mail.test", "602,Owen Hart,Cork,", "602,Owen Hart,Cork,", "603,,Cork,desk@mail.test",
+    "604,Yuki Mori,Oslo,yuki@mail.test", "605,,,", "606,Lea Brandt,Kiel,lea@mail.test"))
+#: Refunds, a repeated buyer, two unusable amounts, one order without a customer and one of a nameless customer.
+SHOP_ORDERS = ORDER_HEADER + "".join(f"{line}\n" for line in (
+    "9001,604,18.25,Oslo", "9002,604,-3.25,Oslo", "9003,601,7.10,Trondheim", "9004,604,1.00,Oslo", "9005,606,12.345.6,Kiel",
+    "9006,601,free,Trondheim", "9007,,4.40,Kiel", "9008,603,61.00,Cork"))
+SOUND_CUSTOMERS = CUSTOMER_HEADER + "".join(f"{k},Member {k},Kiel,m{k}@mail.test\n" for k in range(20, 25))
+SOUND_ORDERS = ORDER_HEADER + "".join(f"{700 + k},{20 + k % 3},{k}.50,Kiel\n" for k in range(8))
 
 
 def _gold(job):
@@ -75,74 +83,66 @@ def _gold(job):
                   for r in job.tables()["customer_order_summary"].collect())
 
 
-def test_development_drop(spark, tmp_path):
-    src = source_set(spark, tmp_path, DEV_CUSTOMERS, DEV_ORDERS)
-    job = MedallionJob(spark, src, scratch_dir(spark, "scenario-dev"))
+def test_mixed_extracts_in_drop_mode(spark, tmp_path):
+    src = source_set(spark, tmp_path, SHOP_CUSTOMERS, SHOP_ORDERS)
+    job = MedallionJob(spark, src, scratch_dir(spark, "scenario-shop"))
     counts = job.run().row_counts
-    assert {t: counts[t] for t in ("customers_bronze", "customers_silver", "customers_rejected", "orders_bronze",
-                                   "orders_silver", "orders_rejected", "customer_order_summary",
-                                   "customers_cdc_bronze", "customers_current")} == {
-        "customers_bronze": 3, "customers_silver": 2, "customers_rejected": 1, "orders_bronze": 4,
-        "orders_silver": 3, "orders_rejected": 1, "customer_order_summary": 2, "customers_cdc_bronze": 3,
-        "customers_current": 2}
-    assert _gold(job) == [(1, 1, Decimal("100.00")), (2, 1, Decimal("300.00"))]
+    assert (counts["customers_bronze"], counts["customers_silver"], counts["customers_rejected"]) == (7, 5, 2)
+    assert (counts["orders_bronze"], counts["orders_silver"], counts["orders_rejected"]) == (8, 5, 3)
+    gold = {(c, n, t) for c, n, t in _gold(job)}
+    assert gold == {(601, 1, Decimal("7.10")), (602, 0, Decimal("0.00")), (604, 3, Decimal("16.00")), (606, 0, Decimal("0.00"))}
     tables = job.tables()
-    assert [(r["customer_id"], r["rejection_reason"], r["rejection_severity"])
-            for r in tables["customers_rejected"].collect()] == [(3, "VALID_CUSTOMER_NAME", "business_invalid")]
-    assert [(r["order_id"], r["rejection_reason"]) for r in tables["orders_rejected"].collect()] == [
-        (11, "VALID_AMOUNT")]
-    assert sorted(r["customer_id"] for r in tables["customers_current"].collect()) == [1, 4]
-    checks = jobs.verified_run_checks(spark, job)
-    assert {r["check"] for r in checks.collect()} == {"readable", "has_rows", "gold_has_rows",
-                                                      "no_critical_rejects", "column_present", "contract_rule"}
+    assert sorted((r["order_id"], r["rejection_reason"]) for r in tables["orders_rejected"].collect()) == [
+        (9005, "VALID_AMOUNT"), (9006, "VALID_AMOUNT"), (9007, "VALID_CUSTOMER_ID")]
+    assert sorted((r["customer_id"], r["customer_name"]) for r in tables["customers_current"].collect()) == [
+        (510, "Ines P. Prado"), (733, "Tarik Aydin")]
 
 
-def test_production_drop_in_fail_mode(spark, tmp_path):
-    src = source_set(spark, tmp_path, PROD_CUSTOMERS, PROD_ORDERS)
-    job = MedallionJob(spark, src, scratch_dir(spark, "scenario-prod"), mode="fail")
+def test_sound_extracts_in_fail_mode(spark, tmp_path):
+    src = source_set(spark, tmp_path, SOUND_CUSTOMERS, SOUND_ORDERS)
+    job = MedallionJob(spark, src, scratch_dir(spark, "scenario-sound"), mode="fail")
     counts = job.run().row_counts
-    assert (counts["customers_silver"], counts["customers_rejected"], counts["orders_silver"],
-            counts["orders_rejected"]) == (3, 0, 4, 0)
-    assert _gold(job) == [(1, 1, Decimal("100.00")), (2, 2, Decimal("500.00")), (3, 0, Decimal("0.00"))]
+    assert (counts["customers_silver"], counts["orders_silver"], counts["orders_rejected"]) == (5, 8, 0)
+    assert _gold(job) == [(20, 3, Decimal("10.50")), (21, 3, Decimal("13.50")), (22, 2, Decimal("8.00")),
+                          (23, 0, Decimal("0.00")), (24, 0, Decimal("0.00"))]
+    checks = jobs.verified_run_checks(spark, job)
+    assert {r["check"] for r in checks.collect()} == {"readable", "has_rows", "gold_has_rows",
+                                                      "no_critical_rejects", "column_present", "contract_rule"}
 
 
-def test_bad_drop_fails_or_is_caught(spark, tmp_path):
-    src = source_set(spark, tmp_path, BAD_CUSTOMERS, PROD_ORDERS)
-    root = scratch_dir(spark, "scenario-bad")
+def test_critical_fault_stops_a_run_or_its_checks(spark, tmp_path):
+    src = source_set(spark, tmp_path, SOUND_CUSTOMERS + "12a,Rosa Vidal,Vigo,\n", SOUND_ORDERS)
+    root = scratch_dir(spark, "scenario-fault")
     with pytest.raises(QualityFailure) as err:
         MedallionJob(spark, src, root, mode="fail").run()
-    assert err.value.rule_name == "valid_customer_id" and "Bo" in err.value.record
-    assert MedallionJob(spark, src, root).store.manifest() == {}  # nothing published
+    assert err.value.rule_name == "valid_customer_id" and "Rosa Vidal" in err.value.record
+    assert MedallionJob(spark, src, root).store.manifest() == {}
     job = MedallionJob(spark, src, root)
-    counts = job.run().row_counts
-    assert (counts["customers_bronze"], counts["customers_silver"], counts["customers_rejected"]) == (3, 2, 1)
+    assert job.run().row_counts["customers_rejected"] == 1
     with pytest.raises(jobs.VerificationFailed) as failed:
         jobs.verified_run_checks(spark, job)
     rows = {(r["check"], r["subject"]): r["passed"] for r in failed.value.checks.collect()}
     assert rows[("no_critical_rejects", "customers_rejected")] is False
-    assert not any(check == "contract_rule" for check, _ in rows)  # contracts only after healthy checks
-
-
-def test_landing_three_deliveries(spark, tmp_path):
-    t0 = dt.datetime(2025, 3, 1, 8)
-    deliveries = [
-        ("orders_v1.csv", "order_id,customer_id,amount,order_date\nA1,C1,10.00,2025-03-01\n"
-                          "A2,C2,20.00,2025-03-01\nA3,C1,30.00,2025-03-02\n"),
-        ("orders_evolved.csv", "order_id,customer_id,amount,order_date,region\nA4,C3,40.00,2025-03-03,NORTH\n"
-                               "A5,C4,50.00,2025-03-03,SOUTH\n"),
-        ("orders_malformed.csv", "order_id,customer_id,amount,order_date\nA6,C5,60.00,2025-03-04\n"
-                                 "A7,C6,not-a-number,2025-03-04\n"),
+    assert not any(check == "contract_rule" for check, _ in rows)
+
+
+def test_landing_over_several_runs(spark, tmp_path):
+    """Each run adds files; counts are those of all tables after it, and of rows dropped in it."""
+    day = dt.datetime(2024, 11, 20, 6)
+    header = "order_id,customer_id,amount,order_date"
+    runs = [
+        ({"w47/a.csv": f"{header}\nK-8,V3,5.05,2024-11-19\n,V3,6.00,2024-11-19\n"}, (2, 1, 0), 1),
+        ({"w47/b.csv": f"amount,{header[:20]},order_date\n\"1,5\",K-9,V9,2024-11-31\n", "w47/c.csv": f"{header}\n"}, (3, 1, 1), 0),
+        ({"w48/a.csv": f"{header},channel\n,V1,2.00,2024-11-20,web\n,V2,2.00,2024-11-20,app\nK-10,V2,0.99,2024-11-20,app\n"},
+         (6, 2, 1), 2),
     ]
-    folder = tmp_path / "incoming"
-    state = scratch_dir(spark, "scenario-landing")
-    expected = [(3, 3, 0), (5, 5, 0), (7, 6, 1)]
-    for i, ((name, text), want) in enumerate(zip(deliveries, expected)):
-        spark.createDataFrame([(name, t0 + dt.timedelta(hours=i), text)],
-                              "file_path string, arrived_at timestamp, content string").write.parquet(
-            str(folder / f"d={i}"))
+    folder, state = tmp_path / "arrivals", scratch_dir(spark, "scenario-landing")
+    for k, (files, counts, dropped) in enumerate(runs):
+        spark.createDataFrame([(name, day + dt.timedelta(days=k), text) for name, text in files.items()],
+                              "file_path string, arrived_at timestamp, content string").write.parquet(str(folder / f"d={k}"))
         job = LandingIngest(spark, state)
-        job.run(str(folder))
-        assert (job.table(BRONZE).count(), job.table(SILVER).count(), job.table(RESCUED).count()) == want
+        assert job.run(str(folder)).dropped_null_order_id == dropped
+        assert (job.table(BRONZE).count(), job.table(SILVER).count(), job.table(RESCUED).count()) == counts
 
 
 def test_empty_extracts_publish_empty_tables(spark, tmp_path):

@@ -176,20 +176,19 @@ def _orders(spark, rows):
 
 
 def test_gold_totals_orphans_and_zero_fill(spark):
-    cust = silver_rows(judge(_customers(spark, [("1", "Ann", "Oslo", "a@x"), ("2", "Bo", "Lund", "b@x"),
-                                                ("3", "Cy", "Oslo", None)]), CUSTOMERS, rules("customers")),
-                       rules("customers"))
-    orders = silver_rows(judge(_orders(spark, [("10", "1", "100.00", "Oslo"), ("11", "2", "300.50", " Oslo "),
-                                               ("12", "2", "-0.50", "x"), ("13", "99", "50", "Oslo"),
-                                               ("14", "2", None, "x")]), ORDERS, rules("orders")),
-                         rules("orders"))
+    cust = silver_rows(judge(_customers(spark, [("70", "Ida", "Vaasa", None), ("71", "Per", " Oslo", "p@mail.test"),
+                                                ("72", "Zoe", None, None), ("73", "Kai", "Turku", None)]), CUSTOMERS,
+                             rules("customers")), rules("customers"))
+    orders = silver_rows(judge(_orders(spark, [("1", "71", "0.01", "a"), ("2", "71", "0.02", "a"), ("3", "71", "-4", "a"),
+                                               ("4", "5000", "9", "b"), ("5", "5001", "9", "b"), ("6", "73", "abc", "c"),
+                                               ("7", "70", "1,250.75", "c")]), ORDERS, rules("orders")), rules("orders"))
     gold = G.customer_order_summary(cust, orders)
     assert "customer_email" not in gold.columns
     assert dict(gold.dtypes)["total_amount"] == "decimal(20,2)"
     got = {r["customer_id"]: (r["order_count"], r["total_amount"]) for r in gold.collect()}
-    assert got == {1: (1, Decimal("100.00")), 2: (2, Decimal("300.00")), 3: (0, Decimal("0.00"))}
-    assert [r["customer_id"] for r in G.orphan_orders(orders, cust).collect()] == [99]
-    assert [r["customer_id"] for r in G.customers_without_orders(cust, orders).collect()] == [3]
+    assert got == {70: (1, Decimal("1250.75")), 71: (3, Decimal("-3.97")), 72: (0, Decimal("0.00")), 73: (0, Decimal("0.00"))}
+    assert sorted(r["customer_id"] for r in G.orphan_orders(orders, cust).collect()) == [5000, 5001]
+    assert sorted(r["customer_id"] for r in G.customers_without_orders(cust, orders).collect()) == [72, 73]
 
 
 def test_gold_with_empty_orders(spark):
