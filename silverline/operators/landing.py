@@ -77,9 +77,34 @@ def widen_columns(known: Sequence[str], files: DataFrame) -> list[str]:
     return base + [r["column_name"] for r in new if r["column_name"] not in base]
 
 
+def stored_names(columns: Sequence[str]) -> dict[str, str]:
+    """Header name → column name in the landing tables.
+
+    Table columns are told apart without regard to case. A header name that
+    differs from an earlier one (or from a lineage column) only in case gets a
+    number: ``region`` and ``Region`` are stored as ``region`` and ``Region_2``.
+    Column lists only grow at the end, so a name never changes later.
+    """
+    taken = {RESCUE_COLUMN, INGESTED_COLUMN, FILE_COLUMN, ARRIVED_COLUMN}
+    names = {}
+    for column in columns:
+        name, number = column, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{column}_{number}"
+        taken.add(name.lower())
+        names[column] = name
+    return names
+
+
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def table_schema(columns: Sequence[str]) -> str:
-    """DDL of a landing table with the given data columns."""
-    parts = [f"`{c}` {TYPED_COLUMNS.get(c, 'string')}" for c in columns]
+    """DDL of a landing table with the given header columns."""
+    parts = [f"{quoted(name)} {TYPED_COLUMNS.get(c, 'string')}" for c, name in stored_names(columns).items()]
     return ", ".join(parts + [f"{RESCUE_COLUMN} string", f"{INGESTED_COLUMN} timestamp"])
 
 
@@ -116,7 +141,8 @@ def bind_fields(data: DataFrame, columns: Sequence[str], ingested_at: Column | N
     else:
         rescued = F.lit(None).cast("string")
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
-    out = [typed[c].alias(c) for c in columns] + [rescued.alias(RESCUE_COLUMN), stamp.alias(INGESTED_COLUMN)]
+    names = stored_names(columns)
+    out = [typed[c].alias(names[c]) for c in columns] + [rescued.alias(RESCUE_COLUMN), stamp.alias(INGESTED_COLUMN)]
     if keep_file:
         out += [F.col("file_path").alias(FILE_COLUMN), F.col("arrived_at").alias(ARRIVED_COLUMN)]
     return data.select(*out)

@@ -45,13 +45,18 @@ class QualityError(ValueError):
 
 
 class QualityFailure(RuntimeError):
-    """A run stopped by a critical rule in mode ``fail``."""
+    """A run stopped by a critical rule in mode ``fail``.
 
-    def __init__(self, rule_set: str, rule_name: str, record: str | None, violations: int | None = None):
+    ``quarantine`` is the path of the run's unpublished quarantine table, if it wrote one.
+    """
+
+    def __init__(self, rule_set: str, rule_name: str, record: str | None, violations: int | None = None,
+                 quarantine: str | None = None):
         self.rule_set = rule_set
         self.rule_name = rule_name
         self.record = record
         self.violations = violations
+        self.quarantine = quarantine
         super().__init__(
             f"quality rule {rule_set}.{rule_name} failed"
             + (f" on {violations} rows" if violations is not None else "")
@@ -226,37 +231,6 @@ def rejected_rows(judged: DataFrame, entity: Entity, rules: RuleSet) -> DataFram
     return out.drop(*drop)
 
 
-ROUTE_COLUMN = "route"
-
-
-def routed_rows(judged: DataFrame, entity: Entity, rules: RuleSet, mode: str = "drop") -> DataFrame:
-    """Silver and quarantine rows of one judged frame, tagged by ``route``.
-
-    Writing this frame partitioned by ``route`` produces both tables from a
-    single scan of bronze. A silver row carries standardized values and its
-    region; a quarantined row carries the raw values and its reasons. In mode
-    ``fail`` a critical violation raises while routing, so nothing is written.
-    """
-    keep = keep_condition(judged, rules, mode)
-    failed, reasons = rejection_columns(rules)
-    is_silver = F.col(ROUTE_COLUMN) == F.lit("silver")
-    routed = judged.withColumn(
-        ROUTE_COLUMN, F.when(keep, F.lit("silver")).when(failed, F.lit("rejected")))
-    values = {c: F.when(is_silver, F.col(c)).otherwise(F.col(RAW_PREFIX + c)) for c in entity.trimmed}
-    if entity.region_from:
-        values["region"] = F.when(is_silver, F.col("region"))
-    values.update({k: F.when(~is_silver, v) for k, v in reasons.items()})
-    return routed.withColumns(values).drop(*_hidden(judged))
-
-
-def silver_columns(bronze_columns: Sequence[str], entity: Entity) -> list[str]:
-    return list(bronze_columns) + (["region"] if entity.region_from else [])
-
-
-def rejected_columns(bronze_columns: Sequence[str]) -> list[str]:
-    return list(bronze_columns) + ["rejection_reason", "rejection_severity", "rule_version"]
-
-
 def violation_aggregates(rules: RuleSet, only: Callable[[Rule], bool] = lambda r: True) -> list[Column]:
     """One ``count_if`` per selected rule over a judged frame, named by rule."""
     return [

@@ -81,8 +81,8 @@ def reconciliation(entity: str, bronze: DataFrame, silver_judged: DataFrame,
                    rejected: DataFrame, rules: RuleSet) -> DataFrame:
     """Bronze = silver + quarantine audit for one entity, with warned rows counted.
 
-    ``silver_judged`` is the judged frame restricted to silver rows, so warning
-    verdicts are available without judging twice.
+    Each figure is counted on its own table, so a row lost or doubled on the way
+    shows. ``silver_judged`` is the silver table with its rule verdicts.
     """
     parts = (
         bronze.select(F.lit("b").alias("src"), F.lit(False).alias("warned")),
@@ -106,32 +106,6 @@ def reconciliation(entity: str, bronze: DataFrame, silver_judged: DataFrame,
     )
 
 
-def reconciliation_in_one_pass(entity: str, judged: DataFrame, rules: RuleSet, mode: str = "drop") -> DataFrame:
-    """The same audit from one aggregate over the judged rows (one scan of bronze).
-
-    Every judged row is a bronze row; it reaches silver when the keep predicate
-    holds and quarantine when a quarantined rule fails, exactly as the two
-    tables are built.
-    """
-    keep = keep_condition(judged, rules, mode)
-    failed, _ = rejection_columns(rules)
-    counts = judged.agg(
-        F.count(F.lit(1)).alias("bronze_rows"),
-        F.count_if(keep).alias("silver_rows"),
-        F.count_if(failed).alias("rejected_rows"),
-        F.count_if(keep & warned_condition(rules)).alias("warned_rows"),
-    )
-    return counts.select(
-        F.lit(entity).alias("entity"),
-        F.col("bronze_rows").cast("bigint"), F.col("silver_rows").cast("bigint"),
-        F.col("rejected_rows").cast("bigint"),
-        (F.col("bronze_rows") - F.col("silver_rows")).cast("bigint").alias("dropped_rows"),
-        F.col("warned_rows").cast("bigint"),
-        ((F.col("silver_rows") + F.col("rejected_rows") == F.col("bronze_rows"))
-         & (F.col("bronze_rows") - F.col("silver_rows") == F.col("rejected_rows"))).alias("balanced"),
-    )
-
-
 def tagged_rejections(quarantines: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """UNION ALL of quarantine tables as (entity, row_id, rejection_reason)."""
     parts = [

@@ -32,45 +32,42 @@ def approx_quantiles(df: DataFrame, key: str, value: str, quantiles=(0.5, 0.9, 0
     return agg.select(key, "n", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def exact_median(df: DataFrame, key: str, value: str, name: str = "median") -> DataFrame:
-    """Exact median of ``value`` per key (mean of the two middle values for even counts).
+def _with_median(histogram: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Add the exact median of ``value`` per key to each row of a histogram with row counts in ``_rows``.
 
-    Values are first counted per (key, value); the running count over that
-    histogram finds the middle ranks, so no key's rows are ever held together.
+    For an even count it is the mean of the two middle values; NULL values have no rank.
     """
-    hist = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(key)
-    ranked = hist.select(key, value, F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(whole).alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    mid = ranked.groupBy(key).agg(
-        F.first("_n").alias("_n"),
-        F.min(F.when(F.col("_cum") >= lo, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi, F.col(value))).alias("_hi"),
-    )
-    return mid.select(key, F.col("_n").alias("n"), ((F.col("_lo") + F.col("_hi")) / 2).alias(name))
+    running = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked_rows = F.when(F.col(value).isNotNull(), F.col("_rows")).otherwise(F.lit(0))
+    ranked = histogram.withColumns({"_upto": F.sum(ranked_rows).over(running), "_n": F.sum(ranked_rows).over(whole)})
+    low = F.min(F.when(F.col("_upto") >= F.floor((F.col("_n") + 1) / 2), F.col(value))).over(whole)
+    high = F.min(F.when(F.col("_upto") >= F.floor(F.col("_n") / 2) + 1, F.col(value))).over(whole)
+    return ranked.withColumn(name, (low + high) / 2).drop("_upto", "_n")
 
 
 def mad_outliers(df: DataFrame, key: str, value: str, min_rows: int = 10, k: float = 5.0) -> DataFrame:
     """Rows whose value lies more than ``k`` median absolute deviations from their key's median.
 
     Only keys with at least ``min_rows`` rows and a positive deviation count.
+    Both medians come from a histogram of each key's distinct values, which
+    also tells the outlying values. Rows meet those on key *and* value, so the
+    rows of a key that holds much of the table are spread over many tasks.
     Arithmetic stays in exact decimals; the reported median and deviation are
-    doubles. The joins of rows to per-key statistics are equi-joins on the key;
-    adaptive execution splits a skewed key's partition.
+    doubles.
     """
-    med = exact_median(df, key, value, "_m").filter(F.col("n") >= min_rows).select(key, "_m")
-    with_m = df.join(med, key)
-    dev = with_m.withColumn("_dev", F.abs(F.col(value) - F.col("_m")))
-    mad = exact_median(dev, key, "_dev", "_mad").select(key, "_mad")
-    return (
-        dev.join(mad, key)
+    histogram = (
+        df.filter(F.col(key).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_total", F.sum("_rows").over(Window.partitionBy(key)))
+        .filter(F.col("_total") >= min_rows)
+    )
+    centred = _with_median(histogram, key, value, "_m").withColumn("_dev", F.abs(F.col(value) - F.col("_m")))
+    outlying = (
+        _with_median(centred, key, "_dev", "_mad")
         .filter((F.col("_mad") > 0) & (F.col("_dev") > F.lit(Decimal(str(k))) * F.col("_mad")))
-        .withColumn("median_amount", F.col("_m").cast("double"))
-        .withColumn("mad", F.col("_mad").cast("double"))
-        .drop("_m", "_dev", "_mad")
+        .select(key, value, F.col("_m").cast("double").alias("median_amount"), F.col("_mad").cast("double").alias("mad"))
     )
+    return df.join(outlying, [key, value])
 
 
 def identity_edges(customers: DataFrame) -> DataFrame:

@@ -149,10 +149,12 @@ def expect_warn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bronze = silver + quarantine audit per entity (one scan of each bronze)."""
+    """Bronze = silver + quarantine audit per entity, each table counted on its own."""
     p = _plan(spark, source_dir)
-    return QR.reconciliation_in_one_pass("customers", p.judged("customers"), p.rules("customers")).unionByName(
-        QR.reconciliation_in_one_pass("orders", p.judged("orders"), p.rules("orders")))
+    customers, orders = (
+        QR.reconciliation(e, p.bronze(e), p.judged(e, p.silver(e)), p.rejected(e), p.rules(e))
+        for e in ("customers", "orders"))
+    return customers.unionByName(orders)
 
 
 def severity_routing(spark: SparkSession, source_dir: str) -> DataFrame:

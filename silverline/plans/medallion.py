@@ -4,10 +4,11 @@
 
 1. ``customers_bronze`` and ``orders_bronze`` (written once per run, which
    also fixes ``_ingested_at`` to one value per run);
-2. per entity, the quarantine table and then silver, both judged from the
-   written bronze; silver's write carries the rule metrics (``observe``) so the
-   counts are measured before filtering in the same pass, and in mode ``fail``
-   a critical violation raises inside that write;
+2. both quarantine tables, then both silver tables, judged from the written
+   bronze; the quarantine write carries the rule metrics (``observe``), counted
+   before any filter. In mode ``fail`` a critical violation raises inside the
+   silver write; by then the offending rows are in the run's quarantine, whose
+   path the raised error names;
 3. gold, only after both silver tables were written;
 4. the change feed: new change files appended to ``customers_cdc_bronze`` and
    merged into the keyed state, from which ``customers_current`` is written.
@@ -31,20 +32,18 @@ from pyspark.sql import functions as F
 from silverline.operators import checks as K
 from silverline.operators import gold as G
 from silverline.operators.quality import (
-    ROUTE_COLUMN,
     QualityFailure,
     action_for,
     first_violation,
-    rejected_columns,
-    routed_rows,
-    silver_columns,
+    rejected_rows,
+    silver_rows,
     violation_aggregates,
 )
 from silverline.operators.quality_reports import critical_violations
 from silverline.plans.batch import ENTITIES, BatchPlan
 from silverline.session import new_run_id
 from silverline.sources.raw import SourceSet
-from silverline.sources.tables import TableStore, list_children, path_exists
+from silverline.sources.tables import TableStore, list_children
 from silverline.streaming.cdc import CdcIncremental
 from silverline.streaming.landing import LandingIngest
 
@@ -170,32 +169,31 @@ class MedallionJob:
         read = self.spark.read.parquet
         result = RunResult(run_id, self.output_root, paths)
 
-        for entity in ("customers", "orders"):
-            name = f"{entity}_bronze"
-            paths[name] = self.store.write(name, plan.bronze(entity), run_id)
+        started = F.lit(dt.datetime.now(dt.timezone.utc))
+        for entity in ENTITIES:
+            bronze = plan.bronze(entity).withColumn("_ingested_at", started)
+            paths[f"{entity}_bronze"] = self.store.write(f"{entity}_bronze", bronze, run_id)
+        judged = {entity: plan.judged(entity, read(paths[f"{entity}_bronze"])) for entity in ENTITIES}
 
-        for entity in ("customers", "orders"):
-            bronze = read(paths[f"{entity}_bronze"])
+        for entity, rows in judged.items():
             rules = plan.rules(entity)
-            judged = plan.judged(entity, bronze)
             obs = Observation(f"{entity}_rules_{uuid.uuid4().hex[:8]}")
-            observed = judged.observe(obs, F.count(F.lit(1)).alias("__rows"), *violation_aggregates(rules))
-            # silver and quarantine come out of one pass over bronze, as two partitions
-            split = self.store.version_path(f"{entity}_split", run_id)
-            routed = routed_rows(observed, ENTITIES[entity], rules, self.mode)
+            observed = rows.observe(obs, F.count(F.lit(1)).alias("__rows"), *violation_aggregates(rules))
+            paths[f"{entity}_rejected"] = self.store.write(
+                f"{entity}_rejected", rejected_rows(observed, ENTITIES[entity], rules), run_id)
+            metrics = obs.get
+            result.judged_rows[entity] = int(metrics["__rows"])
+            result.rule_failures[entity] = {k: int(v) for k, v in metrics.items() if k != "__rows"}
+
+        for entity, rows in judged.items():
+            rules = plan.rules(entity)
             try:
-                routed.write.partitionBy(ROUTE_COLUMN).mode("errorifexists").parquet(split)
+                paths[f"{entity}_silver"] = self.store.write(
+                    f"{entity}_silver", silver_rows(rows, rules, self.mode), run_id)
             except Exception as e:
                 if self.mode != "fail":
                     raise
-                self._raise_quality_failure(entity, judged, rules, e)
-            metrics = obs.get
-            result.judged_rows[entity] = int(metrics["__rows"])
-            result.rule_failures[entity] = {k: int(v) for k, v in metrics.items() if k != "__rows"}
-            schema = routed.drop(ROUTE_COLUMN).schema
-            paths[f"{entity}_silver"] = self._route_ref(
-                split, "silver", silver_columns(bronze.columns, ENTITIES[entity]), schema)
-            paths[f"{entity}_rejected"] = self._route_ref(split, "rejected", rejected_columns(bronze.columns), schema)
+                self._raise_quality_failure(entity, rows, rules, paths[f"{entity}_rejected"], e)
 
         gold = G.customer_order_summary(self.store.read_ref(paths["customers_silver"]),
                                         self.store.read_ref(paths["orders_silver"]))
@@ -229,20 +227,15 @@ class MedallionJob:
             return self._landing.table(table)
         return self.store.read_ref(ref)
 
-    def _route_ref(self, split: str, route: str, columns: list[str], schema) -> tuple[str, list[str]]:
-        """The partition of a routed write that forms one table (empty when no row took it)."""
-        path = f"{split}/{ROUTE_COLUMN}={route}"
-        if not path_exists(self.spark, path):
-            self.spark.createDataFrame([], schema).write.parquet(path)
-        return path, columns
-
-    def _raise_quality_failure(self, entity: str, judged: DataFrame, rules, cause: Exception) -> None:
+    def _raise_quality_failure(self, entity: str, judged: DataFrame, rules, quarantine: str,
+                               cause: Exception) -> None:
         report = critical_violations(judged, rules, entity).collect()
         if not report:
             raise cause
         first = report[0]
         rule = next(r for r in rules.rules if r.name == first["rule_name"])
-        raise QualityFailure(entity, rule.name, first_violation(judged, rules, rule), first["violations"]) from cause
+        raise QualityFailure(entity, rule.name, first_violation(judged, rules, rule), first["violations"],
+                             quarantine) from cause
 
     # readers ------------------------------------------------------------------------------
     def tables(self, names=MEDALLION_TABLES) -> dict[str, DataFrame | None]:

@@ -89,7 +89,7 @@ class LandingIngest:
 
     def table(self, name: str) -> DataFrame:
         cols = self.columns()
-        public = [*cols, L.RESCUE_COLUMN, L.INGESTED_COLUMN]
+        public = [L.quoted(c) for c in (*L.stored_names(cols).values(), L.RESCUE_COLUMN, L.INGESTED_COLUMN)]
         if name == BRONZE:
             return self.bronze_rows().select(*public)
         path = f"{self.root}/tables/{name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,11 @@ from silverline.functions.csvtext import split_fields
 from silverline.functions.parsing import parse_amount, parse_iso_date, parse_long
 from silverline.operators import checks
 from silverline.operators.graph import connected_components
+from silverline.operators.quality import ORDERS, Rule, RuleSet, judge, rejected_rows, silver_rows
+from silverline.operators.quality_reports import reconciliation
 from silverline.operators.stats import mad_outliers
+from silverline.session import scratch_dir
+from silverline.streaming.landing import LandingIngest
 
 
 def test_long_chain_is_one_component(spark):
@@ -59,3 +65,41 @@ def test_rows_on_the_outlier_limit_stay(spark):
     amounts = ["9.91"] * 4 + ["10.00"] * 3 + ["10.09"] * 4 + ["10.45", "10.46"]
     rows = spark.createDataFrame([(1, a) for a in amounts], "k int, v string").select("k", F.col("v").cast("decimal(10,2)").alias("v"))
     assert [str(r.v) for r in mad_outliers(rows, "k", "v").collect()] == ["10.46"]
+
+
+def test_outliers_with_missing_values_and_keys(spark):
+    rows = [(1, v) for v in (1, 2, 3, 4, 5, 6, 7, 8, 90, 90, None)] + [(None, 5)] * 12 + [(2, 1), (2, 900)]
+    df = spark.createDataFrame(rows, "k int, v int").select("k", F.col("v").cast("decimal(10,2)").alias("v"))
+    got = mad_outliers(df, "k", "v").collect()
+    assert [(r.k, int(r.v), r.median_amount, r.mad) for r in got] == [(1, 90, 5.5, 2.5)] * 2
+
+
+def test_header_names_that_differ_in_case_both_land(spark):
+    at = dt.datetime(2024, 5, 1)
+    files = spark.createDataFrame([
+        ("a.csv", at, "order_id,zone,_ingested_at\n1,north,x\n"),
+        ("b.csv", at + dt.timedelta(days=1), "order_id,Zone,z.one\n2,south,y\n")],
+        "file_path string, arrived_at timestamp, content string")
+    root = scratch_dir(spark, "case-variants")
+    job = LandingIngest(spark, f"{root}/state")
+    for day, name in enumerate(("a.csv", "b.csv")):
+        files.filter(F.col("file_path") == name).write.parquet(f"{root}/in/{day}")
+        job.run(f"{root}/in/*")
+    table = job.table("orders_autoloader_silver")
+    got = {r["order_id"]: r.asDict() for r in table.collect()}
+    assert (got["1"]["zone"], got["1"]["Zone_2"], got["1"]["_ingested_at_2"]) == ("north", None, "x")
+    assert (got["2"]["zone"], got["2"]["Zone_2"], got["2"]["z.one"]) == (None, "south", "y")
+
+
+def test_reconciliation_notices_a_lost_row(spark):
+    rules = RuleSet("orders", (Rule("orders", "has_id", "order_id IS NOT NULL", "critical", 1),))
+    bronze = spark.createDataFrame([(1, "Bonn"), (2, "Bonn"), (None, "Bonn")], "order_id bigint, city string")
+    judged = judge(bronze, ORDERS, rules)
+    silver, rejected = silver_rows(judged, rules), rejected_rows(judged, ORDERS, rules)
+
+    def audit(table):
+        return reconciliation("orders", bronze, judge(table, ORDERS, rules), rejected, rules).first()
+
+    assert audit(silver).balanced
+    short = audit(silver.filter("order_id != 2"))
+    assert (short.bronze_rows, short.silver_rows, short.rejected_rows, short.balanced) == (3, 1, 1, False)

@@ -116,6 +116,8 @@ def test_critical_fault_stops_a_run_or_its_checks(spark, tmp_path):
     with pytest.raises(QualityFailure) as err:
         MedallionJob(spark, src, root, mode="fail").run()
     assert err.value.rule_name == "valid_customer_id" and "Rosa Vidal" in err.value.record
+    stopped_by = spark.read.parquet(err.value.quarantine).select("customer_name", "rejection_reason").collect()
+    assert [tuple(r) for r in stopped_by] == [("Rosa Vidal", "VALID_CUSTOMER_ID")]
     assert MedallionJob(spark, src, root).store.manifest() == {}
     job = MedallionJob(spark, src, root)
     assert job.run().row_counts["customers_rejected"] == 1
