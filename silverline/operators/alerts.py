@@ -1,8 +1,9 @@
 """Alerts for table owners, derived from the run log and the published contracts.
 
-Three kinds: ``run_failed`` (a run ended FAILED), ``quarantine_growth`` (a
-quarantine table's output grew by more than a threshold against the job's
-previous completed run) and ``contract_table_empty`` / ``contract_table_failed``
+Three kinds: ``run_failed`` (a run ended FAILED; each owner of a contracted
+table that this job writes gets one), ``quarantine_growth`` (a quarantine
+table's output grew by more than a threshold against the job's previous
+completed run, or from nothing) and ``contract_table_empty`` / ``contract_table_failed``
 (a run wrote no rows to, or failed the flow of, a table with a published
 contract, which breaks its "at least one row" promise). Owners come from the
 contracts; alerts for tables without a contract go to ``unassigned``.
@@ -23,7 +24,14 @@ UNASSIGNED = "unassigned"
 
 
 def _owners(contracts: DataFrame) -> DataFrame:
-    return contracts.select("table_name", F.col("owner"))
+    return contracts.select("table_name", "owner").distinct()
+
+
+def _job_owners(parsed_events: DataFrame, owners: DataFrame) -> DataFrame:
+    """(pipeline_name, owner): who owns a contracted table that the job has ever written."""
+    written = parsed_events.filter(F.col("flow_name").isNotNull()).select(
+        "pipeline_name", F.col("flow_name").alias("table_name")).distinct()
+    return written.join(owners, "table_name").select("pipeline_name", "owner").distinct()
 
 
 def quality_alerts(parsed_events: DataFrame, contracts: DataFrame, growth_threshold: float = 0.5) -> DataFrame:
@@ -34,11 +42,13 @@ def quality_alerts(parsed_events: DataFrame, contracts: DataFrame, growth_thresh
         F.col("failed_at").alias("raised_at"),
         F.concat(F.lit("run failed; "), F.col("failed_flows").cast("string"), F.lit(" failed flows; "),
                  F.coalesce(F.col("first_error"), F.lit("no error message"))).alias("detail"),
-    )
+    ).join(_job_owners(parsed_events, owners), "pipeline_name", "left")
     drift = R.row_count_drift(parsed_events)
     runs = R.completed_runs(parsed_events).select("update_id", "ended_at")
     growth = (
-        drift.filter(F.col("table_name").endswith("_rejected") & (F.col("change_ratio") > growth_threshold))
+        drift.filter(F.col("table_name").endswith("_rejected") & (
+            (F.col("change_ratio") > growth_threshold)
+            | ((F.col("previous_output_rows") == 0) & (F.col("output_rows") > 0))))
         .join(runs, "update_id", "left")
         .select(
             F.lit("quarantine_growth").alias("alert_type"), "update_id", "pipeline_name", "table_name",
@@ -49,12 +59,14 @@ def quality_alerts(parsed_events: DataFrame, contracts: DataFrame, growth_thresh
     )
     flows = R.flow_durations(parsed_events)
     outputs = R.flow_progress(parsed_events)
-    contract_tables = contracts.select("table_name")
+    contract_tables = contracts.select("table_name").distinct()
+    written_at = flows.select("update_id", F.col("flow_name").alias("table_name"), "last_at")
     empty = (
         outputs.filter(F.col("output_rows") == 0).join(contract_tables, "table_name")
+        .join(written_at, ["update_id", "table_name"], "left")
         .join(R.run_pipelines(parsed_events), "update_id", "left")
         .select(F.lit("contract_table_empty").alias("alert_type"), "update_id", "pipeline_name", "table_name",
-                F.lit(None).cast("timestamp").alias("raised_at"),
+                F.col("last_at").alias("raised_at"),
                 F.lit("a contracted table was written with no rows").alias("detail"))
     )
     failed_flows = (
@@ -65,14 +77,12 @@ def quality_alerts(parsed_events: DataFrame, contracts: DataFrame, growth_thresh
                 F.col("last_at").alias("raised_at"),
                 F.lit("the flow of a contracted table failed").alias("detail"))
     )
-    alerts = failures.unionByName(growth).unionByName(empty).unionByName(failed_flows)
-    silver_of = F.regexp_replace(F.col("table_name"), "_rejected$", "_silver")
-    return (
-        alerts.join(owners.withColumnRenamed("table_name", "_t"),
-                    F.coalesce(silver_of, F.lit("")) == F.col("_t"), "left")
-        .select("alert_type", "update_id", "pipeline_name", "table_name",
-                F.coalesce(F.col("owner"), F.lit(UNASSIGNED)).alias("owner"), "raised_at", "detail")
-    )
+    of_tables = growth.unionByName(empty).unionByName(failed_flows)
+    # a quarantine belongs to the owner of its silver table
+    owned = F.regexp_replace(F.col("table_name"), "_rejected$", "_silver")
+    of_tables = of_tables.join(owners.withColumnRenamed("table_name", "_t"), owned == F.col("_t"), "left").drop("_t")
+    return failures.unionByName(of_tables).withColumn(
+        "owner", F.coalesce("owner", F.lit(UNASSIGNED))).select(*ALERT_COLUMNS)
 
 
 def push_alerts(alerts: DataFrame, outbox_path: str) -> None:

@@ -321,6 +321,10 @@ def test_quality_alerts_and_outbox(spark, tmp_path):
         ev(1, t, "update_progress", "r1", None, '{"update_progress":{"state":"RUNNING"}}'),
         ev(2, t + h, "flow_progress", "r1", "orders_rejected",
            '{"flow_progress":{"status":"COMPLETED","metrics":{"num_output_rows":10}}}'),
+        ev(11, t + h, "flow_progress", "r1", "customers_rejected",
+           '{"flow_progress":{"status":"COMPLETED","metrics":{"num_output_rows":0}}}'),
+        ev(12, t + 25 * h, "flow_progress", "r2", "customers_rejected",
+           '{"flow_progress":{"status":"COMPLETED","metrics":{"num_output_rows":7}}}'),
         ev(3, t + 2 * h, "update_progress", "r1", None, '{"update_progress":{"state":"COMPLETED"}}'),
         ev(4, t + 24 * h, "update_progress", "r2", None, '{"update_progress":{"state":"RUNNING"}}'),
         ev(5, t + 25 * h, "flow_progress", "r2", "orders_rejected",
@@ -340,13 +344,16 @@ def test_quality_alerts_and_outbox(spark, tmp_path):
     assert got == [
         ("contract_table_empty", "r2", "customer_order_summary", "analytics"),
         ("contract_table_failed", "r3", "orders_silver", "finance"),
+        ("quarantine_growth", "r2", "customers_rejected", "unassigned"),
         ("quarantine_growth", "r2", "orders_rejected", "finance"),
-        ("run_failed", "r3", None, "unassigned"),
+        ("run_failed", "r3", None, "analytics"),
+        ("run_failed", "r3", None, "finance"),
     ]
+    assert alerts.filter("raised_at IS NULL").count() == 0
     outbox = str(tmp_path / "outbox")
     push_alerts(alerts, outbox)
     push_alerts(alerts, outbox)
-    assert spark.read.parquet(outbox).count() == 8
+    assert spark.read.parquet(outbox).count() == 12
 
 
 def test_column_profile_counts_empty_tables_too(spark):
