@@ -21,7 +21,7 @@ from silverline.operators.runlog import parse_events
 from silverline.plans import catalog
 from silverline.plans.batch import BatchPlan
 from silverline.plans.medallion import LANDING_TABLES, MEDALLION_TABLES, RUN_EVENT_SCHEMA, MedallionJob, RunLog
-from silverline.session import scratch_dir, shared_dir
+from silverline.session import scratch_dir
 from silverline.sources.raw import INPUT_TABLES, SourceSet
 from silverline.sources.tables import TableStore
 from silverline.streaming.cdc import CdcIncremental
@@ -189,16 +189,8 @@ def expected_counts(spark: SparkSession, source_dir: str, expected: Mapping[str,
     return K.expected_counts(spark, _input_tables(spark, source_dir, list(expected)), expected)
 
 
-def _contract_tables(spark: SparkSession, source_dir: str, materialize: bool) -> dict[str, DataFrame | None]:
-    if materialize:
-        shared_dir(spark)  # tables are checkpointed into the shared folder before the rules run
-
-    def source(fn):
-        def build():
-            df = fn(spark, source_dir)
-            return df.checkpoint() if materialize else df
-        return build
-    return K.resolve({name: source(fn) for name, fn in CONTRACT_TABLES.items()})
+def _contract_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame | None]:
+    return K.resolve({name: (lambda fn=fn: fn(spark, source_dir)) for name, fn in CONTRACT_TABLES.items()})
 
 
 def _contracts(spark: SparkSession, source_dir: str):
@@ -207,17 +199,17 @@ def _contracts(spark: SparkSession, source_dir: str):
 
 def contract_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contract columns present in their tables (names only)."""
-    return K.contract_columns(spark, _contracts(spark, source_dir), _contract_tables(spark, source_dir, False))
+    return K.contract_columns(spark, _contracts(spark, source_dir), _contract_tables(spark, source_dir))
 
 
 def contract_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Contract columns checked for presence, type and NULLs."""
-    return K.contract_strict(spark, _contracts(spark, source_dir), _contract_tables(spark, source_dir, False))
+    return K.contract_strict(spark, _contracts(spark, source_dir), _contract_tables(spark, source_dir))
 
 
 def contract_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Contract rules run against their tables (each table computed once)."""
-    return K.contract_rules(spark, _contracts(spark, source_dir), _contract_tables(spark, source_dir, True))
+    """Contract rules run against their tables; each rule reads only the columns it names."""
+    return K.contract_rules(spark, _contracts(spark, source_dir), _contract_tables(spark, source_dir))
 
 
 # --- streams -------------------------------------------------------------------------------------
