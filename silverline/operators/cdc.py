@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.parsing import parse_long, trim_spaces
+from silverline.session import shared_dir
 
 KEY = "customer_id"
 SEQ = "sequence_num"
@@ -36,6 +37,11 @@ def applicable(bronze: DataFrame) -> DataFrame:
     return bronze.filter(F.col(KEY).isNotNull() & F.col(SEQ).isNotNull())
 
 
+def unusable_changes(bronze: DataFrame) -> DataFrame:
+    """Feed rows that cannot be applied: key or sequence missing."""
+    return bronze.filter(F.col(KEY).isNull() | F.col(SEQ).isNull())
+
+
 def _change_struct() -> Column:
     return F.struct(
         F.col(SEQ).alias(SEQ),
@@ -78,6 +84,12 @@ def state_as_of(bronze: DataFrame, as_of_sequence: int) -> DataFrame:
     return current_state(bronze.filter(F.col(SEQ) <= F.lit(as_of_sequence)))
 
 
+def _per_sequence(bronze: DataFrame) -> DataFrame:
+    """The winning change per (key, sequence)."""
+    return applicable(bronze).groupBy(KEY, SEQ).agg(
+        F.max(F.struct(is_delete().alias("is_deleted"), *VALUE_COLUMNS)).alias("w")).select(KEY, SEQ, "w.*")
+
+
 def scd2_history(bronze: DataFrame) -> DataFrame:
     """Type 2 history: one version per non-delete change, valid until the next change.
 
@@ -85,54 +97,56 @@ def scd2_history(bronze: DataFrame) -> DataFrame:
     the current table, again as a partial aggregate). The remaining per-key
     ordering is a window over at most one row per (key, sequence).
     """
-    per_seq = applicable(bronze).groupBy(KEY, SEQ).agg(
-        F.max(F.struct(is_delete().alias("is_deleted"), *[F.col(c).alias(c) for c in VALUE_COLUMNS])).alias("w"))
-    ordered = next_in_key(per_seq.select(KEY, SEQ, "w.*"), KEY, SEQ, "valid_to")
+    ordered = beside_in_key(_per_sequence(bronze), KEY, SEQ, SEQ, "valid_to")
     return ordered.filter(~F.col("is_deleted")).select(
         KEY, *VALUE_COLUMNS, F.col(SEQ).alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
 
 
-def next_in_key(df: DataFrame, key: str, order: str, out: str, slices: int | None = None) -> DataFrame:
-    """Add ``out``: the next ``order`` value within the same ``key`` (NULL for the last).
+def beside_in_key(df: DataFrame, key: str, order: str, value: str | Column, out: str, following: bool = True) -> DataFrame:
+    """Add ``out``: ``value`` of the next (or previous) row of the same ``key`` by ``order``, NULL at the end.
 
-    A plain per-key window sorts a key's whole history in one task. Keys holding
-    more than an average partition's share of rows (at most ``slices`` of them,
-    found with one aggregate) are cut into ``slices`` contiguous ranges at
-    approximate quantiles of ``order``; the window then runs per (key, range),
-    and the last row of a range takes the first value of the key's next range
-    from a small table with one row per (key, range). Other keys are one range.
+    ``order`` must be unique within a key. A plain per-key window would sort a key's whole
+    history in one task. Rows are range-partitioned by (key, order) instead, so a long history
+    lies in several ranges; the window runs within each range, and rows at the edge of a range
+    take their neighbour from a table with one row per (key, range). The ranged rows are
+    checkpointed once, so both parts see the same ranges.
     """
-    spark = df.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    hot = counts.filter(F.col("_n") > max(total // n, 1)).select(key)
-    cuts = [i / n for i in range(1, n)]
-    # at most n keys with n - 1 cut points each: fixed once on the driver, so every branch
-    # of the plan below slices the rows identically
-    cut_rows = (
-        df.join(F.broadcast(hot), key)
-        .groupBy(key).agg(F.percentile_approx(order, cuts, 10_000).alias("_bounds"))
-        .collect()
+    shared_dir(df.sparkSession)
+    step, edge = (F.lead, F.min) if following else (F.lag, F.max)
+    ranged = df.repartitionByRange(key, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    row = F.struct(F.col(order).alias("at"), (F.col(value) if isinstance(value, str) else value).alias("value"))
+    edges = ranged.groupBy(key, "_range").agg(edge(row).alias("_edge"))
+    beyond = edges.select(key, "_range", step("_edge").over(Window.partitionBy(key).orderBy("_range")).alias("_beyond"))
+    return (
+        ranged.withColumn("_beside", step(row).over(Window.partitionBy(key, "_range").orderBy(order)))
+        .join(beyond, [key, "_range"])
+        .withColumn(out, F.coalesce("_beside", "_beyond")["value"])
+        .drop("_range", "_beside", "_beyond")
     )
-    key_type = df.schema[key].dataType.simpleString()
-    order_type = df.schema[order].dataType.simpleString()
-    bounds = spark.createDataFrame(
-        [(r[key], r["_bounds"]) for r in cut_rows], f"`{key}` {key_type}, _bounds array<{order_type}>")
-    sliced = df.join(F.broadcast(bounds), key, "left").withColumn(
-        "_slice",
-        F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(order))), F.lit(0)),
-    ).drop("_bounds")
-    local = sliced.withColumn("_next", F.lead(order).over(Window.partitionBy(key, "_slice").orderBy(order)))
-    firsts = sliced.groupBy(key, "_slice").agg(F.min(order).alias("_first"))
-    following = firsts.select(
-        key, "_slice", F.lead("_first").over(Window.partitionBy(key).orderBy("_slice")).alias("_following"))
+
+
+def cosmetic_changes(bronze: DataFrame) -> DataFrame:
+    """Changes that differ from the key's previous change only in letter case or surrounding spaces.
+
+    One row per changed column. Deletes are never cosmetic, nor is the change after one.
+    """
+    def plain(c: Column) -> Column:
+        return F.lower(F.btrim(c, F.lit(" ")))
+
+    rows = beside_in_key(_per_sequence(bronze), KEY, SEQ, F.struct("is_deleted", *VALUE_COLUMNS), "old", following=False)
+    same = [plain(F.col(f"old.{c}")).eqNullSafe(plain(F.col(c))) for c in VALUE_COLUMNS]
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"),
+                                 F.col(c).alias("new_value")) for c in VALUE_COLUMNS])
+    old, new = F.col("old_value"), F.col("new_value")
     return (
-        local.join(following, [key, "_slice"])
-        .withColumn(out, F.coalesce(F.col("_next"), F.col("_following")))
-        .drop("_slice", "_next", "_following")
+        rows.where(F.col("old").isNotNull() & ~F.col("is_deleted") & ~F.col("old.is_deleted"))
+        .where(same[0] & same[1] & same[2])
+        .select(KEY, SEQ, F.inline(columns)).where(~old.eqNullSafe(new))
+        .select(KEY, SEQ, "column_name", "old_value", "new_value",
+                (F.btrim(old, F.lit(" ")) != F.btrim(new, F.lit(" "))).alias("case_differs"),
+                (F.lower(old) != F.lower(new)).alias("spaces_differ"))
     )
 
 

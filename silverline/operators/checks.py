@@ -269,3 +269,14 @@ def contract_checks(spark: SparkSession, contracts: Sequence[Contract],
         (F.col("status") == "passed").alias("passed"),
     )
     return cols.unionByName(rules)
+
+
+def filled_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and non-NULL values per table and column, hidden columns (``_``) left out; one aggregate per table."""
+    parts = []
+    for name, df in tables.items():
+        columns = [c for c in df.columns if not c.startswith("_")]
+        counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in columns])
+        parts.append(counts.unpivot("_rows", columns, "column_name", "filled").select(
+            F.lit(name).alias("table_name"), "column_name", F.col("_rows").alias("row_count"), "filled"))
+    return reduce(DataFrame.unionByName, parts)

@@ -30,7 +30,11 @@ def customer_order_summary(customers_silver: DataFrame, orders_silver: DataFrame
     added to silver later stay behind. Customers without orders get 0 and 0.00;
     orders of unknown customers do not appear.
     """
-    rollup = order_rollup(orders_silver)
+    return with_order_totals(customers_silver, order_rollup(orders_silver))
+
+
+def with_order_totals(customers_silver: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The gold table from an order rollup that is already there."""
     return customers_silver.join(rollup, "customer_id", "left").select(
         *GOLD_COLUMNS,
         F.coalesce(F.col("order_count"), F.lit(0).cast("bigint")).alias("order_count"),

@@ -20,7 +20,7 @@ are all projections of that one judged frame.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -115,6 +115,11 @@ class RuleSet:
         rows = [r.asDict() for r in rules_df.filter(F.col("rule_set") == name).collect()]
         return cls.from_rows(name, rows)
 
+    def changed(self, conditions: Mapping[str, str]) -> RuleSet:
+        """The same rules with other conditions, given by ``rule set.rule name``."""
+        return RuleSet(self.name, tuple(
+            replace(r, condition=conditions.get(f"{r.rule_set}.{r.name}", r.condition)) for r in self.rules))
+
     @property
     def quarantine_rules(self) -> tuple[Rule, ...]:
         return tuple(r for r in self.rules if r.quarantined)

@@ -10,19 +10,23 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from silverline.operators.bronze import LINE_COLUMN
 from silverline.operators.quality import (
     MODES,
     SEVERITIES,
     WARNING,
+    Entity,
     Rule,
     RuleSet,
     action_for,
+    judge,
     keep_condition,
     rejection_columns,
+    violation,
     violation_aggregates,
     warned_condition,
 )
@@ -212,3 +216,20 @@ def quarantine_by_source(entity: str, judged: DataFrame, rules: RuleSet, mode: s
         F.lit(entity).alias("entity"), "source_file", "bronze_rows", "silver_rows", "rejected_rows",
         (F.col("rejected_rows") / F.col("bronze_rows")).alias("rejected_share"),
     )
+
+
+def rule_change_preview(bronze: DataFrame, entity: Entity, old: RuleSet, new: RuleSet) -> DataFrame:
+    """Bronze rows whose rejection reason differs between two rule sets; NULL where a row is kept.
+
+    ``bronze`` carries the extract line. Both rule sets are judged in one pass over the rows.
+    """
+    def reason(rules: RuleSet) -> Column:
+        text = F.concat_ws(", ", *[F.when(violation(r), F.lit(r.name.upper())) for r in rules.quarantine_rules])
+        return F.nullif(text, F.lit(""))
+
+    rows = judge(bronze, entity, RuleSet(entity.name, ()))
+    return rows.select(
+        F.lit(entity.name).alias("entity"), F.col(entity.id_column).alias("row_id"),
+        F.col("_source_file").alias("source_file"), F.col(LINE_COLUMN).alias("line_no"),
+        reason(old).alias("old_reason"), reason(new).alias("new_reason"),
+    ).where(~F.col("old_reason").eqNullSafe(F.col("new_reason")))

@@ -211,3 +211,30 @@ def run_duration_model(parsed: DataFrame) -> DataFrame:
         slope.alias("slope"),
         F.when(fit & F.col("y_varies"), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))).alias("r2"),
     )
+
+
+def table_freshness(parsed: DataFrame, contracts: DataFrame) -> DataFrame:
+    """How stale each contracted table is per pipeline, and its longest time without a refresh.
+
+    A refresh is a completed run in which the table's own flow completed. A table that was
+    never refreshed has one row with 0 refreshes.
+    """
+    flows = parsed.filter((F.col("event_type") == "flow_progress") & (F.col("d.flow_progress.status") == "COMPLETED"))
+    refreshed = flows.select("update_id", F.col("flow_name").alias("table_name")).distinct()
+    runs = _ns_join(refreshed, completed_runs(parsed).select("update_id", "pipeline_name", "ended_at"), "update_id")
+    earlier = F.lag("ended_at").over(Window.partitionBy("table_name", "pipeline_name").orderBy("ended_at"))
+    per_table = runs.withColumn("gap", whole_seconds_between(earlier, "ended_at")).groupBy(
+        "table_name", "pipeline_name").agg(
+        F.count(F.lit(1)).alias("refreshes"),
+        F.max("ended_at").alias("last_refreshed_at"),
+        F.max("gap").alias("longest_gap_seconds"),
+    )
+    # the time of the latest event is one row, joined on a constant key
+    latest = parsed.agg(F.max("ts").alias("latest")).withColumn("_k", F.lit(1))
+    return (
+        contracts.select("table_name", "owner", "consumer").join(per_table, "table_name", "left")
+        .withColumn("_k", F.lit(1)).join(F.broadcast(latest), "_k")
+        .select("table_name", "pipeline_name", "owner", "consumer",
+                F.coalesce("refreshes", F.lit(0)).cast("bigint").alias("refreshes"), "last_refreshed_at",
+                whole_seconds_between("last_refreshed_at", "latest").alias("stale_seconds"), "longest_gap_seconds")
+    )

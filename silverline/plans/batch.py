@@ -22,7 +22,7 @@ from silverline.operators.quality import (
     rejected_rows,
     silver_rows,
 )
-from silverline.sources.raw import SourceSet
+from silverline.sources.raw import CsvFolder, SourceSet
 
 # Bronze schemas the rule conditions are written against.
 BRONZE_SCHEMAS = {
@@ -39,9 +39,9 @@ class BatchPlan:
     """Bronze, silver, quarantine and gold plans for one source set and mode."""
 
     def __init__(self, spark: SparkSession, source_dir: str, mode: str = "drop",
-                 rules: DataFrame | None = None):
+                 rules: DataFrame | None = None, sources: SourceSet | CsvFolder | None = None):
         self.spark = spark
-        self.sources = SourceSet(spark, source_dir)
+        self.sources = sources or SourceSet(spark, source_dir)
         self.mode = mode
         self._rules_df = rules
 
@@ -73,6 +73,13 @@ class BatchPlan:
     def feed_bronze(self) -> DataFrame:
         return B.feed_bronze(self.sources.table("customer_feed"))
 
+    # deliveries -----------------------------------------------------------------
+    def delivered(self, entity: str) -> DataFrame:
+        """Judged rows of the delivery files of one entity."""
+        typed, table = ((B.customers_bronze, "customer_deliveries") if entity == "customers"
+                        else (B.orders_bronze, "order_deliveries"))
+        return self.judged(entity, typed(self.sources.table(table)))
+
     # silver and quarantine ----------------------------------------------------
     def judged(self, entity: str, bronze: DataFrame | None = None) -> DataFrame:
         b = self.bronze(entity) if bronze is None else bronze

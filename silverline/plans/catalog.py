@@ -8,19 +8,22 @@ tables (see :class:`silverline.sources.SourceSet`).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import alerts as A
 from silverline.operators import cdc as C
+from silverline.operators import deliveries as D
 from silverline.operators import gold as G
 from silverline.operators import landing as L
 from silverline.operators import profile as P
 from silverline.operators import quality_reports as QR
 from silverline.operators import runlog as R
 from silverline.operators import stats as S
-from silverline.operators.bronze import LINE_COLUMN
-from silverline.plans.batch import BRONZE_SCHEMAS, BatchPlan
+from silverline.operators.bronze import LINE_COLUMN, feed_bronze
+from silverline.plans.batch import BRONZE_SCHEMAS, ENTITIES, BatchPlan
 from silverline.session import scratch_dir, shared_dir
 from silverline.sources.raw import SourceSet
 from silverline.streaming.landing import BRONZE, RESCUED, SILVER, LandingIngest
@@ -167,6 +170,23 @@ def rule_set_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return QR.rule_set_problems(spark, _plan(spark, source_dir).rules_df, BRONZE_SCHEMAS)
 
 
+# Stricter conditions a rule change is previewed with, by rule key.
+STRICTER_CONDITIONS = {
+    "customers.valid_customer_id": "customer_id IS NOT NULL AND customer_id > 0",
+    "customers.valid_customer_name": "customer_name IS NOT NULL AND LENGTH(TRIM(customer_name)) > 0",
+}
+
+
+def rule_change_preview(spark: SparkSession, source_dir: str,
+                        conditions: Mapping[str, str] = STRICTER_CONDITIONS) -> DataFrame:
+    """Rows that changed rule conditions would quarantine, release or give another reason; writes nothing."""
+    p = _plan(spark, source_dir)
+    customers, orders = (
+        QR.rule_change_preview(p.bronze(e, keep_line=True), ENTITIES[e], p.rules(e), p.rules(e).changed(conditions))
+        for e in ENTITIES)
+    return customers.unionByName(orders)
+
+
 # --- profiling and duplicates --------------------------------------------------------
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,6 +263,10 @@ def current_vs_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def cosmetic_changes(spark: SparkSession, source_dir: str, feed: str = "customer_edits") -> DataFrame:
+    """Changes that only retype a value: other letter case or surrounding spaces."""
+    return C.cosmetic_changes(feed_bronze(_plan(spark, source_dir).sources.table(feed)))
+
 
 # --- run log -----------------------------------------------------------------------------
 
@@ -300,6 +324,27 @@ def run_duration_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.run_duration_model(_events(spark, source_dir))
 
 
+def table_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How stale each contracted table is, and how long it ever went without a refresh."""
+    return R.table_freshness(_events(spark, source_dir), SourceSet(spark, source_dir).table("data_contracts"))
+
+
+# --- delivery files and the runs that read them -----------------------------------------------
+
+def quarantine_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run, the quarantined rows of files that joined or left its source set."""
+    p = _plan(spark, source_dir)
+    sources = p.sources.table("run_sources")
+    return D.quarantine_growth(D.reading_runs(_events(spark, source_dir), sources), D.run_files(sources),
+                               D.rows_per_file({e: (p.delivered(e), p.rules(e)) for e in ENTITIES}))
+
+
+def quarantine_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long keys stay in quarantine across runs, and which run released them."""
+    p = _plan(spark, source_dir)
+    sources = p.sources.table("run_sources")
+    return D.quarantine_age(D.reading_runs(_events(spark, source_dir), sources), D.run_files(sources),
+                            {e: (p.delivered(e), p.rules(e), ENTITIES[e].id_column) for e in ENTITIES})
 
 
 # --- landed files ----------------------------------------------------------------------------

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import checks as K
-from silverline.operators.quality import QualityFailure, first_violation, silver_rows
+from silverline.operators import deliveries as D
+from silverline.operators.quality import QualityFailure, first_violation, rejected_rows, silver_rows
 from silverline.operators.quality_reports import critical_violations
 from silverline.operators.runlog import flow_progress as flow_progress_report
 from silverline.operators.runlog import parse_events
 from silverline.plans import catalog
-from silverline.plans.batch import BatchPlan
+from silverline.plans.batch import ENTITIES, BatchPlan
 from silverline.plans.medallion import LANDING_TABLES, MEDALLION_TABLES, RUN_EVENT_SCHEMA, MedallionJob, RunLog
-from silverline.session import scratch_dir
-from silverline.sources.raw import INPUT_TABLES, SourceSet
+from silverline.session import new_run_id, scratch_dir
+from silverline.sources.raw import INPUT_TABLES, CsvFolder, SourceSet
 from silverline.sources.tables import TableStore
 from silverline.streaming.cdc import CdcIncremental
 from silverline.streaming.landing import SILVER
@@ -143,6 +144,44 @@ def verified_run(spark: SparkSession, source_dir: str) -> DataFrame:
         return e.checks
 
 
+def csv_folder_run(spark: SparkSession, folder: str, rules: DataFrame) -> DataFrame:
+    """Build the nine main tables from a folder of CSV files; rows and filled values per column."""
+    job = MedallionJob(spark, folder, scratch_dir(spark, "csv-folder"), sources=CsvFolder(spark, folder, rules))
+    job.run()
+    return K.filled_columns(job.tables())
+
+
+def guarded_publish(spark: SparkSession, source_dir: str, tolerance_percent: int = 20) -> DataFrame:
+    """Publish each pipeline's last run whose row counts moved within the tolerance.
+
+    Stores the row counts of every run, then the silver and quarantine tables of the runs that
+    readers see, each row with its pipeline. Both become visible in one commit.
+    """
+    plan = BatchPlan(spark, source_dir)
+    sources = plan.sources.table("run_sources")
+    files = D.run_files(sources)
+    runs = D.reading_runs(parse_events(plan.sources.table("run_events")), sources)
+    judged = {e: plan.delivered(e) for e in ENTITIES}
+    tables = tuple(f"{e}_{kind}" for e in ENTITIES for kind in ("silver", "rejected"))
+    counts = D.guarded_counts(runs, files, D.rows_per_file({e: (judged[e], plan.rules(e)) for e in ENTITIES}),
+                              tables, tolerance_percent)
+    store, run_id = TableStore(spark, scratch_dir(spark, "guarded")), new_run_id()
+    paths = {"run_row_counts": store.write("run_row_counts", counts, run_id)}
+    counts = spark.read.parquet(paths["run_row_counts"])
+
+    last = runs.where("next_update_id is null").select("update_id")
+    visible = counts.join(last, "update_id", "left_semi").select(
+        "pipeline_name", F.col("visible_update_id").alias("update_id")).distinct()
+    read = visible.join(files, "update_id").select("pipeline_name", F.col("source_file").alias("_source_file"))
+    for entity, rows in judged.items():
+        rules = plan.rules(entity)
+        for table, kept in ((f"{entity}_silver", silver_rows(rows, rules)),
+                            (f"{entity}_rejected", rejected_rows(rows, ENTITIES[entity], rules))):
+            paths[table] = store.write(table, kept.join(read, "_source_file"), run_id)
+    store.commit(run_id, paths)
+    return counts
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """An incremental run, then a full refresh; row counts of all twelve tables."""
     job = MedallionJob(spark, source_dir, scratch_dir(spark, "refresh"))

@@ -11,7 +11,8 @@
    path the raised error names;
 3. gold, only after both silver tables were written;
 4. the change feed: new change files appended to ``customers_cdc_bronze`` and
-   merged into the keyed state, from which ``customers_current`` is written.
+   merged into the keyed state, from which ``customers_current`` is written;
+   changes without a key or sequence are stored in ``customers_cdc_unusable``.
 
 Nothing is visible to readers until the whole run commits (see
 :class:`silverline.sources.TableStore`), so a failed run leaves the previous
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 
 from silverline.operators import checks as K
 from silverline.operators import gold as G
+from silverline.operators.cdc import unusable_changes
 from silverline.operators.quality import (
     QualityFailure,
     action_for,
@@ -42,7 +44,7 @@ from silverline.operators.quality import (
 from silverline.operators.quality_reports import critical_violations
 from silverline.plans.batch import ENTITIES, BatchPlan
 from silverline.session import new_run_id
-from silverline.sources.raw import SourceSet
+from silverline.sources.raw import CsvFolder, SourceSet
 from silverline.sources.tables import TableStore, list_children
 from silverline.streaming.cdc import CdcIncremental
 from silverline.streaming.landing import LandingIngest
@@ -52,6 +54,8 @@ MEDALLION_TABLES = (
     "orders_bronze", "orders_silver", "orders_rejected",
     "customer_order_summary", "customers_cdc_bronze", "customers_current",
 )
+# Change rows without a key or sequence, kept beside the nine tables for investigation.
+UNUSABLE_CHANGES = "customers_cdc_unusable"
 LANDING_TABLES = ("orders_autoloader_bronze", "orders_autoloader_silver", "orders_autoloader_rescued")
 
 RUN_EVENT_SCHEMA = (
@@ -101,11 +105,11 @@ class MedallionJob:
     """Bronze → silver / quarantine → gold plus the change feed, for one source set."""
 
     def __init__(self, spark: SparkSession, source_dir: str, output_root: str, mode: str = "drop",
-                 run_log: RunLog | None = None):
+                 run_log: RunLog | None = None, sources: CsvFolder | None = None):
         action_for("critical", mode)
         self.spark = spark
         self.source_dir = source_dir
-        self.sources = SourceSet(spark, source_dir)
+        self.sources = sources or SourceSet(spark, source_dir)
         self.output_root = output_root.rstrip("/")
         self.store = TableStore(spark, self.output_root)
         self.mode = mode
@@ -164,14 +168,14 @@ class MedallionJob:
         return result
 
     def _build(self, run_id: str, full_refresh: bool, include_landing: bool) -> RunResult:
-        plan = BatchPlan(self.spark, self.source_dir, self.mode)
+        plan = BatchPlan(self.spark, self.source_dir, self.mode, sources=self.sources)
         paths: dict[str, str | tuple[str, list[str]]] = {}
         read = self.spark.read.parquet
         result = RunResult(run_id, self.output_root, paths)
 
         started = F.lit(dt.datetime.now(dt.timezone.utc))
         for entity in ENTITIES:
-            bronze = plan.bronze(entity).withColumn("_ingested_at", started)
+            bronze = plan.bronze(entity, keep_line=True).withColumn("_ingested_at", started)
             paths[f"{entity}_bronze"] = self.store.write(f"{entity}_bronze", bronze, run_id)
         judged = {entity: plan.judged(entity, read(paths[f"{entity}_bronze"])) for entity in ENTITIES}
 
@@ -202,7 +206,7 @@ class MedallionJob:
         gen = self.generation(fresh=full_refresh)
         cdc = self.cdc(gen)
         base, glob = self.sources.stream_glob("customer_feed")
-        cdc.run(glob, base)
+        cdc.run(glob, base, self.sources.feed_format)
         paths["customers_cdc_bronze"] = cdc.bronze_dir
         paths["customers_current"] = self.store.write("customers_current", cdc.current(), run_id)
 
@@ -219,7 +223,8 @@ class MedallionJob:
         for entity in ("customers", "orders"):
             result.dropped[f"{entity}_silver"] = (
                 result.row_counts[f"{entity}_bronze"] - result.row_counts[f"{entity}_silver"])
-        self.store.commit(run_id, paths)
+        unusable = self.store.write(UNUSABLE_CHANGES, unusable_changes(cdc.bronze()), run_id)
+        self.store.commit(run_id, paths | {UNUSABLE_CHANGES: unusable})
         return result
 
     def _read_written(self, table: str, ref) -> DataFrame:

@@ -884,3 +884,134 @@ UNION ALL SELECT 'orders_autoloader_rescued', count(*) FROM rescued
 """
 
 SPEC_SQL["full_refresh"] = FULL_REFRESH_SQL
+
+
+RULE_CHANGE_PREVIEW_SQL = _BASE + r"""
+, cust AS (
+  SELECT customer_id AS row_id, _source_file AS source_file, _line_no AS line_no, trim(customer_name, ' ') AS n
+  FROM customers_bronze),
+judged AS (
+  SELECT row_id, source_file, line_no,
+         nullif(concat_ws(', ', CASE WHEN row_id IS NULL THEN 'VALID_CUSTOMER_ID' END,
+                                CASE WHEN n IS NULL THEN 'VALID_CUSTOMER_NAME' END), '') AS old_reason,
+         nullif(concat_ws(', ', CASE WHEN row_id IS NULL OR row_id <= 0 THEN 'VALID_CUSTOMER_ID' END,
+                                CASE WHEN n IS NULL OR n = '' THEN 'VALID_CUSTOMER_NAME' END), '') AS new_reason
+  FROM cust)
+SELECT 'customers' AS entity, * FROM judged WHERE old_reason IS DISTINCT FROM new_reason
+"""
+
+_DELIVERED = _BASE.replace("FROM customer_rows", "FROM customer_deliveries").replace(
+    "FROM order_rows", "FROM order_deliveries")
+
+INCREMENTAL_RUN_SQL = _DELIVERED + "SELECT * FROM gold"
+
+COSMETIC_CHANGES_SQL = _BASE.replace("FROM customer_feed", "FROM customer_edits") + r"""
+, one AS (
+  SELECT customer_id, sequence_num, coalesce(change_type = 'DELETE', false) AS gone, customer_name, city, customer_email
+  FROM feed_bronze WHERE customer_id IS NOT NULL AND sequence_num IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id, sequence_num ORDER BY gone DESC, customer_name DESC NULLS LAST,
+                             city DESC NULLS LAST, customer_email DESC NULLS LAST) = 1),
+beside AS (
+  SELECT *, lag(customer_name) OVER w AS n0, lag(city) OVER w AS c0, lag(customer_email) OVER w AS e0, lag(gone) OVER w AS g0
+  FROM one WINDOW w AS (PARTITION BY customer_id ORDER BY sequence_num)),
+retyped AS (
+  SELECT * FROM beside WHERE NOT gone AND NOT g0
+    AND lower(trim(customer_name, ' ')) IS NOT DISTINCT FROM lower(trim(n0, ' '))
+    AND lower(trim(city, ' ')) IS NOT DISTINCT FROM lower(trim(c0, ' '))
+    AND lower(trim(customer_email, ' ')) IS NOT DISTINCT FROM lower(trim(e0, ' '))),
+cells AS (
+  SELECT customer_id, sequence_num, 'customer_name' AS column_name, n0 AS old_value, customer_name AS new_value FROM retyped
+  UNION ALL SELECT customer_id, sequence_num, 'city', c0, city FROM retyped
+  UNION ALL SELECT customer_id, sequence_num, 'customer_email', e0, customer_email FROM retyped)
+SELECT *, trim(old_value, ' ') <> trim(new_value, ' ') AS case_differs, lower(old_value) <> lower(new_value) AS spaces_differ
+FROM cells WHERE old_value IS DISTINCT FROM new_value
+"""
+
+TABLE_FRESHNESS_SQL = _EVENTS + r"""
+, refreshed AS (
+  SELECT DISTINCT e.flow_name AS table_name, p.pipeline_name, r.update_id, r.ended_at
+  FROM evp e JOIN runs r ON r.update_id IS NOT DISTINCT FROM e.update_id
+  JOIN pipes p ON p.update_id IS NOT DISTINCT FROM r.update_id
+  WHERE e.event_type = 'flow_progress' AND e.status = 'COMPLETED' AND r.final_state = 'COMPLETED'),
+gaps AS (
+  SELECT *, date_sub('second', lag(ended_at) OVER (PARTITION BY table_name, pipeline_name ORDER BY ended_at), ended_at) AS gap
+  FROM refreshed)
+SELECT c.table_name, g.pipeline_name, c.owner, c.consumer, CAST(count(g.ended_at) AS BIGINT) AS refreshes,
+       max(g.ended_at) AS last_refreshed_at,
+       CAST(date_sub('second', max(g.ended_at), (SELECT max(ts) FROM ev)) AS BIGINT) AS stale_seconds,
+       CAST(max(g.gap) AS BIGINT) AS longest_gap_seconds
+FROM data_contracts c LEFT JOIN gaps g USING (table_name) GROUP BY ALL
+"""
+
+# Completed runs in order, the files that they read, and every delivered row that each run reads.
+_RUN_ROWS = _DELIVERED + _EVENTS.replace("WITH", ",", 1) + r"""
+, read AS (SELECT DISTINCT update_id, source_file FROM run_sources),
+ordered AS (
+  SELECT p.pipeline_name, r.update_id, r.started_at,
+         row_number() OVER (PARTITION BY p.pipeline_name ORDER BY r.started_at, r.update_id) AS i
+  FROM runs r JOIN pipes p USING (update_id)
+  WHERE r.final_state = 'COMPLETED' AND r.update_id IN (SELECT update_id FROM read)),
+delivered AS (
+  SELECT 'customers_silver' AS table_name, 'customers' AS entity, customer_id AS row_id, _source_file AS source_file FROM customers_silver
+  UNION ALL SELECT 'customers_rejected', 'customers', customer_id, _source_file FROM customers_rejected
+  UNION ALL SELECT 'orders_silver', 'orders', order_id, _source_file FROM orders_silver
+  UNION ALL SELECT 'orders_rejected', 'orders', order_id, _source_file FROM orders_rejected)
+"""
+
+QUARANTINE_GROWTH_SQL = _RUN_ROWS + r"""
+, bad AS (SELECT source_file, count(*) AS n FROM delivered WHERE table_name LIKE '%rejected' GROUP BY 1),
+now AS (SELECT o.pipeline_name, o.i, o.update_id, source_file FROM ordered o JOIN read USING (update_id))
+SELECT n.update_id, n.source_file, n.pipeline_name, CAST(bad.n AS BIGINT) AS row_change
+FROM now n JOIN bad USING (source_file)
+WHERE NOT EXISTS (SELECT 1 FROM now b WHERE b.pipeline_name = n.pipeline_name AND b.i = n.i - 1 AND b.source_file = n.source_file)
+UNION ALL
+SELECT o.update_id, b.source_file, o.pipeline_name, CAST(-bad.n AS BIGINT)
+FROM ordered o JOIN now b ON b.pipeline_name = o.pipeline_name AND b.i = o.i - 1 JOIN bad USING (source_file)
+WHERE NOT EXISTS (SELECT 1 FROM now n WHERE n.update_id = o.update_id AND n.source_file = b.source_file)
+"""
+
+QUARANTINE_AGE_SQL = _RUN_ROWS + r"""
+, seen AS (
+  SELECT entity, row_id, pipeline_name, i, update_id, started_at, bool_or(table_name LIKE '%rejected') AS held
+  FROM delivered JOIN read USING (source_file) JOIN ordered USING (update_id)
+  WHERE row_id IS NOT NULL GROUP BY ALL),
+placed AS (
+  SELECT *, lead(started_at) OVER w AS next_at, row_number() OVER w AS k,
+         row_number() OVER (PARTITION BY entity, row_id, pipeline_name, held ORDER BY i) AS kh
+  FROM seen WINDOW w AS (PARTITION BY entity, row_id, pipeline_name ORDER BY i)),
+stays AS (
+  SELECT entity, row_id, arg_min(update_id, i) AS first_update_id, pipeline_name, CAST(count(*) AS BIGINT) AS runs,
+         min(started_at) AS first_run_at, max(started_at) AS last_run_at,
+         max(CASE WHEN next_at IS NULL THEN NULL ELSE next_at END) AS next_max, bool_or(next_at IS NULL) AS open
+  FROM placed WHERE held GROUP BY entity, row_id, pipeline_name, k - kh)
+SELECT entity, row_id, first_update_id, pipeline_name, runs, first_run_at, last_run_at,
+       CASE WHEN NOT open THEN next_max END AS released_at,
+       CAST(date_sub('second', first_run_at, CASE WHEN open THEN last_run_at ELSE next_max END) AS BIGINT) AS stay_seconds
+FROM stays
+"""
+
+GUARDED_PUBLISH_SQL = _RUN_ROWS + r"""
+, counted AS (
+  SELECT o.pipeline_name, o.i, o.update_id, t.table_name,
+         (SELECT count(*) FROM delivered d JOIN read USING (source_file)
+          WHERE read.update_id = o.update_id AND d.table_name = t.table_name) AS row_count
+  FROM ordered o, (SELECT unnest(['customers_silver', 'customers_rejected', 'orders_silver', 'orders_rejected']) AS table_name) t),
+checked AS (
+  SELECT *, lag(row_count) OVER (PARTITION BY pipeline_name, table_name ORDER BY i) AS previous_count,
+         coalesce(5 * abs(row_count - previous_count) <= previous_count, true) AS passed FROM counted),
+published AS (SELECT pipeline_name, i, update_id FROM checked GROUP BY ALL HAVING bool_and(passed))
+SELECT pipeline_name, update_id, table_name, CAST(row_count AS BIGINT) AS row_count,
+       CAST(previous_count AS BIGINT) AS previous_count, passed,
+       (SELECT arg_max(p.update_id, p.i) FROM published p WHERE p.pipeline_name = c.pipeline_name AND p.i <= c.i) AS visible_update_id
+FROM checked c
+"""
+
+SPEC_SQL.update({
+    "rule_change_preview": RULE_CHANGE_PREVIEW_SQL,
+    "cosmetic_changes": COSMETIC_CHANGES_SQL,
+    "table_freshness": TABLE_FRESHNESS_SQL,
+    "quarantine_growth": QUARANTINE_GROWTH_SQL,
+    "quarantine_age": QUARANTINE_AGE_SQL,
+    "guarded_publish": GUARDED_PUBLISH_SQL,
+    "incremental_run": INCREMENTAL_RUN_SQL,
+})

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("customer_rows", "order_rows", "customer_feed", "landing_files", "run_events",
-          "quality_rules", "data_contracts")
+          "quality_rules", "data_contracts", "run_sources", "customer_deliveries", "order_deliveries", "customer_edits")
 
 
 @pytest.fixture(scope="session")

@@ -274,16 +274,21 @@ def test_missing_table_fails_counts(spark):
     assert rows == {"ok": (3, True), "gone": (None, False)}
 
 
-def test_next_in_key_splits_a_hot_key(spark):
+@pytest.mark.parametrize("following", [True, False])
+def test_neighbours_of_a_hot_key_over_several_ranges(spark, following):
     from pyspark.sql import Window
 
     # made-up rows: one key holds most rows, others have a few
     rows = [(1, s) for s in range(0, 3000, 3)] + [(k, s) for k in range(2, 40) for s in (5, 1, 9)]
     df = spark.createDataFrame(rows, "k bigint, s bigint")
-    got = sorted(tuple(r) for r in C.next_in_key(df, "k", "s", "nxt", slices=8).collect())
-    want = sorted(tuple(r) for r in df.withColumn(
-        "nxt", F.lead("s").over(Window.partitionBy("k").orderBy("s"))).collect())
-    assert got == want
+    step = F.lead if following else F.lag
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = C.beside_in_key(df, "k", "s", "s", "other", following).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = df.withColumn("other", step("s").over(Window.partitionBy("k").orderBy("s"))).collect()
+    assert sorted(got, key=str) == sorted(want, key=str)
 
 
 def test_change_apply_replay_is_a_no_op(spark):
