@@ -1,6 +1,7 @@
 """Command line: run the jobs or write any report.
 
     python -m silverline medallion --source /data/sources --output /data/warehouse [--mode fail]
+    python -m silverline medallion --csv --source /data/files --rules /data/rules --output /data/warehouse
     python -m silverline landing --folder /data/landing --state /data/landing-state [--csv]
     python -m silverline verify --source /data/sources --output /data/warehouse
     python -m silverline report customer_order_summary --source /data/sources --to /data/out
@@ -19,12 +20,13 @@ from pyspark.sql import SparkSession
 
 from silverline.plans import catalog, jobs
 from silverline.plans.medallion import MedallionJob, RunLog
+from silverline.sources.raw import CsvFolder
 from silverline.streaming.landing import LandingIngest
 
 
 def _reports() -> dict:
     names = {}
-    for module in (catalog, jobs):
+    for module in (jobs, catalog):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
@@ -40,23 +42,31 @@ def main(argv: list[str] | None = None) -> int:
     m.add_argument("--output", required=True)
     m.add_argument("--mode", default="drop", choices=("drop", "fail"))
     m.add_argument("--full-refresh", action="store_true")
+    m.add_argument("--csv", action="store_true", help="the source is a folder of CSV files; needs --rules")
+    m.add_argument("--rules", help="parquet table of quality rules for a folder of CSV files")
     v = sub.add_parser("verify", help="medallion run, health checks, then contract checks")
     v.add_argument("--source", required=True)
     v.add_argument("--output", required=True)
     ld = sub.add_parser("landing", help="ingest newly landed order files")
     ld.add_argument("--folder", required=True)
     ld.add_argument("--state", required=True)
+    ld.add_argument("--schemas", help="folder for the saved column lists, by default inside --state")
+    ld.add_argument("--checkpoints", help="folder for the stream checkpoints, by default inside --state")
     ld.add_argument("--csv", action="store_true", help="the folder holds the CSV files themselves")
     r = sub.add_parser("report", help="write one named report as parquet")
     r.add_argument("name")
     r.add_argument("--source", required=True)
     r.add_argument("--to", required=True)
     args = parser.parse_args(argv)
+    csv = args.command == "medallion" and args.csv
+    if csv and not args.rules:
+        parser.error("--csv needs --rules")
 
     spark = (SparkSession.builder.appName(f"silverline-{args.command}")
              .config("spark.ui.enabled", "false").getOrCreate())
     if args.command in ("medallion", "verify"):
-        job = MedallionJob(spark, args.source, args.output, getattr(args, "mode", "drop"),
+        sources = CsvFolder(spark, args.source, spark.read.parquet(args.rules)) if csv else None
+        job = MedallionJob(spark, args.source, args.output, getattr(args, "mode", "drop"), sources=sources,
                            run_log=RunLog(spark, f"{args.output.rstrip('/')}/run_log"))
         job.run(full_refresh=getattr(args, "full_refresh", False))
         if args.command == "verify":
@@ -66,7 +76,8 @@ def main(argv: list[str] | None = None) -> int:
                 failed.checks.show(200, truncate=False)
                 return 1
     elif args.command == "landing":
-        LandingIngest(spark, args.state).run(args.folder, source_format="csv" if args.csv else "parquet")
+        LandingIngest(spark, args.state, schema_dir=args.schemas, checkpoint_dir=args.checkpoints).run(
+            args.folder, source_format="csv" if args.csv else "parquet")
     else:
         reports = _reports()
         if args.name not in reports:

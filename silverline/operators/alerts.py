@@ -85,6 +85,14 @@ def quality_alerts(parsed_events: DataFrame, contracts: DataFrame, growth_thresh
         "owner", F.coalesce("owner", F.lit(UNASSIGNED))).select(*ALERT_COLUMNS)
 
 
+def contract_alerts(checks: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One ``contract_broken`` alert per failed check; ``checks`` has table_name, detail and passed."""
+    return checks.where(~F.col("passed")).join(_owners(contracts), "table_name", "left").select(
+        F.lit("contract_broken").alias("alert_type"), F.lit(None).cast("string").alias("update_id"),
+        F.lit(None).cast("string").alias("pipeline_name"), "table_name",
+        F.coalesce("owner", F.lit(UNASSIGNED)).alias("owner"), F.current_timestamp().alias("raised_at"), "detail")
+
+
 def push_alerts(alerts: DataFrame, outbox_path: str) -> None:
     """Append alerts to the outbox table a notifier delivers from."""
     alerts.write.mode("append").parquet(outbox_path)

@@ -444,7 +444,7 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alerts for owners: failed runs, growing quarantines, broken contract tables."""
+    """Alerts for owners from the run log: failed runs, growing quarantines, empty or failed contracted tables."""
     src = _plan(spark, source_dir).sources
     return A.quality_alerts(_events(spark, source_dir), src.table("data_contracts"))
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from silverline.operators import alerts as A
 from silverline.operators import checks as K
 from silverline.operators import deliveries as D
 from silverline.operators.quality import QualityFailure, first_violation, rejected_rows, silver_rows
@@ -251,6 +252,18 @@ def contract_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.contract_rules(spark, _contracts(spark, source_dir), _contract_tables(spark, source_dir))
 
 
+def quality_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts for owners from the run log, and from contract columns and rules that do not hold now."""
+    contracts, tables = _contracts(spark, source_dir), _contract_tables(spark, source_dir)
+    columns = K.contract_columns(spark, contracts, tables).select(
+        "table_name", F.concat(F.lit("missing column "), "column_name").alias("detail"), F.col("present").alias("passed"))
+    rules = K.contract_rules(spark, contracts, tables).select(
+        "table_name", F.concat(F.lit("broken rule: "), "description").alias("detail"),
+        (F.col("status") == "passed").alias("passed"))
+    return catalog.quality_alerts(spark, source_dir).unionByName(
+        A.contract_alerts(columns.unionByName(rules), SourceSet(spark, source_dir).table("data_contracts")))
+
+
 # --- streams -------------------------------------------------------------------------------------
 
 def customers_cdc_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ processed once across runs. Every micro-batch is handled in ``foreachBatch``:
 2. widen the saved column list with header names not seen before (only the
    distinct names reach the driver);
 3. parse the files, binding values by header name and rescuing bad values;
-4. write rows, the batch's file list and the widened column list into a staging
-   folder, then publish the whole batch with one rename to ``b<batch id>``.
+4. save the widened column list, write rows and the batch's file list into a staging
+   folder, then publish the batch with one rename to ``b<batch id>``; the column list
+   counts from then on.
 
 A replayed batch finds its folder already published and does nothing; a batch
 that failed before the rename leaves only an ignored staging folder. Silver and
@@ -31,10 +32,6 @@ from silverline.operators import landing as L
 from silverline.sources.raw import ARRIVAL_SCHEMA, landed_lines_stream
 from silverline.sources.tables import list_children, path_exists, rename_path
 
-# Largest number of paths in one batch that is broadcast to look up the seen-path
-# registry; bigger batches use a shuffled join.
-BROADCAST_PATH_LIMIT = 1_000_000
-
 BRONZE = "orders_autoloader_bronze"
 SILVER = "orders_autoloader_silver"
 RESCUED = "orders_autoloader_rescued"
@@ -50,13 +47,17 @@ class LandingIngest:
     """Landing tables kept under one state folder.
 
     ``state_dir`` holds the checkpoints, the published batches (rows, file
-    lists, column lists) and the silver and rescued tables. A full refresh is a
-    new ``state_dir``.
+    lists) and the silver and rescued tables. Column lists and checkpoints can be
+    kept elsewhere with ``schema_dir`` and ``checkpoint_dir``. A full refresh is a
+    new ``state_dir`` (and new ones of these).
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, max_files_per_trigger: int | None = None):
+    def __init__(self, spark: SparkSession, state_dir: str, max_files_per_trigger: int | None = None,
+                 schema_dir: str | None = None, checkpoint_dir: str | None = None):
         self.spark = spark
         self.root = state_dir.rstrip("/")
+        self.schemas = (schema_dir or f"{self.root}/schemas").rstrip("/")
+        self.checkpoints = (checkpoint_dir or f"{self.root}/checkpoints").rstrip("/")
         self.batches = f"{self.root}/batches"
         self.max_files = max_files_per_trigger
 
@@ -69,7 +70,7 @@ class LandingIngest:
         pub = self._published()
         if not pub:
             return list(L.DECLARED_COLUMNS)
-        row = self.spark.read.schema("columns string").json(f"{self.batches}/{pub[-1]}/schema").first()
+        row = self.spark.read.schema("columns string").json(f"{self.schemas}/{pub[-1]}").first()
         return json.loads(row["columns"])
 
     def stored_schema(self) -> str:
@@ -107,12 +108,9 @@ class LandingIngest:
         seen = self.seen_files()
         if seen is None:
             return None
-        if paths.count() <= BROADCAST_PATH_LIMIT:
-            # the batch's paths are few: look them up without shuffling the registry
-            paths = F.broadcast(paths)
         return seen.select("file_path").join(paths, "file_path", "left_semi")
 
-    def _stage_contents(self, batch: DataFrame, staging: str) -> None:
+    def _stage_contents(self, batch: DataFrame, staging: str, name: str) -> None:
         """Arrival records with whole contents: earliest arrival per path, then parse."""
         files = L.first_arrivals(batch).persist()
         already = self._unseen(files.select("file_path"))
@@ -124,11 +122,11 @@ class LandingIngest:
             columns = L.widen_columns(self.columns(), files)
             L.parse_files(files, columns, self._stamp(), keep_file=True).write.parquet(f"{staging}/rows")
             L.file_summaries(files).write.parquet(f"{staging}/files")
-            self._write_columns(columns, staging)
+            self._write_columns(columns, name)
         finally:
             files.unpersist()
 
-    def _stage_lines(self, batch: DataFrame, staging: str) -> None:
+    def _stage_lines(self, batch: DataFrame, staging: str, name: str) -> None:
         """Lines of landed files read by a splittable scan: headers from split 0, then parse."""
         numbered = L.number_lines(batch).persist()
         try:
@@ -140,7 +138,7 @@ class LandingIngest:
             columns = L.widen_columns(self.columns(), headers)
             L.parse_lines(numbered, headers, columns, self._stamp(), keep_file=True).write.parquet(f"{staging}/rows")
             L.line_file_summaries(numbered, headers).write.parquet(f"{staging}/files")
-            self._write_columns(columns, staging)
+            self._write_columns(columns, name)
             headers.unpersist()
         finally:
             numbered.unpersist()
@@ -148,19 +146,21 @@ class LandingIngest:
     def _stamp(self):
         return F.lit(self._run_started).cast("timestamp")
 
-    def _write_columns(self, columns: list[str], staging: str) -> None:
+    def _write_columns(self, columns: list[str], name: str) -> None:
+        """Save the column list of a batch; a repeated batch finds the same columns and adds an equal row."""
         (self.spark.createDataFrame([(json.dumps(columns),)], "columns string")
-         .coalesce(1).write.json(f"{staging}/schema"))
+         .coalesce(1).write.mode("append").json(f"{self.schemas}/{name}"))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.batches}/b{batch_id:012d}"
+        name = f"b{batch_id:012d}"
+        target = f"{self.batches}/{name}"
         if path_exists(self.spark, target):
             return
         staging = f"{self.batches}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
         if self._source_format == "csv":
-            self._stage_lines(batch, staging)
+            self._stage_lines(batch, staging, name)
         else:
-            self._stage_contents(batch, staging)
+            self._stage_contents(batch, staging, name)
         if not rename_path(self.spark, staging, target) and not path_exists(self.spark, target):
             raise RuntimeError(f"could not publish landing batch {batch_id}")
 
@@ -178,7 +178,7 @@ class LandingIngest:
         q = (
             self._arrivals(source_path, base_path, source_format).writeStream
             .foreachBatch(self._process)
-            .option("checkpointLocation", f"{self.root}/checkpoints/ingest")
+            .option("checkpointLocation", f"{self.checkpoints}/ingest")
             .trigger(availableNow=True)
             .start()
         )
@@ -190,7 +190,7 @@ class LandingIngest:
         return (
             src.filter(keep).writeStream.format("parquet")
             .option("path", f"{self.root}/tables/{name}")
-            .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
+            .option("checkpointLocation", f"{self.checkpoints}/{name}")
             .trigger(availableNow=True)
             .start()
         )

@@ -311,8 +311,21 @@ EVENT = ("event_id string, timestamp timestamp, event_type string, level string,
          "origin struct<pipeline_name: string, update_id: string, flow_name: string>, details string, message string")
 
 
+def test_change_state_over_many_batches(spark):
+    from silverline.session import scratch_dir
+    from silverline.streaming.cdc import BATCHES_PER_FULL_STATE, CdcIncremental
+
+    job = CdcIncremental(spark, scratch_dir(spark, "test-many-batches"))
+    for k in range(BATCHES_PER_FULL_STATE + 2):  # key 1 changes in every batch, each batch brings a key of its own
+        job._merge(spark.createDataFrame([(1, f"v{k}", "Oslo", None, "UPDATE", k), (100 + k, "n", "Oslo", None, "INSERT", 1)],
+                                         FEED).coalesce(1), k)
+    assert len(job._state_paths()) == 3
+    state = {r["customer_id"]: r["customer_name"] for r in job.state().collect()}
+    assert state == {1: f"v{BATCHES_PER_FULL_STATE + 1}"} | {100 + k: "n" for k in range(BATCHES_PER_FULL_STATE + 2)}
+
+
 def test_quality_alerts_and_outbox(spark, tmp_path):
-    from silverline.operators.alerts import push_alerts, quality_alerts
+    from silverline.operators.alerts import contract_alerts, push_alerts, quality_alerts
     from silverline.operators.runlog import parse_events
 
     t = dt.datetime(2025, 1, 1, 8)
@@ -355,6 +368,10 @@ def test_quality_alerts_and_outbox(spark, tmp_path):
         ("run_failed", "r3", None, "finance"),
     ]
     assert alerts.filter("raised_at IS NULL").count() == 0
+    checks = spark.createDataFrame([("orders_silver", "no refunds", False), ("orders_silver", "has rows", True)],
+                                   "table_name string, detail string, passed boolean")
+    assert [(r["alert_type"], r["owner"], r["detail"]) for r in contract_alerts(checks, contracts).collect()] == [
+        ("contract_broken", "finance", "no refunds")]
     outbox = str(tmp_path / "outbox")
     push_alerts(alerts, outbox)
     push_alerts(alerts, outbox)
