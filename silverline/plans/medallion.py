@@ -175,7 +175,7 @@ class MedallionJob:
 
         started = F.lit(dt.datetime.now(dt.timezone.utc))
         for entity in ENTITIES:
-            bronze = plan.bronze(entity, keep_line=True).withColumn("_ingested_at", started)
+            bronze = plan.bronze(entity, keep_line=self.sources.keep_lines).withColumn("_ingested_at", started)
             paths[f"{entity}_bronze"] = self.store.write(f"{entity}_bronze", bronze, run_id)
         judged = {entity: plan.judged(entity, read(paths[f"{entity}_bronze"])) for entity in ENTITIES}
 

@@ -40,6 +40,7 @@ class SourceSet:
     """Named access to the input tables of one source folder."""
 
     feed_format = "parquet"
+    keep_lines = False
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -64,6 +65,7 @@ class CsvFolder:
     """
 
     feed_format = "csv"
+    keep_lines = True  # tables built from files keep each row's line number
 
     def __init__(self, spark: SparkSession, root: str, rules: DataFrame):
         self.spark = spark
