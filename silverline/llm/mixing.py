@@ -26,6 +26,8 @@ SAMPLE_ROWS = 6_000
 LEAST_DOCS = 5
 #: Pull of each rate towards 1, against the squared error of the domain shares.
 PULL = 0.001
+#: A domain with a smaller share of all tokens counts as if it had this one, so that the pull does not outweigh it.
+LEAST_WEIGHT = 0.05
 #: From the higher rate on a document is kept for sure, up to the lower one it is left out.
 SURE_RATE, NO_RATE = 0.8, 0.05
 
@@ -168,8 +170,9 @@ def mix_to_targets(predicted: DataFrame, domains: list[str], shares: Mapping[str
     """``predicted`` with a non-negative ``rate`` for each document.
 
     Rates make the expected tokens of each domain meet ``shares`` of ``tokens``;
-    a domain without a share gets none. ``tokens`` defaults to the largest total that
-    needs no domain more than once. Among equal solutions, rates near 1 win. The
+    a domain without a share gets none. Without ``tokens`` the domain with the largest
+    share is used whole and sets the total; the others get their share of it at most,
+    and a scarce one falls short. Among equal solutions, rates near 1 win. The
     input should be a stored table, since each step reads it. Without any tokens all
     rates are 1.
     """
@@ -192,10 +195,13 @@ def mix_to_targets(predicted: DataFrame, domains: list[str], shares: Mapping[str
     slopes: list[np.ndarray] = []
     if whole > 0 and wanted.sum() > 0:
         if tokens is None:
-            tokens = float((all_tokens[wanted > 0] / wanted[wanted > 0]).min())
-        target = wanted * tokens / whole
+            main = max(range(len(domains)), key=lambda k: (wanted[k], all_tokens[k]))
+            target = np.minimum(wanted * all_tokens[main] / wanted[main], all_tokens) / whole
+        else:
+            target = wanted * tokens / whole
+        weight = LEAST_WEIGHT / np.clip(all_tokens / whole, 1e-12, LEAST_WEIGHT)
         for _ in range(steps):
-            slope = totals(slopes) / whole - target
+            slope = weight * (totals(slopes) / whole - target)
             slopes.append(slope)
             if len(slopes) > 1 and np.abs(slopes[-1] - slopes[-2]).max() < 1e-5:
                 break

@@ -55,7 +55,7 @@ def label_domains(spark: SparkSession, source_dir: str) -> DataFrame:
         "case when toxic = 1 then 'toxic' when quality = 1 then 'good' when quality = 0 then 'poor' end").alias("domain"))
 
 
-#: Token shares of the training mix.
+#: Token shares of the training mix; good text is used whole, poor text up to its share.
 MIX = {"good": 0.95, "poor": 0.05, "toxic": 0.0}
 
 
@@ -67,7 +67,7 @@ def mixing_rates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rate of every document for a mix of 95 % good and 5 % poor text without toxic text."""
+    """Rate of every document for a mix of all good text and up to 5 % poor text, without toxic text."""
     return mixing_rates(spark, _table(spark, source_dir, "documents"), source_dir)
 
 

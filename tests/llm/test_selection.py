@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from silverline.llm.mixing import draw_by_rate, fit_domains, mix_to_targets, predict_domains
 from silverline.llm.sharding import balanced_shards, equal_text_links, shard_documents
 from tests.llm.corpus import documents, sentence, texts
@@ -54,6 +56,18 @@ def test_mix_meets_targets(spark):
     assert sum(k in kept for k in bad) <= 0.03 * len(bad)
 
 
+@pytest.mark.parametrize("n_poor", [2, 20])
+def test_scarce_domains_do_not_shrink_the_main_one(spark, n_poor):
+    """0.1 % and 1 % of poor text, and as much toxic text."""
+    chances = {"good": [0.998, 0.001, 0.001], "poor": [0.04, 0.95, 0.01], "toxic": [0.04, 0.01, 0.95]}
+    kinds = ["poor"] * n_poor + ["toxic"] * n_poor + ["good"] * (2000 - 2 * n_poor)
+    predicted = spark.createDataFrame([(k, 100, chances[kind]) for k, kind in enumerate(kinds)],
+                                      "doc_id bigint, n_tokens bigint, posteriors array<double>")
+    rated = mix_to_targets(predicted, list(chances), {"good": 0.95, "poor": 0.05})
+    kept = [kinds[r.doc_id] for r in draw_by_rate(predicted, rated).collect()]
+    assert (kept.count("good"), kept.count("poor"), kept.count("toxic")) == (2000 - 2 * n_poor, n_poor, 0)
+
+
 def test_mix_without_labels_or_rows(spark):
     docs = documents(spark)
     nothing = spark.createDataFrame([], "id bigint, domain string")
