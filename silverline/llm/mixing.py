@@ -97,19 +97,31 @@ class DomainModel:
                 parts[k] -= 0.1 * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-8)
 
 
+def _even_shares(counts: Mapping[str, int], rows: int) -> dict[str, float]:
+    """Share of each domain to draw for about ``rows`` rows: small domains whole, the others evenly."""
+    shares, left = {}, float(rows)
+    for k, (domain, n) in enumerate(sorted(counts.items(), key=lambda c: c[1])):
+        shares[domain] = min(1.0, left / (len(counts) - k) / n)
+        left -= shares[domain] * n
+    return shares
+
+
 def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 sample_rows: int = SAMPLE_ROWS) -> DomainModel:
     """A classifier of the domains in ``labelled``, whose columns are (id, domain).
 
     It is fitted on about ``sample_rows`` labelled documents, drawn by a hash of the
-    id. Rows with a NULL are left out. With nothing labelled there is one domain, ''.
+    id, as many of each domain as of the others if there are enough. The bias is then
+    set to the true shares of the domains. Rows with a NULL are left out. With nothing
+    labelled there is one domain, ''.
     """
     shared_dir(docs.sparkSession)
     labelled = labelled.toDF("id", "domain").where("id is not null and domain is not null")
-    counts = labelled.groupBy("domain").count().collect()
-    total = sum(r[1] for r in counts)
-    domains = sorted(str(r[0]) for r in counts) or [""]
-    drawn = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < sample_rows / max(total, 1) * (1 << 40))
+    counts = {str(r[0]): r[1] for r in labelled.groupBy("domain").count().collect()}
+    domains = sorted(counts) or [""]
+    drawn_share = _even_shares(counts, sample_rows)
+    share = F.create_map(*[F.lit(x) for pair in drawn_share.items() for x in pair]) if counts else F.create_map(F.lit(""), F.lit(0.0))
+    drawn = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < share[F.col("domain").cast("string")] * (1 << 40))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
         F.broadcast(drawn), "id").select("domain", "text")
 
@@ -135,6 +147,7 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", te
     row, code = model.known(np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets))
     truth = np.array([[float(r[0] == d) for d in domains] for r in sample])
     model.fit(np.array([r[1] for r in sample]), row, code, truth)
+    model.bias -= np.log([drawn_share[d] for d in domains])
     return model
 
 

@@ -69,6 +69,18 @@ def test_scarce_domains_do_not_shrink_the_main_one(spark, n_poor):
 
 
 def test_mix_without_labels_or_rows(spark):
+def test_rare_domain_is_recognised(spark):
+    """1 % of the labels are toxic, and the sample is far smaller than the table."""
+    rng = random.Random(3)
+    toxic = set(range(0, 6000, 100))
+    docs = documents(spark, [f"{sentence(rng, 20)} {'awful nasty' if k in toxic else ''}" for k in range(6000)])
+    labelled = docs.selectExpr("doc_id", "if(doc_id % 100 = 0, 'toxic', 'good')")
+    model = fit_domains(docs, labelled, sample_rows=300)
+    predicted = predict_domains(docs, model).checkpoint()
+    kept = {r.doc_id for r in draw_by_rate(docs, mix_to_targets(predicted, model.domains, {"good": 1.0})).collect()}
+    assert len(kept & toxic) <= 1 and len(kept - toxic) >= 5930
+
+
     docs = documents(spark)
     nothing = spark.createDataFrame([], "id bigint, domain string")
     model = fit_domains(docs, nothing)
