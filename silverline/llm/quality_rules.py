@@ -9,6 +9,7 @@ junk, such as shouted text, tables or symbol runs.
 from __future__ import annotations
 
 from functools import reduce
+from math import log2, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ COMMON_WORDS = (
     "el", "los", "las", "y", "en", "por", "con", "para", "una", "de",
 )
 
-#: Distances up to these count as typical.
+#: Distances up to these count as typical; word distances have stricter limits where a language uses the common words.
 CHAR_LIMIT, WORD_LIMIT = 0.3, 0.6
+#: A language with a smaller share of common words is not judged by their absence.
+LEAST_COMMON = 0.05
 #: Shorter texts are not compared: their shares are too uncertain.
 LEAST_CHARS, LEAST_WORDS = 200, 50
 
@@ -113,13 +116,35 @@ def language_references(statistics: DataFrame) -> dict[str, dict[str, list[float
     return found
 
 
+def word_limits(statistics: DataFrame, references: dict[str, dict[str, list[float]]]) -> dict[str, float]:
+    """Largest typical word distance of each language that uses the common words.
+
+    It lies three quartile ranges above the upper quartile of the language's own long
+    documents, but always below the distance of a text without any common word, and not
+    far below it, since short texts vary more than long ones.
+    """
+    judged = {lang: r["word_shares"] for lang, r in references.items() if 1 - r["word_shares"][-1] >= LEAST_COMMON}
+    if not judged:
+        return {}
+    own = F.coalesce(*[F.when(F.col("lang") == lang, _distance("word_shares", shares)) for lang, shares in judged.items()])
+    long = statistics.where((F.col("n_words") >= LEAST_WORDS) & (F.col("n_chars") >= LEAST_CHARS) & F.col("lang").isin(*judged))
+    limits = {}
+    for lang, (low, high) in long.groupBy("lang").agg(F.percentile_approx(own, [0.25, 0.75])).collect():
+        rest = judged[lang][-1]
+        middle = (1 + rest) / 2
+        without = sqrt((1 - rest - log2(middle) + (rest * log2(rest / middle) if rest > 0 else 0.0)) / 2)
+        limits[lang] = min(max(high + 3 * (high - low), 0.75 * without), 0.95 * without)
+    return limits
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``text_statistics`` with base_failed, the least distances to any language, and kept.
 
     ``base_failed`` marks texts under 50 words, or with over half of their words
     repeated. ``kept`` is false for those and for texts that are far from the typical
-    text of every language. Short texts and tables without language labels are not
-    compared and have NULL distances. Statistics are stored in the session's shared
+    text of every language. A language that hardly uses the common words vouches only for
+    the words of its own and of unlabelled texts. Short texts and tables without language
+    labels are not compared and have NULL distances. Statistics are stored in the session's shared
     folder, since the averages and the verdicts both read them.
     """
     spark = docs.sparkSession
@@ -128,15 +153,22 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "*", _shares("char_counts", "n_chars").alias("char_shares"), _shares("word_counts", "n_words").alias("word_shares"),
     ).drop("char_counts", "word_counts").write.parquet(folder)
     stored = spark.read.parquet(folder)
-    references = language_references(stored).values()
+    references = language_references(stored)
+    limits = word_limits(stored, references)
     compared = (F.col("n_words") >= LEAST_WORDS) & (F.col("n_chars") >= LEAST_CHARS)
 
-    def nearest(name: str) -> Column:
-        found = [_distance(name, r[name]) for r in references]
-        return F.when(compared, F.array_min(F.array(*found))) if found else F.lit(None).cast("double")
+    def distances(name: str) -> Column:
+        found = [_distance(name, r[name]) for r in references.values()]
+        return F.when(compared, F.array(*found)) if found else F.lit(None).cast("array<double>")
+
+    def typical_words(k: int, lang: str) -> Column:
+        near = F.get("word_distances", F.lit(k)) <= limits.get(lang, WORD_LIMIT)
+        return near if lang in limits else near & F.coalesce(F.col("lang") == lang, F.lit(True))
 
-    judged = stored.select("*", nearest("char_shares").alias("char_distance"), nearest("word_shares").alias("word_distance"),
+    judged = stored.select("*", F.array_min(distances("char_shares")).alias("char_distance"),
+                           distances("word_shares").alias("word_distances"),
                            ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"))
-    typical = F.coalesce(F.col("char_distance") <= CHAR_LIMIT, F.lit(True)) & F.coalesce(
-        F.col("word_distance") <= WORD_LIMIT, F.lit(True))
-    return judged.withColumn("kept", ~F.col("base_failed") & typical).drop("char_shares", "word_shares")
+    words = reduce(lambda a, b: a | b, [typical_words(k, lang) for k, lang in enumerate(references)], F.lit(False))
+    typical = F.coalesce(F.col("char_distance") <= CHAR_LIMIT, F.lit(True)) & (F.col("word_distances").isNull() | words)
+    return judged.select("*", F.array_min("word_distances").alias("word_distance"), (~F.col("base_failed") & typical).alias(
+        "kept")).drop("char_shares", "word_shares", "word_distances")

@@ -87,6 +87,17 @@ def test_quality(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
 
+def test_text_without_common_words_is_rejected(spark):
+    """Letters as in the other texts, but only made-up long words, as in a keyword list."""
+    rng = random.Random(4)
+    common = "the of and to in is was that for with".split()
+    names = ["".join(rng.choices(["ka", "lo", "mi", "ter", "su", "na", "vel", "dor", "esh"], k=3)) for _ in range(400)]
+    rows = [" ".join(rng.choice(common if rng.random() < 0.2 else names) for _ in range(150)) for _ in range(60)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate([*rows, " ".join(rng.sample(names, 150))])],
+                                 "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in judge_quality(docs).where("not kept").collect()] == [60]
+
+
 #: Made-up contact data.
 DISGUISED = [
     ("plain ann@mail.example.com.", [("email", "ann@mail.example.com", False)]),
