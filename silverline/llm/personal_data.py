@@ -40,10 +40,17 @@ _SPELLED = re.compile(rf"(?<![a-z])(?:plus[\s,.-]+)?(?:(?:{_DIGIT}|[0-9]+)[\s,.-
 _DIGIT_WORD = re.compile(rf"(?<![a-z])(?:plus(?=[\s,.-]+(?:{_DIGIT}|[0-9]))|{_DIGIT})(?![a-z])", re.I)
 #: Ends of host names that plain words "at" and "dot" are believed with.
 _TOP = "(?:com|org|net|edu|gov|info|io|co|uk|eu|us|de|fr|es)"
+#: Words before "dot" that speak of a dot, not of a host.
+_NO_HOST = "(?:an?|the|this|that|each|every|any|one|no|my|your|his|her|its|our|their|which|what|some|another)"
+#: A plain "at" with a host that ends in two letters, such as a country's.
+_ADDRESS = re.compile(
+    rf"(?<=[a-z0-9])\s+at\s+(?!{_NO_HOST}\s)[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+[a-z]{{2}}(?![a-z0-9-])", re.I)
+_PLAIN_SIGN = re.compile(r"\s+(?:at|dot)\s+", re.I)
 _SIGN = re.compile(
     r"\s*[\[({<]\s*(?:at|dot)\s*[\])}>]\s*"
     rf"|(?<=[a-z0-9])\s+at\s+(?=(?:[a-z0-9-]+\s+dot\s+)+{_TOP}\b|[a-z0-9-]+\s*[\[({{<]\s*dot\b)"
-    rf"|(?<=[a-z0-9])\s+dot\s+(?=(?:[a-z0-9-]+\s+dot\s+)*{_TOP}\b)", re.I)
+    rf"|(?<=[a-z0-9])\s+dot\s+(?=(?:[a-z0-9-]+\s+dot\s+)*{_TOP}\b)"
+    r"|(?<=[0-9])\s+dot\s+(?=[0-9])", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -127,37 +134,55 @@ def _plain_letter(c: str) -> str:
     return LOOK_ALIKES.get(c) or ("-" if "‐" <= c <= "―" else unicodedata.normalize("NFKC", c))
 
 
-def rewrite(text: str) -> Rewritten | None:
-    """The text with its disguises undone, or None if it has none."""
+def _joints(run: re.Match) -> Iterator[tuple[int, int, str]]:
+    """Separators in a run of spelled digits that a plain number would not have, each to become one space."""
+    for m in re.finditer(r"(?<=[a-z0-9])[\s,.-]+(?=[a-z0-9])", run[0], re.I):
+        if m[0] != " " and not (m[0] in ".-" and run[0][m.start() - 1].isdigit() and run[0][m.end()].isdigit()):
+            yield run.start() + m.start(), run.start() + m.end(), " "
+
+
+def _signs(text: str) -> list[tuple[int, int, str]]:
+    """Disguised "at" and "dot" signs with what they stand for."""
+    lower = text.lower()
+    if "dot" not in lower and not re.search(r"[\[({<]\s*at\b", lower):
+        return []
+    found = {m.span() for m in _SIGN.finditer(text)}
+    found |= {m.span() for a in _ADDRESS.finditer(text) for m in _PLAIN_SIGN.finditer(text, a.start(), a.end())}
+    return [(low, high, "." if "dot" in text[low:high].lower() else "@") for low, high in sorted(found)]
+
+
+def rewritings(text: str) -> Iterator[Rewritten]:
+    """The text with its disguises undone; if spelled digits have commas or the like between them, first without those."""
     new = Rewritten(text)
     if not text.isascii():
         found = [(m.start(), m.end(), _plain_letter(m[0])) for m in _FOREIGN.finditer(text)]
         new = new.replace(found) if found else new
-    digits = [(r.start() + m.start(), r.start() + m.end(), DIGIT_WORDS.get(m[0].lower(), "+"))
-              for r in _SPELLED.finditer(new.text) for m in _DIGIT_WORD.finditer(r[0])]
-    if digits:
-        new = new.replace(digits)
-        gaps = [(m.start(), m.end(), "") for m in re.finditer(r"(?<=\+)[\s,.-]+(?=[0-9])", new.text)]
-        new = new.replace(gaps) if gaps else new
-    lower = new.text.lower()
-    if "dot" in lower or re.search(r"[\[({<]\s*at\b", lower):
-        signs = [(m.start(), m.end(), "." if "dot" in m[0].lower() else "@") for m in _SIGN.finditer(new.text)]
-        new = new.replace(signs) if signs else new
-    return new if len(new.starts) > 1 or any(new.whole) else None
+    digits, joints = [], []
+    for run in _SPELLED.finditer(new.text):
+        words = [(run.start() + m.start(), run.start() + m.end(), DIGIT_WORDS.get(m[0].lower(), "+"))
+                 for m in _DIGIT_WORD.finditer(run[0])]
+        digits += words
+        joints += _joints(run) if words else []
+    for spans in ([sorted(digits + joints)] if joints else []) + [digits]:
+        plain = new.replace(spans) if spans else new
+        if spans:
+            gaps = [(m.start(), m.end(), "") for m in re.finditer(r"(?<=\+)[\s,.-]+(?=[0-9])", plain.text)]
+            plain = plain.replace(gaps) if gaps else plain
+        signs = _signs(plain.text)
+        plain = plain.replace(signs) if signs else plain
+        if len(plain.starts) > 1 or any(plain.whole):
+            yield plain
 
 
 def find_spans(text: str) -> list[tuple[int, int, str, bool]]:
     """(start, end, kind, disguised) in order; a disguised one may reach beyond a plain one, never lie inside it."""
-    plain = plain_spans(text)
-    found = [(*s, False) for s in plain]
-    new = rewrite(text)
-    if new is not None:
+    found = [(*s, False) for s in plain_spans(text)]
+    for new in rewritings(text):
         for low, high, kind in plain_spans(new.text):
             start, end = new.source(low, high)
-            if not any(k == kind and a <= start and end <= b for a, b, k in plain):
+            if not any(k == kind and a <= start and end <= b for a, b, k, _ in found):
                 found.append((start, end, kind, True))
-        found.sort(key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
-    return found
+    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

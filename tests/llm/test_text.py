@@ -103,7 +103,13 @@ DISGUISED = [
     ("plain ann@mail.example.com.", [("email", "ann@mail.example.com", False)]),
     ("write to ann.lee (at) example [dot] com now", [("email", "ann.lee (at) example [dot] com", True)]),
     ("it is ann at example dot org", [("email", "ann at example dot org", True)]),
+    ("it is ann at example dot ca", [("email", "ann at example dot ca", True)]),
+    ("or bob at mail dot example dot it, please", [("email", "bob at mail dot example dot it", True)]),
     ("look at the dot on the map", []),
+    ("host 127 dot 0 dot 0 dot 1 is up", [("ip", "127 dot 0 dot 0 dot 1", True)]),
+    ("call plus four, nine, one, five, five, five, zero, one, two, three", [
+        ("phone", "plus four, nine, one, five, five, five, zero, one, two, three", True)]),
+    ("item one, ４111 1111 1111 1111", [("card", "４111 1111 1111 1111", True)]),
     ("аnn@example.com", [("email", "аnn@example.com", True), ("email", "nn@example.com", False)]),
     ("call plus one five five five one two three four five six seven", [
         ("phone", "plus one five five five one two three four five six seven", True)]),
