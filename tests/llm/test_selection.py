@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import identify_language
 from silverline.llm.mixing import draw_by_rate, fit_domains, mix_to_targets, predict_domains
 from silverline.llm.sharding import balanced_shards, equal_text_links, shard_documents
 from tests.llm.corpus import documents, sentence, texts
@@ -68,7 +69,6 @@ def test_scarce_domains_do_not_shrink_the_main_one(spark, n_poor):
     assert (kept.count("good"), kept.count("poor"), kept.count("toxic")) == (2000 - 2 * n_poor, n_poor, 0)
 
 
-def test_mix_without_labels_or_rows(spark):
 def test_rare_domain_is_recognised(spark):
     """1 % of the labels are toxic, and the sample is far smaller than the table."""
     rng = random.Random(3)
@@ -81,9 +81,16 @@ def test_rare_domain_is_recognised(spark):
     assert len(kept & toxic) <= 1 and len(kept - toxic) >= 5930
 
 
+def test_mix_without_labels_or_rows(spark):
     docs = documents(spark)
     nothing = spark.createDataFrame([], "id bigint, domain string")
     model = fit_domains(docs, nothing)
     assert {r.rate for r in mix_to_targets(predict_domains(docs, model), model.domains, {"good": 1.0}).collect()} == {1.0}
     empty = predict_domains(documents(spark, []), model)
     assert mix_to_targets(empty, model.domains, {"": 1.0}).count() == 0
+
+
+def test_unlabelled_corpus_is_kept(spark):
+    docs = documents(spark, ["some text", None, "12 - 34", "", "été"]).selectExpr("doc_id", "text", "cast(null as string) lang")
+    got = identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in got) == [(0, None), (4, None)]
