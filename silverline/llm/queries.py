@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm import (
-    decontamination, language, mixing, near_duplicates, personal_data, quality_rules, repeated_text, scoring, sharding,
-    token_totals,
+    decontamination, filter_audit, language, mixing, near_duplicates, personal_data, piece_codec, quality_rules, repeated_text,
+    scoring, sharding, source_divergence, token_totals,
 )
 from silverline.session import scratch_dir
 
@@ -21,6 +21,13 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"name the file of the vocabulary, or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 def _draw(buckets: int):
     """Stable bucket of a document, from the checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % buckets
@@ -122,10 +129,32 @@ def source_token_totals(spark: SparkSession, source_dir: str, ranks_file: str |
     those by tokens of ``ranks_file``, which defaults to the byte-level vocabulary in the
     folder that the environment variable TOKENIZER_DIR names.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks_file = ranks_file or _tokenizer_file("byte_bpe_50k.tiktoken")
     docs = _table(spark, source_dir, "documents").select("source", "lang", "text")
     words = token_totals.count_tokens(docs)
     ledger = token_totals.TokenTotals(spark, scratch_dir(spark, "token-totals"))
     ledger.commit("words", added=words)
     ledger.commit("byte-pairs", added=token_totals.count_tokens(docs, ranks_file), removed=words)
     return ledger.totals()
+
+
+def document_pieces(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
+    """Token count and checksums of every document's tokens and of the text that they decode to.
+
+    ``model_file`` defaults to the 32,000-piece vocabulary in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or _tokenizer_file("piece_bpe_32k.model")
+    encoded = piece_codec.encode_texts(_table(spark, source_dir, "documents"), model_file)
+    return piece_codec.decode_texts(encoded, model_file).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_word_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the word use of the sources of a language lies apart, and the terms that set each source off."""
+    return source_divergence.compare_sources(_table(spark, source_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five document filters removes per source, for every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
