@@ -23,9 +23,9 @@ _TERM_BYTES[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Tru
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 #: Terms that one task compares at a time, and most numbers in one of its matrices.
-TERMS_PER_GROUP = 1 << 16
+TERMS_PER_GROUP = 1 << 13
 _CELLS = 1 << 20
 
 _SCALE_STEPS = 3  # a share of one is 1000 to this power
@@ -155,9 +155,8 @@ def compare_sources(docs: DataFrame, min_docs: int = 10, top: int = 10, text_col
     split.write.parquet(f"{folder}/split")
     split = spark.read.parquet(f"{folder}/split")
 
-    counts = terms.join(F.broadcast(split), ["digest", "term"], "left").groupBy(
-        "lang", "source", "digest", F.coalesce("part", F.lit(0).cast("bigint")).alias("part")).agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    coded = terms.join(F.broadcast(split), ["digest", "term"], "left").fillna(0, ["part"])
+    counts = coded.groupBy("lang", "source", "digest", "part").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     counts.groupBy("lang", "digest", "part").agg(
         F.collect_list(F.struct("source", "n")).alias("found"), F.sum("docs").alias("docs")).where(
         F.col("docs") >= min_docs).drop("docs").write.parquet(f"{folder}/kept")
@@ -177,9 +176,11 @@ def compare_sources(docs: DataFrame, min_docs: int = 10, top: int = 10, text_col
     place = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = found.where("other is not null").groupBy("lang", "source", F.col("other").alias("item")).agg(F.sum("value").alias("value"))
     pairs = pairs.withColumn("rank", F.row_number().over(place))
-    named = texts.where("term = last").select("digest", F.lit(0).cast("bigint").alias("part"), "term").unionByName(split)
-    best = found.where("other is null").withColumn(
-        "tied", F.rank().over(Window.partitionBy("lang", "source").orderBy(F.desc("value")))).where(F.col("tied") <= top)
+    found.where("other is null").withColumn(
+        "tied", F.rank().over(Window.partitionBy("lang", "source").orderBy(F.desc("value")))).where(
+        F.col("tied") <= top).write.parquet(f"{folder}/best")
+    best = spark.read.parquet(f"{folder}/best").select("lang", "source", "digest", "part", "value")
+    named = coded.join(best.select("digest", "part").distinct(), ["digest", "part"]).select("digest", "part", "term").distinct()
     best = best.join(named, ["digest", "part"]).select("lang", "source", F.col("term").alias("item"), "value").withColumn(
         "rank", F.row_number().over(place)).where(F.col("rank") <= top)
     columns = ["lang", "source", "part", "item", "value", "rank"]
