@@ -36,21 +36,21 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 
 _FOREIGN = re.compile("[" + "".join(LOOK_ALIKES) + "‐-―․①-⑳！-～\U0001d400-\U0001d7ff]")
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_SPELLED = re.compile(rf"(?<![a-z])(?:plus[\s,.-]+)?(?:(?:{_DIGIT}|[0-9]+)[\s,.-]+){{4,}}(?:{_DIGIT}|[0-9]+)(?![a-z])", re.I)
-_DIGIT_WORD = re.compile(rf"(?<![a-z])(?:plus(?=[\s,.-]+(?:{_DIGIT}|[0-9]))|{_DIGIT})(?![a-z])", re.I)
+_SPELLED = re.compile(
+    rf"(?<![a-z0-9])(?:plus[\s,.-]++)?(?:(?:{_DIGIT}|[0-9]++)[\s,.-]++){{4,}}(?:{_DIGIT}|[0-9]++)(?![a-z])", re.I)
+_DIGIT_WORD = re.compile(rf"(?<![a-z])(?:plus(?=[\s,.-]++(?:{_DIGIT}|[0-9]))|{_DIGIT})(?![a-z])", re.I)
+
+_BRACKETED = re.compile(r"[\[({<]\s*+(at|dot)\s*+[\])}>]", re.I)
+_WORD_SIGN = re.compile(r"(?<=[a-z0-9])\s++(at|dot)(?=\s)", re.I)
+_SPACES = re.compile(r"\s*+")
+_HOST_PART = re.compile(r"[a-z0-9-]++", re.I)
 #: Ends of host names that plain words "at" and "dot" are believed with.
-_TOP = "(?:com|org|net|edu|gov|info|io|co|uk|eu|us|de|fr|es)"
+_TOP = re.compile(r"(?:com|org|net|edu|gov|info|io|co|uk|eu|us|de|fr|es)\b", re.I)
+#: With a plain "at", a host may end in any two letters, such as a country's.
+_TWO_LETTERS = re.compile(r"[a-z]{2}(?![a-z0-9-])", re.I)
 #: Words before "dot" that speak of a dot, not of a host.
-_NO_HOST = "(?:an?|the|this|that|each|every|any|one|no|my|your|his|her|its|our|their|which|what|some|another)"
-#: A plain "at" with a host that ends in two letters, such as a country's.
-_ADDRESS = re.compile(
-    rf"(?<=[a-z0-9])\s+at\s+(?!{_NO_HOST}\s)[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*\s+dot\s+[a-z]{{2}}(?![a-z0-9-])", re.I)
-_PLAIN_SIGN = re.compile(r"\s+(?:at|dot)\s+", re.I)
-_SIGN = re.compile(
-    r"\s*[\[({<]\s*(?:at|dot)\s*[\])}>]\s*"
-    rf"|(?<=[a-z0-9])\s+at\s+(?=(?:[a-z0-9-]+\s+dot\s+)+{_TOP}\b|[a-z0-9-]+\s*[\[({{<]\s*dot\b)"
-    rf"|(?<=[a-z0-9])\s+dot\s+(?=(?:[a-z0-9-]+\s+dot\s+)*{_TOP}\b)"
-    r"|(?<=[0-9])\s+dot\s+(?=[0-9])", re.I)
+_NO_HOST = re.compile(r"(?:an?|the|this|that|each|every|any|one|no|my|your|his|her|its|our|their|which|what|some|another)\s", re.I)
+_BRACKETED_DOT = re.compile(r"\s*+[\[({<]\s*+dot\b", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -141,14 +141,51 @@ def _joints(run: re.Match) -> Iterator[tuple[int, int, str]]:
             yield run.start() + m.start(), run.start() + m.end(), " "
 
 
+def _word_signs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Plain words "at" and "dot" that stand in an address, or a "dot" between numbers.
+
+    Each one is judged from what follows it, so they are gone through from the last to the first.
+    """
+    signs = [(m.start(), _SPACES.match(text, m.end()).end(), m[1].lower()) for m in _WORD_SIGN.finditer(text)]
+    believed = set()
+    #: where the sign after this one starts, whether its host ends well, and its last "dot" before two letters
+    next_start, ends_well, last_short = -1, False, None
+    for k in range(len(signs) - 1, -1, -1):
+        start, end, word = signs[k]
+        part = _HOST_PART.match(text, end)
+        joined = part is not None and part.end() == next_start
+        ends_well, last_short = joined and ends_well, last_short if joined else None
+        if word == "at":
+            if ends_well or part and _BRACKETED_DOT.match(text, part.end()):
+                believed.add(k)
+            if last_short is not None and not _NO_HOST.match(text, end):
+                believed.update(range(k, last_short + 1))
+            next_start = -1
+            continue
+        ends_well = ends_well or _TOP.match(text, end) is not None
+        if last_short is None and _TWO_LETTERS.match(text, end):
+            last_short = k
+        if ends_well or text[start - 1].isdecimal() and text[end:end + 1].isdecimal():
+            believed.add(k)
+        next_start = start
+    for k in sorted(believed):
+        yield signs[k]
+
+
 def _signs(text: str) -> list[tuple[int, int, str]]:
-    """Disguised "at" and "dot" signs with what they stand for."""
-    lower = text.lower()
-    if "dot" not in lower and not re.search(r"[\[({<]\s*at\b", lower):
-        return []
-    found = {m.span() for m in _SIGN.finditer(text)}
-    found |= {m.span() for a in _ADDRESS.finditer(text) for m in _PLAIN_SIGN.finditer(text, a.start(), a.end())}
-    return [(low, high, "." if "dot" in text[low:high].lower() else "@") for low, high in sorted(found)]
+    """Disguised "at" and "dot" signs, with the spaces around them and what they stand for."""
+    found = list(_word_signs(text))
+    for m in _BRACKETED.finditer(text):
+        start = m.start()
+        while start and text[start - 1].isspace():
+            start -= 1
+        found.append((start, _SPACES.match(text, m.end()).end(), m[1].lower()))
+    apart, at = [], 0
+    for start, end, word in sorted(found):
+        if start >= at:
+            apart.append((start, end, "@" if word == "at" else "."))
+            at = end
+    return apart
 
 
 def rewritings(text: str) -> Iterator[Rewritten]:
@@ -177,14 +214,25 @@ def rewritings(text: str) -> Iterator[Rewritten]:
 def find_spans(text: str) -> list[tuple[int, int, str, bool]]:
     """(start, end, kind, disguised) in order; a disguised one may reach beyond a plain one, never lie inside it."""
     found = [(*s, False) for s in plain_spans(text)]
+    layers = [_by_kind(found)]
     for new in rewritings(text):
-        for low, high, kind in plain_spans(new.text):
-            start, end = new.source(low, high)
-            if not any(k == kind and a <= start and end <= b for a, b, k, _ in found):
-                found.append((start, end, kind, True))
+        spans = [(*new.source(low, high), kind, True) for low, high, kind in plain_spans(new.text)]
+        spans = [s for s in spans if not any(_covered(layer[s[2]], s[0], s[1]) for layer in layers)]
+        found += spans
+        layers.append(_by_kind(spans))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
+def _by_kind(spans: list[tuple[int, int, str, bool]]) -> dict[str, list[tuple[int, int]]]:
+    return {kind: [s[:2] for s in spans if s[2] == kind] for kind in KINDS}
+
+
+def _covered(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of these ascending, disjoint spans holds all of [start, end)."""
+    k = bisect_right(spans, start, key=lambda s: s[0]) - 1
+    return k >= 0 and end <= spans[k][1]
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id and spans, an array of (kind, start, end, disguised) in text order.
 

@@ -79,63 +79,62 @@ def score_documents(docs: DataFrame, learn: str = "true", id_col: str = "doc_id"
     def score(row, counts):
         ids, learned, texts = unpack(row)
         tokens, bounds = _tokens(texts)
-        grams = _ngrams(tokens, bounds, order)
-        code = [np.unique(g, return_inverse=True)[1] for g in grams]
-        seen = [counts[n + 1][c] for n, c in enumerate(code)]
-        base = np.log10((seen[0] + 0.1) / (total + 0.1 * (distinct + 1)))
-        known = np.concatenate(([0], np.cumsum(seen[0] > 0)))
-        ends = counts[1][np.searchsorted(np.unique(tokens), _END)]
-        found = _traverse(code, seen, bounds, int(ends), total, unknown, backoff)
+        grams = [np.unique(g, return_index=True, return_inverse=True)[1:] for g in _ngrams(tokens, bounds, order)]
+        words, known = grams[0][1], counts[1] > 0
+        base = np.log10((counts[1] + 0.1) / (total + 0.1 * (distinct + 1)))[words]
+        known = np.concatenate(([0], np.cumsum(known[words])))
+        ends = counts[1][words[bounds[1] - 1]]
+        arcs, costs, depths = _automaton(grams, [counts[n] for n in range(1, order + 1)], bounds, int(ends), total, unknown, backoff)
         return pa.table({
             "id": ids, "learned": learned, "n_tokens": np.diff(bounds), "n_known": known[bounds[1:]] - known[bounds[:-1]],
-            "train_tokens": np.full(len(ids), int(total)), "base_score": np.add.reduceat(base, bounds[:-1]), "score": found})
+            "train_tokens": np.full(len(ids), int(total)), "base_score": np.add.reduceat(base, bounds[:-1]),
+            "score": _traverse(arcs, costs, depths, bounds, order - 1 if ends else 0)})
 
     return with_replies(packs, replies, score, "id bigint, learned boolean, n_tokens bigint, n_known bigint, "
                         "train_tokens bigint, base_score double, score double").withColumnRenamed("id", id_col)
 
 
-def _traverse(code, seen, bounds, n_texts: int, total: float, unknown: float, backoff: dict[int, float]) -> list[float]:
-    """Builds the automaton that these texts can reach, and runs each text through it.
+_NO_ARC = 1.0
 
-    State 0 has no history; other states are seen n-grams. ``arcs`` maps state and word
-    to the log probability and the next state.
+
+def _automaton(grams, seen, bounds, n_texts: int, total: float, unknown: float, backoff: dict[int, float]):
+    """The part of the automaton that these texts can reach: (arcs, costs, depths).
+
+    A state is a seen n-gram, found by its length and by the token that it ends at.
+    ``arcs[d]`` is, for each token, the log probability of the arc that reads it in the state of
+    length d, or _NO_ARC; ``costs[d]`` is what the failure arc to the next shorter state
+    costs, and ``depths`` the length of the state that a token leads to. Each distinct
+    n-gram is worked out once, at its first place.
     """
-    order, n = len(code), len(code[0])
-    n_words = int(code[0].max()) + 1
-    starts = np.zeros(n, dtype=bool)
+    starts = np.zeros(int(bounds[-1]), dtype=bool)
     starts[bounds[:-1]] = True
-    offsets = np.concatenate(([1], 1 + np.cumsum([int(c.max()) + 1 for c in code])))
-    begin = int(offsets[order - 1])
-    # the state after each token, for each length of history that was seen
-    after = [np.zeros(n, np.int64)] + [np.where(seen[k] > 0, offsets[k] + code[k], 0) for k in range(order - 1)]
-    deepest = after[0]
-    for states in after[1:]:
-        deepest = np.where(states > 0, states, deepest)
+    code = [c for _, c in grams]
     chance = np.where(seen[0] > 0, (1 - unknown) * seen[0] / max(total, 1), unknown)
-    arcs = dict(zip(code[0].tolist(), zip(np.log10(chance).tolist(), deepest.tolist())))
-    fail, cost = {}, {}
-    for k in range(1, order):
-        before = np.where(starts, begin if k == 1 else 0, np.concatenate(([0], after[k][:-1])))
-        held = np.where(starts, n_texts, np.concatenate(([0], seen[k - 1][:-1])))
-        share = backoff[k + 1]
-        chance = np.where(held > 0, (1 - share) * seen[k] / np.maximum(held, 1) + share * chance, chance)
-        own = (seen[k] > 0) & (before > 0)
-        arcs.update(zip((before[own] * n_words + code[0][own]).tolist(), zip(np.log10(chance[own]).tolist(), deepest[own].tolist())))
-        shorter = np.where(starts, 0, np.concatenate(([0], after[k - 1][:-1])))
-        states = np.flatnonzero(before > 0)
-        fail.update(zip(before[states].tolist(), shorter[states].tolist()))
-        cost.update(dict.fromkeys(before[states].tolist(), float(np.log10(share))))
-    words, found = code[0].tolist(), []
-    first = begin if n_texts and order > 1 else 0
+    arcs, costs = [np.log10(chance)[code[0]].tolist()], [0.0]
+    depths = np.zeros(len(starts), np.int64)
+    for k in range(1, len(grams)):
+        depths = np.where(seen[k - 1][code[k - 1]] > 0, k, depths)
+        at, share = grams[k][0], backoff[k + 1]
+        held = np.where(starts[at], n_texts, seen[k - 1][code[k - 1][at - 1]])
+        shorter = chance[code[k - 1][at]]
+        chance = np.where(held > 0, (1 - share) * seen[k] / np.maximum(held, 1) + share * shorter, shorter)
+        arcs.append(np.where(seen[k] > 0, np.log10(chance), _NO_ARC)[code[k]].tolist())
+        costs.append(float(np.log10(share)))
+    return arcs, costs, depths.tolist()
+
+
+def _traverse(arcs: list[list[float]], costs: list[float], depths: list[int], bounds: np.ndarray, first: int) -> list[float]:
+    """Runs each text through the automaton once, from left to right; ``first`` is the length of the begin state."""
+    found = []
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        state, score = first, 0.0
-        for word in words[a:b]:
-            arc = arcs.get(state * n_words + word)
-            while arc is None:
-                score += cost[state]
-                state = fail[state]
-                arc = arcs.get(state * n_words + word)
-            score += arc[0]
-            state = arc[1]
+        depth, score = first, 0.0
+        for k in range(a, b):
+            weight = arcs[depth][k]
+            while weight > 0:
+                score += costs[depth]
+                depth -= 1
+                weight = arcs[depth][k]
+            score += weight
+            depth = depths[k]
         found.append(score)
     return found

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -36,17 +37,45 @@ def test_scores(spark, pack_bytes):
         assert r.score <= 0
 
 
-def test_next_token_chances_sum_to_one(spark):
-    """Two-token texts over the whole vocabulary, an unknown word included."""
-    learned = ["a b", "a c", "b b a", "a b c", "d"]
-    asked = [w for w in ("a", "b", "c", "d", "new")]
-    scores = {r.doc_id: r.score for r in score_documents(
-        documents(spark, learned + [None] + asked + [f"a {w}" for w in asked]), learn="doc_id < 5").collect()}
-    # chance of each word after "a", from texts that differ in that word alone, times the chance of ending after it
-    longer = {r.doc_id: r.score for r in score_documents(
-        documents(spark, learned + [f"{w}" for w in asked]), learn="doc_id < 5").collect()}
-    assert all(math.isclose(scores[6 + k], longer[5 + k], rel_tol=1e-9) for k in range(5))
-    assert scores[6] > scores[10]
+class PlainModel:
+    """The smoothed model worked out from lists of words."""
+
+    def __init__(self, learned: list[list[str]], order: int):
+        self.order, self.texts = order, [["<"] * (order - 1) + t + [">"] for t in learned]
+        self.counts = [Counter(tuple(t[k - n + 1:k + 1]) for t in self.texts for k in range(order - 1, len(t))) for n in range(1, order + 1)]
+        self.total = sum(self.counts[0].values())
+        once = [sum(v == 1 for v in c.values()) for c in self.counts]
+        self.unknown = (once[0] + 0.5) / (self.total + 1)
+        self.share = [min(0.95, max(0.05, k / self.total)) for k in once]
+
+    def chance(self, history: tuple[str, ...], word: str) -> float:
+        if not history:
+            n = self.counts[0][(word,)]
+            return (1 - self.unknown) * n / self.total if n else self.unknown
+        shorter = self.chance(history[1:], word)
+        held = len(self.texts) if set(history) == {"<"} else self.counts[len(history) - 1][history]
+        share = self.share[len(history)]
+        return (1 - share) * self.counts[len(history)][(*history, word)] / held + share * shorter if held else shorter
+
+    def score(self, text: list[str]) -> float:
+        words = ["<"] * (self.order - 1) + text + [">"]
+        return sum(math.log10(self.chance(tuple(words[k - self.order + 1:k]), words[k])) for k in range(self.order - 1, len(words)))
+
+
+@pytest.mark.parametrize("order, pack_bytes", [(1, 50), (2, 50), (2, 1 << 20), (3, 200)])
+def test_scores_of_the_plain_model(spark, order, pack_bytes):
+    rng = random.Random(order)
+    rows = [" ".join(rng.choices("a b c d e f".split(), [8, 5, 3, 2, 1, 1], k=rng.randint(0, 12))) for _ in range(60)]
+    rows += ["new a b", "a new new b c", "new", None]
+    split = [(t or "").split() for t in rows]
+    model = PlainModel(split[:40], order)
+    histories = {("<",) * (order - 1)} | {tuple(t[k:k + order - 1]) for t in split for k in range(len(t) - order + 2)}
+    for history in histories:  # one over all known words, the end and the unknown word
+        assert math.isclose(sum(model.chance(history, w) for w in [*(w for w, in model.counts[0]), "new"]), 1, rel_tol=1e-9)
+    got = score_documents(documents(spark, rows), learn="doc_id < 40", order=order, pack_bytes=pack_bytes).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert math.isclose(r.score, model.score(split[r.doc_id]), rel_tol=1e-9), rows[r.doc_id]
 
 
 def test_scores_without_learning_rows(spark):
@@ -124,6 +153,36 @@ def test_personal_data(text, expected):
     assert [(kind, text[a:b], hidden) for a, b, kind, hidden in find_spans(text)] == expected
 
 
+@pytest.mark.parametrize("text", [
+    "7" * 5_000_000, "x dot" + " " * 5_000_000 + "y", "x [at] a" + " dot a" * 800_000, "a at " * 1_000_000, "( " * 2_000_000 + "dot", "one " * 1_000_000,
+    "a@b.co " * 300_000, "a at b dot c " * 300_000, "1, " * 1_000_000, "+1" + "(" * 5_000_000, "@" * 5_000_000, "é dot com " * 300_000])
+def test_long_odd_texts_take_seconds(text):
+    start = time.process_time()
+    find_spans(text)
+    assert time.process_time() - start < 60
+
+
+def plain_by_pattern(text):
+    """The undisguised identifiers by one pattern for each kind, and checks on what it finds."""
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda m: re.sub(r"\D", "", m[0])
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)}
+    return sorted((m.start(), k, m.end(), kind) for k, (kind, (pattern, valid)) in enumerate(kinds.items())
+                  for m in re.finditer(pattern, text) if valid(m))
+
+
+def test_plain_finds_equal_the_patterns():
+    rng = random.Random(8)
+    parts = ["a", "@", ".", "b.co", "1", "25", "255", "4111 1111 1111 1111", "+", "-", " ", "(", "x@y.z", "10.0.0.", "٣", "%", " at ", " dot "]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
+        assert [(a, b, k) for a, b, k, hidden in find_spans(text) if not hidden] == [(a, b, k) for a, _, b, k in plain_by_pattern(text)], text
+
+
 def test_personal_data_of_a_table(spark):
     rows = [text for text, _ in DISGUISED] + texts()
     got = {r.doc_id: r.spans for r in find_personal_data(documents(spark, rows)).collect()}
