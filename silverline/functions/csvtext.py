@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Stands for a comma inside double quotes while a line is split.
-QUOTED_COMMA = "\u0001"
-
-
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -32,12 +28,11 @@ def split_fields(line: str | Column) -> Column:
     """Fields of one CSV line: commas inside double quotes do not split; quotes are removed;
     an empty field becomes NULL.
 
-    Every second piece between quotes lies inside them, counted from the left, so a
-    quote that is never closed reaches to the end of the line.
+    A quote that is never closed reaches to the end of the line.
     """
     c = _c(line)
-    pieces = F.transform(F.split(c, '"', -1), lambda p, i: F.when(
-        i % 2 == 1, F.replace(p, F.lit(","), F.lit(QUOTED_COMMA))).otherwise(p))
-    fields = F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(F.transform(
-        F.split(F.array_join(pieces, ""), ",", -1), lambda p: F.replace(p, F.lit(QUOTED_COMMA), F.lit(","))))
+    # with a comma before the line, each field is a comma and what follows it up to the next one outside quotes
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(r',((?:[^",]++|"[^"]*+"?+)*+)'), F.lit(1))
+    fields = F.when(F.instr(c, '"') == 0, F.split(c, ",", -1)).otherwise(
+        F.transform(quoted, lambda p: F.replace(p, F.lit('"'), F.lit(""))))
     return F.transform(fields, lambda p: F.when(p != F.lit(""), p))

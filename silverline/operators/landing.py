@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from silverline.functions.csvtext import file_lines, split_fields
 from silverline.functions.parsing import parse_amount, parse_iso_date, utc_date
+from silverline.operators.cdc import beside_in_key
 
 # Columns typed from hints, in table order; everything else is text.
 HINTED_COLUMNS = ("order_id", "customer_id", "amount", "order_date")
@@ -40,26 +41,43 @@ def _typed(name: str, raw: Column) -> Column:
     return raw
 
 
+#: Where an arrival's record lies: the file that holds it and its row there.
+RECORD = ("_record_file", "_record_row")
+
+
+def with_positions(arrivals: DataFrame) -> DataFrame:
+    """Arrival records read from Parquet files, with the place of each one."""
+    return arrivals.select(
+        "file_path", "arrived_at", "content", F.col("_metadata.file_path").alias(RECORD[0]),
+        F.col("_metadata.row_index").alias(RECORD[1]))
+
+
 def first_arrivals(arrivals: DataFrame) -> DataFrame:
-    """The earliest arrival of each path; later arrivals of a path are ignored."""
-    first = F.min(F.struct(F.col("arrived_at"), F.col("content")))
-    return arrivals.groupBy("file_path").agg(first.alias("_f")).select(
-        "file_path", F.col("_f.arrived_at").alias("arrived_at"), F.col("_f.content").alias("content"))
+    """The earliest arrival of each path; later arrivals of a path are ignored.
+
+    Gives its time, its record's place, its header and its number of data lines. Contents are
+    looked at where they are read: none is moved to choose between arrivals.
+    """
+    first = F.min(F.struct("arrived_at", *RECORD, "_header", "header_columns", "data_lines"))
+    return file_summaries(arrivals).groupBy("file_path").agg(first.alias("_f")).select("file_path", "_f.*")
+
+
+def parse_arrivals(arrivals: DataFrame, files: DataFrame, columns: Sequence[str], ingested_at: Column | None = None,
+                   keep_file: bool = False) -> DataFrame:
+    """The data lines of the arrivals that ``files`` names, parsed before they are matched with it."""
+    rows = parse_files(arrivals, columns, ingested_at, keep_file, carry=RECORD)
+    return rows.join(files.select(*RECORD), list(RECORD), "left_semi").drop(*RECORD)
 
 
 def with_header(files: DataFrame) -> DataFrame:
-    """Add ``_lines`` (array) and ``_header`` (field names of line 1)."""
+    """Add ``_lines`` (array) and ``_header`` (field names of line 1) to files with their whole contents."""
     lines = file_lines("content")
     return files.withColumn("_lines", lines).withColumn("_header", split_fields(F.element_at("_lines", 1)))
 
 
 def header_columns(files: DataFrame) -> DataFrame:
-    """(column_name, first arrival, first path, position) per header name in ``files``.
-
-    ``files`` holds whole contents, or already has a ``_header`` array column.
-    """
-    headed = files if "_header" in files.columns else with_header(files)
-    h = headed.select("file_path", "arrived_at", F.posexplode("_header").alias("pos", "column_name"))
+    """(column_name, first arrival, first path, position) per header name in ``files``."""
+    h = files.select("file_path", "arrived_at", F.posexplode("_header").alias("pos", "column_name"))
     return h.filter(F.col("column_name").isNotNull()).groupBy("column_name").agg(
         F.min(F.struct("arrived_at", "file_path", "pos")).alias("_first"),
         F.count_distinct("file_path").alias("files"),
@@ -109,7 +127,7 @@ def table_schema(columns: Sequence[str]) -> str:
 
 
 def parse_files(files: DataFrame, columns: Sequence[str], ingested_at: Column | None = None,
-                keep_file: bool = False) -> DataFrame:
+                keep_file: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """One row per data line, values bound by header name, with rescue.
 
     A non-empty value that fails its type is NULL in the typed column and
@@ -118,14 +136,14 @@ def parse_files(files: DataFrame, columns: Sequence[str], ingested_at: Column |
     """
     hdr = with_header(files)
     data = hdr.select(
-        "file_path", "arrived_at", "_header",
+        "file_path", "arrived_at", "_header", *carry,
         F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_line", "_text"),
     ).withColumn("_fields", split_fields("_text"))
-    return bind_fields(data, columns, ingested_at, keep_file)
+    return bind_fields(data, columns, ingested_at, keep_file, carry)
 
 
 def bind_fields(data: DataFrame, columns: Sequence[str], ingested_at: Column | None = None,
-                keep_file: bool = False) -> DataFrame:
+                keep_file: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Bind ``_fields`` to ``columns`` by the position of each name in ``_header``; type and rescue."""
 
     def raw(c: str) -> Column:
@@ -145,7 +163,7 @@ def bind_fields(data: DataFrame, columns: Sequence[str], ingested_at: Column | N
     out = [typed[c].alias(names[c]) for c in columns] + [rescued.alias(RESCUE_COLUMN), stamp.alias(INGESTED_COLUMN)]
     if keep_file:
         out += [F.col("file_path").alias(FILE_COLUMN), F.col("arrived_at").alias(ARRIVED_COLUMN)]
-    return data.select(*out)
+    return data.select(*out, *carry)
 
 
 # --- line-based reading of large files -------------------------------------------------
@@ -160,7 +178,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     return lines.select(
         "file_path", "arrived_at", "block_start", F.monotonically_increasing_id().alias("_id"),
-        F.regexp_replace("value", "\r$", "").alias("_text"),
+        F.regexp_replace("value", r"\r\z", "").alias("_text"),
     )
 
 
@@ -196,10 +214,9 @@ def line_file_summaries(numbered: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def file_summaries(files: DataFrame) -> DataFrame:
-    """Per file: header field count and data line count (header-only files give 0)."""
-    hdr = with_header(files)
-    return hdr.select(
-        "file_path", "arrived_at",
+    """Per file with its whole contents: header, header field count and data line count (header-only files give 0)."""
+    return with_header(files).select(
+        *[c for c in files.columns if c != "content"], "_header",
         F.when(F.element_at("_lines", 1) == F.lit(""), F.lit(0))
         .otherwise(F.size("_header")).cast("int").alias("header_columns"),
         F.greatest(F.size("_lines") - 1, F.lit(0)).cast("bigint").alias("data_lines"),
@@ -233,7 +250,8 @@ def dropped_condition() -> Column:
 
 def file_audit(arrivals: DataFrame, bronze_with_files: DataFrame) -> DataFrame:
     """Per distinct arrival: ingested or ignored, lines, rescued and dropped rows."""
-    distinct = arrivals.dropDuplicates(["file_path", "arrived_at"])
+    distinct = file_summaries(arrivals).groupBy("file_path", "arrived_at").agg(
+        F.min("header_columns").alias("header_columns"), F.min("data_lines").alias("data_lines"))
     first = arrivals.groupBy("file_path").agg(F.min("arrived_at").alias("_first_at"))
     per_file = bronze_with_files.groupBy(F.col(FILE_COLUMN).alias("file_path")).agg(
         F.count_if(F.col(RESCUE_COLUMN).isNotNull()).alias("_rescued"),
@@ -241,7 +259,7 @@ def file_audit(arrivals: DataFrame, bronze_with_files: DataFrame) -> DataFrame:
     )
     ingested = F.col("arrived_at") == F.col("_first_at")
     return (
-        file_summaries(distinct).join(first, "file_path").join(per_file, "file_path", "left")
+        distinct.join(first, "file_path").join(per_file, "file_path", "left")
         .select(
             "file_path", "arrived_at",
             F.when(ingested, F.lit("ingested")).otherwise(F.lit("ignored")).alias("status"),
@@ -263,26 +281,15 @@ def schema_registry(files: DataFrame) -> DataFrame:
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
-    """Files whose set of header names differs from the previous file's.
-
-    The previous file is found per arrival day with a window, and for the first
-    file of a day from the last file of the previous day that had files, so no
-    step orders all files in a single task.
-    """
-    f = with_header(files).select(
-        "file_path", "arrived_at", utc_date("arrived_at").alias("_day"),
-        F.array_sort(F.array_distinct(F.filter("_header", lambda x: x.isNotNull()))).alias("_set"),
-    )
-    in_day = Window.partitionBy("_day").orderBy("arrived_at", "file_path")
-    f = f.withColumn("_prev", F.lag("_set").over(in_day))
-    day_last = f.groupBy("_day").agg(F.max(F.struct("arrived_at", "file_path", "_set")).alias("_l"))
-    day_prev = day_last.select(
-        "_day", F.lag(F.col("_l._set")).over(Window.orderBy("_day")).alias("_prev_day"))
-    joined = f.join(day_prev, "_day").withColumn("_p", F.coalesce("_prev", "_prev_day"))
-    return joined.filter(F.col("_p").isNotNull() & (F.col("_p") != F.col("_set"))).select(
+    """Files whose set of header names differs from the previous file's, by arrival time and path."""
+    f = files.select(
+        "file_path", "arrived_at", F.lit(0).alias("_feed"), F.struct("arrived_at", "file_path").alias("_at"),
+        F.array_sort(F.array_distinct(F.filter("_header", lambda x: x.isNotNull()))).alias("_set"))
+    f = beside_in_key(f, "_feed", "_at", "_set", "_previous", following=False)
+    return f.where("_previous != _set").select(
         "file_path", "arrived_at",
-        F.array_sort(F.array_except("_set", "_p")).alias("added_columns"),
-        F.array_sort(F.array_except("_p", "_set")).alias("removed_columns"),
+        F.array_sort(F.array_except("_set", "_previous")).alias("added_columns"),
+        F.array_sort(F.array_except("_previous", "_set")).alias("removed_columns"),
     )
 
 

@@ -177,7 +177,9 @@ def rule_set_problems(spark: SparkSession, rules_df: DataFrame,
         else:
             empty = spark.createDataFrame([], entity_schemas[r["rule_set"]])
             try:
-                dtype = empty.select(F.expr(r["condition"]).alias("c")).schema["c"].dataType.simpleString()
+                # a filter refuses what only a whole table can answer, such as aggregates and windows
+                condition = F.expr(r["condition"])
+                dtype = empty.where(condition).select(condition.alias("c")).schema["c"].dataType.simpleString()
                 if dtype != "boolean":
                     problems.append((r["rule_key"], "bad_condition"))
             except (AnalysisException, Exception):

@@ -379,10 +379,9 @@ def landing_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _landed(spark: SparkSession, source_dir: str):
     """(arrivals, first arrivals, bronze rows with file lineage) as one batch plan."""
-    arrivals = _plan(spark, source_dir).sources.table("landing_files")
+    arrivals = L.with_positions(_plan(spark, source_dir).sources.table("landing_files"))
     files = L.first_arrivals(arrivals)
-    columns = L.widen_columns([], files)
-    return arrivals, files, L.parse_files(files, columns, keep_file=True)
+    return arrivals, files, L.parse_arrivals(arrivals, files, L.widen_columns([], files), keep_file=True)
 
 
 def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ class LandingIngest:
         return seen.select("file_path").join(paths, "file_path", "left_semi")
 
     def _stage_contents(self, batch: DataFrame, staging: str, name: str) -> None:
-        """Arrival records with whole contents: earliest arrival per path, then parse."""
+        """Arrival records with whole contents: choose each path's earliest arrival, then parse those."""
         files = L.first_arrivals(batch).persist()
         already = self._unseen(files.select("file_path"))
         if already is not None:
@@ -120,8 +120,8 @@ class LandingIngest:
             files = fresh
         try:
             columns = L.widen_columns(self.columns(), files)
-            L.parse_files(files, columns, self._stamp(), keep_file=True).write.parquet(f"{staging}/rows")
-            L.file_summaries(files).write.parquet(f"{staging}/files")
+            L.parse_arrivals(batch, files, columns, self._stamp(), keep_file=True).write.parquet(f"{staging}/rows")
+            files.select("file_path", "arrived_at", "header_columns", "data_lines").write.parquet(f"{staging}/files")
             self._write_columns(columns, name)
         finally:
             files.unpersist()
@@ -172,7 +172,7 @@ class LandingIngest:
             reader = reader.option("basePath", base_path)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(source_path)
+        return L.with_positions(reader.parquet(source_path))
 
     def _ingest(self, source_path: str, base_path: str | None, source_format: str = "parquet") -> None:
         q = (

@@ -90,9 +90,9 @@ def test_parse_matches_python_parser(spark, data_root, folder):
         pytest.skip(f"{folder} is not present")
     table = pq.read_table(os.path.join(sf_dir, "landing_files.parquet")).to_pylist()
     expected = brute_force([(r["file_path"], r["arrived_at"], r["content"]) for r in table])
-    arrivals = spark.read.parquet(os.path.join(sf_dir, "landing_files.parquet"))
+    arrivals = L.with_positions(spark.read.parquet(os.path.join(sf_dir, "landing_files.parquet")))
     files = L.first_arrivals(arrivals)
-    got = L.parse_files(files, L.widen_columns([], files)).select(
+    got = L.parse_arrivals(arrivals, files, L.widen_columns([], files)).select(
         "order_id", "customer_id", "amount", "order_date", "_rescued_data").collect()
     assert sorted(map(_key, map(tuple, got))) == sorted(map(_key, expected))
 
@@ -104,7 +104,7 @@ def _arrivals(spark, rows):
     return spark.createDataFrame(rows, ARRIVAL)
 
 
-def test_small_files_bind_by_header_and_rescue(spark):
+def test_small_files_bind_by_header_and_rescue(spark, tmp_path):
     t0 = dt.datetime(2025, 1, 1, 12, 0)
     # made-up landed files: CRLF ends, reordered and widened headers, quoted commas, a header-only file
     files = _arrivals(spark, [
@@ -114,10 +114,12 @@ def test_small_files_bind_by_header_and_rescue(spark):
         ("e.csv", t0 + dt.timedelta(hours=3), ""),
         ("a.csv", t0 + dt.timedelta(days=3), "order_id,customer_id,amount,order_date\nO9,C9,1.00,2025-01-05\n"),
     ])
+    files.write.parquet(str(tmp_path / "arrivals"))
+    files = L.with_positions(spark.read.parquet(str(tmp_path / "arrivals")))
     first = L.first_arrivals(files)
     columns = L.widen_columns([], first)
     assert columns == ["order_id", "customer_id", "amount", "order_date", "region", "channel"]
-    rows = {r["order_id"]: r for r in L.parse_files(first, columns).collect()}
+    rows = {r["order_id"]: r for r in L.parse_arrivals(files, first, columns).collect()}
     assert set(rows) == {"O1", "O2", "O3", None}
     assert rows["O1"]["amount"] == Decimal("10.01") and rows["O1"]["_rescued_data"] is None
     assert rows["O2"]["amount"] is None and rows["O2"]["order_date"] is None
@@ -125,16 +127,36 @@ def test_small_files_bind_by_header_and_rescue(spark):
     assert rows["O3"]["_rescued_data"] == '{"amount":"1,234.50"}' and rows["O3"]["region"] == "NORTH"
     assert rows[None]["_rescued_data"] is None  # empty line of fields: nothing rescued, dropped later
     audit = {(r["file_path"], r["status"]): (r["data_lines"], r["rescued"], r["dropped"])
-             for r in L.file_audit(files, L.parse_files(first, columns, keep_file=True)).collect()}
+             for r in L.file_audit(files, L.parse_arrivals(files, first, columns, keep_file=True)).collect()}
     assert audit == {("a.csv", "ingested"): (2, 1, 0), ("b.csv", "ingested"): (2, 1, 1),
                      ("c.csv", "ingested"): (0, 0, 0), ("a.csv", "ignored"): (1, 0, 0),
                      ("e.csv", "ingested"): (0, 0, 0)}
-    assert {r["file_path"]: r["header_columns"] for r in L.file_summaries(first).collect()}["e.csv"] == 0
+    assert {r["file_path"]: r["header_columns"] for r in first.collect()}["e.csv"] == 0
     drift = {r["file_path"]: (r["added_columns"], r["removed_columns"]) for r in L.schema_drift(first).collect()}
     assert drift == {"b.csv": (["region"], []), "c.csv": (["channel"], ["region"]),
                      "e.csv": ([], ["amount", "channel", "customer_id", "order_date", "order_id"])}
 
 
+def exchanged_columns(plan) -> list[str]:
+    """The names of the columns that the exchanges of a physical plan move."""
+    own = re.findall(r"(\w+)#", plan.output().mkString(",")) if plan.nodeName() == "Exchange" else []
+    return own + [c for k in range(plan.children().size()) for c in exchanged_columns(plan.children().apply(k))]
+
+
+def test_contents_are_not_moved_before_parsing(spark, sf_dir):
+    """Neither choosing the first arrivals nor parsing them sends whole contents through an exchange."""
+    arrivals = L.with_positions(spark.read.parquet(os.path.join(sf_dir, "landing_files.parquet")))
+    files = L.first_arrivals(arrivals)
+    rows = L.parse_arrivals(arrivals, files, L.DECLARED_COLUMNS, keep_file=True)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (files, rows, L.file_audit(arrivals, rows)):
+            moved = exchanged_columns(df._jdf.queryExecution().executedPlan().initialPlan())
+            assert "file_path" in moved and not {"content", "_lines", "_text"} & set(moved)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_incremental_runs_equal_one_run(spark, tmp_path):
     t0 = dt.datetime(2025, 1, 1, 12, 0)
     batches = [

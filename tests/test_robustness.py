@@ -28,7 +28,8 @@ def test_long_chain_is_one_component(spark):
 
 
 @pytest.mark.parametrize("line, fields", [
-    ('a,"b,c', ["a", "b,c"]), ('"x,y",,z', ["x,y", None, "z"]), ('a"b,c"d,e', ["ab,cd", "e"]), ("", [None]), ('""', [None])])
+    ('a,"b,c', ["a", "b,c"]), ('"x,y",,z', ["x,y", None, "z"]), ('a"b,c"d,e', ["ab,cd", "e"]), ("", [None]), ('""', [None]),
+    (',"a\x01b,c",', [None, "a\x01b,c", None]), ('"a""b","', ["ab", None])])
 def test_fields_of_a_line(spark, line, fields):
     assert spark.createDataFrame([(line,)], "line string").select(split_fields("line")).first()[0] == fields
 

@@ -158,6 +158,8 @@ def test_rule_set_validation_finds_problems(spark):
         ("customers.dup", "customers", 1, "valid_customer_id", "customer_id > 0", "critical", "1.0"),
         ("orders.bad", "orders", 9, "bad", "no_such_column IS NULL", "critical", "1.0"),
         ("orders.notbool", "orders", 10, "notbool", "amount + 1", "warning", "1.0"),
+        ("orders.whole", "orders", 21, "whole", "count(*) > 0", "warning", "1.0"),
+        ("orders.window", "orders", 22, "window", "row_number() over (order by amount) = 1", "warning", "1.0"),
         ("orders.sev", "orders", 11, "sev", "true", "Critical", "1.0"),
         ("items.x", "items", 1, "x", "true", "warning", "1.0"),
     ]
@@ -167,6 +169,7 @@ def test_rule_set_validation_finds_problems(spark):
         ("customers.dup", "duplicate_name"), ("customers.valid_customer_id", "duplicate_name"),
         ("customers.dup", "duplicate_position"), ("customers.valid_customer_id", "duplicate_position"),
         ("orders.bad", "bad_condition"), ("orders.notbool", "bad_condition"),
+        ("orders.whole", "bad_condition"), ("orders.window", "bad_condition"),
         ("orders.sev", "unknown_severity"), ("items.x", "unknown_rule_set"),
     }
 
