@@ -19,7 +19,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from silverline.plans import catalog, jobs
-from silverline.plans.medallion import MedallionJob, RunLog
+from silverline.plans.medallion import MedallionJob
+from silverline.sources.events import RunLog
 from silverline.sources.raw import CsvFolder
 from silverline.streaming.landing import LandingIngest
 

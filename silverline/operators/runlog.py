@@ -17,7 +17,7 @@ from silverline.functions.parsing import parse_long, utc_date, whole_seconds_bet
 
 DETAILS_SCHEMA = (
     "update_progress struct<state: string>, "
-    "flow_progress struct<status: string, metrics: struct<num_output_rows: string>, "
+    "flow_progress struct<status: string, error: struct<rule: string, record: string>, metrics: struct<num_output_rows: string>, "
     "data_quality: struct<dropped_records: string, "
     "expectations: array<struct<name: string, dataset: string, passed_records: string, failed_records: string>>>>"
 )
@@ -110,6 +110,25 @@ def expectation_history(parsed: DataFrame) -> DataFrame:
     )
 
 
+def batch_rule_counts(parsed: DataFrame) -> DataFrame:
+    """Passed and failed records per run, dataset and rule, added up over the run's micro-batches."""
+    rules = parsed.filter(F.col("event_type") == "flow_progress").select(
+        "update_id", F.explode("d.flow_progress.data_quality.expectations").alias("e"))
+    return rules.groupBy("update_id", F.col("e.dataset").alias("dataset"), F.col("e.name").alias("rule_name")).agg(
+        F.sum(parse_long(F.col("e.passed_records"))).alias("passed_records"),
+        F.sum(parse_long(F.col("e.failed_records"))).alias("failed_records"))
+
+
+def table_outcomes(parsed: DataFrame) -> DataFrame:
+    """Per run and table: its last status, the rule it failed on, and its rows if it was completed."""
+    flow = F.col("d.flow_progress")
+    last = F.max(F.struct("ts", flow["status"].alias("status"), flow["error"]["rule"].alias("rule"),
+                          parse_long(flow["metrics"]["num_output_rows"]).alias("rows"))).alias("last")
+    return parsed.filter((F.col("event_type") == "flow_progress") & _user_flow()).groupBy(
+        "update_id", F.col("flow_name").alias("table_name")).agg(last).select(
+        "update_id", "table_name", "last.status", F.col("last.rule").alias("failed_rule"), F.col("last.rows").alias("output_rows"))
+
+
 def flow_durations(parsed: DataFrame) -> DataFrame:
     """How long each user flow of a run ran, and its last status."""
     flows = parsed.filter((F.col("event_type") == "flow_progress") & F.col("update_id").isNotNull() & _user_flow())

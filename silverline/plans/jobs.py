@@ -19,11 +19,12 @@ from silverline.operators import deliveries as D
 from silverline.operators.quality import QualityFailure, first_violation, rejected_rows, silver_rows
 from silverline.operators.quality_reports import critical_violations
 from silverline.operators.runlog import flow_progress as flow_progress_report
-from silverline.operators.runlog import parse_events
+from silverline.operators.runlog import parse_events, table_outcomes
 from silverline.plans import catalog
 from silverline.plans.batch import ENTITIES, BatchPlan
-from silverline.plans.medallion import LANDING_TABLES, MEDALLION_TABLES, RUN_EVENT_SCHEMA, MedallionJob, RunLog
+from silverline.plans.medallion import LANDING_TABLES, MEDALLION_TABLES, MedallionJob
 from silverline.session import new_run_id, scratch_dir
+from silverline.sources.events import RUN_EVENT_SCHEMA, RunLog
 from silverline.sources.raw import INPUT_TABLES, CsvFolder, SourceSet
 from silverline.sources.tables import TableStore
 from silverline.streaming.cdc import CdcIncremental
@@ -199,6 +200,20 @@ def run_log(spark: SparkSession, source_dir: str, run_id: str = DEFAULT_RUN_ID)
     return flow_progress_report(parse_events(log.read())).filter(F.col("update_id") == run_id)
 
 
+def failed_run_log(spark: SparkSession, source_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Run the medallion job in mode ``fail`` and report from its log how each table ended.
+
+    A failed table comes with a broken critical rule; tables that read it were skipped.
+    """
+    root = scratch_dir(spark, "failed-run-log")
+    log = RunLog(spark, f"{root}/run_log")
+    try:
+        MedallionJob(spark, source_dir, f"{root}/output", "fail", run_log=log).run(run_id)
+    except QualityFailure:
+        pass
+    return table_outcomes(parse_events(log.read())).where(F.col("update_id") == run_id).drop("update_id")
+
+
 # --- counts and contracts ----------------------------------------------------------------------
 
 def _input_tables(spark: SparkSession, source_dir: str, names) -> dict[str, DataFrame | None]:

@@ -14,17 +14,21 @@
    merged into the keyed state, from which ``customers_current`` is written;
    changes without a key or sequence are stored in ``customers_cdc_unusable``.
 
+The run log gets the start and the end of each table as they happen. A table whose
+inputs failed is skipped, all others are still built, and then the run fails.
+
 Nothing is visible to readers until the whole run commits (see
 :class:`silverline.sources.TableStore`), so a failed run leaves the previous
-tables readable and unchanged. Stream checkpoints and state live in a state
+tables readable and unchanged. Tables that streams extend are committed as the list of
+their folders, which later batches do not join. Stream checkpoints and state live in a state
 generation folder; a full refresh simply starts a new generation.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,10 +48,11 @@ from silverline.operators.quality import (
 from silverline.operators.quality_reports import critical_violations
 from silverline.plans.batch import ENTITIES, BatchPlan
 from silverline.session import new_run_id
+from silverline.sources.events import RunLog, expectations
 from silverline.sources.raw import CsvFolder, SourceSet
 from silverline.sources.tables import TableStore, list_children
 from silverline.streaming.cdc import CdcIncremental
-from silverline.streaming.landing import LandingIngest
+from silverline.streaming.landing import BRONZE, RESCUED, SILVER, LandingIngest
 
 MEDALLION_TABLES = (
     "customers_bronze", "customers_silver", "customers_rejected",
@@ -56,49 +61,20 @@ MEDALLION_TABLES = (
 )
 # Change rows without a key or sequence, kept beside the nine tables for investigation.
 UNUSABLE_CHANGES = "customers_cdc_unusable"
-LANDING_TABLES = ("orders_autoloader_bronze", "orders_autoloader_silver", "orders_autoloader_rescued")
-
-RUN_EVENT_SCHEMA = (
-    "event_id string, timestamp timestamp, event_type string, level string, "
-    "origin struct<pipeline_name: string, update_id: string, flow_name: string>, details string, message string"
-)
-
-
-class RunLog:
-    """Append-only run log in the event shape the run reports read."""
-
-    def __init__(self, spark: SparkSession, path: str, pipeline_name: str = "medallion"):
-        self.spark = spark
-        self.path = path
-        self.pipeline_name = pipeline_name
-
-    def append(self, events: list[tuple[str, str, str | None, dict, str]], update_id: str) -> None:
-        """Each event is (event_type, level, flow_name, details, message)."""
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [
-            (uuid.uuid4().hex, now + dt.timedelta(microseconds=i), etype, level,
-             (self.pipeline_name, update_id, flow), json.dumps(details), message)
-            for i, (etype, level, flow, details, message) in enumerate(events)
-        ]
-        self.spark.createDataFrame(rows, RUN_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-
-    def state(self, update_id: str, state: str, level: str = "INFO", message: str = "") -> None:
-        self.append([("update_progress", level, None, {"update_progress": {"state": state}},
-                      message or f"Update is {state}.")], update_id)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(RUN_EVENT_SCHEMA).parquet(self.path)
+LANDING_TABLES = (BRONZE, SILVER, RESCUED)
 
 
 @dataclass
 class RunResult:
     run_id: str
     output_root: str
-    tables: dict[str, str]
+    tables: dict[str, str | tuple[str, list[str]]] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
     dropped: dict[str, int] = field(default_factory=dict)
     rule_failures: dict[str, dict[str, int]] = field(default_factory=dict)
     judged_rows: dict[str, int] = field(default_factory=dict)
+    failures: dict[str, Exception] = field(default_factory=dict)
+    skipped: set[str] = field(default_factory=set)
 
 
 class MedallionJob:
@@ -133,106 +109,118 @@ class MedallionJob:
     # the run -----------------------------------------------------------------------
     def run(self, run_id: str | None = None, full_refresh: bool = False,
             include_landing: bool = False) -> RunResult:
-        run_id = run_id or new_run_id()
+        result = RunResult(run_id or new_run_id(), self.output_root)
         log = self.run_log
         if log:
-            log.state(run_id, "RUNNING")
+            log.state(result.run_id, "RUNNING")
         try:
-            result = self._build(run_id, full_refresh, include_landing)
-        except QualityFailure as e:
-            if log:
-                log.state(run_id, "FAILED", "ERROR", str(e))
-            raise
+            self._build(result, full_refresh, include_landing)
         except Exception as e:
             if log:
-                log.state(run_id, "FAILED", "ERROR", f"{type(e).__name__}: {e}")
+                log.state(result.run_id, "FAILED", "ERROR", str(e) if isinstance(e, QualityFailure) else f"{type(e).__name__}: {e}")
             raise
         if log:
-            events = []
-            for t in sorted(result.tables):
-                metrics: dict = {"num_output_rows": result.row_counts.get(t, 0)}
-                details: dict = {"status": "COMPLETED", "metrics": metrics}
-                if t in result.dropped:
-                    entity = t.removesuffix("_silver")
-                    rows = result.judged_rows.get(entity, 0)
-                    details["data_quality"] = {
-                        "dropped_records": result.dropped[t],
-                        "expectations": [
-                            {"name": name, "dataset": t, "passed_records": rows - failed, "failed_records": failed}
-                            for name, failed in result.rule_failures.get(entity, {}).items()
-                        ],
-                    }
-                events.append(("flow_progress", "INFO", t, {"flow_progress": details}, f"Flow '{t}' has COMPLETED."))
-            log.append(events, run_id)
-            log.state(run_id, "COMPLETED")
+            log.state(result.run_id, "COMPLETED")
         return result
 
-    def _build(self, run_id: str, full_refresh: bool, include_landing: bool) -> RunResult:
+    def _table(self, result: RunResult, name: str, reads: tuple[str, ...], make: Callable[[], DataFrame | tuple]) -> None:
+        """Build one table of a run, unless a table that it reads is missing, and log how that went.
+
+        ``make`` gives the rows to write, or a reference to files that are written already.
+        """
+        log = (lambda *a, **k: self.run_log.flow(result.run_id, name, *a, **k)) if self.run_log else (lambda *a, **k: None)
+        if any(t in result.failures or t in result.skipped for t in reads):
+            result.skipped.add(name)
+            log("SKIPPED")
+            return
+        log("RUNNING")
+        try:
+            made = make()
+            if isinstance(made, DataFrame):
+                seen = Observation(f"{name}_{uuid.uuid4().hex}")
+                result.tables[name] = self.store.write(name, made.observe(seen, F.count(F.lit(1)).alias("rows")), result.run_id)
+                result.row_counts[name] = seen.get["rows"]
+            else:
+                result.tables[name] = made
+                result.row_counts[name] = self.store.read_ref(made).count()
+        except Exception as e:
+            error = {"rule": e.rule_name, "record": e.record} if isinstance(e, QualityFailure) else {}
+            result.failures[name] = e
+            log("FAILED", str(e), error=error)
+            return
+        details: dict = {"metrics": {"num_output_rows": result.row_counts[name]}}
+        entity = name.removesuffix("_silver")
+        if name != entity and entity in ENTITIES:
+            result.dropped[name] = result.row_counts[f"{entity}_bronze"] - result.row_counts[name]
+            details["data_quality"] = {"dropped_records": result.dropped[name], "expectations": expectations(
+                name, result.judged_rows.get(entity, 0), result.rule_failures.get(entity, {}))}
+        log("COMPLETED", **details)
+
+    def _build(self, result: RunResult, full_refresh: bool, include_landing: bool) -> None:
         plan = BatchPlan(self.spark, self.source_dir, self.mode, sources=self.sources)
-        paths: dict[str, str | tuple[str, list[str]]] = {}
-        read = self.spark.read.parquet
-        result = RunResult(run_id, self.output_root, paths)
-
+        read = lambda table: self.store.read_ref(result.tables[table])
         started = F.lit(dt.datetime.now(dt.timezone.utc))
         for entity in ENTITIES:
-            bronze = plan.bronze(entity, keep_line=self.sources.keep_lines).withColumn("_ingested_at", started)
-            paths[f"{entity}_bronze"] = self.store.write(f"{entity}_bronze", bronze, run_id)
-        judged = {entity: plan.judged(entity, read(paths[f"{entity}_bronze"])) for entity in ENTITIES}
-
-        for entity, rows in judged.items():
-            rules = plan.rules(entity)
-            obs = Observation(f"{entity}_rules_{uuid.uuid4().hex[:8]}")
-            observed = rows.observe(obs, F.count(F.lit(1)).alias("__rows"), *violation_aggregates(rules))
-            paths[f"{entity}_rejected"] = self.store.write(
-                f"{entity}_rejected", rejected_rows(observed, ENTITIES[entity], rules), run_id)
-            metrics = obs.get
-            result.judged_rows[entity] = int(metrics["__rows"])
-            result.rule_failures[entity] = {k: int(v) for k, v in metrics.items() if k != "__rows"}
-
-        for entity, rows in judged.items():
-            rules = plan.rules(entity)
-            try:
-                paths[f"{entity}_silver"] = self.store.write(
-                    f"{entity}_silver", silver_rows(rows, rules, self.mode), run_id)
-            except Exception as e:
-                if self.mode != "fail":
-                    raise
-                self._raise_quality_failure(entity, rows, rules, paths[f"{entity}_rejected"], e)
-
-        gold = G.customer_order_summary(self.store.read_ref(paths["customers_silver"]),
-                                        self.store.read_ref(paths["orders_silver"]))
-        paths["customer_order_summary"] = self.store.write("customer_order_summary", gold, run_id)
-
-        gen = self.generation(fresh=full_refresh)
-        cdc = self.cdc(gen)
-        base, glob = self.sources.stream_glob("customer_feed")
-        cdc.run(glob, base, self.sources.feed_format)
-        paths["customers_cdc_bronze"] = cdc.bronze_dir
-        paths["customers_current"] = self.store.write("customers_current", cdc.current(), run_id)
-
-        self._landing = None
-        if include_landing:
-            landing = self._landing = self.landing(gen)
-            base, glob = self.sources.stream_glob("landing_files")
-            landing.run(glob, base)
-            for t in LANDING_TABLES:
-                paths[t] = (landing.table_path(t), landing.table(t).columns)
-
-        counts = K.row_counts(self.spark, {t: self._read_written(t, p) for t, p in paths.items()}).collect()
-        result.row_counts = {r["table_name"]: r["row_count"] for r in counts}
-        for entity in ("customers", "orders"):
-            result.dropped[f"{entity}_silver"] = (
-                result.row_counts[f"{entity}_bronze"] - result.row_counts[f"{entity}_silver"])
-        unusable = self.store.write(UNUSABLE_CHANGES, unusable_changes(cdc.bronze()), run_id)
-        self.store.commit(run_id, paths | {UNUSABLE_CHANGES: unusable})
-        return result
+            self._table(result, f"{entity}_bronze", (), lambda: plan.bronze(
+                entity, keep_line=self.sources.keep_lines).withColumn("_ingested_at", started))
+        for entity in ENTITIES:
+            self._table(result, f"{entity}_rejected", (f"{entity}_bronze",), lambda: self._quarantine(result, plan, entity))
+        for entity in ENTITIES:
+            self._table(result, f"{entity}_silver", (f"{entity}_bronze",), lambda: self._silver(result, plan, entity))
+        self._table(result, "customer_order_summary", ("customers_silver", "orders_silver"),
+                    lambda: G.customer_order_summary(read("customers_silver"), read("orders_silver")))
 
-    def _read_written(self, table: str, ref) -> DataFrame:
-        if table in LANDING_TABLES and self._landing is not None:
-            return self._landing.table(table)
-        return self.store.read_ref(ref)
+        generation = self.generation(fresh=full_refresh)
+        cdc = self.cdc(generation)
+
+        def changes() -> str | DataFrame:
+            base, glob = self.sources.stream_glob("customer_feed")
+            cdc.run(glob, base, self.sources.feed_format)
+            return cdc.changes.published() or cdc.bronze()
+
+        self._table(result, "customers_cdc_bronze", (), changes)
+        self._table(result, "customers_current", ("customers_cdc_bronze",), cdc.current)
+        if include_landing:
+            landing = self.landing(generation)
+
+            def landed(table: str) -> tuple | DataFrame:
+                if table == BRONZE:
+                    base, glob = self.sources.stream_glob("landing_files")
+                    landing.run(glob, base)
+                path = landing.published(table)
+                return (path, landing.public_columns()) if path else landing.table(table)
+
+            for table in LANDING_TABLES:
+                self._table(result, table, () if table == BRONZE else (BRONZE,), lambda: landed(table))
+        if result.failures:
+            raise next(iter(result.failures.values()))
+        unusable = self.store.write(UNUSABLE_CHANGES, unusable_changes(read("customers_cdc_bronze")), result.run_id)
+        self.store.commit(result.run_id, result.tables | {UNUSABLE_CHANGES: unusable})
+
+    def _quarantine(self, result: RunResult, plan: BatchPlan, entity: str) -> str:
+        """Write the quarantine table; the rules' violations are counted on the way, before any filter."""
+        rules = plan.rules(entity)
+        judged = plan.judged(entity, self.store.read_ref(result.tables[f"{entity}_bronze"]))
+        seen = Observation(f"{entity}_rules_{uuid.uuid4().hex}")
+        observed = judged.observe(seen, F.count(F.lit(1)).alias("__rows"), *violation_aggregates(rules))
+        path = self.store.write(f"{entity}_rejected", rejected_rows(observed, ENTITIES[entity], rules), result.run_id)
+        failed = dict(seen.get)
+        result.judged_rows[entity] = failed.pop("__rows")
+        result.rule_failures[entity] = failed
+        return path
+
+    def _silver(self, result: RunResult, plan: BatchPlan, entity: str) -> str:
+        """Write the silver table; in mode ``fail``, a critical violation is reported with its rule and one record."""
+        rules = plan.rules(entity)
+        judged = plan.judged(entity, self.store.read_ref(result.tables[f"{entity}_bronze"]))
+        try:
+            return self.store.write(f"{entity}_silver", silver_rows(judged, rules, self.mode), result.run_id)
+        except Exception as e:
+            if self.mode == "fail":
+                self._raise_quality_failure(entity, judged, rules, result.tables.get(f"{entity}_rejected"), e)
+            raise
 
-    def _raise_quality_failure(self, entity: str, judged: DataFrame, rules, quarantine: str,
+    def _raise_quality_failure(self, entity: str, judged: DataFrame, rules, quarantine: str | None,
                                cause: Exception) -> None:
         report = critical_violations(judged, rules, entity).collect()
         if not report:

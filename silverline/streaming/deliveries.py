@@ -1,25 +1,27 @@
 """Incremental silver, quarantine and gold over delivered customer and order extracts.
 
 Each run reads only files that no earlier run read (stream checkpoints) and stops. A batch of
-new files becomes one folder per table, published by a rename, so a batch repeated after a
-failure finds its folders and adds nothing. Order totals per customer are kept per batch and
-added up, so gold never reads the orders of earlier runs again. Gold is published last, by a
-commit; until then readers keep the previous gold table.
+new files becomes one folder with its silver, quarantine, rule metrics and, for orders, totals
+per customer. The totals are added up, so gold never reads the orders of earlier runs again.
+All tables are published by one commit at the end of the run; until then, and after a failed
+run, readers see those of the run before.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import bronze as B
 from silverline.operators import gold as G
-from silverline.operators.quality import RuleSet, judge, rejected_rows, silver_rows
+from silverline.operators.quality import RuleSet, judge, rejected_rows, silver_rows, violation_aggregates
 from silverline.plans.batch import ENTITIES
 from silverline.session import new_run_id
-from silverline.sources.tables import TableStore, path_exists, rename_path
+from silverline.sources.batches import BatchFolders
+from silverline.sources.events import RunLog, expectations
+from silverline.sources.tables import TableStore
 
 RAW_SCHEMAS = {
     "customers": "source_file string, line_no bigint, customer_id string, customer_name string, city string, "
@@ -28,55 +30,58 @@ RAW_SCHEMAS = {
 }
 TYPED = {"customers": B.customers_bronze, "orders": B.orders_bronze}
 GOLD = "customer_order_summary"
-ORDER_TOTALS = "order_totals"
+RULE_METRICS_SCHEMA = "name string, dataset string, passed_records bigint, failed_records bigint"
 
 
 class DeliveryIngest:
     """Tables kept up to date under one folder as deliveries arrive."""
 
-    def __init__(self, spark: SparkSession, root: str, rules: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, rules: DataFrame, run_log: RunLog | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rules = {entity: RuleSet.from_table(rules, entity) for entity in ENTITIES}
         self.store = TableStore(spark, self.root)
+        self.batches = {entity: BatchFolders(spark, f"{self.root}/batches/{entity}") for entity in ENTITIES}
+        self.run_log = run_log
 
     def table(self, name: str) -> DataFrame:
-        """A silver or quarantine table, the order totals per batch, or gold."""
-        if name == GOLD:
-            return self.store.read(GOLD)
-        return self.spark.read.parquet(f"{self.root}/batches/{name}").drop("batch")
+        """A silver or quarantine table or gold, as the last finished run left it."""
+        return self.store.read(name)
 
-    def _publish(self, name: str, batch_id: int, rows: DataFrame) -> str:
-        target = f"{self.root}/batches/{name}/batch={batch_id}"
-        if not path_exists(self.spark, target):
-            staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-            rows.write.parquet(staging)
-            if not rename_path(self.spark, staging, target):
-                raise RuntimeError(f"could not publish batch {batch_id} of {name}")
-        return target
-
-    def _ingest(self, entity: str, folder: str) -> None:
+    def _write_batch(self, entity: str, batch: DataFrame, folder: str) -> None:
         rules = self.rules[entity]
+        judged = judge(TYPED[entity](batch, keep_line=True), ENTITIES[entity], rules)
+        seen = Observation(f"{entity}_{uuid.uuid4().hex}")
+        judged.observe(seen, F.count(F.lit(1)).alias("__rows"), *violation_aggregates(rules)).transform(
+            rejected_rows, ENTITIES[entity], rules).write.parquet(f"{folder}/rejected")
+        silver_rows(judged, rules).write.parquet(f"{folder}/silver")
+        if entity == "orders":
+            G.order_rollup(self.spark.read.parquet(f"{folder}/silver")).write.parquet(f"{folder}/totals")
+        failed = dict(seen.get)
+        metrics = expectations(f"{entity}_silver", failed.pop("__rows"), failed)
+        self.spark.createDataFrame(metrics, RULE_METRICS_SCHEMA).coalesce(1).write.parquet(f"{folder}/rules")
 
+    def _ingest(self, entity: str, folder: str, run_id: str) -> None:
         def apply(batch: DataFrame, batch_id: int) -> None:
-            judged = judge(TYPED[entity](batch, keep_line=True), ENTITIES[entity], rules)
-            self._publish(f"{entity}_rejected", batch_id, rejected_rows(judged, ENTITIES[entity], rules))
-            silver = self._publish(f"{entity}_silver", batch_id, silver_rows(judged, rules))
-            if entity == "orders":
-                self._publish(ORDER_TOTALS, batch_id, G.order_rollup(self.spark.read.parquet(silver)))
+            target = self.batches[entity].publish(batch_id, lambda staging: self._write_batch(entity, batch, staging))
+            if self.run_log:
+                self.run_log.batch_rules(run_id, target, self.spark.read.parquet(f"{target}/rules").collect())
 
         (self.spark.readStream.schema(RAW_SCHEMAS[entity]).parquet(folder).writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{self.root}/checkpoints/{entity}")
          .trigger(availableNow=True).start().awaitTermination())
 
-    def run(self, customers: str, orders: str) -> None:
-        """Take in the new files of both folders, then publish gold."""
-        self._ingest("customers", customers)
-        self._ingest("orders", orders)
-        if not all(path_exists(self.spark, f"{self.root}/batches/{t}") for t in ("customers_silver", ORDER_TOTALS)):
-            return
-        totals = self.table(ORDER_TOTALS).groupBy("customer_id").agg(
-            F.sum("order_count").alias("order_count"), F.sum("total_amount").cast(G.TOTAL).alias("total_amount"))
-        run_id = new_run_id()
-        gold = G.with_order_totals(self.table("customers_silver"), totals)
-        self.store.commit(run_id, {GOLD: self.store.write(GOLD, gold, run_id)})
+    def run(self, customers: str, orders: str, run_id: str | None = None) -> None:
+        """Take in the new files of both folders, then publish all tables together."""
+        run_id = run_id or new_run_id()
+        for entity, folder in (("customers", customers), ("orders", orders)):
+            self._ingest(entity, folder, run_id)
+        paths = {f"{entity}_{part}": batches.published(part) for entity, batches in self.batches.items()
+                 for part in ("silver", "rejected") if batches.names()}
+        if len(paths) == 4:
+            totals = self.spark.read.parquet(self.batches["orders"].published("totals")).groupBy("customer_id").agg(
+                F.sum("order_count").alias("order_count"), F.sum("total_amount").cast(G.TOTAL).alias("total_amount"))
+            gold = G.with_order_totals(self.store.read_ref(paths["customers_silver"]), totals)
+            paths[GOLD] = self.store.write(GOLD, gold, run_id)
+        if paths:
+            self.store.commit(new_run_id(), paths)

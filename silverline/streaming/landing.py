@@ -14,7 +14,7 @@ processed once across runs. Every micro-batch is handled in ``foreachBatch``:
 
 A replayed batch finds its folder already published and does nothing; a batch
 that failed before the rename leaves only an ignored staging folder. Silver and
-rescued tables are then derived by two further file streams over the published
+rescued tables are then derived by two further streams over the published
 bronze rows, each with its own checkpoint, started after bronze has finished so
 they see the widened schema.
 """
@@ -25,16 +25,20 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import landing as L
+from silverline.session import new_run_id
+from silverline.sources.batches import BatchFolders
+from silverline.sources.events import RunLog, expectations
 from silverline.sources.raw import ARRIVAL_SCHEMA, landed_lines_stream
-from silverline.sources.tables import list_children, path_exists, rename_path
 
 BRONZE = "orders_autoloader_bronze"
 SILVER = "orders_autoloader_silver"
 RESCUED = "orders_autoloader_rescued"
+#: The rule that silver rows must pass; rows with rescued values go to their own table instead.
+SILVER_RULE = "valid_order_id"
 
 
 @dataclass
@@ -53,21 +57,20 @@ class LandingIngest:
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, max_files_per_trigger: int | None = None,
-                 schema_dir: str | None = None, checkpoint_dir: str | None = None):
+                 schema_dir: str | None = None, checkpoint_dir: str | None = None, run_log: RunLog | None = None):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.schemas = (schema_dir or f"{self.root}/schemas").rstrip("/")
         self.checkpoints = (checkpoint_dir or f"{self.root}/checkpoints").rstrip("/")
-        self.batches = f"{self.root}/batches"
+        self.batches = BatchFolders(spark, f"{self.root}/batches")
+        self.derived = {name: BatchFolders(spark, f"{self.root}/tables/{name}") for name in (SILVER, RESCUED)}
         self.max_files = max_files_per_trigger
+        self.run_log = run_log
 
     # published state --------------------------------------------------------------
-    def _published(self) -> list[str]:
-        return [b for b in list_children(self.spark, self.batches) if b.startswith("b")]
-
     def columns(self) -> list[str]:
         """The saved (widened) data column list; the declared columns before any batch."""
-        pub = self._published()
+        pub = self.batches.names()
         if not pub:
             return list(L.DECLARED_COLUMNS)
         row = self.spark.read.schema("columns string").json(f"{self.schemas}/{pub[-1]}").first()
@@ -78,29 +81,31 @@ class LandingIngest:
 
     def bronze_rows(self) -> DataFrame:
         """Published bronze rows with their file lineage columns."""
-        if not self._published():
+        return self._stored(self.batches.published("rows"))
+
+    def _stored(self, path: str | None) -> DataFrame:
+        if path is None:
             return self.spark.createDataFrame([], self.stored_schema())
-        return self.spark.read.schema(self.stored_schema()).parquet(f"{self.batches}/b*/rows")
+        return self.spark.read.schema(self.stored_schema()).parquet(path)
 
     def seen_files(self) -> DataFrame | None:
-        if not self._published():
-            return None
-        return self.spark.read.schema("file_path string, arrived_at timestamp, header_columns int, "
-                                      "data_lines bigint").parquet(f"{self.batches}/b*/files")
+        path = self.batches.published("files")
+        return path and self.spark.read.schema(
+            "file_path string, arrived_at timestamp, header_columns int, data_lines bigint").parquet(path)
+
+    def public_columns(self) -> list[str]:
+        return [*L.stored_names(self.columns()).values(), L.RESCUE_COLUMN, L.INGESTED_COLUMN]
+
+    def published(self, name: str) -> str | None:
+        """Path pattern of a landing table's files as of now; files of later batches do not match it."""
+        return self.batches.published("rows") if name == BRONZE else self.derived[name].published()
 
     def table(self, name: str) -> DataFrame:
-        cols = self.columns()
-        public = [L.quoted(c) for c in (*L.stored_names(cols).values(), L.RESCUE_COLUMN, L.INGESTED_COLUMN)]
-        if name == BRONZE:
-            return self.bronze_rows().select(*public)
-        path = f"{self.root}/tables/{name}"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], L.table_schema(cols))
-        return self.spark.read.schema(self.stored_schema()).parquet(path).select(*public)
+        return self._stored(self.published(name)).select(*[L.quoted(c) for c in self.public_columns()])
 
     def table_path(self, name: str) -> str:
-        """Where a landing table's files live (bronze is a glob over published batches)."""
-        return f"{self.batches}/b*/rows" if name == BRONZE else f"{self.root}/tables/{name}"
+        """Where a stream finds a landing table's files, also those of later batches."""
+        return f"{self.batches.root}/b*/rows" if name == BRONZE else f"{self.derived[name].root}/b*"
 
     # the ingest stream -----------------------------------------------------------
     def _unseen(self, paths: DataFrame) -> DataFrame | None:
@@ -120,7 +125,7 @@ class LandingIngest:
             files = fresh
         try:
             columns = L.widen_columns(self.columns(), files)
-            L.parse_arrivals(batch, files, columns, self._stamp(), keep_file=True).write.parquet(f"{staging}/rows")
+            self._write_rows(L.parse_arrivals(batch, files, columns, self._stamp(), keep_file=True), staging)
             files.select("file_path", "arrived_at", "header_columns", "data_lines").write.parquet(f"{staging}/files")
             self._write_columns(columns, name)
         finally:
@@ -136,13 +141,23 @@ class LandingIngest:
                 headers = headers.join(already, "file_path", "left_anti")
             headers = headers.persist()
             columns = L.widen_columns(self.columns(), headers)
-            L.parse_lines(numbered, headers, columns, self._stamp(), keep_file=True).write.parquet(f"{staging}/rows")
+            self._write_rows(L.parse_lines(numbered, headers, columns, self._stamp(), keep_file=True), staging)
             L.line_file_summaries(numbered, headers).write.parquet(f"{staging}/files")
             self._write_columns(columns, name)
             headers.unpersist()
         finally:
             numbered.unpersist()
 
+    def _write_rows(self, rows: DataFrame, staging: str) -> None:
+        """Write a batch's bronze rows and, counted on the way, the metrics of the silver rule."""
+        seen = Observation(f"landed_{uuid.uuid4().hex}")
+        rows.observe(seen, F.count_if(L.silver_rows_condition()).alias("passed"), F.count_if(L.dropped_condition()).alias("failed")
+                     ).write.parquet(f"{staging}/rows")
+        counts = seen.get
+        metrics = expectations(SILVER, counts["passed"] + counts["failed"], {SILVER_RULE: counts["failed"]})
+        self.spark.createDataFrame(metrics, "name string, dataset string, passed_records bigint, failed_records bigint").coalesce(
+            1).write.parquet(f"{staging}/rules")
+
     def _stamp(self):
         return F.lit(self._run_started).cast("timestamp")
 
@@ -152,17 +167,10 @@ class LandingIngest:
          .coalesce(1).write.mode("append").json(f"{self.schemas}/{name}"))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        name = f"b{batch_id:012d}"
-        target = f"{self.batches}/{name}"
-        if path_exists(self.spark, target):
-            return
-        staging = f"{self.batches}/_staging/{batch_id:012d}-{uuid.uuid4().hex}"
-        if self._source_format == "csv":
-            self._stage_lines(batch, staging, name)
-        else:
-            self._stage_contents(batch, staging, name)
-        if not rename_path(self.spark, staging, target) and not path_exists(self.spark, target):
-            raise RuntimeError(f"could not publish landing batch {batch_id}")
+        stage = self._stage_lines if self._source_format == "csv" else self._stage_contents
+        target = self.batches.publish(batch_id, lambda staging: stage(batch, staging, f"b{batch_id:012d}"))
+        if self.run_log:
+            self.run_log.batch_rules(self._run_id, target, self.spark.read.parquet(f"{target}/rules").collect())
 
     def _arrivals(self, source_path: str, base_path: str | None, source_format: str) -> DataFrame:
         if source_format == "csv":
@@ -186,29 +194,31 @@ class LandingIngest:
 
     def _derive(self, name: str, keep):
         """Start the stream that keeps ``name`` up to date from the published bronze rows."""
-        src = self.spark.readStream.schema(self.stored_schema()).parquet(f"{self.batches}/b*/rows")
+        src = self.spark.readStream.schema(self.stored_schema()).parquet(self.table_path(BRONZE))
         return (
-            src.filter(keep).writeStream.format("parquet")
-            .option("path", f"{self.root}/tables/{name}")
+            src.filter(keep).writeStream
+            .foreachBatch(lambda batch, k: self.derived[name].publish(k, batch.write.parquet) and None)
             .option("checkpointLocation", f"{self.checkpoints}/{name}")
             .trigger(availableNow=True)
             .start()
         )
 
-    def run(self, source_path: str, base_path: str | None = None, source_format: str = "parquet") -> LandingResult:
+    def run(self, source_path: str, base_path: str | None = None, source_format: str = "parquet",
+            run_id: str | None = None) -> LandingResult:
         """Ingest everything that arrived since the last run, then update silver and rescued.
 
         ``source_format`` is ``parquet`` for a folder of arrival records
         ``(file_path, arrived_at, content)`` or ``csv`` for a folder of the landed
         CSV files themselves, which are read line by line (a large file is
-        split across tasks).
+        split across tasks). With a run log, each batch's rule metrics are logged under ``run_id``.
         """
         self._run_started = self.spark.sql("SELECT current_timestamp() AS t").first()["t"]
         self._source_format = source_format
-        earlier = set(list_children(self.spark, self.batches))
+        self._run_id = run_id or new_run_id()
+        earlier = set(self.batches.names())
         self._ingest(source_path, base_path, source_format)
-        added = [b for b in list_children(self.spark, self.batches) if b.startswith("b") and b not in earlier]
-        if not self._published():
+        added = [b for b in self.batches.names() if b not in earlier]
+        if not self.batches.names():
             return LandingResult(0, 0)
         # silver and rescued are independent streams over bronze; they run side by side
         silver = self._derive(SILVER, L.silver_rows_condition())
@@ -217,8 +227,8 @@ class LandingIngest:
         rescued.awaitTermination()
         if not added:
             return LandingResult(0, 0)
-        rows = self.spark.read.schema(self.stored_schema()).parquet(*[f"{self.batches}/{b}/rows" for b in added])
-        return LandingResult(len(added), rows.filter(L.dropped_condition()).count())
+        failed = self.spark.read.parquet(*[f"{self.batches.root}/{b}/rules" for b in added]).agg(F.sum("failed_records")).first()[0]
+        return LandingResult(len(added), failed)
 
     def row_counts(self) -> DataFrame:
         """Row counts of the three landing tables plus rows dropped for a NULL order id."""

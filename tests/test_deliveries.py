@@ -8,8 +8,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from silverline.operators.checks import filled_columns
+from silverline.operators.runlog import batch_rule_counts, parse_events
 from silverline.plans.medallion import UNUSABLE_CHANGES, MedallionJob
 from silverline.session import scratch_dir
+from silverline.sources.events import RunLog
 from silverline.sources.raw import CUSTOMER_FIELDS, CsvFolder, read_csv_extract
 from silverline.streaming.deliveries import RAW_SCHEMAS, DeliveryIngest
 from tests.test_scenarios import RULES, RULES_SCHEMA
@@ -74,5 +76,15 @@ def test_deliveries_over_several_runs(spark, tmp_path):
     expected = [(3, 2, Decimal("5.00")), (3, 2, Decimal("5.00")), (4, 1, Decimal("8.00"))]
     assert gold() == expected
     assert gold() == expected
+    # a batch that is logged again under another run still counts once
+    deliver("orders", [("4", None, "1.00", None), ("5", "3", "1.00", None)])
+    log = RunLog(spark, f"{root}/log")
+    job = DeliveryIngest(spark, root, rules, log)
+    job.run(folders["customers"], folders["orders"], "r1")
+    batch = f"{job.batches['orders'].root}/{job.batches['orders'].names()[-1]}"
+    log.batch_rules("r2", batch, spark.read.parquet(f"{batch}/rules").collect())
+    assert {r["rule_name"]: tuple(r)[:2] + tuple(r)[3:] for r in batch_rule_counts(parse_events(log.read())).collect()} == {
+        "valid_order_id": ("r1", "orders_silver", 2, 0), "valid_customer_id": ("r1", "orders_silver", 1, 1),
+        "valid_amount": ("r1", "orders_silver", 2, 0)}
     job = DeliveryIngest(spark, root, rules)
-    assert (job.table("customers_rejected").count(), job.table("orders_rejected").count()) == (1, 1)
+    assert (job.table("customers_rejected").count(), job.table("orders_rejected").count()) == (1, 2)

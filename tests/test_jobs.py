@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from silverline.operators.quality import QualityFailure
 from silverline.operators.runlog import parse_events, run_history
 from silverline.plans import catalog, jobs
-from silverline.plans.medallion import MEDALLION_TABLES, MedallionJob, RunLog
+from silverline.plans.medallion import MEDALLION_TABLES, MedallionJob
 from silverline.session import scratch_dir
+from silverline.sources.events import RunLog
 from silverline.sources.raw import read_csv_extract
 
 

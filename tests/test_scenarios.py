@@ -11,9 +11,11 @@ from decimal import Decimal
 import pytest
 
 from silverline.operators.quality import QualityFailure
+from silverline.operators.runlog import parse_events, run_history
 from silverline.plans import jobs
 from silverline.plans.medallion import MedallionJob
 from silverline.session import scratch_dir
+from silverline.sources.events import RunLog
 from silverline.sources.raw import CUSTOMER_FIELDS, ORDER_FIELDS, read_csv_extract
 from silverline.streaming.landing import BRONZE, RESCUED, SILVER, LandingIngest
 
@@ -128,6 +130,42 @@ def test_critical_fault_stops_a_run_or_its_checks(spark, tmp_path):
     assert not any(check == "contract_rule" for check, _ in rows)
 
 
+def test_log_of_a_failed_run(spark, tmp_path):
+    """The failed table comes with its rule and a record; what reads it is skipped, everything else is built."""
+    src = source_set(spark, tmp_path, SOUND_CUSTOMERS, SOUND_ORDERS + "800,,3.00,Kiel\n")
+    rows = {r["table_name"]: (r["status"], r["failed_rule"], r["output_rows"]) for r in jobs.failed_run_log(spark, src).collect()}
+    done = {"customers_bronze": 5, "orders_bronze": 9, "customers_rejected": 0, "orders_rejected": 1, "customers_silver": 5,
+            "customers_cdc_bronze": 6, "customers_current": 2}
+    assert rows == {t: ("COMPLETED", None, n) for t, n in done.items()} | {
+        "orders_silver": ("FAILED", "valid_customer_id", None), "customer_order_summary": ("SKIPPED", None, None)}
+    root = scratch_dir(spark, "scenario-live-log")
+    log = RunLog(spark, f"{root}/log")
+    with pytest.raises(QualityFailure):
+        MedallionJob(spark, src, root, mode="fail", run_log=log).run("r")
+    statuses: dict = {}
+    for r in parse_events(log.read()).where("event_type = 'flow_progress'").orderBy("ts").collect():
+        statuses.setdefault(r["flow_name"], []).append(r["d"]["flow_progress"]["status"])
+        if statuses[r["flow_name"]][-1] == "FAILED":
+            assert '"order_id":800' in r["d"]["flow_progress"]["error"]["record"]
+    assert statuses["orders_silver"] == ["RUNNING", "FAILED"] and statuses["customers_current"] == ["RUNNING", "COMPLETED"]
+    assert {r["final_state"] for r in run_history(parse_events(log.read())).collect()} == {"FAILED"}
+
+
+def test_failed_run_does_not_extend_published_stream_tables(spark, tmp_path):
+    src = source_set(spark, tmp_path, SOUND_CUSTOMERS, SOUND_ORDERS)
+    root = scratch_dir(spark, "scenario-snapshot")
+    job = MedallionJob(spark, src, root)
+    job.run()
+    spark.createDataFrame([("d9.csv", dt.datetime(2024, 9, 5), 2, "1", "New", "Porto", None, "INSERT", "60")], FEED_SCHEMA).write.mode(
+        "append").parquet(f"{src}/customer_feed.parquet")
+    spark.createDataFrame([("late.csv", 2, None, "No id", None, None)], "source_file string, line_no bigint, customer_id string, "
+                          "customer_name string, city string, customer_email string").write.mode("append").parquet(f"{src}/customer_rows.parquet")
+    with pytest.raises(QualityFailure):
+        MedallionJob(spark, src, root, mode="fail").run()
+    assert job.tables()["customers_cdc_bronze"].count() == len(CHANGES)
+    assert MedallionJob(spark, src, root).run().row_counts["customers_cdc_bronze"] == len(CHANGES) + 1
+
+
 def test_landing_over_several_runs(spark, tmp_path):
     """Each run adds files; counts are those of all tables after it, and of rows dropped in it."""
     day = dt.datetime(2024, 11, 20, 6)

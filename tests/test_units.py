@@ -316,15 +316,22 @@ EVENT = ("event_id string, timestamp timestamp, event_type string, level string,
 
 def test_change_state_over_many_batches(spark):
     from silverline.session import scratch_dir
-    from silverline.streaming.cdc import BATCHES_PER_FULL_STATE, CdcIncremental
+    from silverline.streaming.cdc import BATCHES_PER_MERGE, CdcIncremental
 
     job = CdcIncremental(spark, scratch_dir(spark, "test-many-batches"))
-    for k in range(BATCHES_PER_FULL_STATE + 2):  # key 1 changes in every batch, each batch brings a key of its own
-        job._merge(spark.createDataFrame([(1, f"v{k}", "Oslo", None, "UPDATE", k), (100 + k, "n", "Oslo", None, "INSERT", 1)],
-                                         FEED).coalesce(1), k)
-    assert len(job._state_paths()) == 3
+    job._merge(spark.range(300).selectExpr("id + 1000 AS customer_id", "'n' AS customer_name", "'Oslo' AS city",
+                                           "CAST(NULL AS string) AS customer_email", "'INSERT' AS change_type", "1L AS sequence_num"), 0)
+    settled = []
+    for k in range(1, 2 * BATCHES_PER_MERGE + 2):  # two keys change in every later batch
+        job._merge(spark.createDataFrame([(c, f"v{k}", "Oslo", None, "UPDATE", k + 1) for c in (1, 1000)], FEED).coalesce(1), k)
+        if k % BATCHES_PER_MERGE == BATCHES_PER_MERGE - 1:
+            settled.append(job._settled_parts())
+    assert len(settled[0]) > 50 and len(job._unsettled()) == 2
+    rewritten = {part for part, path in settled[1].items() if settled[0].get(part) != path}
+    assert 1 <= len(rewritten) <= 2  # the parts of the other keys keep their files
     state = {r["customer_id"]: r["customer_name"] for r in job.state().collect()}
-    assert state == {1: f"v{BATCHES_PER_FULL_STATE + 1}"} | {100 + k: "n" for k in range(BATCHES_PER_FULL_STATE + 2)}
+    newest = f"v{2 * BATCHES_PER_MERGE + 1}"
+    assert state == {1000 + k: "n" for k in range(300)} | {1: newest, 1000: newest}
 
 
 def test_quality_alerts_and_outbox(spark, tmp_path):
