@@ -222,31 +222,60 @@ def evaluate_expectation(actual: int | None, expect: str) -> str:
     return "passed" if ok else "violated"
 
 
+def _named_columns(df: DataFrame, queries: Sequence[str]) -> DataFrame:
+    """The columns that some query mentions by name; all of them where a query may mean all with ``*``."""
+    text = " ".join(re.sub(r"(?i)count\(\s*\*\s*\)", "", q) for q in queries).lower()
+    return df if "*" in text else df.select(*[f"`{c}`" for c in df.columns if c.lower() in text])
+
+
+def _scalars(spark: SparkSession, queries: Sequence[str]) -> list[int | None]:
+    """First value of each query, all from one job; a query that cannot run gives None."""
+    def run(parts: Sequence[str]) -> list:
+        return list(spark.sql("SELECT " + ", ".join(f"({q}\n)" for q in parts)).first())
+
+    def planned(query: str) -> bool:
+        try:
+            return bool(spark.sql(f"SELECT ({query}\n)").columns)
+        except PySparkException:
+            return False
+
+    sound = [k for k, q in enumerate(queries) if planned(q)]
+    found: dict[int, int | None] = {}
+    try:
+        found = dict(zip(sound, run([queries[k] for k in sound]))) if sound else {}
+    except UNREADABLE:
+        for k in sound:  # one of them fails on the data: find out which
+            try:
+                found[k] = run([queries[k]])[0]
+            except UNREADABLE:
+                continue
+    return [None if found.get(k) is None else int(found[k]) for k in range(len(queries))]
+
+
 def contract_rules(spark: SparkSession, contracts: Sequence[Contract],
                    tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """Run each contract rule's scalar SQL and compare with its expectation.
 
     The table is bound by a temporary view whose name replaces the literal text
     ``{table}``; no other brace is touched, so regular expressions such as
-    ``[a-z]{2,}`` survive. A query that fails reports NULL and is violated.
+    ``[a-z]{2,}`` survive. A query that fails reports NULL and is violated. All rules run in
+    one job, and those of a table share one reading of the columns that they name.
     """
-    rows = []
+    shared, views = [], {}
     for c in contracts:
         df = tables.get(c.table_name)
-        view = f"contract_{re.sub('[^A-Za-z0-9_]', '_', c.table_name)}_{uuid.uuid4().hex[:12]}"
-        if df is not None:
-            df.createOrReplaceTempView(view)
-        for rule in c.rules:
-            actual = None
-            if df is not None:
-                try:
-                    value = spark.sql(rule.sql.replace("{table}", view)).first()[0]
-                    actual = int(value) if value is not None else None
-                except Exception:
-                    actual = None
-            rows.append((c.table_name, rule.description, actual, rule.expect, evaluate_expectation(actual, rule.expect)))
-        if df is not None:
-            spark.catalog.dropTempView(view)
+        if df is not None and c.rules:
+            views[c.table_name] = f"contract_{re.sub('[^A-Za-z0-9_]', '_', c.table_name)}_{uuid.uuid4().hex[:12]}"
+            shared.append(_named_columns(df, [r.sql for r in c.rules]).persist())
+            shared[-1].createOrReplaceTempView(views[c.table_name])
+    rules = [(c.table_name, r) for c in contracts for r in c.rules]
+    known = [k for k, (table, _) in enumerate(rules) if table in views]
+    actual = dict(zip(known, _scalars(spark, [rules[k][1].sql.replace("{table}", views[rules[k][0]]) for k in known])))
+    for df, view in zip(shared, views.values()):
+        spark.catalog.dropTempView(view)
+        df.unpersist()
+    rows = [(table, r.description, actual.get(k), r.expect, evaluate_expectation(actual.get(k), r.expect))
+            for k, (table, r) in enumerate(rules)]
     return spark.createDataFrame(
         rows, "table_name string, description string, actual bigint, expect string, status string")
 
