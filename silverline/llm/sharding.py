@@ -102,7 +102,23 @@ def equal_text_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return docs.where(F.octet_length(text) > 0).select(id_col, F.sha2(text.cast("binary"), 256).alias("group"))
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the columns shard and slot; equal texts share a shard as far as it has room."""
-    found = balanced_shards(docs.select(id_col), equal_text_links(docs, id_col, text_col), n_shards)
+def shared_line_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, group) that links each document with those that hold the rarest line it shares with any.
+
+    Blank lines, NULL and empty texts link nothing.
+    """
+    lines = docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.split(F.col(text_col).cast("string"), "\n"))).alias("line"))
+    lines = lines.where(F.trim("line") != "").select("id", F.xxhash64("line").alias("group"))
+    shared = lines.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    return lines.join(shared, "group").groupBy("id").agg(F.min_by("group", F.struct("n", "group")).alias("group"))
+
+
+def shard_documents(docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text_col: str = "text",
+                    links: DataFrame | None = None) -> DataFrame:
+    """``docs`` with the columns shard and slot; linked documents share a shard as far as it has room.
+
+    ``links`` are as in ``balanced_shards``; without them, equal texts are linked.
+    """
+    links = equal_text_links(docs, id_col, text_col) if links is None else links
+    found = balanced_shards(docs.select(id_col), links, n_shards)
     return docs.drop("shard", "slot").join(found.withColumnRenamed("id", id_col), id_col)
