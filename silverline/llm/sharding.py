@@ -102,14 +102,16 @@ def equal_text_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return docs.where(F.octet_length(text) > 0).select(id_col, F.sha2(text.cast("binary"), 256).alias("group"))
 
 
-def shared_line_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def shared_line_links(docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, group) that links each document with those that hold the rarest line it shares with any.
 
-    Blank lines, NULL and empty texts link nothing.
+    Blank lines, NULL and empty texts link nothing, nor does a line of more documents than one of
+    ``n_shards`` shards has room for.
     """
+    room = max(2, docs.count() // n_shards)
     lines = docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.split(F.col(text_col).cast("string"), "\n"))).alias("line"))
     lines = lines.where(F.trim("line") != "").select("id", F.xxhash64("line").alias("group"))
-    shared = lines.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    shared = lines.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n").between(2, room))
     return lines.join(shared, "group").groupBy("id").agg(F.min_by("group", F.struct("n", "group")).alias("group"))
 
 
