@@ -51,17 +51,21 @@ def trigram_shares(column) -> Iterator[tuple[int, np.ndarray]]:
             yield texts.first_row + low, np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 30) -> np.ndarray:
-    """Weights (last one the bias) of a linear support vector machine for y in -1, 1, by dual ascent."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    weights, alpha, norm = np.zeros(x.shape[1], np.float64), np.zeros(len(x)), (x * x).sum(axis=1)
+def fit_svm(x: np.ndarray, own: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 30) -> np.ndarray:
+    """Weights of a linear support vector machine for y in -1, 1, by dual ascent over the rows ``own`` of ``x``.
+
+    The last column of ``x`` is 1 and its weight the bias. Rows are read in place, as copies of ``x``
+    would take several times its memory.
+    """
+    weights, alpha, norm = np.zeros(x.shape[1], np.float64), np.zeros(len(own)), np.array([x[k] @ x[k] for k in own])
     random = np.random.default_rng(0)
     for _ in range(rounds):
         moved = 0.0
-        for i in random.permutation(len(x)):
-            new = min(max(alpha[i] - (y[i] * (x[i] @ weights) - 1) / norm[i], 0.0), cost)
+        for i in random.permutation(len(own)):
+            row = x[own[i]]
+            new = min(max(alpha[i] - (y[i] * (row @ weights) - 1) / norm[i], 0.0), cost)
             if new != alpha[i]:
-                weights += (new - alpha[i]) * y[i] * x[i]
+                weights += (new - alpha[i]) * y[i] * row
                 moved = max(moved, abs(new - alpha[i]))
                 alpha[i] = new
         if moved < 1e-3:
@@ -77,13 +81,14 @@ class Duels:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, names: np.ndarray) -> "Duels":
-        labels = sorted(set(names.tolist()))
+    def fit(cls, x: np.ndarray, names: np.ndarray, among: np.ndarray) -> "Duels":
+        """Machines for the labels ``names`` of the rows of ``x`` where ``among`` is true."""
+        labels = sorted(set(names[among].tolist()))
         weights = []
         for a, b in combinations(labels, 2):
-            own = (names == a) | (names == b)
-            weights.append(fit_svm(x[own], np.where(names[own] == a, 1.0, -1.0)))
-        return cls(labels, np.array(weights, np.float32).reshape(-1, x.shape[1] + 1))
+            own = np.flatnonzero(among & ((names == a) | (names == b)))
+            weights.append(fit_svm(x, own, np.where(names[own] == a, 1.0, -1.0)))
+        return cls(labels, np.array(weights, np.float32).reshape(-1, x.shape[1]))
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the winner and its confidence, from its narrowest duel."""
@@ -142,13 +147,16 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     sample = drawn.select("text", "lang").mapInArrow(describe, "lang string, x binary").collect()
     sample.sort()
-    x = np.array([np.frombuffer(r[1], np.float16) for r in sample], np.float32).reshape(-1, FEATURES)
     names = np.array([r[0] for r in sample], dtype=object)
+    x = np.ones((len(sample), FEATURES + 1), np.float32)
+    for k, (_, shares) in enumerate(sample):
+        x[k, :-1] = np.frombuffer(shares, np.float16)
+    del sample
     if not len(names):
         return None
     family_of = {lang: family for family, langs in families.items() for lang in langs}
     family = np.array([family_of.get(n, n) for n in names], dtype=object)
-    return LanguageModel(Duels.fit(x, family), {f: Duels.fit(x[family == f], names[family == f]) for f in set(family)})
+    return LanguageModel(Duels.fit(x, family, np.ones(len(x), dtype=bool)), {f: Duels.fit(x, names, family == f) for f in set(family)})
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id",

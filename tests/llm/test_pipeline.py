@@ -38,5 +38,7 @@ def test_all_stages(spark):
 
 def test_links_by_the_rarest_shared_line(spark):
     docs = documents(spark, ["common\nrare\nown", "common\nrare", "common\n \nother", "common", " \n", None, "", "alone"])
-    groups = {r.id: r.group for r in shared_line_links(docs).collect()}
+    groups = {r.id: r.group for r in shared_line_links(docs, n_shards=2).collect()}
     assert set(groups) == {0, 1, 2, 3} and groups[0] == groups[1] != groups[2] == groups[3]
+    # a line of four documents does not fit into a shard of two
+    assert {r.id for r in shared_line_links(docs, n_shards=4).collect()} == {0, 1}
