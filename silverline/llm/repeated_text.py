@@ -1,6 +1,6 @@
 """Finds and removes long byte strings that occur earlier in the corpus.
 
-This is prefix doubling on sampled suffixes. Every stretch of ``length`` bytes has one
+Instead of sorting every suffix of the corpus, it looks at sampled ones. Every stretch of ``length`` bytes has one
 anchor, the place in it where a 32-byte hash is least, so equal stretches have equal
 anchors wherever they are. In the first round anchors are ranked by these 32 bytes and
 by all the text around them that they stand for: those whose bytes occur once are
