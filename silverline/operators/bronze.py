@@ -49,7 +49,7 @@ def orders_bronze(raw: DataFrame, keep_line: bool = False) -> DataFrame:
     )
 
 
-def feed_bronze(raw: DataFrame) -> DataFrame:
+def feed_bronze(raw: DataFrame, keep_delivery: bool = False) -> DataFrame:
     """Change-feed rows: key and sequence as BIGINT, everything else unchanged."""
     return raw.select(
         parse_long("customer_id").alias("customer_id"),
@@ -58,4 +58,5 @@ def feed_bronze(raw: DataFrame) -> DataFrame:
         "customer_email",
         "change_type",
         parse_long("sequence_num").alias("sequence_num"),
+        *(["delivered_at"] if keep_delivery else []),
     )

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from silverline.functions.parsing import parse_long, trim_spaces
+from silverline.functions.parsing import parse_long, trim_spaces, utc_date
+from silverline.functions.region import region_of
 from silverline.session import shared_dir
 
 KEY = "customer_id"
@@ -84,6 +85,37 @@ def state_as_of(bronze: DataFrame, as_of_sequence: int) -> DataFrame:
     return current_state(bronze.filter(F.col(SEQ) <= F.lit(as_of_sequence)))
 
 
+def known_on(bronze: DataFrame, asked: DataFrame, date: str) -> DataFrame:
+    """Current row of each distinct (customer_id, ``date``) of ``asked``, by the changes delivered until that day.
+
+    ``bronze`` has the feed's ``delivered_at``. Pairs of unknown or by then deleted customers are left
+    out. Changes and questions are first reduced to one row per customer and day, so the running
+    maximum of a customer never holds more rows than there are days.
+    """
+    changes = applicable(bronze).select(KEY, utc_date("delivered_at").alias(date), _change_struct().alias("w"), F.lit(False).alias("asked"))
+    questions = asked.where(F.col(KEY).isNotNull() & F.col(date).isNotNull()).select(KEY, date, F.lit(True).alias("asked"))
+    days = changes.unionByName(questions, allowMissingColumns=True).groupBy(KEY, date).agg(
+        F.max("w").alias("w"), F.max("asked").alias("asked"))
+    so_far = Window.partitionBy(KEY).orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("w", F.max("w").over(so_far)).where("asked and not w.is_deleted").select(
+        KEY, date, *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS])
+
+
+def order_customer_versions(orders: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Landed orders with their customer's name, city and region as known on the order date.
+
+    A landed customer id is ``C`` and the number that the feed uses. A change counts from its
+    delivery on; among delivered changes the sequence decides. Orders without a known customer
+    keep NULL in all three columns.
+    """
+    number = F.when(F.col("customer_id").startswith("C"), parse_long(F.substr("customer_id", F.lit(2))))
+    placed = orders.select("order_id", F.col("customer_id").alias("_landed_id"), "order_date", "amount", number.alias(KEY))
+    known = known_on(bronze, placed, "order_date").select(
+        KEY, "order_date", "customer_name", "city", region_of(trim_spaces("city")).alias("customer_region"))
+    return placed.join(known, [KEY, "order_date"], "left").select(
+        "order_id", F.col("_landed_id").alias("customer_id"), "order_date", "amount", "customer_name", "city", "customer_region")
+
+
 def _per_sequence(bronze: DataFrame) -> DataFrame:
     """The winning change per (key, sequence)."""
     return applicable(bronze).groupBy(KEY, SEQ).agg(

@@ -1,4 +1,4 @@
-"""Runs and the delivery files they read: row counts per run, quarantine growth and age.
+"""Runs and the delivery files they read: row counts per run, changes of gold, quarantine growth and age.
 
 A run reads a set of delivery files, and most files are read by several runs. Rows are
 therefore counted once per file, and runs add up the counts of their files; delivery rows
@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.parsing import whole_seconds_between
+from silverline.operators.gold import TOTAL
 from silverline.operators.quality import RuleSet, keep_condition, rejection_columns
 from silverline.operators.runlog import completed_runs
 
@@ -71,17 +72,80 @@ def guarded_counts(runs: DataFrame, files: DataFrame, per_file: DataFrame, table
     )
 
 
+def joined_and_left(runs: DataFrame, files: DataFrame) -> DataFrame:
+    """Files that a run reads and the pipeline's previous run did not (sign 1), or the other way round (-1)."""
+    read = files.join(runs, "update_id")
+    signs = read.select("update_id", "source_file", F.lit(1).alias("sign")).unionByName(
+        read.where("next_update_id is not null")
+        .select(F.col("next_update_id").alias("update_id"), "source_file", F.lit(-1).alias("sign")))
+    return signs.groupBy("update_id", "source_file").agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def gold_changes(runs: DataFrame, files: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct gold rows whose number of copies changed from a pipeline's previous run to this one.
+
+    ``customers`` and ``orders`` are the silver rows of all delivery files. A file touches gold only
+    when it joins or leaves a pipeline's runs, so rows are counted once per file and move with it;
+    running sums over these moves give each customer's rows and totals before and after a run. No
+    run reads the rows of its files again. A first run is compared with an empty table.
+    """
+    moves = joined_and_left(runs, files).join(runs.select("pipeline_name", *RUN_ORDER), "update_id")
+    run, version = ["pipeline_name", *RUN_ORDER], ["customer_id", "customer_name", "city", "region"]
+    sign = F.col("sign")
+    held = customers.groupBy(F.col("_source_file").alias("source_file"), *version).agg(F.count(F.lit(1)).alias("n"))
+    ordered = orders.groupBy(F.col("_source_file").alias("source_file"), "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    copies = moves.join(held, "source_file").groupBy(*run, *version).agg(F.sum(sign * F.col("n")).alias("moved"))
+    totals = moves.join(ordered, "source_file").groupBy(*run, "customer_id").agg(
+        F.sum(sign * F.col("n")).alias("orders"), F.sum(sign * F.col("amount")).cast(TOTAL).alias("amount"))
+
+    def before_and_after(df: DataFrame, keys: list[str], **sums: str) -> DataFrame:
+        so_far = Window.partitionBy("pipeline_name", *keys).orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+        after = df.withColumns({f"{out}_after": F.sum(c).over(so_far) for out, c in sums.items()})
+        return after.withColumns({f"{out}_before": F.col(f"{out}_after") - F.col(c) for out, c in sums.items()})
+
+    # totals of a customer at every run in which its orders or its own rows moved
+    touched = totals.unionByName(copies.select(*run, "customer_id").distinct().withColumns(
+        {"orders": F.lit(0).cast("bigint"), "amount": F.lit(0).cast(TOTAL)}))
+    states = before_and_after(touched.groupBy(*run, "customer_id").agg(
+        F.sum("orders").alias("orders"), F.sum("amount").cast(TOTAL).alias("amount")), ["customer_id"], count="orders", total="amount")
+    # every version of a customer, at the runs that move it and at those that move the customer's totals
+    known = copies.select(F.struct("pipeline_name").alias("_pipeline"), *version).distinct()
+    ticks = (totals.where("orders != 0 or amount != 0").select(F.struct("pipeline_name").alias("_pipeline"), *run, "customer_id")
+             .join(known, ["_pipeline", "customer_id"]).select(*run, *version, F.lit(0).cast("bigint").alias("moved")))
+    rows = before_and_after(copies.unionByName(ticks).groupBy(*run, *version).agg(F.sum("moved").alias("moved")),
+                            version, copies="moved").join(states.drop("pipeline_name", "started_at"), ["update_id", "customer_id"])
+
+    def change(side: str, copies_change: Column) -> Column:
+        return F.struct(F.col(f"count_{side}").alias("order_count"), F.col(f"total_{side}").cast(TOTAL).alias("total_amount"),
+                        copies_change.alias("copies_change"))
+
+    same = (F.col("count_before") == F.col("count_after")) & (F.col("total_before") == F.col("total_after"))
+    before, after = F.col("copies_before"), F.col("copies_after")
+    changes = F.when(same, F.array(change("after", after - before))).otherwise(
+        F.array(change("before", -before), change("after", after)))
+    return rows.select("pipeline_name", "update_id", *version, F.inline(changes)).where("copies_change != 0")
+
+
+def gold_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers whose gold rows differ between two states of the gold table, with both states' figures."""
+    gold = before.columns
+    counted = before.withColumn("_after", F.lit(0)).unionByName(after.withColumn("_after", F.lit(1))).groupBy(*gold).agg(
+        F.count_if(F.col("_after") == 0).alias("before"), F.count_if(F.col("_after") == 1).alias("after"))
+    figures = {"order_count": "order_count", "total_amount": "total"}
+    return counted.groupBy("customer_id").agg(
+        F.sum("before").alias("gold_rows_before"), F.sum("after").alias("gold_rows_after"),
+        *[F.max(F.when(F.col(side) > 0, F.col(c))).alias(f"{name}_{side}") for c, name in figures.items() for side in ("before", "after")],
+        F.max(F.col("before") != F.col("after")).alias("_differs")).where("_differs").drop("_differs")
+
+
 def quarantine_growth(runs: DataFrame, files: DataFrame, per_file: DataFrame) -> DataFrame:
     """Quarantined rows of the files that joined (positive) or left (negative) a run's source set.
 
     Every file counts +1 for the run that reads it and -1 for the pipeline's next run, so
     files read by both cancel out. Per run, the changes add up to the growth of its quarantine.
     """
-    read = files.join(runs, "update_id")
-    signs = read.select("update_id", "source_file", F.lit(1).alias("sign")).unionByName(
-        read.where("next_update_id is not null")
-        .select(F.col("next_update_id").alias("update_id"), "source_file", F.lit(-1).alias("sign")))
-    changed = signs.groupBy("update_id", "source_file").agg(F.sum("sign").alias("sign")).where("sign != 0")
+    changed = joined_and_left(runs, files)
     quarantined = per_file.where(F.col("table_name").endswith("_rejected")).groupBy("source_file").agg(
         F.sum("rows").alias("rows")).where("rows > 0")
     return changed.join(quarantined, "source_file").join(runs, "update_id").select(

@@ -8,7 +8,7 @@ only when the measured rollup is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(20,2)"
@@ -36,10 +36,13 @@ def customer_order_summary(customers_silver: DataFrame, orders_silver: DataFrame
 def with_order_totals(customers_silver: DataFrame, rollup: DataFrame) -> DataFrame:
     """The gold table from an order rollup that is already there."""
     return customers_silver.join(rollup, "customer_id", "left").select(
-        *GOLD_COLUMNS,
-        F.coalesce(F.col("order_count"), F.lit(0).cast("bigint")).alias("order_count"),
-        F.coalesce(F.col("total_amount"), F.lit(0).cast(TOTAL)).alias("total_amount"),
-    )
+        *GOLD_COLUMNS, *filled_totals())
+
+
+def filled_totals() -> list[Column]:
+    """Order count and total of a row joined with a rollup: 0 and 0.00 without orders."""
+    return [F.coalesce(F.col("order_count"), F.lit(0).cast("bigint")).alias("order_count"),
+            F.coalesce(F.col("total_amount"), F.lit(0).cast(TOTAL)).alias("total_amount")]
 
 
 def orphan_orders(orders_silver: DataFrame, customers_silver: DataFrame) -> DataFrame:

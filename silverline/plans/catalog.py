@@ -415,6 +415,12 @@ def landing_duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.duplicate_orders(_landed(spark, source_dir)[2])
 
 
+def order_customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean landed orders with their customer's name, city and region as known on the order date."""
+    feed = feed_bronze(_plan(spark, source_dir).sources.table("customer_feed"), keep_delivery=True)
+    return C.order_customer_versions(L.silver_rows(_landed(spark, source_dir)[2]), feed)
+
+
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct customers per order month and region of clean landed orders."""
     return L.approx_distinct_customers(L.silver_rows(_landed(spark, source_dir)[2]))

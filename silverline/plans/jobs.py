@@ -8,7 +8,7 @@ what the job published.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,14 @@ from silverline.operators.runlog import parse_events, table_outcomes
 from silverline.plans import catalog
 from silverline.plans.batch import ENTITIES, BatchPlan
 from silverline.plans.medallion import LANDING_TABLES, MEDALLION_TABLES, MedallionJob
+from silverline.plans.repair import release_repaired
 from silverline.session import new_run_id, scratch_dir
+from silverline.sources.batches import RunFeed
 from silverline.sources.events import RUN_EVENT_SCHEMA, RunLog
 from silverline.sources.raw import INPUT_TABLES, CsvFolder, SourceSet
 from silverline.sources.tables import TableStore
 from silverline.streaming.cdc import CdcIncremental
+from silverline.streaming.deliveries import GOLD, DeliveryIngest
 from silverline.streaming.landing import SILVER
 from silverline.streaming.monitors import daily_totals_stream
 from silverline.streaming.monitors import run_monitor_stream as _run_monitor
@@ -184,6 +187,41 @@ def guarded_publish(spark: SparkSession, source_dir: str, tolerance_percent: int
     return counts
 
 
+def gold_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the changes of gold since each pipeline's previous run to a feed table, every run once."""
+    plan = BatchPlan(spark, source_dir)
+    sources = plan.sources.table("run_sources")
+    runs = D.reading_runs(parse_events(plan.sources.table("run_events")), sources)
+    customers, orders = (silver_rows(plan.delivered(e), plan.rules(e)) for e in ("customers", "orders"))
+    feed = RunFeed(spark, scratch_dir(spark, "gold-changes"))
+    feed.append(runs, D.gold_changes(runs, D.run_files(sources), customers, orders))
+    return feed.read()
+
+
+def delivery_withdrawal(spark: SparkSession, source_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Take delivery files out of silver, quarantine and gold; the customers whose gold rows changed.
+
+    Without ``files``, the last file (by name) of each entity is withdrawn.
+    """
+    sources = SourceSet(spark, source_dir)
+    tables = ("customer_deliveries", "order_deliveries")
+    job = DeliveryIngest(spark, scratch_dir(spark, "withdrawal"), sources.table("quality_rules"))
+    job.run(*[sources.stream_glob(t)[1] for t in tables])
+    before = job.table(GOLD)
+    if files is None:
+        last = [sources.table(t).agg(F.max("source_file")).first()[0] for t in tables]
+        files = [f for f in last if f is not None]
+    job.withdraw(files)
+    return D.gold_differences(before, job.table(GOLD))
+
+
+def quarantine_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the main tables, then release quarantined customers that the change feed can complete."""
+    job = MedallionJob(spark, source_dir, scratch_dir(spark, "repair"))
+    job.run()
+    return release_repaired(job.store, BatchPlan(spark, source_dir).rules("customers"))
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """An incremental run, then a full refresh; row counts of all twelve tables."""
     job = MedallionJob(spark, source_dir, scratch_dir(spark, "refresh"))

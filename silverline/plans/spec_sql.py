@@ -1015,3 +1015,80 @@ SPEC_SQL.update({
     "guarded_publish": GUARDED_PUBLISH_SQL,
     "incremental_run": INCREMENTAL_RUN_SQL,
 })
+
+ORDER_CUSTOMER_VERSIONS_SQL = _BASE + "," + _LANDING.replace("WITH", "", 1) + r"""
+, placed AS (
+  SELECT order_id, customer_id, order_date, amount,
+         CASE WHEN regexp_full_match(customer_id, 'C[+-]?[0-9]+') THEN TRY_CAST(customer_id[2:] AS BIGINT) END AS k
+  FROM silver),
+known AS (
+  SELECT q.k, q.order_date, f.customer_name, f.city, coalesce(f.change_type = 'DELETE', false) AS gone
+  FROM (SELECT DISTINCT k, order_date FROM placed) q
+  JOIN feed_bronze f ON f.customer_id = q.k AND CAST(timezone('UTC', f.delivered_at) AS DATE) <= q.order_date
+  WHERE f.sequence_num IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY q.k, q.order_date ORDER BY f.sequence_num DESC, gone DESC,
+    f.customer_name DESC NULLS LAST, f.city DESC NULLS LAST, f.customer_email DESC NULLS LAST) = 1)
+SELECT p.order_id, p.customer_id, p.order_date, p.amount, n.customer_name, n.city,
+       CASE WHEN n.k IS NULL THEN NULL WHEN trim(n.city, ' ') IN ('Oslo', 'Bergen', 'Trondheim') THEN 'NO' ELSE 'UNKNOWN' END
+         AS customer_region
+FROM placed p LEFT JOIN (SELECT * FROM known WHERE NOT gone) n ON n.k = p.k AND n.order_date = p.order_date
+"""
+
+# The whole gold table of every run, compared with that of the run before.
+GOLD_CHANGE_FEED_SQL = _RUN_ROWS + r"""
+, run_totals AS (
+  SELECT o.update_id, s.customer_id, count(*) AS order_count, sum(s.amount) AS total_amount
+  FROM orders_silver s JOIN read ON read.source_file = s._source_file JOIN ordered o USING (update_id) GROUP BY ALL),
+run_gold AS (
+  SELECT o.pipeline_name, o.i, c.customer_id, c.customer_name, c.city, c.region,
+         CAST(coalesce(t.order_count, 0) AS BIGINT) AS order_count,
+         CAST(coalesce(t.total_amount, 0) AS DECIMAL(20,2)) AS total_amount, count(*) AS n
+  FROM customers_silver c JOIN read ON read.source_file = c._source_file JOIN ordered o USING (update_id)
+  LEFT JOIN run_totals t ON t.update_id = o.update_id AND t.customer_id = c.customer_id GROUP BY ALL),
+signed AS (
+  SELECT * FROM run_gold
+  UNION ALL SELECT pipeline_name, i + 1, customer_id, customer_name, city, region, order_count, total_amount, -n FROM run_gold)
+SELECT s.pipeline_name, o.update_id, customer_id, customer_name, city, region, order_count, total_amount,
+       CAST(sum(n) AS BIGINT) AS copies_change
+FROM signed s JOIN ordered o ON o.pipeline_name = s.pipeline_name AND o.i = s.i
+GROUP BY ALL HAVING sum(n) <> 0
+"""
+
+_KEPT_FILES = "(SELECT * FROM {0} WHERE source_file <> (SELECT max(source_file) FROM {0}))"
+DELIVERY_WITHDRAWAL_SQL = r"""
+WITH states AS (
+  SELECT *, 0 AS later FROM (""" + INCREMENTAL_RUN_SQL + r""")
+  UNION ALL SELECT *, 1 FROM (""" + INCREMENTAL_RUN_SQL.replace(
+    "FROM customer_deliveries", "FROM " + _KEPT_FILES.format("customer_deliveries")).replace(
+    "FROM order_deliveries", "FROM " + _KEPT_FILES.format("order_deliveries")) + r""")),
+changed AS (
+  SELECT customer_id FROM states GROUP BY customer_id, customer_name, city, region, order_count, total_amount
+  HAVING count(*) FILTER (WHERE later = 0) <> count(*) FILTER (WHERE later = 1))
+SELECT customer_id, CAST(count(*) FILTER (WHERE later = 0) AS BIGINT) AS gold_rows_before,
+       CAST(count(*) FILTER (WHERE later = 1) AS BIGINT) AS gold_rows_after,
+       max(order_count) FILTER (WHERE later = 0) AS order_count_before, max(order_count) FILTER (WHERE later = 1) AS order_count_after,
+       max(total_amount) FILTER (WHERE later = 0) AS total_before, max(total_amount) FILTER (WHERE later = 1) AS total_after
+FROM states WHERE customer_id IN (SELECT customer_id FROM changed) GROUP BY customer_id
+"""
+
+QUARANTINE_REPAIR_SQL = _BASE + r"""
+, mended AS (
+  SELECT r.customer_id, trim(coalesce(r.customer_name, c.customer_name), ' ') AS customer_name,
+         trim(coalesce(r.city, c.city), ' ') AS city, coalesce(r.customer_email, c.customer_email) AS customer_email,
+         concat_ws(', ', CASE WHEN r.customer_name IS NULL AND c.customer_name IS NOT NULL THEN 'customer_name' END,
+                         CASE WHEN r.city IS NULL AND c.city IS NOT NULL THEN 'city' END,
+                         CASE WHEN r.customer_email IS NULL AND c.customer_email IS NOT NULL THEN 'customer_email' END)
+           AS repaired_columns
+  FROM customers_rejected r JOIN cdc_current c USING (customer_id))
+SELECT m.customer_id, m.customer_name, m.city, m.customer_email,
+       CASE WHEN m.city IN ('Oslo', 'Bergen', 'Trondheim') THEN 'NO' ELSE 'UNKNOWN' END AS region, m.repaired_columns,
+       CAST(coalesce(o.order_count, 0) AS BIGINT) AS order_count, CAST(coalesce(o.total_amount, 0) AS DECIMAL(20,2)) AS total_amount
+FROM mended m LEFT JOIN order_rollup o USING (customer_id) WHERE m.customer_name IS NOT NULL
+"""
+
+SPEC_SQL.update({
+    "order_customer_versions": ORDER_CUSTOMER_VERSIONS_SQL,
+    "gold_change_feed": GOLD_CHANGE_FEED_SQL,
+    "delivery_withdrawal": DELIVERY_WITHDRAWAL_SQL,
+    "quarantine_repair": QUARANTINE_REPAIR_SQL,
+})

@@ -5,11 +5,37 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from silverline.sources.tables import list_children, path_exists, rename_path
 
 
+class RunFeed:
+    """Rows that runs add to a table, each run once, however often it is offered."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.batches = BatchFolders(spark, root)
+
+    def append(self, runs: DataFrame, rows: DataFrame) -> None:
+        """Add the ``rows`` of those ``runs`` (both by ``update_id``) that the feed has not had yet."""
+        had = self.batches.published("runs")
+        fresh = runs.select("update_id").distinct()
+        if had:
+            fresh = fresh.join(self.spark.read.parquet(had), "update_id", "left_anti")
+
+        def write(staging: str) -> None:
+            fresh.write.parquet(f"{staging}/runs")
+            new = self.spark.read.parquet(f"{staging}/runs")
+            rows.join(new, "update_id", "left_semi").select(*rows.columns).write.parquet(f"{staging}/rows")
+
+        self.batches.publish(len(self.batches.names()), write)
+
+    def read(self) -> DataFrame:
+        """All rows added by now."""
+        return self.spark.read.parquet(self.batches.published("rows"))
+
+
 class BatchFolders:
     """What the micro-batches of one stream wrote: a folder each, published by a rename.
 

@@ -73,6 +73,15 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def extend(self, table: str, df: DataFrame, run_id: str) -> str:
+        """Write more rows for a published table; a path pattern of its present files and the new ones."""
+        base = f"{self.root}/tables/{table}/"
+        present = self.path(table) or ""
+        if not present.startswith(base):
+            raise LookupError(f"table {table!r} has no files of its own under {self.root}")
+        folders = [*present.removeprefix(base).strip("{}").split(","), self.write(table, df, run_id).removeprefix(base)]
+        return f"{base}{{{','.join(folders)}}}"
+
     def commit(self, run_id: str, paths: Mapping[str, str | tuple[str, Sequence[str]]]) -> None:
         """Publish the given table versions together.
 

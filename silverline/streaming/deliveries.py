@@ -10,8 +10,9 @@ run, readers see those of the run before.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.operators import bronze as B
@@ -21,7 +22,7 @@ from silverline.plans.batch import ENTITIES
 from silverline.session import new_run_id
 from silverline.sources.batches import BatchFolders
 from silverline.sources.events import RunLog, expectations
-from silverline.sources.tables import TableStore
+from silverline.sources.tables import TableStore, list_children
 
 RAW_SCHEMAS = {
     "customers": "source_file string, line_no bigint, customer_id string, customer_name string, city string, "
@@ -30,6 +31,7 @@ RAW_SCHEMAS = {
 }
 TYPED = {"customers": B.customers_bronze, "orders": B.orders_bronze}
 GOLD = "customer_order_summary"
+TABLE_PARTS = ("silver", "rejected")
 RULE_METRICS_SCHEMA = "name string, dataset string, passed_records bigint, failed_records bigint"
 
 
@@ -42,6 +44,7 @@ class DeliveryIngest:
         self.rules = {entity: RuleSet.from_table(rules, entity) for entity in ENTITIES}
         self.store = TableStore(spark, self.root)
         self.batches = {entity: BatchFolders(spark, f"{self.root}/batches/{entity}") for entity in ENTITIES}
+        self.revisions = BatchFolders(spark, f"{self.root}/revisions")
         self.run_log = run_log
 
     def table(self, name: str) -> DataFrame:
@@ -76,10 +79,56 @@ class DeliveryIngest:
         run_id = run_id or new_run_id()
         for entity, folder in (("customers", customers), ("orders", orders)):
             self._ingest(entity, folder, run_id)
-        paths = {f"{entity}_{part}": batches.published(part) for entity, batches in self.batches.items()
-                 for part in ("silver", "rejected") if batches.names()}
+        self._publish(run_id)
+
+    def withdraw(self, files: Sequence[str], run_id: str | None = None) -> None:
+        """Take the rows of these source files out of every table.
+
+        Batches that hold such rows are written again without them, and one rename puts all of them
+        in place of the old ones; then all tables are published together. Files that are delivered
+        again afterwards count as new deliveries.
+        """
+        gone = F.col("_source_file").isin(*files)
+
+        def write(staging: str) -> None:
+            for entity in ENTITIES:
+                for name in self._holding(entity, gone):
+                    source, target = f"{self.root}/{self._folders(entity)[name]}", f"{staging}/{entity}/{name}"
+                    for part in TABLE_PARTS:
+                        self.spark.read.parquet(f"{source}/{part}").where(~gone).write.parquet(f"{target}/{part}")
+                    if entity == "orders":
+                        G.order_rollup(self.spark.read.parquet(f"{target}/silver")).write.parquet(f"{target}/totals")
+            self.spark.createDataFrame([(f,) for f in files], "source_file string").coalesce(1).write.parquet(f"{staging}/withdrawn")
+
+        self.revisions.publish(len(self.revisions.names()), write)
+        self._publish(run_id or new_run_id())
+
+    def _folders(self, entity: str) -> dict[str, str]:
+        """The folder of each batch under the root: the one written last."""
+        found = {name: f"batches/{entity}/{name}" for name in self.batches[entity].names()}
+        for revision in self.revisions.names():
+            folder = f"revisions/{revision}/{entity}"
+            found |= {name: f"{folder}/{name}" for name in list_children(self.spark, f"{self.root}/{folder}")}
+        return found
+
+    def _published(self, entity: str, part: str) -> str:
+        """Path pattern of one part of all batches; later batches do not match it."""
+        return f"{self.root}/{{{','.join(self._folders(entity).values())}}}/{part}"
+
+    def _holding(self, entity: str, rows: Column) -> list[str]:
+        """Names of the batches with such rows in silver or quarantine."""
+        if not self._folders(entity):
+            return []
+        name = F.regexp_extract(F.input_file_name(), "/(b[0-9]+)/(silver|rejected)/[^/]*$", 1).alias("name")
+        silver, rejected = (self.spark.read.parquet(self._published(entity, part)).where(rows).select(name) for part in TABLE_PARTS)
+        return sorted(r["name"] for r in silver.union(rejected).distinct().collect())
+
+    def _publish(self, run_id: str) -> None:
+        """Publish silver, quarantine and gold of all batches in one commit."""
+        paths = {f"{entity}_{part}": self._published(entity, part) for entity in self.batches
+                 for part in TABLE_PARTS if self._folders(entity)}
         if len(paths) == 4:
-            totals = self.spark.read.parquet(self.batches["orders"].published("totals")).groupBy("customer_id").agg(
+            totals = self.spark.read.parquet(self._published("orders", "totals")).groupBy("customer_id").agg(
                 F.sum("order_count").alias("order_count"), F.sum("total_amount").cast(G.TOTAL).alias("total_amount"))
             gold = G.with_order_totals(self.store.read_ref(paths["customers_silver"]), totals)
             paths[GOLD] = self.store.write(GOLD, gold, run_id)

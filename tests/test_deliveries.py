@@ -8,9 +8,13 @@ from __future__ import annotations
 from decimal import Decimal
 
 from silverline.operators.checks import filled_columns
+from silverline.operators.deliveries import gold_differences
+from silverline.operators.quality import RuleSet
 from silverline.operators.runlog import batch_rule_counts, parse_events
+from silverline.plans.jobs import release_repaired
 from silverline.plans.medallion import UNUSABLE_CHANGES, MedallionJob
 from silverline.session import scratch_dir
+from silverline.sources.batches import RunFeed
 from silverline.sources.events import RunLog
 from silverline.sources.raw import CUSTOMER_FIELDS, CsvFolder, read_csv_extract
 from silverline.streaming.deliveries import RAW_SCHEMAS, DeliveryIngest
@@ -88,3 +92,74 @@ def test_deliveries_over_several_runs(spark, tmp_path):
         "valid_amount": ("r1", "orders_silver", 2, 0)}
     job = DeliveryIngest(spark, root, rules)
     assert (job.table("customers_rejected").count(), job.table("orders_rejected").count()) == (1, 2)
+
+
+def test_a_withdrawn_delivery_leaves_until_it_comes_again(spark, tmp_path):
+    """All tables return to their old rows when the withdrawn files are delivered again."""
+    folders = {e: str(tmp_path / e) for e in RAW_SCHEMAS}
+    job = DeliveryIngest(spark, scratch_dir(spark, "test-withdrawal"), spark.createDataFrame(RULES, RULES_SCHEMA))
+    files = {
+        "c1": ("customers", [("1", "Ann", "Oslo", None), ("2", "Bo", "Rome", None)]),
+        "c2": ("customers", [("1", "ANN", "Oslo", None), ("3", None, "Rome", None)]),
+        "o1": ("orders", [("10", "1", "5.00", None), ("11", "x", "1.00", None)]),
+        "o2": ("orders", [("12", "1", "2.00", None), ("13", "2", "4.00", None)]),
+    }
+
+    def deliver(*names):
+        for name in names:
+            entity, rows = files[name]
+            spark.createDataFrame([(name, k, *r) for k, r in enumerate(rows)], RAW_SCHEMAS[entity]).coalesce(1).write.mode(
+                "append").parquet(folders[entity])
+        job.run(folders["customers"], folders["orders"])
+
+    def tables():
+        names = ("customers_silver", "customers_rejected", "orders_silver", "orders_rejected", "customer_order_summary")
+        return {n: sorted(map(str, job.table(n).drop("_ingested_at").collect())) for n in names}
+
+    deliver("c1", "o1")
+    small = tables()
+    deliver("c2", "o2")
+    full, gold = tables(), job.table("customer_order_summary")
+    job.withdraw(["c2", "o2"])
+    assert tables() == small
+    changed = {r["customer_id"]: tuple(r)[1:] for r in gold_differences(gold, job.table("customer_order_summary")).collect()}
+    assert changed == {1: (2, 1, 2, 1, Decimal("7.00"), Decimal("5.00")), 2: (1, 1, 1, 0, Decimal("4.00"), Decimal("0.00"))}
+    job.run(folders["customers"], folders["orders"])
+    assert tables() == small
+    deliver("c2", "o2")
+    assert tables() == full
+    job.withdraw(["c2", "o2"])
+    job.withdraw(["no such file"])
+    assert tables() == small
+    job.withdraw(["c1", "o1"])
+    assert not any(tables().values())
+
+
+def test_a_second_repair_releases_nothing(spark, tmp_path):
+    (tmp_path / "cdc").mkdir()
+    (tmp_path / "customers.csv").write_text("id,name,city,mail\n1,Ann,Oslo,\n2,,Oslo,\n2,,,b@mail.test\n3,,Rome,\n4,,Rome,\n")
+    (tmp_path / "orders.csv").write_text("id,customer,amount,city\n70,2,5,Oslo\n")
+    (tmp_path / "cdc" / "x.csv").write_text("id,name,city,mail,type,seq\n2, Bo ,Bergen,,INSERT,1\n3,,Rome,,INSERT,1\n4,D,Rome,,DELETE,1\n")
+    rules = spark.createDataFrame(RULES, RULES_SCHEMA)
+    job = MedallionJob(spark, str(tmp_path), scratch_dir(spark, "test-repair"), sources=CsvFolder(spark, str(tmp_path), rules))
+    job.run()
+    released = release_repaired(job.store, RuleSet.from_table(rules, "customers"))
+    five = Decimal("5.00")
+    assert sorted(map(tuple, released.collect()), key=str) == [
+        (2, "Bo", "Bergen", "b@mail.test", "NO", "customer_name, city", 1, five),
+        (2, "Bo", "Oslo", None, "NO", "customer_name", 1, five)]
+    for again in range(2):
+        counts = {t: df.count() for t, df in job.tables().items()}
+        assert [counts[t] for t in ("customers_bronze", "customers_silver", "customers_rejected", "customer_order_summary")] == [5, 3, 2, 3]
+        assert release_repaired(job.store, RuleSet.from_table(rules, "customers")).count() == 0
+
+
+def test_a_feed_takes_each_run_once(spark):
+    feed = RunFeed(spark, scratch_dir(spark, "test-feed"))
+    runs = spark.createDataFrame([("a",), ("b",), ("b",)], "update_id string")
+    rows = spark.createDataFrame([("b", 1), ("b", 2), ("c", 3)], "update_id string, n int")
+    feed.append(runs, rows)
+    feed.append(runs, rows)
+    assert sorted(r["n"] for r in feed.read().collect()) == [1, 2]
+    feed.append(runs.union(spark.createDataFrame([("c",)], "update_id string")), rows)
+    assert sorted(r["n"] for r in feed.read().collect()) == [1, 2, 3]
