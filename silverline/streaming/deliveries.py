@@ -2,7 +2,8 @@
 
 Each run reads only files that no earlier run read (stream checkpoints) and stops. A batch of
 new files becomes one folder with its silver, quarantine, rule metrics and, for orders, totals
-per customer. The totals are added up, so gold never reads the orders of earlier runs again.
+per customer. Gold is kept in parts by customer: a run adds its totals and customers to the parts
+they belong to, and reads neither the orders of earlier runs nor the customers of other parts.
 All tables are published by one commit at the end of the run; until then, and after a failed
 run, readers see those of the run before.
 """
@@ -32,6 +33,10 @@ RAW_SCHEMAS = {
 TYPED = {"customers": B.customers_bronze, "orders": B.orders_bronze}
 GOLD = "customer_order_summary"
 TABLE_PARTS = ("silver", "rejected")
+CUSTOMER_SCHEMA = "customer_id bigint, customer_name string, city string, region string"
+TOTALS_SCHEMA = f"customer_id bigint, order_count bigint, total_amount {G.TOTAL}"
+# Parts of gold, by hash of the customer.
+GOLD_PARTS = 64
 RULE_METRICS_SCHEMA = "name string, dataset string, passed_records bigint, failed_records bigint"
 
 
@@ -44,6 +49,7 @@ class DeliveryIngest:
         self.rules = {entity: RuleSet.from_table(rules, entity) for entity in ENTITIES}
         self.store = TableStore(spark, self.root)
         self.batches = {entity: BatchFolders(spark, f"{self.root}/batches/{entity}") for entity in ENTITIES}
+        self.gold = BatchFolders(spark, f"{self.root}/gold")
         self.revisions = BatchFolders(spark, f"{self.root}/revisions")
         self.run_log = run_log
 
@@ -79,9 +85,9 @@ class DeliveryIngest:
         run_id = run_id or new_run_id()
         for entity, folder in (("customers", customers), ("orders", orders)):
             self._ingest(entity, folder, run_id)
-        self._publish(run_id)
+        self._publish()
 
-    def withdraw(self, files: Sequence[str], run_id: str | None = None) -> None:
+    def withdraw(self, files: Sequence[str]) -> None:
         """Take the rows of these source files out of every table.
 
         Batches that hold such rows are written again without them, and one rename puts all of them
@@ -101,7 +107,7 @@ class DeliveryIngest:
             self.spark.createDataFrame([(f,) for f in files], "source_file string").coalesce(1).write.parquet(f"{staging}/withdrawn")
 
         self.revisions.publish(len(self.revisions.names()), write)
-        self._publish(run_id or new_run_id())
+        self._publish()
 
     def _folders(self, entity: str) -> dict[str, str]:
         """The folder of each batch under the root: the one written last."""
@@ -123,14 +129,59 @@ class DeliveryIngest:
         silver, rejected = (self.spark.read.parquet(self._published(entity, part)).where(rows).select(name) for part in TABLE_PARTS)
         return sorted(r["name"] for r in silver.union(rejected).distinct().collect())
 
-    def _publish(self, run_id: str) -> None:
+    def _publish(self) -> None:
         """Publish silver, quarantine and gold of all batches in one commit."""
         paths = {f"{entity}_{part}": self._published(entity, part) for entity in self.batches
                  for part in TABLE_PARTS if self._folders(entity)}
         if len(paths) == 4:
-            totals = self.spark.read.parquet(self._published("orders", "totals")).groupBy("customer_id").agg(
-                F.sum("order_count").alias("order_count"), F.sum("total_amount").cast(G.TOTAL).alias("total_amount"))
-            gold = G.with_order_totals(self.store.read_ref(paths["customers_silver"]), totals)
-            paths[GOLD] = self.store.write(GOLD, gold, run_id)
+            parts = self._refresh_gold()
+            paths[GOLD] = f"{self.root}/{{{','.join(p for k, p in sorted(parts.items()) if k.startswith('rows/'))}}}"
         if paths:
             self.store.commit(new_run_id(), paths)
+
+    # gold, kept in parts by customer ------------------------------------------------
+    def _refresh_gold(self) -> dict[str, str]:
+        """Bring gold up to date with all batches; the folder of each part of its rows and order totals.
+
+        Only parts with a customer of the new batches are written again, from their earlier rows and
+        totals. After a withdrawal, gold is built anew from all batches.
+        """
+        used, parts = [], {}
+        if self.gold.names():
+            used, parts = self.spark.read.parquet(f"{self.gold.root}/{self.gold.names()[-1]}/state").first()
+        folders = {entity: list(self._folders(entity).values()) for entity in ENTITIES}
+        present = sorted(sum(folders.values(), []))
+        if not set(used) <= set(present):
+            used, parts = [], {}
+        new = {entity: [f for f in paths if f not in used] for entity, paths in folders.items()}
+        if any(new.values()):
+            number = len(self.gold.names())
+            target = self.gold.publish(number, lambda staging: self._write_gold(staging, f"gold/b{number:012d}", new, present, parts))
+            parts = self.spark.read.parquet(f"{target}/state").first()["parts"]
+        return parts
+
+    def _write_gold(self, staging: str, name: str, new: dict[str, list[str]], present: list[str], parts: dict[str, str]) -> None:
+        def read(paths: list[str], schema: str) -> DataFrame:
+            found = [f"{self.root}/{p}" for p in paths]
+            return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
+
+        def write(df: DataFrame, kind: str) -> None:
+            # rebalancing splits a part that one customer makes large
+            df.select("*", part).hint("rebalance", "part").write.partitionBy("part").parquet(f"{staging}/{kind}")
+
+        part = F.pmod(F.xxhash64("customer_id"), F.lit(GOLD_PARTS)).cast("int").alias("part")
+        customers = read([f"{f}/silver" for f in new["customers"]], CUSTOMER_SCHEMA)
+        totals = read([f"{f}/totals" for f in new["orders"]], TOTALS_SCHEMA)
+        touched = [r["part"] for r in customers.select(part).union(totals.select(part)).distinct().collect()]
+        earlier = {kind: [parts[k] for k in (f"{kind}/part={t}" for t in touched) if k in parts] for kind in ("rows", "totals")}
+        write(read(earlier["totals"], TOTALS_SCHEMA).unionByName(totals).groupBy("customer_id").agg(
+            F.sum("order_count").alias("order_count"), F.sum("total_amount").cast(G.TOTAL).alias("total_amount")), "totals")
+        rows = read(earlier["rows"], CUSTOMER_SCHEMA).unionByName(customers)
+        write(G.with_order_totals(rows, self.spark.read.schema(TOTALS_SCHEMA).parquet(f"{staging}/totals").drop("part")), "rows")
+        written = {f"{kind}/{k}": f"{name}/{kind}/{k}" for kind in ("rows", "totals")
+                   for k in list_children(self.spark, f"{staging}/{kind}") if k.startswith("part=")}
+        if not parts:  # so that gold without any customer is an empty table
+            read([], f"{CUSTOMER_SCHEMA}, order_count bigint, total_amount {G.TOTAL}").write.parquet(f"{staging}/none")
+            written["rows/none"] = f"{name}/none"
+        self.spark.createDataFrame([(present, parts | written)], "used array<string>, parts map<string, string>").coalesce(
+            1).write.parquet(f"{staging}/state")

@@ -163,3 +163,24 @@ def test_a_feed_takes_each_run_once(spark):
     assert sorted(r["n"] for r in feed.read().collect()) == [1, 2]
     feed.append(runs.union(spark.createDataFrame([("c",)], "update_id string")), rows)
     assert sorted(r["n"] for r in feed.read().collect()) == [1, 2, 3]
+
+
+def test_a_small_delivery_rewrites_only_its_customers_part_of_gold(spark, tmp_path):
+    folders = {e: str(tmp_path / e) for e in RAW_SCHEMAS}
+    job = DeliveryIngest(spark, scratch_dir(spark, "test-gold-parts"), spark.createDataFrame(RULES, RULES_SCHEMA))
+
+    def deliver(**rows):
+        for entity, lines in rows.items():
+            spark.createDataFrame([(f"{entity}.csv", k, *r) for k, r in enumerate(lines)], RAW_SCHEMAS[entity]).coalesce(
+                1).write.mode("append").parquet(folders[entity])
+        job.run(folders["customers"], folders["orders"])
+        files = {f for f in job.table("customer_order_summary").inputFiles()}
+        return files, {r["customer_id"]: (r["order_count"], r["total_amount"]) for r in job.table("customer_order_summary").collect()}
+
+    first, gold = deliver(customers=[(str(k), f"N{k}", None, None) for k in range(200)], orders=[("1", "500", "9.00", None)])
+    assert set(gold.values()) == {(0, Decimal("0.00"))} and len(gold) == 200
+    second, gold = deliver(orders=[("2", "7", "3.00", None)])
+    assert len(first - second) == 1 and len(second - first) == 1
+    assert gold.pop(7) == (1, Decimal("3.00")) and set(gold.values()) == {(0, Decimal("0.00"))} and len(gold) == 199
+    third, gold = deliver(customers=[("500", "Late", None, None)])
+    assert len(third - second) == 1 and gold[500] == (1, Decimal("9.00"))
