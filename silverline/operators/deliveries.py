@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.functions.parsing import whole_seconds_between
-from silverline.operators.gold import TOTAL
+from silverline.operators.gold import TOTAL, filled_totals
 from silverline.operators.quality import RuleSet, keep_condition, rejection_columns
 from silverline.operators.runlog import completed_runs
 
@@ -85,46 +85,41 @@ def gold_changes(runs: DataFrame, files: DataFrame, customers: DataFrame, orders
     """Distinct gold rows whose number of copies changed from a pipeline's previous run to this one.
 
     ``customers`` and ``orders`` are the silver rows of all delivery files. A file touches gold only
-    when it joins or leaves a pipeline's runs, so rows are counted once per file and move with it;
-    running sums over these moves give each customer's rows and totals before and after a run. No
-    run reads the rows of its files again. A first run is compared with an empty table.
+    when it joins or leaves a pipeline's runs, so rows are counted once per file and travel to their
+    customer's partition once, with the list of these moves. There, running sums give how long a
+    customer's rows and totals stayed as they were; where two such stretches overlap, gold held that
+    row. A first run is compared with an empty table.
     """
-    moves = joined_and_left(runs, files).join(runs.select("pipeline_name", *RUN_ORDER), "update_id")
-    run, version = ["pipeline_name", *RUN_ORDER], ["customer_id", "customer_name", "city", "region"]
-    sign = F.col("sign")
-    held = customers.groupBy(F.col("_source_file").alias("source_file"), *version).agg(F.count(F.lit(1)).alias("n"))
-    ordered = orders.groupBy(F.col("_source_file").alias("source_file"), "customer_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
-    copies = moves.join(held, "source_file").groupBy(*run, *version).agg(F.sum(sign * F.col("n")).alias("moved"))
-    totals = moves.join(ordered, "source_file").groupBy(*run, "customer_id").agg(
-        F.sum(sign * F.col("n")).alias("orders"), F.sum(sign * F.col("amount")).cast(TOTAL).alias("amount"))
-
-    def before_and_after(df: DataFrame, keys: list[str], **sums: str) -> DataFrame:
-        so_far = Window.partitionBy("pipeline_name", *keys).orderBy(*RUN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-        after = df.withColumns({f"{out}_after": F.sum(c).over(so_far) for out, c in sums.items()})
-        return after.withColumns({f"{out}_before": F.col(f"{out}_after") - F.col(c) for out, c in sums.items()})
-
-    # totals of a customer at every run in which its orders or its own rows moved
-    touched = totals.unionByName(copies.select(*run, "customer_id").distinct().withColumns(
-        {"orders": F.lit(0).cast("bigint"), "amount": F.lit(0).cast(TOTAL)}))
-    states = before_and_after(touched.groupBy(*run, "customer_id").agg(
-        F.sum("orders").alias("orders"), F.sum("amount").cast(TOTAL).alias("amount")), ["customer_id"], count="orders", total="amount")
-    # every version of a customer, at the runs that move it and at those that move the customer's totals
-    known = copies.select(F.struct("pipeline_name").alias("_pipeline"), *version).distinct()
-    ticks = (totals.where("orders != 0 or amount != 0").select(F.struct("pipeline_name").alias("_pipeline"), *run, "customer_id")
-             .join(known, ["_pipeline", "customer_id"]).select(*run, *version, F.lit(0).cast("bigint").alias("moved")))
-    rows = before_and_after(copies.unionByName(ticks).groupBy(*run, *version).agg(F.sum("moved").alias("moved")),
-                            version, copies="moved").join(states.drop("pipeline_name", "started_at"), ["update_id", "customer_id"])
-
-    def change(side: str, copies_change: Column) -> Column:
-        return F.struct(F.col(f"count_{side}").alias("order_count"), F.col(f"total_{side}").cast(TOTAL).alias("total_amount"),
-                        copies_change.alias("copies_change"))
-
-    same = (F.col("count_before") == F.col("count_after")) & (F.col("total_before") == F.col("total_after"))
-    before, after = F.col("copies_before"), F.col("copies_after")
-    changes = F.when(same, F.array(change("after", after - before))).otherwise(
-        F.array(change("before", -before), change("after", after)))
-    return rows.select("pipeline_name", "update_id", *version, F.inline(changes)).where("copies_change != 0")
+    turn = F.row_number().over(Window.partitionBy("pipeline_name").orderBy(*RUN_ORDER))
+    turns = F.broadcast(runs.select(F.struct("pipeline_name").alias("_pipeline"), "update_id", turn.alias("turn")))
+    # turn 0, before the first run, moves nothing; every history starts there
+    start = F.array(F.struct(F.lit(0).alias("turn"), F.lit(0).cast("bigint").alias("sign")))
+    moves = joined_and_left(runs, files).join(turns, "update_id").groupBy("_pipeline", "source_file").agg(
+        F.concat(start, F.collect_list(F.struct("turn", "sign"))).alias("moves"))
+    customer, version = ["customer_id", "_pipeline"], ["customer_name", "city", "region"]
+
+    def stretches(rows: DataFrame, keys: list[str], until: str, **sums: Column) -> DataFrame:
+        """Sums over the files that a run reads, from the turn that changed them ``until`` the next."""
+        per_file = rows.groupBy(F.col("_source_file").alias("source_file"), "customer_id", *keys).agg(
+            *[total.alias(name) for name, total in sums.items()])
+        moved = per_file.join(moves, "source_file").repartition(*customer).select(*customer, *keys, *sums, F.inline("moves"))
+        order = Window.partitionBy(*customer, *keys).orderBy("turn")
+        return moved.groupBy(*customer, *keys, "turn").agg(*[F.sum(F.col("sign") * F.col(c)).alias(c) for c in sums]).select(
+            *customer, *keys, F.col("turn").alias(f"{until}_from"), F.lead("turn").over(order).alias(until),
+            *[F.sum(c).over(order).alias(c) for c in sums])
+
+    held = stretches(customers, version, "held", copies=F.count(F.lit(1))).where("copies != 0")
+    totals = stretches(orders.where("customer_id is not null"), [], "kept", order_count=F.count(F.lit(1)), total_amount=F.sum("amount"))
+    totals = totals.withColumn("total_amount", F.col("total_amount").cast(TOTAL)).withColumnsRenamed({c: f"_{c}" for c in customer})
+    overlap = ((F.col("customer_id") == F.col("_customer_id")) & (F.col("_pipeline") == F.col("__pipeline"))
+               & (F.col("held_from") < F.coalesce("kept", F.lit(2**31 - 1))) & (F.col("kept_from") < F.coalesce("held", F.lit(2**31 - 1))))
+    came_and_went = F.array(F.struct(F.greatest("held_from", "kept_from").alias("turn"), F.col("copies").alias("change")),
+                            F.struct(F.least("held", "kept").alias("turn"), (-F.col("copies")).alias("change")))
+    gold = ["customer_id", *version, "order_count", "total_amount"]
+    changes = held.join(totals, overlap, "left").select(
+        "_pipeline", "customer_id", *version, *filled_totals(), F.inline(came_and_went)).where("turn is not null").groupBy(
+        "_pipeline", "turn", *gold).agg(F.sum("change").alias("copies_change")).where("copies_change != 0")
+    return changes.join(turns, ["_pipeline", "turn"]).select("_pipeline.pipeline_name", "update_id", *gold, "copies_change")
 
 
 def gold_differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from silverline.operators.checks import filled_columns
-from silverline.operators.deliveries import gold_differences
+from silverline.operators.deliveries import gold_changes, gold_differences
 from silverline.operators.quality import RuleSet
 from silverline.operators.runlog import batch_rule_counts, parse_events
 from silverline.plans.jobs import release_repaired
@@ -184,3 +184,30 @@ def test_a_small_delivery_rewrites_only_its_customers_part_of_gold(spark, tmp_pa
     assert gold.pop(7) == (1, Decimal("3.00")) and set(gold.values()) == {(0, Decimal("0.00"))} and len(gold) == 199
     third, gold = deliver(customers=[("500", "Late", None, None)])
     assert len(third - second) == 1 and gold[500] == (1, Decimal("9.00"))
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that an executed plan, run without adaptive execution, wrote to shuffles."""
+    own = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(shuffled_rows(children.apply(k)) for k in range(children.size()))
+
+
+def test_gold_changes_shuffle_rows_once_however_many_runs_read_them(spark):
+    runs = [("p", f"r{k:02}", k, f"r{k + 1:02}" if k < 39 else None) for k in range(40)]
+    files = [(r[1], f) for r in runs for f in (("c", "o") if r[2] % 2 else ("c",))]  # every other run reads the orders
+    customers = spark.range(300).selectExpr("id customer_id", "'N' customer_name", "null city", "'NO' region", "'c' _source_file")
+    orders = spark.range(300).selectExpr("id customer_id", "cast(2.5 as decimal(10,2)) amount", "'o' _source_file")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        changes = gold_changes(spark.createDataFrame(runs, "pipeline_name string, update_id string, started_at int, next_update_id string"),
+                               spark.createDataFrame(files, "update_id string, source_file string"), customers, orders)
+        rows = changes.collect()
+        assert shuffled_rows(changes._jdf.queryExecution().executedPlan()) < 4000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    none, one = (0, Decimal("0.00")), (1, Decimal("2.50"))
+    want = {("r00", *none, 1)} | {(f"r{k:02}", *gold, change) for k in range(1, 40)
+                                  for gold, change in ((one, 1 if k % 2 else -1), (none, -1 if k % 2 else 1))}
+    assert {tuple(r)[1:2] + tuple(r)[6:] for r in rows if r["customer_id"] == 7} == want
+    assert len(rows) == 300 * len(want)
