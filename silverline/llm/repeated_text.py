@@ -22,6 +22,8 @@ from silverline.llm.packs import ask, pack_documents, unpack, with_replies
 LENGTH = 100
 PACK_BYTES = 1 << 20
 SEED = 32
+#: Places looked at in one go, so that intermediate arrays stay small beside the text.
+PIECE = 1 << 16
 
 _U = np.uint64
 _PLACE = _U((1 << 32) - 1)
@@ -40,31 +42,47 @@ class _Ranges:
         self.back = np.multiply.accumulate(back, out=back)
         values = mix(np.arange(1, 257, dtype=_U) * _U(0xA24BAED4963EE407))
         self.sums = np.zeros(n, dtype=_U)
-        np.cumsum(values[data] * base[:-1], out=self.sums[1:])
-
-    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(_U))
+        for k in range(0, n - 1, PIECE):
+            self.sums[k + 1:k + 1 + PIECE] = values[data[k:k + PIECE]] * base[k:min(k + PIECE, n - 1)]
+        np.cumsum(self.sums, out=self.sums)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray | int) -> np.ndarray:
+        """Hashes of the ranges from ``start`` to ``end``, or of ``end`` bytes each."""
+        out = np.empty(len(start), dtype=_U)
+        for k in range(0, len(start), PIECE):
+            a = start[k:k + PIECE]
+            b = a + end if isinstance(end, int) else end[k:k + PIECE]
+            out[k:k + PIECE] = mix((self.sums[b] - self.sums[a]) * self.back[a] + (b - a).astype(_U))
+        return out
+
+
+def _least_places(ranges: _Ranges, count: int, width: int) -> np.ndarray:
+    """For each of the first ``count`` places, the one of ``width`` places from there on whose seed hash is least."""
+    out = np.empty(count, dtype=np.int64)
+    for k in range(0, count, PIECE):
+        at = np.arange(k, min(k + PIECE, count) + width - 1)
+        least = (ranges(at, SEED) & ~_PLACE) | at.astype(_U)
+        covered = 1
+        while covered < width:  # least value over ever wider runs of places
+            step = min(covered, width - covered)
+            least = np.minimum(least[:-step], least[step:])
+            covered += step
+        out[k:k + PIECE] = least & _PLACE
+    return out
 
 
 def _anchors(texts, length: int):
     """(hashes, starts, anchor of each start, first and last start of each anchor's run)."""
     ranges = _Ranges(texts.data)
-    size = np.diff(texts.bounds)
-    n = len(texts.data)
-    width = length - SEED + 1
-    starts = np.flatnonzero(np.arange(n) <= np.repeat(texts.bounds[1:] - length, size))
+    whole = np.ones(len(texts.data), dtype=bool)
+    for low, high in zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist()):
+        whole[max(low, high - length + 1):high] = False
+    starts = np.flatnonzero(whole)
     if not len(starts):
         return ranges, starts, starts, starts, starts
-    at = np.arange(n - SEED + 1)
-    least = (ranges(at, at + SEED) & ~_PLACE) | at.astype(_U)
-    covered = 1
-    while covered < width:  # least value over ever wider runs of places
-        step = min(covered, width - covered)
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    anchor = (least[starts] & _PLACE).astype(np.int64)
-    text = np.searchsorted(texts.bounds, starts, side="right")
-    new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])))
+    anchor = _least_places(ranges, len(texts.data) - length + 1, length - SEED + 1)[starts]
+    # starts of one text follow each other without a gap
+    new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (starts[1:] - starts[:-1] > 1)))
     first = np.flatnonzero(new)
     last = np.concatenate((first[1:], [len(starts)])) - 1
     return ranges, starts, anchor[first], first, last
@@ -72,12 +90,14 @@ def _anchors(texts, length: int):
 
 def _distinct(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct hashes, the least id of each, the index of its first place, and the inverse."""
-    order = np.lexsort((np.arange(len(hashes)), ids, hashes))
+    order = np.lexsort((ids, hashes))
     ranked = hashes[order]
     new = np.concatenate(([True], ranked[1:] != ranked[:-1])) if len(ranked) else np.zeros(0, bool)
+    del ranked
     inverse = np.empty(len(hashes), dtype=np.int64)
     inverse[order] = np.cumsum(new) - 1
-    return ranked[new], ids[order][new], order[new], inverse
+    place = order[new]
+    return hashes[place], ids[place], place, inverse
 
 
 def _around(texts, ids: np.ndarray, length: int):
@@ -85,7 +105,7 @@ def _around(texts, ids: np.ndarray, length: int):
     ranges, starts, anchor, first, last = _anchors(texts, length)
     low, high = starts[first], starts[last] + length
     whole = join_hashes(ranges(low, high), (anchor - low).astype(_U))
-    return ranges, starts, first, last, ranges(anchor, anchor + SEED), whole, ids[np.searchsorted(texts.bounds, low, side="right") - 1]
+    return ranges, starts, first, last, ranges(anchor, SEED), whole, ids[np.searchsorted(texts.bounds, low, side="right") - 1]
 
 
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
@@ -129,11 +149,11 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
         told = np.empty(len(distinct), np.int64)
         told[np.argsort(seed[place], kind="stable")] = replies[1]
         verdict = np.where(place[code] != np.arange(len(code)), 3, told[code])
-        run = np.repeat(np.arange(len(first)), last - first + 1)
-        gone = verdict[run] == 3
-        open_ = np.flatnonzero(verdict[run] == 2)
+        run = last - first + 1
+        gone = np.repeat(verdict == 3, run)
+        open_ = np.flatnonzero(np.repeat(verdict == 2, run))
         at = starts[open_]
-        return ids, texts, starts, gone, open_, ranges(at, at + length), owner[run[open_]]
+        return ids, texts, starts, gone, open_, ranges(at, length), np.repeat(owner[verdict == 2], run[verdict == 2])
 
     def send_stretches(row, replies):
         _, _, _, _, _, hashes, owner = undecided(row, replies)

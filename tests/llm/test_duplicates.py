@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from silverline.llm import near_duplicates
 from silverline.llm.decontamination import find_passages, judge_contamination
+from silverline.llm.hashing import Texts
 from silverline.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
-from silverline.llm.repeated_text import remove_repeated_text
+from silverline.llm.repeated_text import _around, remove_repeated_text
 from tests.llm.corpus import documents, sentence, texts
 
 
@@ -110,3 +113,15 @@ def test_empty_tables(spark):
     assert remove_repeated_text(none).count() == 0
     assert find_passages(none, none.select("doc_id", "text"), item_id_col="doc_id").count() == 0
     assert find_passages(documents(spark), none, item_id_col="doc_id").where("size(spans) > 0").count() == 0
+
+
+def test_repeated_text_needs_little_memory_beside_the_text():
+    rng = np.random.default_rng(5)
+    data = rng.integers(97, 123, 1 << 20, dtype=np.uint8)
+    texts = Texts(0, data, np.arange(0, len(data) + 1, 1 << 11))
+    tracemalloc.start()
+    try:
+        _around(texts, np.arange(len(texts)), 100)
+        assert tracemalloc.get_traced_memory()[1] < 52 * len(data)
+    finally:
+        tracemalloc.stop()
