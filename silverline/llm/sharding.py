@@ -39,7 +39,7 @@ def balanced_shards(ids: DataFrame, links: DataFrame, n_shards: int = 24, rounds
 
     ``ids`` has one column without NULLs; repeated ids count once. ``links`` has (id, group):
     documents of a group attract each other, and a document may be in several
-    groups. Rows of ``links`` with a NULL are ignored. Slots number a shard's rows
+    groups: it follows the smallest of them and attracts the documents of all. Rows of ``links`` with a NULL are ignored. Slots number a shard's rows
     from 0 without gaps. The rounds end early when nothing moves. No ids give no rows.
     """
     shared_dir(ids.sparkSession)
@@ -47,9 +47,11 @@ def balanced_shards(ids: DataFrame, links: DataFrame, n_shards: int = 24, rounds
     links = links.toDF("id", "group").where("id is not null and group is not null").distinct()
     sizes = links.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     links = links.join(sizes, "group").checkpoint()
+    # every link attracts partners; a document itself follows its smallest group
+    own = links.groupBy("id").agg(F.min(F.struct("size", "group")).alias("own")).select("id", "own.*").checkpoint()
     total = ids.count()
     quota = total / n_shards
-    state = links.select("id").distinct().select(
+    state = own.select(
         "id", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int").alias("shard")).checkpoint()
     shards = ids.sparkSession.range(n_shards).select(F.col("id").cast("int").alias("shard"))
     for turn in range(rounds):
@@ -65,9 +67,8 @@ def balanced_shards(ids: DataFrame, links: DataFrame, n_shards: int = 24, rounds
             "to", (F.greatest("room", F.lit(0)) / F.col("wanted")).alias("share"))
         # a group moves as a whole unless it alone would fill a good part of a shard
         mark = F.when(F.col("size") * 8 <= quota, F.xxhash64("group", F.lit(turn))).otherwise(F.xxhash64("id", F.lit(turn)))
-        moves = links.drop("size").join(state, "id").join(leaving, ["group", "shard"]).join(F.broadcast(share), "to").where(
-            F.pmod(mark, F.lit(1 << 20)) < F.col("share") * (1 << 20)).groupBy("id").agg(
-            F.max_by("to", F.struct("there", "to")).alias("to"))
+        moves = own.drop("size").join(state, "id").join(leaving, ["group", "shard"]).join(F.broadcast(share), "to").where(
+            F.pmod(mark, F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("id", "to")
         state = state.join(moves, "id", "left").select(
             "id", F.coalesce("to", "shard").alias("shard"), (F.col("to") != F.col("shard")).alias("moved")).checkpoint()
         moved = state.where("moved").limit(1).count()
@@ -75,8 +76,7 @@ def balanced_shards(ids: DataFrame, links: DataFrame, n_shards: int = 24, rounds
         if not moved:
             break
 
-    mark = links.groupBy("id").agg(F.min(F.struct("size", "group")).getField("group").alias("group"))
-    placed = ids.join(state, "id", "left").join(mark, "id", "left").select(
+    placed = ids.join(state, "id", "left").join(own.drop("size"), "id", "left").select(
         "id", F.coalesce("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")).alias("shard"),
         F.col("group").isNotNull().alias("linked"), F.coalesce(F.xxhash64("group"), F.xxhash64("id")).alias("mark"))
     ranked = _numbered(placed, "shard", "linked", "slot", total // n_shards).checkpoint()
@@ -102,17 +102,15 @@ def equal_text_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return docs.where(F.octet_length(text) > 0).select(id_col, F.sha2(text.cast("binary"), 256).alias("group"))
 
 
-def shared_line_links(docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, group) that links each document with those that hold the rarest line it shares with any.
+def shared_line_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, group) that links the documents of every line that two or more hold, however many they are.
 
-    Blank lines, NULL and empty texts link nothing, nor does a line of more documents than one of
-    ``n_shards`` shards has room for.
+    Blank lines, NULL and empty texts link nothing.
     """
-    room = max(2, docs.count() // n_shards)
     lines = docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.split(F.col(text_col).cast("string"), "\n"))).alias("line"))
     lines = lines.where(F.trim("line") != "").select("id", F.xxhash64("line").alias("group"))
-    shared = lines.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n").between(2, room))
-    return lines.join(shared, "group").groupBy("id").agg(F.min_by("group", F.struct("n", "group")).alias("group"))
+    shared = lines.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
+    return lines.join(shared, "group").select("id", "group")
 
 
 def shard_documents(docs: DataFrame, n_shards: int = 24, id_col: str = "doc_id", text_col: str = "text",

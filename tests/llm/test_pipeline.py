@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from silverline.llm.sharding import shared_line_links
+from silverline.llm.sharding import shard_documents, shared_line_links
 from silverline.session import scratch_dir
 from tests.llm.corpus import documents, sentence
 
@@ -38,7 +38,15 @@ def test_all_stages(spark):
 
 def test_links_by_the_rarest_shared_line(spark):
     docs = documents(spark, ["common\nrare\nown", "common\nrare", "common\n \nother", "common", " \n", None, "", "alone"])
-    groups = {r.id: r.group for r in shared_line_links(docs, n_shards=2).collect()}
-    assert set(groups) == {0, 1, 2, 3} and groups[0] == groups[1] != groups[2] == groups[3]
-    # a line of four documents does not fit into a shard of two
-    assert {r.id for r in shared_line_links(docs, n_shards=4).collect()} == {0, 1}
+    groups = {}
+    for r in shared_line_links(docs).collect():
+        groups.setdefault(r.group, []).append(r.id)
+    assert sorted(map(sorted, groups.values())) == [[0, 1], [0, 1, 2, 3]]
+
+
+def test_shards_follow_lines_of_more_documents_than_a_shard_holds(spark):
+    rows = [f"{'common' if k < 60 else f'own {k}'}\n{f'pair {k // 2}' if k < 20 else f'other {k}'}" for k in range(200)]
+    docs = documents(spark, rows)
+    shard = {r.doc_id: r.shard for r in shard_documents(docs, 8, links=shared_line_links(docs)).collect()}
+    assert len({shard[k] for k in range(20, 60)}) <= 5
+    assert sum(shard[k] == shard[k + 1] for k in range(0, 20, 2)) >= 8
