@@ -310,6 +310,32 @@ def test_change_apply_replay_is_a_no_op(spark):
     assert sorted(map(tuple, job.current().collect())) == [(1, "A2", "Oslo", "a")]
 
 
+def test_change_runs_start_no_more_jobs_as_batches_pile_up(spark, tmp_path):
+    from silverline.session import scratch_dir
+    from silverline.streaming.cdc import FEED_RAW_SCHEMA, CdcIncremental
+
+    def next_job() -> int:
+        spark.sparkContext.setJobGroup("count", "")
+        spark.sparkContext.parallelize([1]).count()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup("count"))
+
+    state, jobs = scratch_dir(spark, "test-many-runs"), []
+    (tmp_path / "feed").mkdir()
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "3")
+    try:
+        for k in range(7):
+            row = (f"f{k}", dt.datetime(2025, 1, 1), 2, "1", f"n{k}", "Oslo", None, "UPDATE", str(k))
+            spark.createDataFrame([row], FEED_RAW_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"new{k}"))
+            next((tmp_path / f"new{k}").glob("part-*")).rename(tmp_path / "feed" / f"{k}.parquet")
+            before = next_job()
+            CdcIncremental(spark, state).run(str(tmp_path / "feed"))
+            jobs.append(next_job() - before)
+    finally:
+        spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.threshold")
+    assert jobs[-1] <= jobs[1]
+    assert [r["customer_name"] for r in CdcIncremental(spark, state).current().collect()] == ["n6"]
+
+
 EVENT = ("event_id string, timestamp timestamp, event_type string, level string, "
          "origin struct<pipeline_name: string, update_id: string, flow_name: string>, details string, message string")
 
