@@ -11,7 +11,9 @@ group of any size is numbered by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from silverline.session import shared_dir
@@ -34,6 +36,24 @@ def _numbered(rows: DataFrame, within: str, first: str, name: str, total: int) -
         name, F.col("rank") + F.col("start")).drop("part", "rank", "start")
 
 
+def _drawn(id_col: str, n_shards: int) -> Column:
+    """The shard in which a document starts."""
+    return F.pmod(F.xxhash64(id_col), F.lit(n_shards)).cast("int")
+
+
+def _pulls(members: DataFrame, has_room: list[bool]) -> DataFrame:
+    """(group, to, n, shard): the n members that a group has in ``shard`` are pulled to the shard with most of them.
+
+    Shards with room go first. Shards that hold more members than the chosen one keep theirs.
+    """
+    votes = members.groupBy("group", "shard").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.collect_list(F.struct("n", "shard")).alias("votes"))  # one entry per shard at most
+    best = F.array_max(F.transform("votes", lambda v: F.struct(
+        F.get(F.lit(has_room), v["shard"]).alias("open"), v["n"].alias("n"), v["shard"].alias("shard"))))
+    return votes.withColumn("best", best).select("group", F.col("best.shard").alias("to"), F.inline(F.filter(
+        "votes", lambda v: (v["shard"] != F.col("best.shard")) & (v["n"] <= F.col("best.n")))))
+
+
 def balanced_shards(ids: DataFrame, links: DataFrame, n_shards: int = 24, rounds: int = 8) -> DataFrame:
     """(id, shard, slot) for every id of ``ids``; shard sizes differ by one row at most.
 
@@ -47,52 +67,43 @@ def balanced_shards(ids: DataFrame, links: DataFrame, n_shards: int = 24, rounds
     links = links.toDF("id", "group").where("id is not null and group is not null").distinct()
     sizes = links.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     links = links.join(sizes, "group").checkpoint()
-    # every link attracts partners; a document itself follows its smallest group
-    own = links.groupBy("id").agg(F.min(F.struct("size", "group")).alias("own")).select("id", "own.*").checkpoint()
     total = ids.count()
     quota = total / n_shards
-    state = own.select(
-        "id", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int").alias("shard")).checkpoint()
-    shards = ids.sparkSession.range(n_shards).select(F.col("id").cast("int").alias("shard"))
+    # every link attracts partners; a document itself follows its smallest group
+    state = links.groupBy("id").agg(F.min(F.struct("size", "group")).alias("own")).select(
+        "id", "own.*", _drawn("id", n_shards).alias("shard"), F.lit(True).alias("moved")).checkpoint()
     for turn in range(rounds):
-        held = state.groupBy("shard").agg(F.count("*").alias("held"))
-        room = shards.join(held, "shard", "left").select("shard", (F.lit(quota) - F.coalesce("held", F.lit(0))).alias("room"))
-        votes = links.join(state, "id").groupBy("group", "size", "shard").agg(F.count("*").alias("n"))
-        best = F.struct((F.col("room") > 1 + SPARE * quota).alias("open"), "n", "shard")
-        wish = votes.join(F.broadcast(room), "shard").groupBy("group").agg(F.max(best).alias("best")).select(
-            "group", F.col("best.shard").alias("to"), F.col("best.n").alias("there"))
-        leaving = votes.join(wish, "group").where("shard != to and n <= there")
-        wanted = leaving.groupBy("to").agg(F.sum("n").alias("wanted"))
-        share = wanted.join(room.withColumnRenamed("shard", "to"), "to").select(
-            "to", (F.greatest("room", F.lit(0)) / F.col("wanted")).alias("share"))
+        # one row per shard reaches the driver; joins with such small tables would make every round's plan long
+        held = state.groupBy("shard").agg(F.count("*").alias("n"), F.bool_or("moved").alias("moved")).collect()
+        if not any(r["moved"] for r in held):
+            break
+        room = [quota] * n_shards
+        for r in held:
+            room[r["shard"]] -= r["n"]
+        pulls = _pulls(links.join(state.select("id", "shard"), "id"), [r > 1 + SPARE * quota for r in room]).checkpoint()
+        share = [0.0] * n_shards
+        for r in pulls.groupBy("to").agg(F.sum("n").alias("wanted")).collect():
+            share[r["to"]] = max(room[r["to"]], 0) / r["wanted"]
         # a group moves as a whole unless it alone would fill a good part of a shard
         mark = F.when(F.col("size") * 8 <= quota, F.xxhash64("group", F.lit(turn))).otherwise(F.xxhash64("id", F.lit(turn)))
-        moves = own.drop("size").join(state, "id").join(leaving, ["group", "shard"]).join(F.broadcast(share), "to").where(
-            F.pmod(mark, F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("id", "to")
-        state = state.join(moves, "id", "left").select(
-            "id", F.coalesce("to", "shard").alias("shard"), (F.col("to") != F.col("shard")).alias("moved")).checkpoint()
-        moved = state.where("moved").limit(1).count()
-        state = state.drop("moved")
-        if not moved:
-            break
+        moves = F.coalesce(F.pmod(mark, F.lit(1 << 20)) < F.get(F.lit(share), "to") * (1 << 20), F.lit(False))
+        state = state.drop("moved").join(pulls.drop("n"), ["group", "shard"], "left").select(
+            "id", "size", "group", F.when(moves, F.col("to")).otherwise(F.col("shard")).alias("shard"), moves.alias("moved")).checkpoint()
 
-    placed = ids.join(state, "id", "left").join(own.drop("size"), "id", "left").select(
-        "id", F.coalesce("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")).alias("shard"),
+    placed = ids.join(state, "id", "left").select(
+        "id", F.coalesce("shard", _drawn("id", n_shards)).alias("shard"),
         F.col("group").isNotNull().alias("linked"), F.coalesce(F.xxhash64("group"), F.xxhash64("id")).alias("mark"))
     ranked = _numbered(placed, "shard", "linked", "slot", total // n_shards).checkpoint()
-    quotas = shards.select("shard", F.when(F.col("shard") < total % n_shards, 1).otherwise(0).alias("one")).select(
-        "shard", (F.col("one") + total // n_shards).alias("quota"))
-    ranked = ranked.join(F.broadcast(quotas), "shard")
-    stays = ranked.where("slot < quota").select("id", "shard", F.col("slot").cast("long").alias("slot"))
-    over = _numbered(ranked.where("slot >= quota").select("id", "linked", "mark", F.lit(0).alias("all")),
+    held = {r["shard"]: r["count"] for r in ranked.groupBy("shard").count().collect()}
+    quotas = [total // n_shards + (s < total % n_shards) for s in range(n_shards)]
+    kept = [min(held.get(s, 0), q) for s, q in enumerate(quotas)]
+    upto = list(accumulate(q - k for q, k in zip(quotas, kept)))
+    stays = ranked.where(F.col("slot") < F.get(F.lit(quotas), "shard")).select("id", "shard", F.col("slot").cast("long").alias("slot"))
+    over = _numbered(ranked.where(F.col("slot") >= F.get(F.lit(quotas), "shard")).select("id", "linked", "mark", F.lit(0).alias("all")),
                      "all", "linked", "place", total)
-    kept = ranked.groupBy("shard").agg(F.least(F.count("*"), F.first("quota")).alias("kept"))
-    free = quotas.join(kept, "shard", "left").select(
-        "shard", F.coalesce("kept", F.lit(0)).alias("kept"), (F.col("quota") - F.coalesce("kept", F.lit(0))).alias("free"))
-    upto = F.sum("free").over(Window.orderBy("shard"))
-    free = free.select("shard", "kept", (upto - F.col("free")).alias("low"), upto.alias("high"))
-    filled = over.join(F.broadcast(free), (F.col("place") >= F.col("low")) & (F.col("place") < F.col("high"))).select(
-        "id", "shard", (F.col("kept") + F.col("place") - F.col("low")).cast("long").alias("slot"))
+    # free places are numbered through all shards; the last one of a shard is the last slot of its quota
+    filled = over.select("id", "place", F.size(F.filter(F.lit(upto), lambda last: last <= F.col("place"))).alias("shard")).select(
+        "id", "shard", (F.col("place") - F.get(F.lit(upto), "shard") + F.get(F.lit(quotas), "shard")).cast("long").alias("slot"))
     return stays.union(filled)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from silverline.llm.sharding import shard_documents, shared_line_links
+from silverline.llm.sharding import balanced_shards, shard_documents, shared_line_links
 from silverline.session import scratch_dir
 from tests.llm.corpus import documents, sentence
 
@@ -50,3 +50,11 @@ def test_shards_follow_lines_of_more_documents_than_a_shard_holds(spark):
     shard = {r.doc_id: r.shard for r in shard_documents(docs, 8, links=shared_line_links(docs)).collect()}
     assert len({shard[k] for k in range(20, 60)}) <= 5
     assert sum(shard[k] == shard[k + 1] for k in range(0, 20, 2)) >= 8
+
+
+def test_sharding_joins_no_tables_of_one_row_per_shard(spark, capsys):
+    """Such joins add up to plans that fill the memory of the session that submits them."""
+    docs = documents(spark, [f"pair {k // 2}\nown {k}" for k in range(40)])
+    balanced_shards(docs.select("doc_id"), shared_line_links(docs), 4).explain()
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan and plan.count("Join") <= 1
