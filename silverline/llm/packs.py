@@ -9,7 +9,7 @@ pack or bucket grows with the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -78,24 +78,40 @@ def ask(packs: DataFrame, n_packs: int, send: Callable, answer: Callable) -> Dat
     into a bucket and returns one number for each, and a list of facts about the
     bucket, which come back in rows with a NULL pack.
     """
-    n_buckets = max(1, n_packs // PACKS_PER_BUCKET)
-
     def deal(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                out = []
-                for topic, hashes, values in send(row):
-                    bucket = ((hashes >> _U(32)) * _U(n_buckets)) >> _U(32)
-                    cuts = np.searchsorted(bucket, np.arange(n_buckets + 1, dtype=_U))
-                    for k in np.flatnonzero(np.diff(cuts)).tolist():
-                        own = slice(cuts[k], cuts[k + 1])
-                        steps = np.diff(hashes[own], prepend=_U(0))
-                        out.append((row["pack"], topic, k, squeeze(steps), squeeze(values[own].astype(np.int64).ravel())))
-                if out:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x, t) for x, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                        names=["pack", "topic", "bucket", "hashes", "data"])
+                yield from _dealt(row["pack"], send(row), n_packs).to_batches()
+
+    return _answered(packs.mapInArrow(deal, _DEALT_DDL), answer)
+
+
+def ask_again(packs: DataFrame, replies: DataFrame, n_packs: int, send: Callable, answer: Callable) -> DataFrame:
+    """Like ``ask``, for questions that depend on the replies to earlier ones: ``send(row, replies)``."""
+    return _answered(with_replies(packs, replies, lambda row, own: _dealt(row["pack"], send(row, own), n_packs), _DEALT_DDL), answer)
 
+
+_DEALT = pa.schema([("pack", pa.int64()), ("topic", pa.int32()), ("bucket", pa.int64()), ("hashes", pa.binary()), ("data", pa.binary())])
+_DEALT_DDL = "pack bigint, topic int, bucket bigint, hashes binary, data binary"
+
+
+def _dealt(pack: int, questions: Iterable, n_packs: int) -> pa.Table:
+    """What a pack asks, cut by the buckets that own the hashes."""
+    n_buckets = max(1, n_packs // PACKS_PER_BUCKET)
+    out = []
+    for topic, hashes, values in questions:
+        bucket = ((hashes >> _U(32)) * _U(n_buckets)) >> _U(32)
+        cuts = np.searchsorted(bucket, np.arange(n_buckets + 1, dtype=_U))
+        for k in np.flatnonzero(np.diff(cuts)).tolist():
+            own = slice(cuts[k], cuts[k + 1])
+            steps = np.diff(hashes[own], prepend=_U(0))
+            out.append({"pack": pack, "topic": topic, "bucket": k, "hashes": squeeze(steps),
+                        "data": squeeze(values[own].astype(np.int64).ravel())})
+    return pa.Table.from_pylist(out, _DEALT)
+
+
+def _answered(asked: DataFrame, answer: Callable) -> DataFrame:
+    """The replies of every bucket to the packs that asked it."""
     def reply(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         hashes = [np.cumsum(stretch(r["hashes"], _U), dtype=_U) for r in rows]
@@ -110,7 +126,6 @@ def ask(packs: DataFrame, n_packs: int, send: Callable, answer: Callable) -> Dat
             "reply": pa.array([*own, None], pa.binary()),
             "facts": pa.array([*[None] * len(rows), [float(x) for x in fact]], pa.list_(pa.float64()))})
 
-    asked = packs.mapInArrow(deal, "pack bigint, topic int, bucket bigint, hashes binary, data binary")
     return asked.groupBy("topic", "bucket").applyInArrow(
         reply, "pack bigint, topic int, bucket bigint, reply binary, facts array<double>")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from silverline.llm.hashing import join_hashes, mix
-from silverline.llm.packs import ask, pack_documents, unpack, with_replies
+from silverline.llm.packs import ask, ask_again, pack_documents, unpack, with_replies
 
 LENGTH = 100
 PACK_BYTES = 1 << 20
@@ -105,7 +105,8 @@ def _around(texts, ids: np.ndarray, length: int):
     ranges, starts, anchor, first, last = _anchors(texts, length)
     low, high = starts[first], starts[last] + length
     whole = join_hashes(ranges(low, high), (anchor - low).astype(_U))
-    return ranges, starts, first, last, ranges(anchor, SEED), whole, ids[np.searchsorted(texts.bounds, low, side="right") - 1]
+    # anchors have the least hashes of all places; mixed again, they spread evenly over the buckets
+    return ranges, starts, first, last, mix(ranges(anchor, SEED)), whole, ids[np.searchsorted(texts.bounds, low, side="right") - 1]
 
 
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH,
@@ -158,7 +159,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def send_stretches(row, replies):
         _, _, _, _, _, hashes, owner = undecided(row, replies)
         distinct, least, _, _ = _distinct(hashes, owner)
-        return distinct, least
+        yield 2, distinct, least
 
     def judge_stretches(topic, hashes, values):
         ids = values[:, 0]
@@ -183,7 +184,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         "kept_text": kept if with_text else None, "kept_sha256": hashlib.sha256(kept).hexdigest()})
         return pa.Table.from_pylist(out, _RESULT)
 
-    stretches = _ask_again(packs, around, n_packs, send_stretches, judge_stretches)
+    stretches = ask_again(packs, around, n_packs, send_stretches, judge_stretches)
     return with_replies(packs, around.union(stretches), finish, _RESULT_DDL).withColumnRenamed("id", id_col)
 
 
@@ -192,14 +193,3 @@ _RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed",
                      ("kept_text", pa.binary()), ("kept_sha256", pa.string())])
 _RESULT_DDL = ("id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, "
                "kept_text binary, kept_sha256 string")
-
-
-def _ask_again(packs, replies, n_packs, send, answer) -> DataFrame:
-    """A second question (topic 2) whose hashes depend on the replies to the first."""
-    def prepare(row, own):
-        hashes, values = send(row, own)
-        return pa.table({"pack": pa.array([row["pack"]], pa.int64()), "hashes": pa.array([hashes.tobytes()], pa.binary()),
-                         "data": pa.array([values.tobytes()], pa.binary())})
-
-    ready = with_replies(packs, replies, prepare, "pack bigint, hashes binary, data binary")
-    return ask(ready, n_packs, lambda row: [(2, np.frombuffer(row["hashes"], _U), np.frombuffer(row["data"], np.int64))], answer)

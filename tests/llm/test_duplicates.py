@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from silverline.llm import near_duplicates
 from silverline.llm.decontamination import find_passages, judge_contamination
-from silverline.llm.hashing import Texts
+from silverline.llm.hashing import Texts, slices
 from silverline.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
 from silverline.llm.repeated_text import _around, remove_repeated_text
 from tests.llm.corpus import documents, sentence, texts
@@ -125,3 +127,11 @@ def test_repeated_text_needs_little_memory_beside_the_text():
         assert tracemalloc.get_traced_memory()[1] < 52 * len(data)
     finally:
         tracemalloc.stop()
+
+
+def test_anchors_spread_over_all_buckets():
+    """One bucket with most anchors of the corpus would fill a task's memory."""
+    texts = next(slices(pa.array([sentence(random.Random(3), 20_000)])))
+    seeds = _around(texts, np.array([1]), 100)[4]
+    shares = np.bincount((seeds >> np.uint64(61)).astype(int), minlength=8) / len(seeds)
+    assert len(seeds) > 1000 and shares.max() < 0.2
