@@ -131,6 +131,18 @@ def test_csv_extract_round_trip(spark, tmp_path):
     assert os.path.basename(rows[0]["source_file"]) == "customers.csv"
 
 
+def test_csv_extract_lines_stay_with_their_task(spark, tmp_path):
+    """Numbering lines takes a small table of file parts to them, whatever the size of the extract."""
+    (tmp_path / "customers.csv").write_text("customer_id,city\n1,Oslo\n2,Bergen\n")  # made up
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files too large to be sent whole
+    try:
+        rows = read_csv_extract(spark, str(tmp_path / "customers.csv"), ("customer_id", "city"))
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert [(r["line_no"], r["city"]) for r in rows.collect()] == [(2, "Oslo"), (3, "Bergen")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_expected_counts_defaults(spark, sf_dir):
     rows = {r["table_name"]: (r["actual"], r["passed"]) for r in jobs.expected_counts(spark, sf_dir).collect()}
     assert rows["quality_rules"] == (pq.read_metadata(os.path.join(sf_dir, "quality_rules.parquet")).num_rows, True)
