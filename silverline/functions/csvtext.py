@@ -24,6 +24,19 @@ def file_lines(content: str | Column) -> Column:
     return F.split(body, r"\r?\n", -1)
 
 
+def first_line(content: str | Column) -> Column:
+    """The first line that :func:`file_lines` gives, found without cutting the rest of the text."""
+    c = _c(content)
+    return F.when(c.contains("\n"), F.regexp_replace(F.substring_index(c, "\n", 1), r"\r\z", "")).otherwise(c)
+
+
+def line_count(content: str | Column) -> Column:
+    """How many lines :func:`file_lines` gives, counted by their ends."""
+    c = _c(content)
+    ends = F.octet_length(c) - F.octet_length(F.replace(c, F.lit("\n")))
+    return ends + F.when(c.endswith("\n"), F.lit(0)).otherwise(F.lit(1))
+
+
 def split_fields(line: str | Column) -> Column:
     """Fields of one CSV line: commas inside double quotes do not split; quotes are removed;
     an empty field becomes NULL.

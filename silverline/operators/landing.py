@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from silverline.functions.csvtext import file_lines, split_fields
+from silverline.functions.csvtext import file_lines, first_line, line_count, split_fields
 from silverline.functions.parsing import parse_amount, parse_iso_date, utc_date
 from silverline.operators.cdc import beside_in_key
 
@@ -41,6 +41,8 @@ def _typed(name: str, raw: Column) -> Column:
     return raw
 
 
+#: Lines of one file that are parsed together.
+LINES_PER_PACK = 1000
 #: Where an arrival's record lies: the file that holds it and its row there.
 RECORD = ("_record_file", "_record_row")
 
@@ -133,12 +135,19 @@ def parse_files(files: DataFrame, columns: Sequence[str], ingested_at: Column |
     A non-empty value that fails its type is NULL in the typed column and
     appears in ``_rescued_data`` as ``{"column": "raw text"}`` (in column
     order); rows with nothing rescued have ``_rescued_data`` NULL.
+
+    One Parquet file can hold all arrivals of a batch, and a single task reads it. That task only
+    cuts contents into lines; packs of lines are then dealt out to be parsed.
     """
-    hdr = with_header(files)
-    data = hdr.select(
-        "file_path", "arrived_at", "_header", *carry,
-        F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_line", "_text"),
-    ).withColumn("_fields", split_fields("_text"))
+    starts = F.when(F.size("_lines") > 1, F.sequence(F.lit(2), F.size("_lines"), F.lit(LINES_PER_PACK)))
+    packs = F.transform(starts, lambda start: F.slice("_lines", start, F.lit(LINES_PER_PACK)))
+    data = (
+        with_header(files)
+        .select("file_path", "arrived_at", "_header", *carry, F.posexplode(packs).alias("_pack", "_texts"))
+        .repartition("file_path", "arrived_at", "_pack")
+        .select("file_path", "arrived_at", "_header", *carry, F.explode("_texts").alias("_text"))
+        .withColumn("_fields", split_fields("_text"))
+    )
     return bind_fields(data, columns, ingested_at, keep_file, carry)
 
 
@@ -150,12 +159,16 @@ def bind_fields(data: DataFrame, columns: Sequence[str], ingested_at: Column | N
         pos = F.array_position("_header", F.lit(c))
         return F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
 
-    raws = {c: raw(c) for c in columns}
-    typed = {c: _typed(c, raws[c]).cast(TYPED_COLUMNS.get(c, "string")) for c in columns}
+    # each value is looked up once and typed once, in a projection of its own
+    raws = {c: F.col(f"_raw_{i}") for i, c in enumerate(columns)}
+    typed = {c: F.col(f"_typed_{i}") if c in TYPED_COLUMNS else raws[c] for i, c in enumerate(columns)}
+    data = data.select("file_path", "arrived_at", *carry, *[raw(c).alias(f"_raw_{i}") for i, c in enumerate(columns)])
+    data = data.select("*", *[_typed(c, raws[c]).cast(TYPED_COLUMNS[c]).alias(f"_typed_{i}")
+                              for i, c in enumerate(columns) if c in TYPED_COLUMNS])
     bad = [(c, F.when(raws[c].isNotNull() & typed[c].isNull(), raws[c])) for c in columns if c in TYPED_COLUMNS]
     if bad:
         m = F.map_filter(F.create_map(*[x for c, v in bad for x in (F.lit(c), v)]), lambda k, v: v.isNotNull())
-        rescued = F.when(F.size(m) > 0, F.to_json(m))
+        rescued = F.when(F.coalesce(*[v for _, v in bad]).isNotNull(), F.to_json(m))
     else:
         rescued = F.lit(None).cast("string")
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
@@ -214,12 +227,15 @@ def line_file_summaries(numbered: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def file_summaries(files: DataFrame) -> DataFrame:
-    """Per file with its whole contents: header, header field count and data line count (header-only files give 0)."""
-    return with_header(files).select(
+    """Per file with its whole contents: header, header field count and data line count (header-only files give 0).
+
+    Only the header is cut into fields; the other lines are counted.
+    """
+    first = first_line("content")
+    return files.withColumn("_header", split_fields(first)).select(
         *[c for c in files.columns if c != "content"], "_header",
-        F.when(F.element_at("_lines", 1) == F.lit(""), F.lit(0))
-        .otherwise(F.size("_header")).cast("int").alias("header_columns"),
-        F.greatest(F.size("_lines") - 1, F.lit(0)).cast("bigint").alias("data_lines"),
+        F.when(first == F.lit(""), F.lit(0)).otherwise(F.size("_header")).cast("int").alias("header_columns"),
+        F.greatest(line_count("content") - 1, F.lit(0)).cast("bigint").alias("data_lines"),
     )
 
 

@@ -10,7 +10,9 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from silverline.functions.csvtext import file_lines, first_line, line_count
 from silverline.operators import landing as L
 from silverline.session import scratch_dir
 from silverline.streaming.landing import BRONZE, RESCUED, SILVER, LandingIngest
@@ -137,6 +139,37 @@ def test_small_files_bind_by_header_and_rescue(spark, tmp_path):
                      "e.csv": ([], ["amount", "channel", "customer_id", "order_date", "order_id"])}
 
 
+def test_lines_are_counted_as_they_are_cut(spark):
+    # made-up contents with mixed, missing and repeated line ends
+    contents = ["", "\n", "a", "a\n", "a\r\n", "a\r", "a\r\r\nb", "a,b\n\n", "a\r\n\r\n", "\nx", "h\r\n1\r\n2", None]
+    lines = file_lines("content")
+    for r in spark.createDataFrame([(c,) for c in contents], "content string").select(
+            "content", F.element_at(lines, 1).alias("first"), F.size(lines).alias("count"),
+            first_line("content").alias("first_found"), line_count("content").alias("counted")).collect():
+        assert (r["first_found"], r["counted"]) == (r["first"], r["count"]), repr(r["content"])
+
+
+def test_arrivals_of_one_parquet_file_are_parsed_by_many_tasks(spark, tmp_path):
+    # made-up landed files, one of them long
+    header, t0 = "order_id,customer_id,amount,order_date\n", dt.datetime(2025, 1, 1)
+    rows = [(f"{k}.csv", t0, header + "".join(f"O{k}-{i},C1,1.00,2025-01-01\n" for i in range(n)))
+            for k, n in enumerate([3, 0, 1, 5000, 1000, 1001])]
+    _arrivals(spark, rows).coalesce(1).write.parquet(str(tmp_path / "arrivals"))
+    arrivals = L.with_positions(spark.read.parquet(str(tmp_path / "arrivals")))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        parsed = L.parse_arrivals(arrivals, L.first_arrivals(arrivals), L.DECLARED_COLUMNS).select(
+            "order_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(r["order_id"] for r in parsed) == sorted(
+        f"O{k}-{i}" for k, n in enumerate([3, 0, 1, 5000, 1000, 1001]) for i in range(n))
+    assert len({r["task"] for r in parsed}) > 1
+    assert len({r["task"] for r in parsed if r["order_id"].startswith("O3-")}) > 1
+
+
 def exchanged_columns(plan) -> list[str]:
     """The names of the columns that the exchanges of a physical plan move."""
     own = re.findall(r"(\w+)#", plan.output().mkString(",")) if plan.nodeName() == "Exchange" else []
@@ -144,15 +177,16 @@ def exchanged_columns(plan) -> list[str]:
 
 
 def test_contents_are_not_moved_before_parsing(spark, sf_dir):
-    """Neither choosing the first arrivals nor parsing them sends whole contents through an exchange."""
+    """No exchange moves whole contents. Choosing the first arrivals moves no text at all; parsing deals it out once, in packs of lines."""
     arrivals = L.with_positions(spark.read.parquet(os.path.join(sf_dir, "landing_files.parquet")))
     files = L.first_arrivals(arrivals)
     rows = L.parse_arrivals(arrivals, files, L.DECLARED_COLUMNS, keep_file=True)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for df in (files, rows, L.file_audit(arrivals, rows)):
+        for df, packs in ((files, 0), (rows, 1), (L.file_audit(arrivals, rows), 1)):
             moved = exchanged_columns(df._jdf.queryExecution().executedPlan().initialPlan())
             assert "file_path" in moved and not {"content", "_lines", "_text"} & set(moved)
+            assert moved.count("_texts") == packs
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
